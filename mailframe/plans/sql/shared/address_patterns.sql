@@ -1,0 +1,6 @@
+-- Both address patterns. In the spaced one, \s stands for any Unicode white space.
+SELECT replace('["'']{0,2}([a-zA-Z0-9][a-zA-Z0-9@., ]*)?["'']{0,2}\s+'
+               || '<?([a-zA-Z0-9_.+-]+@([a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+))>?(,\s\r\n)*',
+               '\s', '[\s\v\x{85}\p{Z}]') AS spaced,
+       '(?:"([^"]{0,200})"[\s\v]*<|([^",<>;:]{0,200})<)?'
+       || '([A-Za-z0-9_][A-Za-z0-9_.+''=%-]{0,200}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,20})' AS wide
