@@ -1,25 +1,27 @@
 """Weighted PageRank with a guaranteed relative error for every node.
 
 Nodes without outgoing links spread their score evenly, exactly as teleporting does, so the scores
-are proportional to the solution of `y = 1 + M y`, where M holds the damped link shares. Working
-on y needs no global sum per iteration. If an iteration raises no value by more than t, then every
-value is within a fraction t of the solution; that is the stopping rule.
+are proportional to the solution of `y = 1 + M y`, where M holds the damped link shares. Iterating
+on y needs no global sum. If an iteration changes every value by between -a and +b, then every value
+lies between 1 - b and 1 + a times the solution; that is the stopping rule.
+
+At each checkpoint the values are extrapolated along their latest move (Anderson acceleration of
+depth one), which saves about half of the iterations.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.algorithms.joins import join_lookup
 from mailframe.sources.scratch import materialize
 
 LINKS_PER_SLICE = 100_000
-_ITERATIONS_PER_CHECKPOINT = 10
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 0.008,
+    tolerance: float = 0.01,
     links_per_slice: int = LINKS_PER_SLICE,
 ) -> DataFrame:
     """The `score` of each `node` of the (`src`, `dst`, `weight`) edges, scaled to a mean of 1.
@@ -27,50 +29,94 @@ def pagerank(
     The outgoing links of a hub are cut into slices of about `links_per_slice`, which join
     separately.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    edges = materialize(edges.select(F.col("src").alias("node"), "dst", "weight"))
-    nodes = materialize(_nodes(edges, links_per_slice))
-    links = materialize(
-        join_lookup(edges, nodes, ["node"]).select(
-            "node",
-            F.pmod(F.xxhash64("dst"), F.col("slices")).cast("int").alias("slice"),
-            "dst",
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-    )
-    has_hubs = not nodes.where(F.col("slices") > 1).isEmpty()
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("PageRank needs a damping from 0 to below 1 and a positive tolerance.")
+    edges = materialize(edges.select("src", "dst", "weight"))
+    nodes = materialize(_numbered_nodes(edges, links_per_slice))
+    most_slices = nodes.agg(F.max("slices")).first()[0]
+    if most_slices is None:
+        return nodes.select("node", F.lit(1.0).alias("score"))
+    links = materialize(_links(edges, nodes, damping))
 
-    values = start = nodes.select("node", "slices", F.lit(1.0).alias("value"))
+    start = nodes.select("id", "slices", F.lit(1.0).alias("value"))
+    state = start.withColumn("change", F.lit(1.0))
     while True:
+        values = state
         for _ in range(_ITERATIONS_PER_CHECKPOINT):
-            previous, values = values, _iterate(values, start, links, has_hubs)
-        before = previous.withColumnRenamed("value", "before")
-        values = materialize(values.join(before, ["node", "slices"]))
-        rise, mean = values.agg(F.max(F.col("value") - F.col("before")), F.avg("value")).first()
-        if rise is None or rise <= tolerance:
-            return values.select("node", (F.col("value") / (mean or 1.0)).alias("score"))
-
-
-def _nodes(edges: DataFrame, links_per_slice: int) -> DataFrame:
-    receivers = edges.select(F.col("dst").alias("node"))
-    ends = edges.drop("dst").unionByName(receivers, allowMissingColumns=True)
-    return ends.groupBy("node").agg(
-        F.sum("weight").alias("out_weight"),
-        (F.floor(F.count("weight") / links_per_slice) + 1).cast("int").alias("slices"),
+            previous, values = values, _iterate(values, start, links, sliced=most_slices > 1)
+        state, error, mean = _extrapolate(materialize(_progress(state, previous, values)))
+        if error <= tolerance:
+            return nodes.join(state, "id").select("node", (F.col("value") / mean).alias("score"))
+
+
+def _numbered_nodes(edges: DataFrame, links_per_slice: int) -> DataFrame:
+    """Numbers are cheaper to shuffle and sort than names, and are fixed once written."""
+    ends = edges.select(F.col("src").alias("node"), "weight").unionByName(
+        edges.select(F.col("dst").alias("node")), allowMissingColumns=True
+    )
+    slices = F.floor(F.count("weight") / links_per_slice).cast("int") + 1
+    return (
+        ends.groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), slices.alias("slices"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _iterate(values: DataFrame, start: DataFrame, links: DataFrame, has_hubs: bool) -> DataFrame:
-    if has_hubs:
-        copies = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        sent = copies.join(links, ["node", "slice"])
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("target"))
+    return (
+        edges.join(nodes.withColumnRenamed("node", "src"), "src")
+        .join(targets, "dst")
+        .select(
+            "id",
+            F.pmod(F.hash("target"), F.col("slices")).alias("slice"),
+            "target",
+            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+        )
+    )
+
+
+def _iterate(values: DataFrame, start: DataFrame, links: DataFrame, sliced: bool) -> DataFrame:
+    if sliced:
+        copies = values.selectExpr("id", "value", "explode(sequence(0, slices - 1)) AS slice")
+        sent = copies.join(links, ["id", "slice"])
     else:
-        # Values are already partitioned by node, so this spares a shuffle per iteration.
-        sent = values.join(links, "node")
-    inflow = sent.select(F.col("dst").alias("node"), (F.col("value") * F.col("share")).alias("value"))
+        # Values are already partitioned by id, so this spares a shuffle per iteration.
+        sent = values.join(links, "id")
+    inflow = sent.selectExpr("target AS id", "0 AS slices", "value * share AS value")
     return (
-        start.unionByName(inflow, allowMissingColumns=True)
-        .groupBy("node")
+        start.union(inflow)
+        .groupBy("id")
         .agg(F.max("slices").alias("slices"), F.sum("value").alias("value"))
     )
+
+
+def _progress(checkpoint: DataFrame, previous: DataFrame, values: DataFrame) -> DataFrame:
+    """Each value with its last change, beside both as they were at the last checkpoint."""
+    return (
+        values.join(previous.selectExpr("id", "value AS previous"), "id")
+        .selectExpr("id", "slices", "value", "value - previous AS change")
+        .join(checkpoint.selectExpr("id", "value AS old_value", "change AS old_change"), "id")
+    )
+
+
+def _extrapolate(progress: DataFrame) -> tuple[DataFrame, float, float]:
+    """The state to go on from, the bound on its relative error, and its mean value."""
+    move = F.col("change") - F.col("old_change")
+    least_squares = F.try_divide(-F.sum(F.col("change") * move), F.sum(move * move))
+    steps = (0.0, progress.agg(least_squares).first()[0] or 0.0)
+
+    def stepped(name: str, step: float) -> Column:
+        return F.col(name) + step * (F.col(name) - F.col(f"old_{name}"))
+
+    def summary(step: float) -> Column:
+        change, value = stepped("change", step), stepped("value", step)
+        return F.struct(F.sum(F.abs(change)), F.min(change), F.max(change), F.avg(value))
+
+    # Plain iterations always shrink the total change. Stepping only if that shrinks it further
+    # keeps convergence certain.
+    summaries = progress.agg(*map(summary, steps)).first()
+    (_, lowest, highest, mean), step = min(zip(summaries, steps))
+    error = (1 - min(lowest, 0)) / (1 - max(highest, 0)) - 1 if highest < 1 else float("inf")
+    state = progress.withColumns({name: stepped(name, step) for name in ("value", "change")})
+    return state, error, mean

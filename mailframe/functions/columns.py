@@ -21,7 +21,7 @@ def per_value(function: Callable, result_type: pa.DataType, column: Column | str
     """Apply a Python function to the non-null values of a column, an Arrow batch at a time."""
 
     def apply(values: pa.Array) -> pa.Array:
-        results = [None if value is None else function(value) for value in values.to_pylist()]
+        results = [function(value.as_py()) if value.is_valid else None for value in values]
         return pa.array(results, result_type)
 
     apply.__name__ = function.__name__
@@ -34,5 +34,6 @@ def zero_if_null(name: str) -> Column:
 
 
 def most_frequent(name: str) -> Column:
-    """An aggregate over rows of `name` and `count`: the commonest value, ties to the smallest."""
-    return F.min(F.struct((-F.col("count")).alias("order"), name))[name].alias(name)
+    """Aggregate rows of `name` and `count` to the commonest non-null value, then the smallest."""
+    candidate = F.when(F.isnotnull(name), F.struct((-F.col("count")).alias("order"), name))
+    return F.min(candidate)[name].alias(name)

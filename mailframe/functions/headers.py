@@ -3,29 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailframe.functions.columns import let
 from mailframe.functions.text import ASCII_SPACE, bytes_as_text, read_as_utf8
 
+# The possessive loops need no stack, however many lines there are.
+_HEADER_BLOCK = r"\A\n(?:(?:[!-9;-~]*+:|[ \t])[^\n]*+\n?)*+"
+_FOLDED_VALUE = r"(?:[^\r\n]++|\r(?!\n)|\r?\n(?=[ \t]))*+"
 
-def header_lines(raw: Column | str) -> Column:
-    """A message's own headers as an array of 'Name: value' texts, with their folds.
 
-    Headers end at the first line that is neither a header nor a continuation. The texts hold one
-    character per byte; `header_value` decodes the few that are asked for.
+def header_block(raw: Column) -> Column:
+    """A message's own header lines, each after a line break, with one character per byte.
+
+    They end at the first line that is neither a header nor a continuation.
     """
-    # Cutting at the first blank line works on bytes and saves decoding the attachments.
-    text = F.concat(F.lit("\n"), (F.col(raw) if isinstance(raw, str) else raw).cast("string"))
-    top = F.substring_index(F.substring_index(text, "\r\n\r\n", 1), "\n\n", 1)
-    block = F.split(bytes_as_text(top.cast("binary")), r"\r?\n(?![ \t]|[!-9;-~]*+:)", 2)[0]
-    return F.split(block, r"\r?\n(?![ \t])")
+    # Cutting at the first blank line works on bytes, and saves decoding the attachments.
+    top = raw.cast("string")
+    for blank_line in ("\r\n\r\n", "\r\n\n", "\n\n"):
+        top = F.substring_index(top, blank_line, 1)
+    text = F.concat(F.lit("\n"), bytes_as_text(top.cast("binary")))
+    return F.regexp_extract(text, _HEADER_BLOCK, 0)
 
 
-def header_value(lines: Column | str, name: str) -> Column:
+def header_value(block: Column | str, name: str) -> Column:
     """The first header of that name, in any case, or null. Folds and encoded words stay."""
-    prefix = f"{name.lower()}:"
-    named = F.filter(lines, lambda line: F.lower(F.substring(line, 1, len(prefix))) == prefix)
-    value = F.ltrim(F.substr(F.get(named, 0), F.lit(len(prefix) + 1)), F.lit(ASCII_SPACE))
-    return let(value, read_as_utf8)
+    values = F.regexp_extract_all(block, F.lit(rf"\n(?i:\Q{name}\E):({_FOLDED_VALUE})"), 1)
+    return read_as_utf8(F.ltrim(F.get(values, 0), F.lit(ASCII_SPACE)))
 
 
 def message_ids(header: Column) -> Column:

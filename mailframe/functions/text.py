@@ -14,20 +14,20 @@ _UTF8_SEQUENCE = (
     r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
 )
 
+# HTML tags, HTML entities and encoded words. The lookahead lets plain text pass quickly.
+_MARKUP = r"(?=[<&=])(?:<[^<>]*+>|&#?\w++;|=\?[^?\s]++\?[BbQq]\?[^?\s]*+\?=)"
+
 
 def lowered(name: str) -> Column:
     """A column in lower case, under its own name."""
     return F.lower(name).alias(name)
 
 
-def is_ascii(text: Column | str) -> Column:
-    return F.octet_length(text) == F.length(text)
-
-
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case the letters A-Z and leave every other character alone."""
+    is_ascii = F.octet_length(text) == F.length(text)
     slow_path = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii(text), F.lower(text)).otherwise(slow_path)
+    return F.when(is_ascii, F.lower(text)).otherwise(slow_path)
 
 
 def bytes_as_text(data: Column) -> Column:
@@ -37,9 +37,8 @@ def bytes_as_text(data: Column) -> Column:
 
 def read_as_utf8(byte_text: Column) -> Column:
     """Read a piece of `bytes_as_text` as UTF-8, dropping invalid bytes."""
-    valid = F.regexp_replace(byte_text, rf"({_UTF8_SEQUENCE})|[\x80-\xFF]", "$1")
-    decoded = F.encode(valid, "ISO-8859-1").cast("string")
-    return F.when(is_ascii(byte_text), byte_text).otherwise(decoded)
+    valid = F.regexp_replace(byte_text, rf"(?=[\x80-\xFF])(?:({_UTF8_SEQUENCE})|(?s:.))", "$1")
+    return F.encode(valid, "ISO-8859-1").cast("string")
 
 
 def subject_and_body() -> Column:
@@ -48,5 +47,5 @@ def subject_and_body() -> Column:
 
 def words(text: Column) -> Column:
     """The lower-cased runs of letters of any script, leaving out HTML tags and encoded words."""
-    prose = F.regexp_replace(text, r"<[^<>]*+>|&#?\w++;|=\?[^?\s]++\?[BbQq]\?[^?\s]*+\?=", " ")
-    return F.regexp_extract_all(F.lower(prose), F.lit(r"\p{L}{2,}+"), 0)
+    prose = F.lower(F.regexp_replace(text, _MARKUP, " "))
+    return F.regexp_extract_all(prose, F.lit(r"\p{L}\p{L}+"), 0)

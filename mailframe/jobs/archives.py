@@ -14,17 +14,17 @@ from mailframe.operators.listings import DEFAULT_SINCE
 from mailframe.schemas import ARCHIVE
 from mailframe.sources.eml import read_eml_tree
 from mailframe.sources.store import MailStore
-from mailframe.sources.tables import write_table
+from mailframe.sources.tables import write_parquet
 
 
 def compact_downloads(attempts: DataFrame, archive_path: str) -> DataFrame:
     """Write an archive that holds each downloaded message once, and return it."""
-    return write_table(first_downloads(attempts, "internal_date", "raw"), ARCHIVE, archive_path)
+    return write_parquet(first_downloads(attempts, "internal_date", "raw"), ARCHIVE, archive_path)
 
 
 def pack_eml_tree(spark: SparkSession, tree_root: str, archive_path: str) -> DataFrame:
     """Turn a tree of .eml files into an archive, which is far cheaper to scan, and return it."""
-    return write_table(read_eml_tree(spark, tree_root).hint("rebalance"), ARCHIVE, archive_path)
+    return write_parquet(read_eml_tree(spark, tree_root).hint("rebalance"), ARCHIVE, archive_path)
 
 
 def as_attempts(archive: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Copying new mail from servers into a store."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,8 +16,6 @@ from mailframe.sources.scratch import materialize
 from mailframe.sources.servers import MailServers
 from mailframe.sources.store import MailStore
 
-log = logging.getLogger(__name__)
-
 # Both describe the latest run.
 FOLDER_STATS = Table.of("folder_stats", account=TEXT, mailbox=TEXT, num_matching=LONG, num_new=LONG)
 SERVER_FAULTS = Table.of("server_faults", account=TEXT, mailbox=TEXT, error=TEXT)
@@ -58,23 +55,20 @@ def copy_new_mail(
 
 def sync_accounts(
     accounts: DataFrame, store: MailStore, servers: ImapServers, since: date = DEFAULT_SINCE
-) -> CopyReport:
+) -> DataFrame:
     """Copy new mail from live accounts and extract its addresses.
 
-    An account or folder that cannot be read is noted in SERVER_FAULTS and holds up no other.
+    Returns per folder the messages matching, new and copied. A folder that cannot be read has an
+    `error` there and in SERVER_FAULTS, and holds up no other; an account that cannot be listed
+    at all has one such row with a null mailbox.
     """
     report = copy_new_mail(accounts, store, servers, since)
-    if num_faults := store.replace(SERVER_FAULTS, servers.faults()).count():
-        log.warning("Could not read %d accounts or folders; see %s", num_faults, SERVER_FAULTS.name)
+    faults = store.replace(SERVER_FAULTS, servers.faults())
     extract_pending(store)
-    return report
+    return _folder_outcomes(report, faults)
 
 
-def folder_outcomes(report: CopyReport, faults: DataFrame) -> DataFrame:
-    """Per folder, the messages matching, new and copied, and the `error` if it was unreadable.
-
-    An account that could not be listed at all has one row with a null mailbox.
-    """
+def _folder_outcomes(report: CopyReport, faults: DataFrame) -> DataFrame:
     copied = report.messages.groupBy(*FOLDER).agg(F.count("*").alias("num_copied"))
     counts = ("num_matching", "num_new", "num_copied")
     return (

@@ -71,8 +71,12 @@ def store_new_messages(
     bytes are never shuffled.
     """
     recent = with_clean_mailbox(arrived_since(attempts, since))
-    offered = recent.select(*KEY).distinct()
-    wanted = materialize(missing_from(offered, clean_keys(store.read(MESSAGES)), KEY))
+    stored = store.read(MESSAGES)
+    offered = materialize(recent.select(*KEY).distinct())
+    wanted = materialize(missing_from(offered, clean_keys(stored), KEY))
+    if wanted.isEmpty():
+        return stored.limit(0)
+
     messages = parse_messages(sieve(recent, wanted, KEY)).join(wanted, KEY)
     with store.transaction():
         added = store.append(MESSAGES, messages)

@@ -1,19 +1,24 @@
 """Grouping sender hosts by what their mail says."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import IDF, ElementwiseProduct
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.learning.terms import ANY_MESSAGE, host_terms, text_features
+from mailframe.learning.terms import terms, text_features
 from mailframe.operators.addresses import messages_by_sender
+from mailframe.schemas import LONG, TEXT, Table
 from mailframe.sources.scratch import materialize
 
-DIMENSIONS = 512
+# Every task holds the dense cluster centres, so words share fewer places than in the classifiers.
+DIMENSIONS = 2**13
 
-# Words that hardly any other host uses say nothing about likeness, so rarity stops paying here.
-_MAX_RARITY = 2.0
+# The floor keeps every vector off zero, where it would have no direction. The ceiling is for words
+# that hardly any other text has, which say nothing about likeness.
+_IDF_RANGE = (0.01, 2.0)
+
+_HOST_VECTORS = Table.of("host_vectors", host_name=TEXT, num_messages=LONG, counts=VectorUDT())
 
 
 def host_clusters(
@@ -21,40 +26,42 @@ def host_clusters(
 ) -> DataFrame:
     """Each sender host with its `num_messages` and a `cluster_id` below `clusters`.
 
-    A host is the TF-IDF vector of all its subjects and bodies, folded to a fixed length by signed
-    hashing. The vectors are normalised and grouped by k-means.
+    A host is described by how many of its messages have each word in their subject or body.
     """
-    profiles = materialize(host_terms(messages_by_sender(messages, addresses), text_features()))
-    num_hosts = profiles.where(F.col("term") == ANY_MESSAGE).count()
-    hosts = materialize(_host_vectors(profiles, num_hosts))
-    if num_hosts < 2:
-        return hosts.select("host_name", "num_messages", F.lit(0).alias("cluster_id"))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(hosts)
-    return model.transform(hosts).select("host_name", "num_messages", "cluster_id")
-
-
-def _host_vectors(profiles: DataFrame, num_hosts: int) -> DataFrame:
-    rarities = profiles.groupBy("term").agg(
-        F.least(F.log((num_hosts + 1) / F.count("*")), F.lit(_MAX_RARITY)).alias("rarity")
+    term_counts = (
+        messages_by_sender(messages, addresses)
+        .select("host_name", terms(text_features(), places=DIMENSIONS))
+        .groupBy("host_name", "term")
+        .count()
+    )
+    # The list is of counted terms, so it has at most DIMENSIONS entries for the busiest host.
+    entries = F.sort_array(F.collect_list(F.struct("term", "count")))
+    per_host = term_counts.groupBy("host_name").agg(
+        F.max("count").alias("num_messages"), entries.alias("entries")
+    )
+    # This is how Parquet holds a sparse vector; reading it back as one needs no Python function.
+    stored_vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(DIMENSIONS).alias("size"),
+        F.col("entries.term").alias("indices"),
+        F.col("entries.count").cast("array<double>").alias("values"),
     )
-    sign = 1 - 2 * F.pmod(F.hash("term"), F.lit(2))
-    # There is one rarity per hashed term, and at most DIMENSIONS coordinates per host.
-    coordinates = (
-        profiles.join(F.broadcast(rarities), "term")
-        .groupBy("host_name", F.pmod("term", F.lit(DIMENSIONS)).alias("axis"))
-        .agg(
-            F.sum(sign * F.col("weight") * F.col("rarity")).alias("value"),
-            F.max("count").alias("count"),
-        )
-        .groupBy("host_name")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("by_axis"),
-            F.max("count").alias("num_messages"),
-        )
+    hosts = materialize(
+        per_host.select("host_name", "num_messages", stored_vector.alias("counts")),
+        read_as=_HOST_VECTORS.schema,
     )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)),
-        lambda axis: F.coalesce(F.try_element_at("by_axis", axis), F.lit(0.0)),
+    return with_cluster(hosts, clusters, seed).drop("counts")
+
+
+def with_cluster(texts: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add a `cluster_id` by spherical k-means over the TF-IDF form of the `counts` vectors."""
+    if texts.isEmpty():
+        return texts.withColumn("cluster_id", F.lit(0))
+    weights = IDF(inputCol="counts").fit(texts).idf.toArray().clip(*_IDF_RANGE)
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    weighted = weigher.transform(texts)
+    # The block solver fails when there are fewer distinct texts than clusters.
+    kmeans = KMeans(
+        k=clusters, seed=seed, distanceMeasure="cosine", solver="row", predictionCol="cluster_id"
     )
-    vectors = coordinates.select("host_name", "num_messages", array_to_vector(dense).alias("sums"))
-    return Normalizer(inputCol="sums", outputCol="features").transform(vectors).drop("sums")
+    return kmeans.fit(weighted).transform(weighted).drop("features")

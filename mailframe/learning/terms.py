@@ -10,7 +10,7 @@ from mailframe.functions.text import subject_and_body, words
 NUM_TERMS = 2**18
 
 # Every message has this term, so that none is empty and its count is the number of messages.
-ANY_MESSAGE = -1
+ANY_MESSAGE = 0
 
 
 def text_features() -> Column:
@@ -23,9 +23,10 @@ def origin_features() -> Column:
     return F.array_append(hosts, F.concat_ws(" ", F.lit("relayed by"), relay_of("received")))
 
 
-def terms(*features: Column) -> Column:
-    """A generator of one `term` per distinct text in the arrays, plus ANY_MESSAGE."""
-    hashed = F.transform(F.concat(*features), lambda text: F.hash(text).bitwiseAND(NUM_TERMS - 1))
+def terms(*features: Column, places: int = NUM_TERMS) -> Column:
+    """A generator of each distinct `term` that the texts in the arrays hash to, and ANY_MESSAGE."""
+    others = F.lit(places - 1)
+    hashed = F.transform(F.concat(*features), lambda text: F.pmod(F.hash(text), others) + 1)
     return F.explode(F.array_distinct(F.array_append(hashed, ANY_MESSAGE))).alias("term")
 
 

@@ -1,21 +1,18 @@
 """Themes in the mail of one category of hosts."""
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.categories import RECRUITER
 from mailframe.functions.times import month_start
+from mailframe.learning.clusters import DIMENSIONS, with_cluster
 from mailframe.learning.terms import text_features
 from mailframe.operators.addresses import senders
 from mailframe.operators.volumes import in_category
 from mailframe.schemas import KEY
 from mailframe.sources.scratch import materialize
 
-_RESULT = "month_start date, topic_id int, top_words string, num_messages long, share double"
-
 
 def monthly_topics(
     messages: DataFrame,
@@ -23,51 +20,46 @@ def monthly_topics(
     hosts: DataFrame,
     category: str = RECRUITER,
     topics: int = 6,
-    vocabulary_size: int = 2**16,
     seed: int = 1,
 ) -> DataFrame:
-    """Find themes by latent Dirichlet allocation, and follow them by month of arrival.
+    """Cluster the category's mail into themes, and follow them by month of arrival.
 
-    One row per month and theme: its `top_words`, the `num_messages` in which it is the main theme,
-    and its mean `share` of the month's messages. A month's shares add up to 1. Undated mail forms
-    a null month, and mail without words has no theme.
+    One row per month and theme that occurs in it: the theme's `top_words`, its `num_messages` and
+    their `share` of the month. Undated mail forms a null month; mail without words has no theme.
     """
     sent_by_category = senders(in_category(addresses, hosts, category)).select(*KEY).distinct()
     texts = messages.join(sent_by_category, KEY, "left_semi").select(
-        month_start("internal_date").alias("month_start"), text_features().alias("all_words")
+        month_start("internal_date").alias("month_start"),
+        F.array_distinct(text_features()).alias("all_words"),
     )
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    documents = materialize(remover.transform(texts).drop("all_words")).where(F.size("words") > 0)
-    if documents.isEmpty():
-        return messages.sparkSession.createDataFrame([], _RESULT)
-
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True
-    ).fit(documents)
-    vectors = vectorizer.transform(documents)
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0).fit(vectors)
-
-    mixtures = model.transform(vectors).select(
-        "month_start", vector_to_array("topicDistribution").alias("mixture")
+    hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=DIMENSIONS)
+    vectors = materialize(hasher.transform(remover.transform(texts)).drop("all_words"))
+    themed = with_cluster(vectors.where(F.size("words") > 0), topics, seed).withColumnRenamed(
+        "cluster_id", "topic_id"
     )
-    main_topic = F.array_position("mixture", F.array_max("mixture")) - 1
+
+    month_total = F.sum("num_messages").over(Window.partitionBy("month_start"))
     return (
-        mixtures.select(
-            "month_start", main_topic.alias("main"), F.posexplode("mixture").alias("topic_id", "part")
-        )
-        .groupBy("month_start", "topic_id")
-        .agg(
-            F.count_if(F.col("main") == F.col("topic_id")).alias("num_messages"),
-            F.avg("part").alias("share"),
-        )
-        .withColumn("top_words", F.get(F.lit(_top_words(model, vectorizer.vocabulary)), "topic_id"))
+        themed.groupBy("month_start", "topic_id")
+        .agg(F.count("*").alias("num_messages"))
+        .withColumn("share", F.col("num_messages") / month_total)
+        .join(_top_words(themed), "topic_id")
         .select("month_start", "topic_id", "top_words", "num_messages", "share")
     )
 
 
-def _top_words(model: LDAModel, vocabulary: list[str], count: int = 8) -> list[str]:
-    """Per theme, the words that most set it apart from the others."""
-    mass = model.topicsMatrix().toArray()
-    within_topic, overall = mass / mass.sum(axis=0), mass.sum(axis=1, keepdims=True) / mass.sum()
-    ranked = (overall - within_topic).argsort(axis=0, kind="stable")[:count]
-    return [", ".join(vocabulary[index] for index in topic) for topic in ranked.T]
+def _top_words(themed: DataFrame, count: int = 8) -> DataFrame:
+    """Per theme, the words that are both frequent in it and mostly its own."""
+    uses = themed.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    best_first = Window.partitionBy("topic_id").orderBy(F.desc("score"), "word")
+    ranked_words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        uses.count()
+        .withColumn("score", F.col("count") * own_share * own_share)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= count)
+        .groupBy("topic_id")
+        .agg(F.array_join(ranked_words, ", ").alias("top_words"))
+    )

@@ -21,29 +21,37 @@ _CONTACT = ["account", "email_address"]
 
 def address_book(messages: DataFrame, addresses: DataFrame) -> DataFrame:
     """Per account and address: its usual name, messages from and to it, first and last contact."""
-    mentions = addresses.withColumn("email_address", F.lower("email_address"))
-    traffic = (
-        mentions.groupBy(*KEY, "email_address")
-        .agg(F.bool_or(is_sender()).alias("wrote"), F.bool_or(is_recipient()).alias("was_sent"))
-        .join(messages, KEY)
-        .groupBy(*_CONTACT)
+    mentions = (
+        addresses.groupBy(*KEY, lowered("email_address"), F.nullif("name", F.lit("")).alias("name"))
         .agg(
+            F.count("*").alias("count"),
+            F.bool_or(is_sender()).alias("wrote"),
+            F.bool_or(is_recipient()).alias("received"),
+        )
+        .join(messages.select(*KEY, "internal_date"), KEY)
+    )
+    # An address that a message shows under several names still counts for that message once.
+    per_message = Window.partitionBy(*KEY, "email_address")
+    is_first_name = F.row_number().over(per_message.orderBy("name")) == 1
+    per_name = (
+        mentions.withColumns(
+            {role: is_first_name & F.max(role).over(per_message) for role in ("wrote", "received")}
+        )
+        .groupBy(*_CONTACT, "name")
+        .agg(
+            F.sum("count").alias("count"),
             F.count_if("wrote").alias("num_from"),
-            F.count_if("was_sent").alias("num_to"),
+            F.count_if("received").alias("num_to"),
             F.min("internal_date").alias("first_seen"),
             F.max("internal_date").alias("last_seen"),
         )
     )
-    names = (
-        mentions.where(F.col("name") != "")
-        .join(messages, KEY, "left_semi")
-        .groupBy(*_CONTACT, "name")
-        .count()
-        .groupBy(*_CONTACT)
-        .agg(most_frequent("name"))
-    )
-    return traffic.join(names, _CONTACT, "left").select(
-        *_CONTACT, "name", "num_from", "num_to", "first_seen", "last_seen"
+    return per_name.groupBy(*_CONTACT).agg(
+        most_frequent("name"),
+        F.sum("num_from").alias("num_from"),
+        F.sum("num_to").alias("num_to"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 

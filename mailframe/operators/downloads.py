@@ -8,7 +8,7 @@ carries the few values asked for instead of the raw mail with its attachments.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.functions.headers import header_lines, header_value
+from mailframe.functions.headers import header_block, header_value
 from mailframe.functions.mime import body_source, message_body, mime_parts
 from mailframe.functions.times import month_start
 from mailframe.operators.listings import with_clean_mailbox
@@ -29,7 +29,7 @@ NO_CONTENT = "no download attempt returned the message"
 
 def header(name: str) -> Column:
     """A header of the raw mail, for use in `first_downloads`."""
-    return header_value("header_lines", name)
+    return header_value("header_block", name)
 
 
 def stored_header(column: str) -> Column:
@@ -53,7 +53,7 @@ def attempt_values(attempts: DataFrame, *columns: Column | str) -> DataFrame:
     return (
         with_clean_mailbox(attempts)
         .where(F.col("raw").isNotNull())
-        .withColumn("header_lines", header_lines("raw"))
+        .withColumn("header_block", header_block(F.col("raw")))
         .select(*KEY, F.col("fetch_id").alias("attempt"), *columns)
     )
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.jobs import archives
 from mailframe.operators import audits, downloads, reports
-from mailframe.plans.workspace import writable_copy
+from mailframe.plans.workspace import read_table, writable_copy
 from mailframe.schemas import ADDRESSES, DOWNLOADS, HOSTS, KEY, MESSAGES
 from mailframe.sources.eml import write_eml_tree
 from mailframe.sources.scratch import scratch_path
 from mailframe.sources.store import MailStore
-from mailframe.sources.tables import read_table
 
 _STORED_TABLES = (MESSAGES, ADDRESSES, HOSTS)
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.jobs import curation
 from mailframe.operators import hosts, labels, triage, volumes
-from mailframe.plans.workspace import stored_mail, writable_copy
+from mailframe.plans.workspace import read_table, read_tables, stored_mail, writable_copy
 from mailframe.schemas import ADDRESSES, HOSTS, LABEL_EDITS, MESSAGES
-from mailframe.sources.tables import read_table, read_tables
 
 
 def distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

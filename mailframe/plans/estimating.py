@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.learning import classifiers, clusters, forecast, topics
 from mailframe.operators import estimates
-from mailframe.plans.workspace import stored_mail
+from mailframe.plans.workspace import read_table, read_tables, stored_mail
 from mailframe.schemas import ADDRESSES, DOWNLOADS, MANIFEST, MESSAGES
-from mailframe.sources.tables import read_table, read_tables
 
 
 def approx_host_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import audits, listings
+from mailframe.plans.workspace import read_table, read_tables
 from mailframe.schemas import ACCOUNTS, LISTINGS, MANIFEST, MESSAGES
-from mailframe.sources.tables import read_table, read_tables
 
 
 def mailbox_list_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import addresses, downloads, reports
+from mailframe.plans.workspace import read_table, read_tables
 from mailframe.schemas import ADDRESSES, DOWNLOADS, KEY, MESSAGES
-from mailframe.sources.tables import read_table, read_tables
 
 
 def header_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import contacts, correspondence, identities, threads
-from mailframe.plans.workspace import stored_mail
+from mailframe.plans.workspace import read_table, read_tables, stored_mail
 from mailframe.schemas import ACCOUNTS, ADDRESSES, DOWNLOADS, MESSAGES
-from mailframe.sources.tables import read_table, read_tables
 
 
 def address_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import delivery, reports, search, volumes
-from mailframe.plans.workspace import stored_mail
+from mailframe.plans.workspace import read_table, read_tables, stored_mail
 from mailframe.schemas import ADDRESSES, MESSAGES
-from mailframe.sources.tables import read_table, read_tables
 
 
 def messages_with_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

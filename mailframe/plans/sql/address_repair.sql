@@ -1,7 +1,12 @@
 WITH matches AS (
     SELECT account, mailbox, uidvalidity, uid, source_field,
-           unnest(regexp_extract_all(field, wide, 3)) AS email_address
-    FROM (SELECT *, (SELECT wide FROM address_patterns) AS wide FROM stored_fields)
+           unnest(regexp_extract_all(
+               field,
+               '(?:"([^"]{0,200})"[\s\v]*<|([^",<>;:]{0,200})<)?'
+               || '([A-Za-z0-9_][A-Za-z0-9_.+''=%-]{0,200}'
+               || '@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,20})',
+               3)) AS email_address
+    FROM stored_fields
 ), found AS (
     SELECT *, count(*) AS n FROM matches GROUP BY ALL
 ), kept AS (

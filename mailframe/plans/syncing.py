@@ -7,7 +7,7 @@ from mailframe.jobs import copy, extraction, rejects, sync
 from mailframe.operators import audits, downloads, listings
 from mailframe.operators.addresses import with_address_count
 from mailframe.plans.listing import imap_manifest
-from mailframe.plans.workspace import writable_copy
+from mailframe.plans.workspace import read_table, read_tables, writable_copy
 from mailframe.schemas import (
     ACCOUNTS,
     ADDRESSES,
@@ -19,11 +19,10 @@ from mailframe.schemas import (
     REJECTS,
 )
 from mailframe.sources.imap import ImapServers
-from mailframe.sources.imap_session import Login
+from mailframe.sources.imap_session import Login, TlsLogin
 from mailframe.sources.scratch import materialize
 from mailframe.sources.servers import RecordedServers
 from mailframe.sources.store import MailStore
-from mailframe.sources.tables import read_table, read_tables
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +72,11 @@ def imap_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.first_downloads(attempts, *downloads.size_and_checksum())
 
 
-def imap_live_sync(spark: SparkSession, data_dir: str, login: Login) -> DataFrame:
+def imap_live_sync(spark: SparkSession, data_dir: str, login: Login | None = None) -> DataFrame:
     """Sync the configured accounts over IMAP, and report how each mailbox fared."""
     store = writable_copy(spark, data_dir, MESSAGES)
-    report = copy.sync_accounts(read_table(spark, data_dir, ACCOUNTS), store, ImapServers(login))
-    return copy.folder_outcomes(report, store.read(copy.SERVER_FAULTS))
+    servers = ImapServers(login or TlsLogin())
+    return copy.sync_accounts(read_table(spark, data_dir, ACCOUNTS), store, servers)
 
 
 def message_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mailframe.jobs import migrations
 from mailframe.operators import audits, duplicates
 from mailframe.operators.addresses import with_address_count
-from mailframe.plans.workspace import stored_mail, writable_copy
+from mailframe.plans.workspace import read_table, stored_mail, writable_copy
 from mailframe.schemas import ADDRESSES, HOSTS, MESSAGES
-from mailframe.sources.tables import read_table
 
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,29 @@
-"""What all plans share: the stored tables of an input folder, read-only or writable."""
+"""Finding a plan's input tables, to read them or to work on a copy."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.schemas import ADDRESSES, HOSTS, MESSAGES, Table
 from mailframe.sources.scratch import scratch_path
 from mailframe.sources.store import MailStore
-from mailframe.sources.tables import read_tables, table_path
+from mailframe.sources.tables import read_parquet
+
+
+def input_paths(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, list[str]]:
+    """Where each table is: in the store at `data_dir` if there is one, else in NAME.parquet."""
+    store = MailStore(spark, data_dir)
+    return {
+        table: store.paths(table) if store.has(table) else [f"{data_dir}/{table.name}.parquet"]
+        for table in tables
+    }
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    paths = input_paths(spark, data_dir, *tables)
+    return [read_parquet(spark, table, *paths[table]) for table in tables]
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return read_tables(spark, data_dir, table)[0]
 
 
 def stored_mail(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -15,5 +33,5 @@ def stored_mail(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def writable_copy(spark: SparkSession, data_dir: str, *tables: Table) -> MailStore:
     """A scratch store in which the given tables start as those of `data_dir`, the others empty."""
-    starting_from = {table: table_path(data_dir, table) for table in tables}
+    starting_from = input_paths(spark, data_dir, *tables)
     return MailStore.create(spark, scratch_path(spark, "store"), starting_from)

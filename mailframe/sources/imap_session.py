@@ -16,6 +16,8 @@ Record = dict[str, object]
 Login = Callable[[Record], imaplib.IMAP4]
 Command = Callable[["Session", Sequence[Record]], list[Record]]
 
+DEFAULT_PASSWORD_FOLDER = "/run/secrets/mailframe"
+
 _UID = re.compile(rb"\bUID (\d+)")
 _INTERNAL_DATE = re.compile(rb'\bINTERNALDATE "([^"]*)"')
 
@@ -24,7 +26,7 @@ _INTERNAL_DATE = re.compile(rb'\bINTERNALDATE "([^"]*)"')
 class PasswordFiles:
     """Passwords in a folder mounted on every executor, in one file named after each account."""
 
-    folder: str
+    folder: str = DEFAULT_PASSWORD_FOLDER
 
     def __call__(self, account: str) -> str:
         try:
@@ -37,7 +39,7 @@ class PasswordFiles:
 class TlsLogin:
     """Log in over verified TLS. The password is looked up on the executor and stays there."""
 
-    password_of: Callable[[str], str]
+    password_of: Callable[[str], str] = PasswordFiles()
     timeout_seconds: float = 60.0
 
     def __call__(self, account: Record) -> imaplib.IMAP4:

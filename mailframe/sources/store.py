@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.schemas import ADDRESSES, HOSTS, MESSAGES, REJECTS, Table
 from mailframe.sources.folders import Folder
-from mailframe.sources.tables import read_parquet, write_table
+from mailframe.sources.tables import read_parquet, write_parquet
 
 CORE_TABLES = (MESSAGES, ADDRESSES, HOSTS, REJECTS)
 
@@ -32,7 +32,7 @@ class MailStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._versions = Folder(spark.sparkContext, f"{self.root}/_versions")
         self._in_transaction = False
         self.refresh()
@@ -46,7 +46,7 @@ class MailStore:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str, starting_from: Mapping[Table, str] | None = None
+        cls, spark: SparkSession, root: str, starting_from: Mapping[Table, list[str]] | None = None
     ) -> "MailStore":
         """Create a store whose tables are empty or start from existing Parquet paths.
 
@@ -58,8 +58,11 @@ class MailStore:
             raise StoreError(f"There already is a mail store at {root}.")
         with store.transaction():
             store.declare(*CORE_TABLES)
-            for table, path in (starting_from or {}).items():
-                store._folders[table.name] = [Folder(spark.sparkContext, path).qualified_path()]
+            for table, paths in (starting_from or {}).items():
+                linked = [Folder(spark.sparkContext, path) for path in paths]
+                if not all(folder.exists() for folder in linked):
+                    raise StoreError(f"There is no table {table.name} at {', '.join(paths)}.")
+                store._folders[table.name] = [folder.qualified_path() for folder in linked]
         return store
 
     def refresh(self) -> None:
@@ -133,7 +136,7 @@ class MailStore:
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        write_table(rows, table, self._resolve(folder))
+        write_parquet(rows, table, self._resolve(folder))
         with self.transaction():
             self._folders[table.name] = [*kept, folder]
         return read_parquet(self.spark, table, self._resolve(folder))

@@ -1,31 +1,19 @@
-"""Read-only access to a folder that holds each input table as NAME.parquet."""
+"""Parquet in and out, always under a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.schemas import Table
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
-
-
 def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Read files or folders under the table's declared schema. No paths give no rows."""
+    """Read files or folders as the table. No paths give no rows."""
     if not paths:
+        # The limit lets the optimizer see that the table is empty and plan accordingly.
         return spark.createDataFrame([], table.schema).limit(0)
     return spark.read.schema(table.schema).parquet(*paths)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_parquet(spark, table, table_path(data_dir, table))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
-
-
-def write_table(rows: DataFrame, table: Table, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, table: Table, path: str) -> DataFrame:
     """Write the table's columns to a path that must not exist yet, and return what was written."""
-    typed = [rows[field.name].cast(field.dataType) for field in table.schema]
-    rows.select(*typed).write.mode("errorifexists").parquet(path)
+    rows.select(*table.columns).to(table.schema).write.mode("errorifexists").parquet(path)
     return read_parquet(rows.sparkSession, table, path)

@@ -13,6 +13,7 @@ from mailframe.operators.listings import (
     with_clean_mailbox,
 )
 from mailframe.schemas import DAY, FOLDER, KEY, KEY_TYPES, LONG, MESSAGES, TEXT, TIME, Table
+from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 from mailframe.streaming.runner import StreamJob
 from mailframe.streaming.upserts import UpsertTable
@@ -84,7 +85,7 @@ def fetch_backlog_job(
     )
 
     def update_backlog(changed: DataFrame) -> None:
-        listed = changed.where(F.col("internal_date").isNotNull())
+        listed = materialize(changed.where(F.col("internal_date").isNotNull()))
         unstored = missing_from(listed, clean_keys(store.read(MESSAGES)), KEY)
         FETCH_BACKLOG.upsert(store, unstored.withColumn("fetch_state", state))
 
