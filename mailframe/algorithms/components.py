@@ -21,9 +21,9 @@ CHUNK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """For each `node` of the undirected (`src`, `dst`) edges, its `component` and that one's `size`.
+    """For each `node` of the undirected (`src`, `dst`) edges, its `component` and `size`.
 
-    A component is named by its smallest node.
+    A component is named by its smallest node, and its size is its number of nodes.
     """
     edges = materialize(edges.select("src", "dst"))
     levels = []
@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     leaders = levels.pop()
     for level in reversed(levels):
         onward = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        followed = level.join(onward, "leader", "left")
-        leaders = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+        final = F.coalesce("final", "leader").alias("leader")
+        leaders = materialize(level.join(onward, "leader", "left").select("node", final))
 
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
@@ -120,6 +120,5 @@ def _chunk_leaders(edges: pa.Table) -> pa.RecordBatch:
         src, dst = root[src], root[dst]
 
     leader = by_priority[root]
-    return pa.record_batch(
-        {"node": nodes.take(by_priority), "leader": nodes.take(leader), "priority": priority[leader]}
-    )
+    columns = [nodes.take(by_priority), nodes.take(leader), priority[leader]]
+    return pa.record_batch(columns, names=["node", "leader", "priority"])

@@ -75,6 +75,14 @@ def curate(spark: SparkSession, arguments: Arguments) -> None:
     curation.curate(store, edits, arguments.junk_mailbox)
 
 
+def compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the many small folders that frequent syncs leave in a store's tables."""
+    store = MailStore.open(spark, arguments.store)
+    for table in store.tables():
+        if len(store.paths(table)) > arguments.max_folders:
+            store.compact(table)
+
+
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a Spark SQL query on the tables of a store."""
     MailStore.open(spark, arguments.store).register_views()
@@ -153,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--edits", nargs="*", default=[], help="Parquet tables of label edits")
     options.add_argument("--junk-mailbox", default=JUNK_MAILBOX, help="name of the junk folder")
 
+    options = add("compact", compact)
+    options.add_argument("--max-folders", type=int, default=100, help="leave smaller tables alone")
+
     add("sql", sql, output).add_argument("query")
 
     options = add("run", run, output)

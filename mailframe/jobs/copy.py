@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.jobs.extraction import extract_pending
-from mailframe.jobs.rejects import record_rejects
+from mailframe.jobs.rejects import update_rejects
 from mailframe.operators.downloads import NO_CONTENT, parse_messages
 from mailframe.operators.listings import DEFAULT_SINCE, flag_new, folder_sync_stats, listed_messages
-from mailframe.schemas import FOLDER, KEY, LONG, MESSAGES, REJECTS, TEXT, Table
+from mailframe.schemas import FOLDER, KEY, LONG, MESSAGES, TEXT, Table
 from mailframe.sources.imap import ImapServers
 from mailframe.sources.scratch import materialize
 from mailframe.sources.servers import MailServers
@@ -45,10 +45,10 @@ def copy_new_mail(
     attempts = servers.download(accounts, wanted)
     messages = parse_messages(attempts).drop("internal_date").join(wanted, KEY)
     causes = attempts.where(F.col("error").isNotNull()).select(*KEY, "error").dropDuplicates(KEY)
+    tried = wanted.join(causes, KEY, "left").fillna({"error": NO_CONTENT})
     with store.transaction():
         added = store.append(MESSAGES, messages)
-        failed = wanted.join(added, KEY, "left_anti").join(causes, KEY, "left")
-        record_rejects(store, REJECTS, failed.fillna({"error": NO_CONTENT}), added)
+        update_rejects(store, tried, added)
         stats = store.replace(FOLDER_STATS, folder_sync_stats(folders, flagged))
     return CopyReport(added, stats)
 

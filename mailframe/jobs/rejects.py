@@ -1,37 +1,37 @@
-"""Keeping track of mail that could not be downloaded."""
+"""Keeping track of mail that could not be downloaded.
+
+These tables are records only. They never keep a later run from trying a key again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.algorithms.joins import sieve
 from mailframe.operators.downloads import download_outcomes
-from mailframe.schemas import KEY, KEY_TYPES, LONG, TEXT, TIME, Table
+from mailframe.schemas import KEY, KEY_TYPES, LONG, REJECTS, TEXT, TIME, Table
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 
 QUARANTINE = Table.of("quarantine", **KEY_TYPES, num_attempts=LONG, last_attempt=TIME, error=TEXT)
 
 
-def record_rejects(store: MailStore, table: Table, failed: DataFrame, succeeded: DataFrame) -> None:
-    """Append the failed keys that are not recorded yet, and release those that now succeeded.
-
-    The table is a record only. It never keeps a later run from trying a key again.
-    """
-    with store.transaction():
-        store.declare(table)
-        known = store.read(table)
-        if store.paths(table):
-            released = known.join(sieve(succeeded.select(*KEY), known, KEY), KEY, "left_semi")
-            if not released.isEmpty():
-                store.replace(table, known.join(released, KEY, "left_anti"))
-        store.append(table, failed.join(known, KEY, "left_anti"))
+def update_rejects(store: MailStore, tried: DataFrame, stored: DataFrame) -> None:
+    """Record each `tried` key that was not `stored`, with its `error`, and clear the others."""
+    untouched = store.read(REJECTS).join(tried, KEY, "left_anti")
+    failed = tried.select(*REJECTS.columns).join(stored, KEY, "left_anti")
+    store.replace(REJECTS, untouched.union(failed))
 
 
 def quarantine_failures(attempts: DataFrame, store: MailStore) -> DataFrame:
-    """Set aside every key of a download log that has only failed attempts; return the table."""
-    outcomes = download_outcomes(attempts)
-    if store.has(QUARANTINE):
-        outcomes = materialize(outcomes)
-    has_failed = F.col("error").isNotNull()
-    record_rejects(store, QUARANTINE, outcomes.where(has_failed), outcomes.where(~has_failed))
+    """Set aside, once, every key of a download log that has only failed attempts.
+
+    A key is released when a later log holds a success for it. Returns the whole table.
+    """
+    outcomes, has_failed = download_outcomes(attempts), F.col("error").isNotNull()
+    with store.transaction():
+        store.declare(QUARANTINE)
+        known = store.read(QUARANTINE)
+        if store.paths(QUARANTINE):
+            outcomes = materialize(outcomes)
+            store.replace(QUARANTINE, known.join(outcomes.where(~has_failed), KEY, "left_anti"))
+        store.append(QUARANTINE, outcomes.where(has_failed).join(known, KEY, "left_anti"))
     return store.read(QUARANTINE)

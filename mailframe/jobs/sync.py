@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailframe.algorithms.joins import missing_from, sieve
 from mailframe.algorithms.portions import portions_in_order
 from mailframe.jobs.extraction import extract_pending
-from mailframe.jobs.rejects import record_rejects
+from mailframe.jobs.rejects import update_rejects
 from mailframe.operators.downloads import NO_CONTENT, parse_messages
 from mailframe.operators.listings import (
     DEFAULT_SINCE,
@@ -24,7 +24,7 @@ from mailframe.operators.listings import (
     clean_keys,
     with_clean_mailbox,
 )
-from mailframe.schemas import KEY, MESSAGES, REJECTS
+from mailframe.schemas import KEY, MESSAGES
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 
@@ -80,6 +80,5 @@ def store_new_messages(
     messages = parse_messages(sieve(recent, wanted, KEY)).join(wanted, KEY)
     with store.transaction():
         added = store.append(MESSAGES, messages)
-        failed = wanted.join(added, KEY, "left_anti").withColumn("error", F.lit(NO_CONTENT))
-        record_rejects(store, REJECTS, failed, added)
+        update_rejects(store, wanted.withColumn("error", F.lit(NO_CONTENT)), added)
     return added

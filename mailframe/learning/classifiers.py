@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.categories import COMMON_CATEGORIES, is_undecided
 from mailframe.functions.mailboxes import JUNK_MAILBOX, SENT_MAILBOX, filed_in, unquoted
 from mailframe.functions.times import time_literal
 from mailframe.learning.naive_bayes import NaiveBayes
-from mailframe.learning.terms import host_terms, origin_features, terms, text_features
-from mailframe.operators.addresses import messages_by_sender
+from mailframe.learning.terms import host_term_counts, origin_features, terms, text_features
 from mailframe.schemas import KEY
 from mailframe.sources.scratch import materialize
 
@@ -26,7 +25,7 @@ def junk_scores(messages: DataFrame, cutoff: date, junk_mailbox: str = JUNK_MAIL
     """
     received = messages.where(~filed_in(SENT_MAILBOX)).withColumn("weight", F.lit(1))
     is_past = (F.col("internal_date") < time_literal(cutoff)).eqNullSafe(True)
-    term = terms(text_features(), origin_features())
+    term = F.explode(terms(text_features(), origin_features())).alias("term")
 
     examples = received.where(is_past).select(filed_in(junk_mailbox).alias("label"), term, "weight")
     model = NaiveBayes.fit(examples, labels=[True, False], smoothing=10.0)
@@ -54,10 +53,11 @@ def suggest_categories(
         F.when(is_labelled & ~is_held_out, F.col("category")).alias("label"),
     )
     folder = F.array(F.concat(F.lit("filed in "), unquoted("mailbox")))
-    mail = messages_by_sender(messages, addresses.join(roles, "host_name", "left_semi"))
-    profiles = materialize(
-        host_terms(mail, text_features(), origin_features(), folder).join(roles, "host_name")
-    )
+    message_terms = terms(text_features(), origin_features(), folder)
+    counts = host_term_counts(messages, addresses, message_terms)
+    # The window sees counts, so it holds at most NUM_TERMS rows even for the busiest host.
+    share_of_messages = F.col("count") / F.max("count").over(Window.partitionBy("host_name"))
+    profiles = materialize(counts.join(roles, "host_name").withColumn("weight", share_of_messages))
 
     model = NaiveBayes.fit(profiles.dropna(subset="label"), categories, smoothing=1.0)
     predicted = model.predict(profiles.where(F.isnull("label")), ["host_name", "is_held_out"])

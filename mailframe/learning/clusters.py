@@ -6,8 +6,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.learning.terms import terms, text_features
-from mailframe.operators.addresses import messages_by_sender
+from mailframe.learning.terms import host_term_counts, terms, text_features
 from mailframe.schemas import LONG, TEXT, Table
 from mailframe.sources.scratch import materialize
 
@@ -28,12 +27,7 @@ def host_clusters(
 
     A host is described by how many of its messages have each word in their subject or body.
     """
-    term_counts = (
-        messages_by_sender(messages, addresses)
-        .select("host_name", terms(text_features(), places=DIMENSIONS))
-        .groupBy("host_name", "term")
-        .count()
-    )
+    term_counts = host_term_counts(messages, addresses, terms(text_features(), places=DIMENSIONS))
     # The list is of counted terms, so it has at most DIMENSIONS entries for the busiest host.
     entries = F.sort_array(F.collect_list(F.struct("term", "count")))
     per_host = term_counts.groupBy("host_name").agg(

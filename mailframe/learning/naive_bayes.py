@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.learning.terms import ANY_MESSAGE
@@ -38,7 +38,8 @@ class NaiveBayes:
             )
         )
         met = sorted(per_label.where(F.col("examples") > 0).collect())
-        total_mass, total_examples = (sum(row[name] for row in met) for name in ("mass", "examples"))
+        total_mass = sum(row.mass for row in met)
+        total_examples = sum(row.examples for row in met)
 
         term_mass = sum(F.col("mass")[row.position] for row in met)
         evidence = [
@@ -70,8 +71,11 @@ class NaiveBayes:
             .groupBy(*keys)
             .agg(F.array(*scores).cast("array<double>").alias("scores"))
         )
-        softmax = F.transform(
-            "scores",
-            lambda own: 1 / F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s - own)),
-        )
-        return scored.select(*keys, softmax.alias("chances"))
+        return scored.select(*keys, _softmax(F.col("scores")).alias("chances"))
+
+
+def _softmax(scores: Column) -> Column:
+    def chance(own: Column) -> Column:
+        return 1 / F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - own))
+
+    return F.transform(scores, chance)

@@ -1,10 +1,12 @@
 """Messages and hosts as bags of hashed terms."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions.headers import relay_of
 from mailframe.functions.text import subject_and_body, words
+from mailframe.operators.addresses import messages_by_sender
+from mailframe.schemas import KEY
 
 # Hashing gives every word a place without building a vocabulary, and bounds the models.
 NUM_TERMS = 2**18
@@ -24,17 +26,21 @@ def origin_features() -> Column:
 
 
 def terms(*features: Column, places: int = NUM_TERMS) -> Column:
-    """A generator of each distinct `term` that the texts in the arrays hash to, and ANY_MESSAGE."""
+    """The distinct terms that the texts in the arrays hash to, and ANY_MESSAGE."""
     others = F.lit(places - 1)
     hashed = F.transform(F.concat(*features), lambda text: F.pmod(F.hash(text), others) + 1)
-    return F.explode(F.array_distinct(F.array_append(hashed, ANY_MESSAGE))).alias("term")
+    return F.array_distinct(F.array_append(hashed, ANY_MESSAGE))
 
 
-def host_terms(mail: DataFrame, *features: Column) -> DataFrame:
-    """Per `host_name` and `term`, as `weight`, the share of the host's messages that have it.
+def host_term_counts(messages: DataFrame, addresses: DataFrame, message_terms: Column) -> DataFrame:
+    """Per sender `host_name` and `term`, the `count` of the host's messages that have it.
 
-    The window sees counts, so it holds at most NUM_TERMS rows even for the busiest host.
+    Texts are reduced to terms before the join, so no body is shuffled. The explode is an outer
+    one because Spark would otherwise compute the terms a second time, to filter out empty arrays.
     """
-    counts = mail.select("host_name", terms(*features)).groupBy("host_name", "term").count()
-    num_messages = F.max("count").over(Window.partitionBy("host_name"))
-    return counts.withColumn("weight", F.col("count") / num_messages)
+    return (
+        messages_by_sender(messages.select(*KEY, message_terms.alias("terms")), addresses)
+        .select("host_name", F.explode_outer("terms").alias("term"))
+        .groupBy("host_name", "term")
+        .count()
+    )

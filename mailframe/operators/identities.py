@@ -38,7 +38,8 @@ def resolve_identities(addresses: DataFrame) -> DataFrame:
         usage.groupBy("untagged", "email_address", "name")
         .agg(F.sum("count").alias("count"))
         .join(people, F.col("untagged") == F.col("node"), "left")
-        .select(F.coalesce("component", "untagged").alias("person"), "email_address", "name", "count")
+        .withColumn("person", F.coalesce("component", "untagged"))
+        .select("person", "email_address", "name", "count")
     )
 
     members = named.groupBy("person", "email_address").agg(F.sum("count").alias("num_mentions"))
@@ -79,10 +80,8 @@ def _evidence(usage: DataFrame) -> DataFrame:
         F.concat(F.lit("local part "), local_part),
         F.when(echoes_name, F.concat(F.lit("account "), "account")),
     )
-    return (
-        join_lookup(usage, usual_names, ["untagged"])
-        .select("untagged", "full_name", F.explode(F.array_compact(clues)).alias("clue"))
-        .distinct()
+    return join_lookup(usage, usual_names, ["untagged"]).select(
+        "untagged", "full_name", F.explode(F.array_compact(clues)).alias("clue")
     )
 
 

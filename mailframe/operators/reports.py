@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.algorithms.joins import sieve
 from mailframe.functions.categories import RECRUITER
 from mailframe.functions.charsets import decoded_header
 from mailframe.functions.times import month_text, sent_time, year_text
@@ -57,16 +58,16 @@ def sender_details(
     messages: DataFrame, addresses: DataFrame, hosts: DataFrame, *, ordered: bool = True
 ) -> DataFrame:
     """Every From address with its message and its host's category."""
-    rows = _joined(messages, senders(addresses), hosts).select(*_SENDER_COLUMNS)
+    rows = senders(addresses).join(hosts, "host_name").join(messages, KEY).select(*_SENDER_COLUMNS)
     return _sorted(rows, "category", "host_name") if ordered else rows
 
 
 def uncategorized_sender_messages(
     messages: DataFrame, addresses: DataFrame, hosts: DataFrame, *, ordered: bool = True
 ) -> DataFrame:
-    """The `sender_details` of hosts with a null category, with the bodies to judge them by."""
+    """The `sender_details` of hosts with a null category, with the bodies to label them by."""
     uncategorized = hosts.where(F.col("category").isNull())
-    rows = _joined(messages, senders(addresses), uncategorized).select(*_SENDER_COLUMNS, "body")
+    rows = _mail_of(messages, senders(addresses), uncategorized).select(*_SENDER_COLUMNS, "body")
     return _sorted(rows, "host_name") if ordered else rows
 
 
@@ -92,16 +93,17 @@ def category_messages(
     ordered: bool = True,
 ) -> DataFrame:
     """Every address, in any field, at a host of the category, with its message; newest first."""
-    joined = _joined(messages, addresses, hosts.where(F.col("category") == category))
+    joined = _mail_of(messages, addresses, hosts.where(F.col("category") == category))
     rows = with_sent_month(joined).select(
         "category", *KEY, "name", "email_address", "subject", "sent", "year", "month", "body"
     )
     return _sorted(rows, F.desc("year"), F.desc("month")) if ordered else rows
 
 
-def _joined(messages: DataFrame, addresses: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Hosts are joined first, so that the wide message rows go through one shuffle only."""
-    return addresses.join(hosts, "host_name").join(messages, KEY)
+def _mail_of(messages: DataFrame, addresses: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The address rows of a few hosts with their messages, shuffling few other messages' bodies."""
+    chosen = addresses.join(hosts, "host_name")
+    return chosen.join(sieve(messages, chosen, KEY), KEY)
 
 
 def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:

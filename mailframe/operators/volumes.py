@@ -1,5 +1,7 @@
 """How much mail comes from which hosts and categories, and when."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,26 +16,31 @@ from mailframe.schemas import KEY
 _GRAINS = {0b000: "month", 0b001: "year", 0b011: "category", 0b111: "total"}
 
 
-def in_category(addresses: DataFrame, hosts: DataFrame, category: str) -> DataFrame:
-    """The rows whose host is registered with exactly that category."""
-    return addresses.join(hosts.where(F.col("category") == category), "host_name", "left_semi")
+def in_category(rows: DataFrame, hosts: DataFrame, category: str) -> DataFrame:
+    """The rows whose host is registered with exactly that category.
+
+    Group by host before this step rather than right after it. Otherwise the grouping reuses the
+    join's partitions, and Spark can no longer split a busy host's.
+    """
+    return rows.join(hosts.where(F.col("category") == category), "host_name", "left_semi")
 
 
 def monthly_counts(
-    messages: DataFrame, addresses: DataFrame, hosts: DataFrame, category: str = RECRUITER
+    messages: DataFrame,
+    addresses: DataFrame,
+    hosts: DataFrame,
+    category: str = RECRUITER,
+    by: Literal["host_name", "email_address"] = "host_name",
 ) -> DataFrame:
-    """Messages per sender host of the category and month of the Date header, newest first."""
-    mail = messages_by_sender(messages, in_category(addresses, hosts, category))
-    return count_by_sent_month(mail).orderBy(F.desc("year"), F.desc("month"), "host_name")
+    """Messages per sender of the category and month of the Date header, newest month first."""
+    sent_by = senders(addresses).select(*dict.fromkeys([*KEY, "host_name", by])).distinct()
+    mail = in_category(sent_by, hosts, category).join(messages, KEY)
+    return count_by_sent_month(mail, by).orderBy(F.desc("year"), F.desc("month"), by)
 
 
-def count_by_sent_month(mail: DataFrame) -> DataFrame:
-    """Count rows of `host_name` and `sent`. A host's undated mail forms a month of nulls."""
-    return (
-        with_sent_month(mail)
-        .groupBy("host_name", "year", "month")
-        .agg(F.count("*").alias("num_emails"))
-    )
+def count_by_sent_month(mail: DataFrame, by: str = "host_name") -> DataFrame:
+    """Count rows per sender and month of `sent`. Undated mail forms a month of nulls."""
+    return with_sent_month(mail).groupBy(by, "year", "month").agg(F.count("*").alias("num_emails"))
 
 
 def monthly_trend(
@@ -46,7 +53,7 @@ def monthly_trend(
     """
     dated = messages.where(F.col("internal_date").isNotNull())
     active_months = (
-        messages_by_sender(dated, in_category(addresses, hosts, category))
+        in_category(messages_by_sender(dated, addresses), hosts, category)
         .groupBy("host_name", month_start("internal_date").alias("month_start"))
         .count()
     )

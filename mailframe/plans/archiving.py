@@ -45,6 +45,6 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in _STORED_TABLES:
             written.append(table, read_table(spark, data_dir, table))
 
-    MailStore.open(spark, written.root).register_views(_STORED_TABLES)
+    MailStore.open(spark, written.root).register_views()
     fills = (audits.column_fill(table.name, spark.table(table.name)) for table in _STORED_TABLES)
     return reduce(DataFrame.union, fills)

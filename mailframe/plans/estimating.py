@@ -43,7 +43,7 @@ def host_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_host_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sender hosts clustered by what their mail says, so that similar ones are labelled together."""
+    """Sender hosts clustered by what their mail says, for labelling similar ones together."""
     return clusters.host_clusters(*read_tables(spark, data_dir, MESSAGES, ADDRESSES))
 
 

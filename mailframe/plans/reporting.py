@@ -37,6 +37,11 @@ def category_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.monthly_counts(*stored_mail(spark, data_dir))
 
 
+def recruiter_address_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that each single recruiter, told apart by address, sent in each month."""
+    return volumes.monthly_counts(*stored_mail(spark, data_dir), by="email_address")
+
+
 def recruiter_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recruiter host's mail as a gapless monthly series, with change and running total."""
     return volumes.monthly_trend(*stored_mail(spark, data_dir))

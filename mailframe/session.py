@@ -28,3 +28,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give tiny but slow rows, which Spark would lump together by their size."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
+    return max(spark.sparkContext.defaultParallelism, int(configured))

@@ -6,7 +6,7 @@ Names are percent-encoded, and a file's modification time is the message's arriv
 import os
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from mailframe.functions.times import epoch_seconds, from_epoch_seconds
 from mailframe.schemas import KEY
+from mailframe.sources.file_trees import read_files
 from mailframe.sources.folders import Folder
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _MESSAGE_PATH = r"/account=([^/]*)/mailbox=([^/]*)/uidvalidity=(-?\d+)/(-?\d+)\.eml\z"
 
 
@@ -25,15 +25,9 @@ def read_eml_tree(spark: SparkSession, root: str) -> DataFrame:
     """Key, `internal_date` and `raw` bytes of each non-empty message file under `root`.
 
     Keys are cut from the paths instead of being discovered as partitions, which would turn a
-    folder named 2016 into a number. `root` may be a subtree or a glob, such as one account.
+    folder named 2016 into a number. `root` may also be a subtree, such as one account's.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter="*.eml", recursiveFileLookup=True)
-        .load(root)
-        .where((F.col("length") > 0) & F.col("path").rlike(_MESSAGE_PATH))
-    )
+    files = read_files(spark, root, ".eml").where(F.col("path").rlike(_MESSAGE_PATH))
     account, mailbox, uidvalidity, uid = (
         F.regexp_extract("path", _MESSAGE_PATH, group) for group in range(1, 5)
     )
@@ -42,7 +36,7 @@ def read_eml_tree(spark: SparkSession, root: str) -> DataFrame:
         _unescape(mailbox).alias("mailbox"),
         uidvalidity.cast("long").alias("uidvalidity"),
         uid.cast("long").alias("uid"),
-        from_epoch_seconds(F.unix_seconds("modificationTime")).alias("internal_date"),
+        from_epoch_seconds(F.col("modified_seconds")).alias("internal_date"),
         F.col("content").alias("raw"),
     )
 
@@ -53,9 +47,8 @@ def write_eml_tree(archive: DataFrame, root: str) -> int:
     Object stores cannot set modification times, so `root` must be a path on a file system that
     every executor has mounted.
     """
-    folder = Folder(archive.sparkSession.sparkContext, root)
-    scheme, _, path = folder.qualified_path().partition(":")
-    if scheme != "file":
+    path = Folder(archive.sparkSession.sparkContext, root).mounted_path()
+    if path is None:
         raise ValueError(f"An .eml tree must be written to a mounted file system, not to {root}.")
     os.makedirs(path)
     messages = archive.select(*KEY, epoch_seconds(F.col("internal_date")).alias("arrival"), "raw")
@@ -71,11 +64,17 @@ def _unescape(name: Column) -> Column:
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     if not os.path.isdir(root):
         raise FileNotFoundError(f"{root} is not mounted on this executor.")
+
+    @lru_cache(maxsize=1024)
+    def made_folder(account: str, mailbox: str, uidvalidity: int) -> str:
+        account, mailbox = quote(account, safe=""), quote(mailbox, safe="")
+        folder = f"{root}/account={account}/mailbox={mailbox}/uidvalidity={uidvalidity}"
+        os.makedirs(folder, exist_ok=True)
+        return folder
+
     for batch in batches:
-        for account, mailbox, uidvalidity, uid, arrival, raw in zip(*batch.to_pydict().values()):
-            account, mailbox = quote(account, safe=""), quote(mailbox, safe="")
-            folder = f"{root}/account={account}/mailbox={mailbox}/uidvalidity={uidvalidity}"
-            os.makedirs(folder, exist_ok=True)
+        for *epoch, uid, arrival, raw in zip(*batch.to_pydict().values()):
+            folder = made_folder(*epoch)
             # A task that dies or runs twice must not leave a partial file under the final name.
             draft = f"{folder}/.draft-{uuid.uuid4().hex}"
             with open(draft, "xb") as file:

@@ -20,6 +20,11 @@ class Folder:
         """The absolute path, with its file system's scheme in front."""
         return self._files.makeQualified(self._path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path for Python's own file functions; None on HDFS or an object store."""
+        scheme, _, path = self.qualified_path().partition(":")
+        return path if scheme == "file" else None
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a glob pattern, if there is one."""
         found = self._files.globStatus(self._new_path(self._path, pattern))

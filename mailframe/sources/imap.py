@@ -6,7 +6,7 @@ connections to an account while a large folder is still searched and fetched in
 speculative execution off, or a duplicate task can open one more.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -22,6 +22,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from mailframe.functions.times import MONTHS, sent_time
 from mailframe.operators.listings import open_folders
 from mailframe.schemas import BYTES, EPOCH, FOLDER, KEY, LONG, TEXT
+from mailframe.session import task_count
 from mailframe.sources.imap_session import Command, Login, Session
 from mailframe.sources.scratch import materialize
 
@@ -94,19 +95,21 @@ class ImapServers:
             per_call=per_call,
             schema=to_arrow_schema(schema),
         )
-        # Requests are tiny but slow, so their number of tasks is fixed rather than sized by bytes.
-        tasks = requests.sparkSession.sparkContext.defaultParallelism
         lanes = [] if lane is None else [F.pmod(lane, F.lit(self.max_connections))]
         return materialize(
             requests.join(accounts, "account")
-            .repartition(tasks, "account", *lanes)
+            .repartition(task_count(requests.sparkSession), "account", *lanes)
             .sortWithinPartitions(*requests.columns)
             .mapInArrow(work, schema)
         )
 
 
 def _answer_requests(
-    batches: Iterator[pa.RecordBatch], new_session, command: Command, per_call: int, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch],
+    new_session: Callable[[], Session],
+    command: Command,
+    per_call: int,
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     requests = (request for batch in batches for request in batch.to_pylist())
     for _, of_account in groupby(requests, lambda request: request["account"]):

@@ -35,12 +35,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute `rows` once and continue from the written result.
+def materialize(
+    rows: DataFrame, *, read_as: StructType | None = None, session: SparkSession | None = None
+) -> DataFrame:
+    """Compute `rows` once and continue from the written result, by default in the same session.
 
     The result survives the loss of any executor. Being Parquet, it also tells the planner its
     true size and lets later steps read only the columns they use.
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(read_as or rows.schema).parquet(path)

@@ -91,6 +91,14 @@ class MailStore:
     def has(self, table: Table) -> bool:
         return table.name in self._folders
 
+    def tables(self) -> list[Table]:
+        """The core tables, and those that jobs have written beside them."""
+        found = {table.name: table for table in CORE_TABLES}
+        for name, folders in self._folders.items():
+            if folders and name not in found:
+                found[name] = Table(name, self.spark.read.parquet(self._resolve(folders[0])).schema)
+        return list(found.values())
+
     def declare(self, *tables: Table) -> None:
         """Add those of the tables that the store lacks, without rows."""
         with self.transaction():
@@ -129,9 +137,9 @@ class MailStore:
         """Merge the folders left by many appends into evenly sized files."""
         self.replace(table, self.read(table).hint("rebalance"))
 
-    def register_views(self, tables: tuple[Table, ...] = CORE_TABLES) -> None:
-        """Make the tables available to `spark.sql` under their names."""
-        for table in tables:
+    def register_views(self) -> None:
+        """Make all tables available to `spark.sql` under their names."""
+        for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:

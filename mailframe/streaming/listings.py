@@ -20,7 +20,12 @@ from mailframe.streaming.upserts import UpsertTable
 
 DAILY_VOLUME = UpsertTable(
     Table.of(
-        "daily_volume", account=TEXT, mailbox=TEXT, arrival_day=DAY, num_messages=LONG, revision=LONG
+        "daily_volume",
+        account=TEXT,
+        mailbox=TEXT,
+        arrival_day=DAY,
+        num_messages=LONG,
+        revision=LONG,
     ),
     key=[*FOLDER, "arrival_day"],
 )
@@ -85,7 +90,8 @@ def fetch_backlog_job(
     )
 
     def update_backlog(changed: DataFrame) -> None:
-        listed = materialize(changed.where(F.col("internal_date").isNotNull()))
+        # A stateful stream's own session has no adaptive execution, so continue in the store's.
+        listed = materialize(changed.dropna(subset="internal_date"), session=store.spark)
         unstored = missing_from(listed, clean_keys(store.read(MESSAGES)), KEY)
         FETCH_BACKLOG.upsert(store, unstored.withColumn("fetch_state", state))
 

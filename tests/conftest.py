@@ -8,6 +8,19 @@ from mailframe.sources.store import MailStore
 from tests.support.awkward_mail import AWKWARD_TABLES
 from tests.support.rows import write_tables
 
+# Thousands of tiny jobs spend their time on compiling and bookkeeping. Results are unaffected.
+QUICK_ON_SMALL_DATA = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+    "-XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +30,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_ON_SMALL_DATA)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

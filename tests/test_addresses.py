@@ -43,7 +43,8 @@ PIECES = ["a@x.example", "B.c+d@Y-1.z", "Ann", "é", *'"\'<>,;:@.- \t ', " <",
 
 def matches(spark, matcher, headers) -> dict:
     rows = spark.createDataFrame(pa.table({"header": list(headers)})).repartition(1)
-    return {text: [*map(tuple, found)] for text, found in rows.select("*", matcher("header")).collect()}
+    matched = rows.select("header", matcher("header")).collect()
+    return {header: [tuple(match) for match in found] for header, found in matched}
 
 
 def scrambled_headers() -> set[str]:

@@ -36,7 +36,8 @@ def random_moments(seed, count, step) -> list[dict]:
 
 
 def test_sieve_keeps_the_wanted_rows_and_few_others(spark):
-    passed = {row.id for row in joins.sieve(spark.range(200_000), spark.range(999), ["id"]).collect()}
+    sieved = joins.sieve(spark.range(200_000), spark.range(999), ["id"])
+    passed = {row.id for row in sieved.collect()}
     assert set(range(999)) <= passed
     assert len(passed) < 1_050
 
@@ -100,9 +101,8 @@ def test_as_of_join_finds_the_nearest_event(spark, forward, strict):
 
 def test_sessions_break_only_after_more_than_the_gap(spark):
     rows = random_moments(1, 70, timedelta(minutes=10))
-    slots = frame(spark, MOMENTS, rows).select(
-        "*", session_slot("time", 1800), *(F.col("time").alias(f"{e}_time") for e in ("first", "last"))
-    )
+    span = {"first_time": F.col("time"), "last_time": F.col("time")}
+    slots = frame(spark, MOMENTS, rows).select("*", session_slot("time", 1800)).withColumns(span)
     found = sorted(with_session(slots, ["key"], 1800).select("key", "time", "session").collect())
     assert len(found) == len(rows)
     for before, after in pairwise(found):
@@ -143,7 +143,7 @@ def test_the_commonest_label_wins_and_then_the_smallest(spark):
 def test_pagerank_with_a_sliced_hub_dead_ends_and_closed_cycles(spark):
     weights = {(0, leaf): 1 + leaf % 3 for leaf in range(1, 60)}
     weights |= {(leaf, 0): 1 for leaf in range(1, 40)}
-    weights |= dict.fromkeys([(1, 70), (70, 71), (71, 70), (2, 80), (80, 81), (81, 82), (82, 80)], 5)
+    weights |= dict.fromkeys([*pairwise([1, 70, 71, 70]), *pairwise([2, 80, 81, 82, 80])], 5)
     edges = table(spark, [(*edge, w) for edge, w in weights.items()], "src", "dst", "weight")
     scores = dict(pagerank(edges, links_per_slice=10).collect())
     assert scores == pytest.approx(plain_graphs.pagerank(weights), rel=0.01)

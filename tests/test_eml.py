@@ -4,12 +4,19 @@ import pytest
 
 from mailframe.schemas import ARCHIVE
 from mailframe.sources.eml import read_eml_tree, write_eml_tree
+from mailframe.sources.file_trees import read_through_hadoop
 from tests.support.rows import assert_rows, bag, frame, listed
 
 ODD_NAMES = ["2016", "a/b", "100% done", "%2F", "a+b c", "Re: x=y", "..", "", "_hidden", "é*[?]{}"]
 
 
-def test_round_trip_keeps_names_numbers_times_and_bytes(spark, tmp_path):
+@pytest.fixture(params=["mounted", "through Hadoop"])
+def either_reader(request, monkeypatch):
+    if request.param == "through Hadoop":
+        monkeypatch.setattr("mailframe.sources.eml.read_files", read_through_hadoop)
+
+
+def test_round_trip_keeps_names_numbers_times_and_bytes(spark, tmp_path, either_reader):
     rows = [listed(2**63 - 1, name, account=name, raw=bytes(range(256))) for name in ODD_NAMES]
     rows.append(listed(1, uidvalidity=2**40, internal_date=datetime(2016, 3, 13, 2, 30), raw=b"x"))
     root = str(tmp_path / "tree")
@@ -17,7 +24,7 @@ def test_round_trip_keeps_names_numbers_times_and_bytes(spark, tmp_path):
     assert_rows(read_eml_tree(spark, root), rows)
 
 
-def test_only_non_empty_message_files_are_read(spark, tmp_path):
+def test_only_non_empty_message_files_are_read(spark, tmp_path, either_reader):
     folder = tmp_path / "account=a+b" / "mailbox=50% off" / "uidvalidity=1"
     folder.mkdir(parents=True)
     for name in ("1.eml", "notes.txt", "notes.eml", ".draft-1"):

@@ -12,7 +12,7 @@ from mailframe.sources.imap import ImapServers
 from mailframe.sources.imap_session import PasswordFiles, Session, TlsLogin
 from tests.support import fake_imap
 from tests.support.fake_imap import FakeServer
-from tests.support.rows import account, bag, frame, key, mail
+from tests.support.rows import NOON, account, bag, frame, key, mail
 
 cloudpickle.register_pickle_by_value(fake_imap)
 
@@ -46,7 +46,9 @@ def test_sync_copies_new_mail_and_survives_every_fault(store, tmp_path):
     assert bag(store.read(MESSAGES), ["uidvalidity", "uid", "internal_date", "body"]) == bag(
         [
             (7, 1, datetime(2015, 4, 1, 0, 30), "hello"),
-            *((epoch, uid, datetime(2016, 6, 1, 12), "hello") for epoch, uid in [(7, 4), (7, 6), (8, 10)]),
+            (7, 4, NOON, "hello"),
+            (7, 6, NOON, "hello"),
+            (8, 10, NOON, "hello"),
         ]
     )
     assert store.read(ADDRESSES).count() == 4

@@ -85,7 +85,8 @@ def test_held_out_labels_influence_no_prediction(spark):
     predictions = predict("shop", "work", "shop", None)
     assert [row[:3] for row in predictions] == [("ccc", True, "shop"), ("dddd", False, "work")]
     assert predict("shop", "work", "spam", "??") == predictions
-    assert predict("Shop", "", "spam", None) == [("ccc", True, None, None), ("dddd", False, None, None)]
+    untrained = predict("Shop", "", "spam", None)
+    assert untrained == [("ccc", True, None, None), ("dddd", False, None, None)]
 
 
 def test_clusters_mostly_agree_with_the_curated_categories(spark, data_dirs):
@@ -98,7 +99,9 @@ def test_clusters_mostly_agree_with_the_curated_categories(spark, data_dirs):
     assert agreeing / sum(counts.total() for counts in members.values()) >= 0.7
 
 
-@pytest.mark.parametrize("texts", [[("a", "")], [("a", "one"), ("a", "two"), ("b", ""), ("c", "two")]])
+@pytest.mark.parametrize(
+    "texts", [[("a", "")], [("a", "one"), ("a", "two"), ("b", ""), ("c", "two")]]
+)
 def test_fewer_hosts_than_clusters(spark, texts):
     rows = host_clusters(*mail_from(spark, texts)).collect()
     assert {row.host_name: row.num_messages for row in rows} == Counter(name for name, _ in texts)

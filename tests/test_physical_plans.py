@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import join_lookup
+from mailframe.operators.reports import sender_details
+from mailframe.operators.volumes import category_rollup, monthly_counts, monthly_trend
 from mailframe.plans.catalog import PLANS
+from mailframe.schemas import ADDRESSES, MESSAGES
 
 # With these, Spark plans a small input the way it would a huge one.
 AS_IF_HUGE = {
@@ -15,6 +18,8 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    # A partition is split along its map tasks, so the stage before must keep more than one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.maxMetadataStringLength": "2000",
 }
 
@@ -39,9 +44,24 @@ def physical_plan(rows: DataFrame) -> str:
 
 def test_a_hot_key_is_split_when_joined_back_to_its_aggregate(spark):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum(F.expr("id * count")))
-    joined.collect()
-    assert "skew=true" in physical_plan(joined)
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    total = joined.agg(F.sum(F.col("id") * F.col("count")))
+    total.collect()
+    assert "skew=true" in physical_plan(total)
+
+
+@pytest.mark.parametrize("report", [monthly_counts, monthly_trend, category_rollup, sender_details])
+def test_a_host_with_a_third_of_the_mail_is_split(spark, report):
+    keys = spark.range(0, 30_000, 1, 8).selectExpr(
+        "'ann' AS account", "'Inbox' AS mailbox", "1L AS uidvalidity", "id AS uid"
+    )
+    messages = keys.selectExpr("*", "localtimestamp() AS internal_date").to(MESSAGES.schema)
+    sender_host = "concat('h', if(uid % 3 = 0, 0, uid % 500)) AS host_name"
+    addresses = keys.selectExpr("*", "'from' AS source_field", sender_host).to(ADDRESSES.schema)
+    hosts = spark.range(500).selectExpr("concat('h', id) AS host_name", "'recruiter' AS category")
+    result = report(messages, addresses, hosts)
+    result.collect()
+    assert "skew=true" in physical_plan(result)
 
 
 @pytest.mark.parametrize(

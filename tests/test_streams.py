@@ -154,6 +154,7 @@ def test_backlog_matches_in_either_order_across_restarts(store, inbox):
 def test_upserts_shed_outdated_revisions(spark, store):
     volume = replace(listings.DAILY_VOLUME, max_appends=2)
     for owner, count in [("ann", 1), ("bob", 1), ("ann", 2), ("ann", 3)]:
-        volume.upsert(store, frame(spark, volume.table, [{"account": owner, "num_messages": count}]))
+        row = {"account": owner, "num_messages": count}
+        volume.upsert(store, frame(spark, volume.table, [row]))
     assert bag(volume.read(store), ["account", "num_messages"]) == bag([("ann", 3), ("bob", 1)])
     assert store.read(volume.table).count() == 3
