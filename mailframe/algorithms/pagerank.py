@@ -37,13 +37,18 @@ def pagerank(
     if most_slices is None:
         return nodes.select("node", F.lit(1.0).alias("score"))
     links = materialize(_links(edges, nodes, damping))
+    sliced = most_slices > 1
 
-    start = nodes.select("id", "slices", F.lit(1.0).alias("value"))
-    state = start.withColumn("change", F.lit(1.0))
+    # A node that nothing links to keeps its value, so what it passes on is added up only once.
+    ones = nodes.select("id", "slices", F.lit(1.0).alias("value"))
+    start = materialize(_iterate(ones, ones, links.where(~F.col("has_inflow")), sliced))
+    links = links.where("has_inflow")
+
+    state = start.withColumn("change", F.col("value"))
     while True:
         values = state
         for _ in range(_ITERATIONS_PER_CHECKPOINT):
-            previous, values = values, _iterate(values, start, links, sliced=most_slices > 1)
+            previous, values = values, _iterate(values, start, links, sliced)
         state, error, mean = _extrapolate(materialize(_progress(state, previous, values)))
         if error <= tolerance:
             return nodes.join(state, "id").select("node", (F.col("value") / mean).alias("score"))
@@ -57,7 +62,11 @@ def _numbered_nodes(edges: DataFrame, links_per_slice: int) -> DataFrame:
     slices = F.floor(F.count("weight") / links_per_slice).cast("int") + 1
     return (
         ends.groupBy("node")
-        .agg(F.sum("weight").alias("out_weight"), slices.alias("slices"))
+        .agg(
+            F.sum("weight").alias("out_weight"),
+            slices.alias("slices"),
+            F.bool_or(F.isnull("weight")).alias("has_inflow"),
+        )
         .withColumn("id", F.monotonically_increasing_id())
     )
 
@@ -69,6 +78,7 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
         .join(targets, "dst")
         .select(
             "id",
+            "has_inflow",
             F.pmod(F.hash("target"), F.col("slices")).alias("slice"),
             "target",
             (damping * F.col("weight") / F.col("out_weight")).alias("share"),

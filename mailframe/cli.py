@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailframe.functions.addresses import all_addresses_lowered, spaced_addresses
 from mailframe.functions.mailboxes import JUNK_MAILBOX
 from mailframe.jobs import archives, copy, curation, extraction, sync
 from mailframe.operators.listings import DEFAULT_SINCE
+from mailframe.operators.views import derived_views
 from mailframe.plans.catalog import PLANS
 from mailframe.plans.workspace import input_paths
 from mailframe.schemas import ACCOUNTS, ADDRESSES, ARCHIVE, DOWNLOADS, HOSTS, LABEL_EDITS, MESSAGES
@@ -42,7 +44,7 @@ def sync_files(spark: SparkSession, arguments: Arguments) -> None:
     else:
         packed = archives.pack_eml_tree(spark, arguments.eml, scratch_path(spark, "archive"))
         attempts = archives.as_attempts(packed)
-    sync.sync(attempts, store, arguments.since, arguments.portions)
+    sync.sync(attempts, store, arguments.since, arguments.portions, arguments.matcher)
 
 
 def sync_imap(spark: SparkSession, arguments: Arguments) -> None:
@@ -50,13 +52,15 @@ def sync_imap(spark: SparkSession, arguments: Arguments) -> None:
     store = MailStore.open(spark, arguments.store)
     servers = ImapServers(TlsLogin(PasswordFiles(arguments.passwords)), arguments.max_connections)
     accounts = read_parquet(spark, ACCOUNTS, arguments.accounts)
-    _deliver(copy.sync_accounts(accounts, store, servers, arguments.since), arguments)
+    outcomes = copy.sync_accounts(accounts, store, servers, arguments.since, arguments.matcher)
+    _deliver(outcomes, arguments)
 
 
 def follow(spark: SparkSession, arguments: Arguments) -> None:
     """Stream a growing folder of downloads into a store, resuming where the last run stopped."""
     store = MailStore.open(spark, arguments.store)
-    job = sync_job(read_arrivals(spark, DOWNLOADS, arguments.downloads), store, arguments.since)
+    attempts = read_arrivals(spark, DOWNLOADS, arguments.downloads)
+    job = sync_job(attempts, store, arguments.since, arguments.matcher)
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()
     else:
@@ -65,7 +69,7 @@ def follow(spark: SparkSession, arguments: Arguments) -> None:
 
 def extract(spark: SparkSession, arguments: Arguments) -> None:
     """Extract the addresses of all stored headers that have none yet."""
-    extraction.extract_pending(MailStore.open(spark, arguments.store))
+    extraction.extract_pending(MailStore.open(spark, arguments.store), arguments.matcher)
 
 
 def curate(spark: SparkSession, arguments: Arguments) -> None:
@@ -84,8 +88,11 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a Spark SQL query on the tables of a store."""
-    MailStore.open(spark, arguments.store).register_views()
+    """Run a Spark SQL query on the tables of a store and the views derived from them."""
+    store = MailStore.open(spark, arguments.store)
+    store.register_views()
+    for name, view in derived_views(store.read(MESSAGES), store.read(ADDRESSES)).items():
+        view.createOrReplaceTempView(name)
     _deliver(spark.sql(arguments.query), arguments)
 
 
@@ -117,6 +124,15 @@ def _parser() -> argparse.ArgumentParser:
     since.add_argument(
         "--since", type=date.fromisoformat, default=DEFAULT_SINCE, help="first day of arrival"
     )
+    matcher = argparse.ArgumentParser(add_help=False)
+    matcher.add_argument(
+        "--all-addresses",
+        dest="matcher",
+        action="store_const",
+        const=all_addresses_lowered,
+        default=spaced_addresses,
+        help="use the wider address pattern and store addresses in lower case",
+    )
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result; else a preview is shown")
 
@@ -137,25 +153,25 @@ def _parser() -> argparse.ArgumentParser:
 
     add("init", init).add_argument("--tables", help="folder of NAME.parquet tables to start from")
 
-    options = add("sync", sync_files, since)
+    options = add("sync", sync_files, since, matcher)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--downloads", help="Parquet log of download attempts")
     source.add_argument("--archive", help="Parquet archive with one row per message")
     source.add_argument("--eml", help="root of a tree of .eml files")
     options.add_argument("--portions", type=int, default=1, help="commits to spread the load over")
 
-    options = add("sync-imap", sync_imap, since, output)
+    options = add("sync-imap", sync_imap, since, matcher, output)
     options.add_argument("--accounts", required=True, help="Parquet table of accounts")
     options.add_argument(
         "--passwords", default=DEFAULT_PASSWORD_FOLDER, help="folder of password files on executors"
     )
     options.add_argument("--max-connections", type=int, default=4, help="per account")
 
-    options = add("follow", follow, since)
+    options = add("follow", follow, since, matcher)
     options.add_argument("--downloads", required=True, help="folder in which Parquet files arrive")
     options.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
 
-    add("extract", extract)
+    add("extract", extract, matcher)
 
     options = add("curate", curate)
     options.add_argument("--edits", nargs="*", default=[], help="Parquet tables of label edits")

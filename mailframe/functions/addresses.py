@@ -14,10 +14,7 @@ from mailframe.functions.text import ASCII_SPACE
 Matcher = Callable[[Column | str], Column]
 
 # The pattern that defines the rows of the address table. Groups: name, address, host.
-SPACED_ADDRESS = (
-    r"""["']{0,2}([a-zA-Z0-9][a-zA-Z0-9@., ]*)?["']{0,2}\s+"""
-    r"<?([a-zA-Z0-9_.+-]+@([a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+))>?(,\s\r\n)*"
-)
+SPACED_ADDRESS = r"""["']{0,2}([a-zA-Z0-9][a-zA-Z0-9@., ]*)?["']{0,2}\s+<?([a-zA-Z0-9_.+-]+@([a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+))>?(,\s\r\n)*"""
 
 # The wider pattern. Groups: quoted name, unquoted name, address.
 ANY_ADDRESS = (

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_pending
 from mailframe.jobs.rejects import update_rejects
 from mailframe.operators.downloads import NO_CONTENT, parse_messages
@@ -54,7 +55,11 @@ def copy_new_mail(
 
 
 def sync_accounts(
-    accounts: DataFrame, store: MailStore, servers: ImapServers, since: date = DEFAULT_SINCE
+    accounts: DataFrame,
+    store: MailStore,
+    servers: ImapServers,
+    since: date = DEFAULT_SINCE,
+    matcher: Matcher = spaced_addresses,
 ) -> DataFrame:
     """Copy new mail from live accounts and extract its addresses.
 
@@ -64,7 +69,7 @@ def sync_accounts(
     """
     report = copy_new_mail(accounts, store, servers, since)
     faults = store.replace(SERVER_FAULTS, servers.faults())
-    extract_pending(store)
+    extract_pending(store, matcher)
     return _folder_outcomes(report, faults)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import missing_from, sieve
 from mailframe.algorithms.portions import portions_in_order
+from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_pending
 from mailframe.jobs.rejects import update_rejects
 from mailframe.operators.downloads import NO_CONTENT, parse_messages
@@ -40,26 +41,34 @@ class SyncReport:
 
 
 def sync(
-    attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE, portions: int = 1
+    attempts: DataFrame,
+    store: MailStore,
+    since: date = DEFAULT_SINCE,
+    portions: int = 1,
+    matcher: Matcher = spaced_addresses,
 ) -> SyncReport:
     """Store the new mail among the download attempts, then extract all pending addresses.
 
     A long first load can be committed in several `portions`, so that a failure costs only one.
     """
-    *_, report = sync_in_steps(attempts, store, since, portions)
+    *_, report = sync_in_steps(attempts, store, since, portions, matcher)
     log.info("Added %d messages and %d addresses", report.messages_added, report.addresses_added)
     return report
 
 
 def sync_in_steps(
-    attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE, portions: int = 1
+    attempts: DataFrame,
+    store: MailStore,
+    since: date = DEFAULT_SINCE,
+    portions: int = 1,
+    matcher: Matcher = spaced_addresses,
 ) -> Iterator[SyncReport]:
     """Run `sync`, pausing after each portion of messages and after the addresses."""
     messages_added = 0
     for portion in portions_in_order(attempts, "fetch_id", portions):
         messages_added += store_new_messages(portion, store, since).count()
         yield SyncReport(messages_added, 0)
-    yield SyncReport(messages_added, extract_pending(store).count())
+    yield SyncReport(messages_added, extract_pending(store, matcher).count())
 
 
 def store_new_messages(

@@ -44,6 +44,7 @@ def suggest_categories(
 
     Labelled hosts whose name length is a multiple of three are held out of training and predicted
     too, so that the suggestions' accuracy can be measured. Every host weighs the same in training.
+    `confidence` ranks the suggestions; as a probability it errs on the low side.
     """
     is_labelled = F.col("category").isin(*categories).eqNullSafe(True)
     is_held_out = is_labelled & (F.length("host_name") % 3 == 0)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.categories import RECRUITER
+from mailframe.functions.text import subject_and_body, words
 from mailframe.functions.times import month_start
 from mailframe.learning.clusters import DIMENSIONS, with_cluster
-from mailframe.learning.terms import text_features
 from mailframe.operators.addresses import senders
 from mailframe.operators.volumes import in_category
 from mailframe.schemas import KEY
@@ -28,9 +28,10 @@ def monthly_topics(
     their `share` of the month. Undated mail forms a null month; mail without words has no theme.
     """
     sent_by_category = senders(in_category(addresses, hosts, category)).select(*KEY).distinct()
+    without_links = F.regexp_replace(subject_and_body(), r"https?://[^\s<>]*+", " ")
     texts = messages.join(sent_by_category, KEY, "left_semi").select(
         month_start("internal_date").alias("month_start"),
-        F.array_distinct(text_features()).alias("all_words"),
+        F.array_distinct(words(without_links)).alias("all_words"),
     )
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
     hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=DIMENSIONS)

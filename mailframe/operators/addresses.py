@@ -26,8 +26,15 @@ def address_fields(messages: DataFrame) -> DataFrame:
 
 def pending_fields(messages: DataFrame, addresses: DataFrame) -> DataFrame:
     """The fields without an address row. One that holds no address stays pending for good."""
-    settled = addresses.select(*FIELD_KEY).distinct()
-    return address_fields(messages).join(settled, FIELD_KEY, "left_anti")
+    # Joining per message rather than per field shuffles each key once instead of up to three times.
+    settled = addresses.groupBy(*KEY).agg(
+        *(F.bool_or(F.col("source_field") == field).alias(field) for field in ADDRESS_HEADERS)
+    )
+    open_headers = {
+        column: F.when(F.col(field), None).otherwise(F.col(column))
+        for field, column in ADDRESS_HEADERS.items()
+    }
+    return address_fields(messages.join(settled, KEY, "left").withColumns(open_headers))
 
 
 def extract_addresses(fields: DataFrame, matcher: Matcher) -> DataFrame:

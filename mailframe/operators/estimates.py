@@ -21,8 +21,8 @@ def host_reach(addresses: DataFrame) -> DataFrame:
         .groupBy(lowered("host_name"))
         .agg(
             F.count("*").alias("num_emails"),
-            F.hll_sketch_estimate(_sketch(F.lower("email_address"))).alias("approx_senders"),
-            F.hll_sketch_estimate(_sketch(F.col("account"))).alias("approx_accounts"),
+            _estimate(_sketch(F.lower("email_address"))).alias("approx_senders"),
+            _estimate(_sketch(F.col("account"))).alias("approx_accounts"),
         )
     )
 
@@ -38,13 +38,13 @@ def rolling_senders(messages: DataFrame, addresses: DataFrame) -> DataFrame:
         .groupBy(month_start("internal_date").alias("month"))
         .agg(_sketch(F.lower("email_address")).alias("sketch"))
     )
-    own_estimate = F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))
+    own_estimate = F.when(F.col("age") == 0, _estimate("sketch"))
     return (
         monthly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy(F.add_months("month", F.col("age")).alias("month_start"))
         .agg(
             F.max(own_estimate).alias("approx_senders"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_senders_12m"),
+            _estimate(F.hll_union_agg("sketch")).alias("approx_senders_12m"),
         )
         .dropna(subset="approx_senders")
     )
@@ -84,3 +84,8 @@ def message_size_quantiles(attempts: DataFrame) -> DataFrame:
 def _sketch(value: Column) -> Column:
     """Values are hashed first because the sketch would ignore an empty string."""
     return F.hll_sketch_agg(F.xxhash64(value), _SKETCH_BITS)
+
+
+def _estimate(sketch: Column | str) -> Column:
+    """A sketch that was never merged estimates by the order of its rows; a merged one does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -2,8 +2,7 @@
 WITH matches AS (
     SELECT * EXCLUDE (field), unnest(regexp_extract_all(
         field,
-        replace('["'']{0,2}([a-zA-Z0-9][a-zA-Z0-9@., ]*)?["'']{0,2}\s+'
-                || '<?([a-zA-Z0-9_.+-]+@([a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+))>?(,\s\r\n)*',
+        replace('["'']{0,2}([a-zA-Z0-9][a-zA-Z0-9@., ]*)?["'']{0,2}\s+<?([a-zA-Z0-9_.+-]+@([a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+))>?(,\s\r\n)*',
                 '\s', '[\s\v\x{85}\p{Z}]'),
         ['name', 'address', 'host'])) AS found
     FROM pending_fields

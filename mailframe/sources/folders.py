@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 
@@ -49,9 +51,22 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def make_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that goes away when the application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
+        child = self._make_child(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that goes away when the block ends."""
+        child = self._make_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _make_child(self, prefix: str):
+        child = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        return child

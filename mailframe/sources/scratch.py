@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -12,6 +15,8 @@ from mailframe.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session. Only a local session may go without one."""
@@ -26,15 +31,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, root: str) -> str:
-    return Folder(context, root).make_temporary_child("mailframe")
+    return Folder(context, root).child_until_exit("mailframe")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
-    folder = _application_folder(spark.sparkContext, checkpoint_root(spark))
+    """An unused path that all executors can reach.
+
+    It lasts as long as the application, or as the enclosing `short_lived_scratch` block.
+    """
+    folder = _block_folder.get() or _application_folder(spark.sparkContext, checkpoint_root(spark))
     return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate tables at its end, so that a long-running job leaves none."""
+    with Folder(spark.sparkContext, checkpoint_root(spark)).temporary_child("mailframe") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
 def materialize(
     rows: DataFrame, *, read_as: StructType | None = None, session: SparkSession | None = None
 ) -> DataFrame:

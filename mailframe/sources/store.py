@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.schemas import ADDRESSES, HOSTS, MESSAGES, REJECTS, Table
+from mailframe.schemas import ADDRESSES, HOSTS, KEY, MESSAGES, REJECTS, Table
 from mailframe.sources.folders import Folder
 from mailframe.sources.tables import read_parquet, write_parquet
 
@@ -134,8 +134,12 @@ class MailStore:
         return self._write(table, rows, kept=[])
 
     def compact(self, table: Table) -> None:
-        """Merge the folders left by many appends into evenly sized files."""
-        self.replace(table, self.read(table).hint("rebalance"))
+        """Merge the folders left by many appends into evenly sized files.
+
+        Mail is laid out in key order, so that a filter on account or folder skips most of them.
+        """
+        rows, is_mail = self.read(table), set(KEY) <= set(table.columns)
+        self.replace(table, rows.orderBy(*KEY) if is_mail else rows.hint("rebalance"))
 
     def register_views(self) -> None:
         """Make all tables available to `spark.sql` under their names."""

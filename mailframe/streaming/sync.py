@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_from, extract_pending
 from mailframe.jobs.sync import store_new_messages
 from mailframe.operators.listings import DEFAULT_SINCE, arrived_since
@@ -11,12 +12,17 @@ from mailframe.sources.store import MailStore
 from mailframe.streaming.runner import StreamJob
 
 
-def sync_job(attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE) -> StreamJob:
+def sync_job(
+    attempts: DataFrame,
+    store: MailStore,
+    since: date = DEFAULT_SINCE,
+    matcher: Matcher = spaced_addresses,
+) -> StreamJob:
     """End up with the tables of a batch sync. Messages and their addresses commit together."""
     return StreamJob(
         "sync",
         store,
         arrived_since(attempts, since),
-        lambda batch: extract_from(store, store_new_messages(batch, store, since)),
-        before_first_batch=lambda: extract_pending(store),
+        lambda batch: extract_from(store, store_new_messages(batch, store, since), matcher),
+        before_first_batch=lambda: extract_pending(store, matcher),
     )

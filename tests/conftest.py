@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from mailframe.sources.store import MailStore
 from tests.support.awkward_mail import AWKWARD_TABLES
 from tests.support.rows import write_tables
+from tests.support.tangled_mail import tangled_tables
 
 # Thousands of tiny jobs spend their time on compiling and bookkeeping. Results are unaffected.
 QUICK_ON_SMALL_DATA = {
@@ -50,9 +51,12 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(params=["medium", "awkward"])
-def data_dir(request, data_dirs) -> str:
-    return data_dirs[request.param]
+@pytest.fixture(params=["medium", "awkward", *os.environ.get("TANGLE_SEEDS", "").split()])
+def data_dir(request, data_dirs, tmp_path) -> str:
+    """Tables to compare results on. Each number in TANGLE_SEEDS adds a random set of them."""
+    if request.param in data_dirs:
+        return data_dirs[request.param]
+    return write_tables(tmp_path / "tangled", tangled_tables(int(request.param)))
 
 
 @pytest.fixture

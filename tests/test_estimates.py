@@ -3,10 +3,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from mailframe.operators.estimates import host_reach
 from mailframe.plans import estimating
+from mailframe.plans.workspace import read_table
 from mailframe.schemas import ADDRESSES, DOWNLOADS, MESSAGES
 from tests.support.plain_mail import first_downloads, stored_key
-from tests.support.rows import NOON, address, download, load, message, write_tables
+from tests.support.rows import NOON, address, bag, download, load, message, write_tables
 
 
 @pytest.fixture(scope="module", params=["large", "awkward", "crowded"])
@@ -47,6 +49,13 @@ def test_host_reach(spark, data_dir):
     }
 
 
+def test_host_reach_ignores_order_and_repeats(spark, data_dir):
+    addresses = read_table(spark, data_dir, ADDRESSES)
+    shuffled = addresses.union(addresses).repartition(7)
+    plain, mixed = (host_reach(rows).drop("num_emails") for rows in (addresses, shuffled))
+    assert bag(plain) == bag(mixed)
+
+
 def test_rolling_senders(spark, data_dir):
     arrivals = {stored_key(row): row["internal_date"] for row in load(data_dir, MESSAGES)}
     by_month = defaultdict(set)

@@ -20,10 +20,10 @@ def run_sql(statement: str, data_dir: str):
 
 
 @pytest.mark.parametrize("plan", defined_plans())
-def test_plan_matches_its_sql(spark, data_dir, plan):
+def test_plan_matches_its_sql(spark, data_dir, data_dirs, plan):
     columns, expected = run_sql(sql_definition(plan), data_dir)
     result = PLANS[plan](spark, data_dir)
-    assert expected, "the tables do not exercise this plan"
+    assert expected or data_dir not in data_dirs.values(), "fixed tables must exercise every plan"
     assert result.columns == columns
     assert bag(result) == bag(expected)
 

@@ -9,7 +9,8 @@ from mailframe.jobs import curation, migrations
 from mailframe.plans.reporting import uncategorized_host_counts
 from mailframe.plans.workspace import writable_copy
 from mailframe.schemas import ADDRESSES, HOSTS, LABEL_EDITS, MANIFEST, MESSAGES
-from mailframe.sources.scratch import checkpoint_root, materialize
+from mailframe.sources.folders import Folder
+from mailframe.sources.scratch import checkpoint_root, materialize, short_lived_scratch
 from mailframe.sources.store import MailStore, StoreError
 from tests.support.awkward_mail import AWKWARD_TABLES
 from tests.support.rows import address, bag, frame, host, message
@@ -134,6 +135,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        inside = Folder(spark.sparkContext, materialize(outside).inputFiles()[0])
+        assert inside.exists()
+    assert not inside.exists()
+    assert materialize(outside).count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
