@@ -52,7 +52,9 @@ def sync_imap(spark: SparkSession, arguments: Arguments) -> None:
     store = MailStore.open(spark, arguments.store)
     servers = ImapServers(TlsLogin(PasswordFiles(arguments.passwords)), arguments.max_connections)
     accounts = read_parquet(spark, ACCOUNTS, arguments.accounts)
-    outcomes = copy.sync_accounts(accounts, store, servers, arguments.since, arguments.matcher)
+    outcomes = copy.sync_accounts(
+        accounts, store, servers, arguments.since, arguments.portions, arguments.matcher
+    )
     _deliver(outcomes, arguments)
 
 
@@ -133,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
         default=spaced_addresses,
         help="use the wider address pattern and store addresses in lower case",
     )
+    portions = argparse.ArgumentParser(add_help=False)
+    portions.add_argument("--portions", type=int, default=1, help="commits to spread the load over")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result; else a preview is shown")
 
@@ -153,14 +157,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add("init", init).add_argument("--tables", help="folder of NAME.parquet tables to start from")
 
-    options = add("sync", sync_files, since, matcher)
+    options = add("sync", sync_files, since, portions, matcher)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--downloads", help="Parquet log of download attempts")
     source.add_argument("--archive", help="Parquet archive with one row per message")
     source.add_argument("--eml", help="root of a tree of .eml files")
-    options.add_argument("--portions", type=int, default=1, help="commits to spread the load over")
 
-    options = add("sync-imap", sync_imap, since, matcher, output)
+    options = add("sync-imap", sync_imap, since, portions, matcher, output)
     options.add_argument("--accounts", required=True, help="Parquet table of accounts")
     options.add_argument(
         "--passwords", default=DEFAULT_PASSWORD_FOLDER, help="folder of password files on executors"

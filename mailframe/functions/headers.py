@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from mailframe.functions.text import ASCII_SPACE, bytes_as_text, read_as_utf8
 
 # The possessive loops need no stack, however many lines there are.
-_HEADER_BLOCK = r"\A\n(?:(?:[!-9;-~]*+:|[ \t])[^\n]*+\n?)*+"
-_FOLDED_VALUE = r"(?:[^\r\n]++|\r(?!\n)|\r?\n(?=[ \t]))*+"
+_HEADER_BLOCK = r"\A\n(?:(?>[!-9;-~]*:|[ \t])[^\n]*\n?)*+"
+_FOLDED_VALUE = r"(?:[^\r\n]+|\r(?!\n)|\r?\n(?=[ \t]))*+"
 
 
 def header_block(raw: Column) -> Column:
@@ -15,17 +15,17 @@ def header_block(raw: Column) -> Column:
 
     They end at the first line that is neither a header nor a continuation.
     """
-    # Cutting at the first blank line works on bytes, and saves decoding the attachments.
-    top = raw.cast("string")
-    for blank_line in ("\r\n\r\n", "\r\n\n", "\n\n"):
-        top = F.substring_index(top, blank_line, 1)
+    # Cutting at a blank line works on bytes, and saves decoding the attachments.
+    top = F.substring_index(raw.cast("string"), "\r\n\r\n", 1)
     text = F.concat(F.lit("\n"), bytes_as_text(top.cast("binary")))
     return F.regexp_extract(text, _HEADER_BLOCK, 0)
 
 
 def header_value(block: Column | str, name: str) -> Column:
     """The first header of that name, in any case, or null. Folds and encoded words stay."""
-    values = F.regexp_extract_all(block, F.lit(rf"\n(?i:\Q{name}\E):({_FOLDED_VALUE})"), 1)
+    start = rf"\n(?i:\Q{name}\E):"
+    other_lines = rf"\A(?:(?!{start})\n[^\n]*)*+"
+    values = F.regexp_extract_all(block, F.lit(f"{other_lines}{start}({_FOLDED_VALUE})"), 1)
     return read_as_utf8(F.ltrim(F.get(values, 0), F.lit(ASCII_SPACE)))
 
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.algorithms.portions import portions_in_order
 from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_pending
 from mailframe.jobs.rejects import update_rejects
@@ -31,27 +32,25 @@ class CopyReport:
 
 
 def copy_new_mail(
-    accounts: DataFrame, store: MailStore, servers: MailServers, since: date = DEFAULT_SINCE
+    accounts: DataFrame,
+    store: MailStore,
+    servers: MailServers,
+    since: date = DEFAULT_SINCE,
+    portions: int = 1,
 ) -> CopyReport:
     """List the accounts' folders, search them by date, and download what is not stored yet.
 
-    A failed download becomes a reject and is asked for again by the next run.
+    A failed download becomes a reject and is asked for again by the next run. A long first load
+    can be committed in several `portions`, so that a stop costs only one.
     """
-    stored = store.read(MESSAGES)
+    stored, start = store.read(MESSAGES), store.version
     folders = servers.folders(accounts)
     listed = listed_messages(servers.search(accounts, folders, since), since)
     flagged = materialize(flag_new(listed, stored))
-    wanted = flagged.where("is_new")
-
-    attempts = servers.download(accounts, wanted)
-    messages = parse_messages(attempts).drop("internal_date").join(wanted, KEY)
-    causes = attempts.where(F.col("error").isNotNull()).select(*KEY, "error").dropDuplicates(KEY)
-    tried = wanted.join(causes, KEY, "left").fillna({"error": NO_CONTENT})
-    with store.transaction():
-        added = store.append(MESSAGES, messages)
-        update_rejects(store, tried, added)
-        stats = store.replace(FOLDER_STATS, folder_sync_stats(folders, flagged))
-    return CopyReport(added, stats)
+    stats = store.replace(FOLDER_STATS, folder_sync_stats(folders, flagged))
+    for wanted in portions_in_order(flagged.where("is_new"), "uid", portions):
+        _store_downloads(store, wanted, servers.download(accounts, wanted))
+    return CopyReport(store.read_appended(MESSAGES, since_version=start), stats)
 
 
 def sync_accounts(
@@ -59,6 +58,7 @@ def sync_accounts(
     store: MailStore,
     servers: ImapServers,
     since: date = DEFAULT_SINCE,
+    portions: int = 1,
     matcher: Matcher = spaced_addresses,
 ) -> DataFrame:
     """Copy new mail from live accounts and extract its addresses.
@@ -67,12 +67,21 @@ def sync_accounts(
     `error` there and in SERVER_FAULTS, and holds up no other; an account that cannot be listed
     at all has one such row with a null mailbox.
     """
-    report = copy_new_mail(accounts, store, servers, since)
+    report = copy_new_mail(accounts, store, servers, since, portions)
     faults = store.replace(SERVER_FAULTS, servers.faults())
     extract_pending(store, matcher)
     return _folder_outcomes(report, faults)
 
 
+def _store_downloads(store: MailStore, wanted: DataFrame, attempts: DataFrame) -> None:
+    """The arrival time comes from the listing, which is what the date filter went by."""
+    messages = parse_messages(attempts).drop("internal_date").join(wanted, KEY)
+    causes = attempts.where(F.col("error").isNotNull()).select(*KEY, "error").dropDuplicates(KEY)
+    tried = wanted.join(causes, KEY, "left").fillna({"error": NO_CONTENT})
+    with store.transaction():
+        update_rejects(store, tried, store.append(MESSAGES, messages))
+
+
 def _folder_outcomes(report: CopyReport, faults: DataFrame) -> DataFrame:
     copied = report.messages.groupBy(*FOLDER).agg(F.count("*").alias("num_copied"))
     counts = ("num_matching", "num_new", "num_copied")

@@ -5,7 +5,7 @@ attempt with the lowest `fetch_id` counts. Parsing happens before that choice: t
 carries the few values asked for instead of the raw mail with its attachments.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.functions.headers import header_block, header_value
@@ -59,9 +59,13 @@ def attempt_values(attempts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def first_attempts(values: DataFrame) -> DataFrame:
-    """The other half: keep each key's lowest `attempt`."""
-    wanted = values.drop(*KEY, "attempt").columns
-    return values.groupBy(*KEY).agg(*(F.min_by(name, "attempt").alias(name) for name in wanted))
+    """The other half: keep each key's lowest `attempt`.
+
+    Spark applies the rank limit in every task before the shuffle, so a key with a great many
+    attempts sends on only one of them per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*KEY).orderBy("attempt"))
+    return values.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank", "attempt")
 
 
 def parse_messages(attempts: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ is registered.
 """
 
 from datetime import UTC, date, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,11 @@ def messages_with_recipients(messages: DataFrame, addresses: DataFrame) -> DataF
         F.col("email_address").alias("to_email"),
         F.col("host_name").alias("to_email_host"),
     )
-    return messages.select(*KEY, "sent", "subject").join(recipients, KEY, "left")
+    # Spark cannot split a hot key on the optional side of an outer join, so this is an inner join
+    # plus the rest. Keys are never null; saying so lets both joins share one shuffle of messages.
+    shown = messages.select(*KEY, "sent", "subject").where(reduce(and_, map(F.isnotnull, KEY)))
+    unaddressed = shown.join(recipients.select(*KEY).distinct(), KEY, "left_anti")
+    return shown.join(recipients, KEY).unionByName(unaddressed, allowMissingColumns=True)
 
 
 def sender_details(

@@ -1,12 +1,14 @@
 """Trees of .eml files: ROOT/account=A/mailbox=M/uidvalidity=V/UID.eml.
 
-Names are percent-encoded, and a file's modification time is the message's arrival.
+Names are percent-encoded; one too long for a folder goes on in subfolders that start with '+'. A
+file's modification time is the message's arrival.
 """
 
 import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,7 +20,10 @@ from mailframe.schemas import KEY
 from mailframe.sources.file_trees import read_files
 from mailframe.sources.folders import Folder
 
-_MESSAGE_PATH = r"/account=([^/]*)/mailbox=([^/]*)/uidvalidity=(-?\d+)/(-?\d+)\.eml\z"
+_LONGEST_PIECE = 240
+_CONTINUATION = "/+"
+_NAME = r"([^/]*(?:/\+[^/]*)*)"
+_MESSAGE_PATH = rf"/account={_NAME}/mailbox={_NAME}/uidvalidity=(-?\d+)/(-?\d+)\.eml\z"
 
 
 def read_eml_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +61,13 @@ def write_eml_tree(archive: DataFrame, root: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _unescape(name: Column) -> Column:
-    """A '+' in a path is a plus sign, although `url_decode` would read it as a space."""
+def _escape(name: str) -> str:
+    return _CONTINUATION.join(map("".join, batched(quote(name, safe=""), _LONGEST_PIECE)))
+
+
+def _unescape(pieces: Column) -> Column:
+    name = F.replace(pieces, F.lit(_CONTINUATION))
+    # A '+' in a path is a plus sign, although `url_decode` would read it as a space.
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
@@ -67,7 +77,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Re
 
     @lru_cache(maxsize=1024)
     def made_folder(account: str, mailbox: str, uidvalidity: int) -> str:
-        account, mailbox = quote(account, safe=""), quote(mailbox, safe="")
+        account, mailbox = _escape(account), _escape(mailbox)
         folder = f"{root}/account={account}/mailbox={mailbox}/uidvalidity={uidvalidity}"
         os.makedirs(folder, exist_ok=True)
         return folder

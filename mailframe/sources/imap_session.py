@@ -18,6 +18,9 @@ Command = Callable[["Session", Sequence[Record]], list[Record]]
 
 DEFAULT_PASSWORD_FOLDER = "/run/secrets/mailframe"
 
+_NETWORK_FAULTS = (imaplib.IMAP4.abort, OSError)
+_REFUSALS = (imaplib.IMAP4.error, LookupError, UnicodeError)
+
 _UID = re.compile(rb"\bUID (\d+)")
 _INTERNAL_DATE = re.compile(rb'\bINTERNALDATE "([^"]*)"')
 
@@ -63,31 +66,20 @@ class Session:
 
     def __init__(self, login: Login, retry_waits: Sequence[float]):
         self._login, self._retry_waits = login, retry_waits
-        self._connection = self._open_folder = self._given_up = None
+        self._connection = self._open_folder = self._login_fault = None
 
     def answer(self, command: Command, requests: Sequence[Record]) -> list[Record]:
         """The command's rows, or each request with an `error`. Never raises for a server fault."""
-        fault = self._given_up
-        for wait in () if fault else (0, *self._retry_waits):
-            time.sleep(wait)
-            logged_in = False
-            try:
-                self._connection = self._connection or self._login(requests[0])
-                logged_in = True
-                return command(self, requests)
-            except (imaplib.IMAP4.abort, OSError) as error:
-                fault = error
-                self.close()
-            except (imaplib.IMAP4.error, LookupError, ValueError) as error:
-                fault = error
-                break
-        if not self._given_up and not logged_in:
+        if self._login_fault:
             # Further attempts to log in would only get the account locked.
-            self._given_up = fault
-        if not self._given_up and len(requests) > 1:
-            # One bad message must not hold back the others that were asked for with it.
-            return [row for request in requests for row in self.answer(command, [request])]
-        return [{**request, "error": f"{type(fault).__name__}: {fault}"} for request in requests]
+            return _failed(requests, self._login_fault)
+        try:
+            return self._run_with_retries(command, requests)
+        except (*_NETWORK_FAULTS, *_REFUSALS) as fault:
+            if len(requests) == 1:
+                return _failed(requests, fault)
+        # One bad message must not hold back the others that were asked for with it.
+        return [row for request in requests for row in self.answer(command, [request])]
 
     def close(self) -> None:
         connection, self._connection, self._open_folder = self._connection, None, None
@@ -102,6 +94,7 @@ class Session:
                 # The name came as a literal; put it in the usual quoted form.
                 name = re.sub(rb'[\\"]', rb"\\\g<0>", reply[1])
                 reply = reply[0].rpartition(b"{")[0] + b'"' + name + b'"'
+            # A backslash as delimiter comes escaped; the folder table wants the one character.
             text = reply.decode(errors="replace").replace(') "\\\\" ', ') "\\" ', 1)
             replies.append({**requests[0], "list_reply": text})
         return replies
@@ -137,6 +130,26 @@ class Session:
                 bodies[int(uid[1])] = reply[1]
         return [{**request, "raw": bodies.get(request["uid"])} for request in requests]
 
+    def _run_with_retries(self, command: Command, requests: Sequence[Record]) -> list[Record]:
+        for wait in self._retry_waits:
+            with suppress(*_NETWORK_FAULTS):
+                return self._run(command, requests)
+            time.sleep(wait)
+        return self._run(command, requests)
+
+    def _run(self, command: Command, requests: Sequence[Record]) -> list[Record]:
+        if not self._connection:
+            try:
+                self._connection, self._login_fault = self._login(requests[0]), None
+            except (*_NETWORK_FAULTS, *_REFUSALS) as fault:
+                self._login_fault = fault
+                raise
+        try:
+            return command(self, requests)
+        except _NETWORK_FAULTS:
+            self.close()
+            raise
+
     def _enter_epoch(self, request: Record) -> int:
         """Open the request's folder and return its size. Uids of another epoch mean other mail."""
         uidvalidity, size = self._examine(request["mailbox"])
@@ -162,3 +175,7 @@ def _checked(response: tuple[str, list]) -> list:
     if status != "OK":
         raise imaplib.IMAP4.error(f"{status} {lines[-1]!r}")
     return lines
+
+
+def _failed(requests: Sequence[Record], fault: Exception) -> list[Record]:
+    return [{**request, "error": f"{type(fault).__name__}: {fault}"} for request in requests]

@@ -19,6 +19,7 @@ def either_reader(request, monkeypatch):
 def test_round_trip_keeps_names_numbers_times_and_bytes(spark, tmp_path, either_reader):
     rows = [listed(2**63 - 1, name, account=name, raw=bytes(range(256))) for name in ODD_NAMES]
     rows.append(listed(1, uidvalidity=2**40, internal_date=datetime(2016, 3, 13, 2, 30), raw=b"x"))
+    rows.append(listed(1, "очень длинное имя " * 8, raw=b"x"))
     root = str(tmp_path / "tree")
     assert write_eml_tree(frame(spark, ARCHIVE, rows), root) == len(rows)
     assert_rows(read_eml_tree(spark, root), rows)

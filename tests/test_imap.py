@@ -73,6 +73,25 @@ def test_a_large_folder_is_shared_among_a_bounded_number_of_connections(store, t
     assert len(server.noted("login")) == len(server.noted("logout")) <= 6
 
 
+def test_a_stopped_first_load_resumes_after_its_last_portion(spark, store, tmp_path):
+    server = FakeServer({"ann": {"Inbox": (1, dict.fromkeys(range(10), (JUNE, HELLO)))}}, tmp_path)
+
+    class StoppedAtSecondPortion(ImapServers):
+        def download(self, accounts, wanted):
+            if server.noted("fetch"):
+                raise KeyboardInterrupt
+            return super().download(accounts, wanted)
+
+    accounts = frame(spark, ACCOUNTS, [account("ann")])
+    with pytest.raises(KeyboardInterrupt):
+        sync_accounts(accounts, store, StoppedAtSecondPortion(server), portions=2)
+    assert store.read(MESSAGES).count() == 5
+
+    run_sync(store, server, "ann")
+    assert sorted(map(int, server.noted("fetch"))) == list(range(10))
+    assert store.read(ADDRESSES).count() == 10
+
+
 def test_a_renumbered_folder_is_not_fetched_under_old_uids(tmp_path):
     server = FakeServer({"ann": {"Inbox": (2, {1: (JUNE, HELLO)})}}, tmp_path)
     (answer,) = Session(server, []).answer(Session.fetch, [key(1, uidvalidity=1)])

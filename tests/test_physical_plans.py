@@ -100,5 +100,16 @@ def test_reports_read_no_bodies_and_neither_broadcast_nor_gather(plan_of, name):
     assert not re.search("body:string|Broadcast|Cartesian|SinglePartition", plan_of(name))
 
 
-def test_top_senders_are_cut_down_before_the_shuffle(plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of("top_senders_per_account"))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_senders_per_account",
+        "header_extract",
+        "body_extract",
+        "address_extract",
+        "mime_part_inventory",
+        "approx_message_size_quantiles",
+    ],
+)
+def test_ranked_groups_are_cut_down_before_the_shuffle(plan_of, name):
+    assert re.search("WindowGroupLimit.*Partial", plan_of(name))

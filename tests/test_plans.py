@@ -1,5 +1,7 @@
 """Every plan against its SQL definition, and on tables without rows."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -28,6 +30,11 @@ def test_plan_matches_its_sql(spark, data_dir, data_dirs, plan):
     assert bag(result) == bag(expected)
 
 
+def test_every_plan_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [plan for plan in PLANS if f"`{plan}`" not in documentation] == []
+
+
 @pytest.mark.parametrize("plan", PLANS)
 def test_plan_accepts_empty_tables(spark, data_dirs, plan):
     rows = PLANS[plan](spark, data_dirs["empty"]).collect()
