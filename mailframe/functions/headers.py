@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailframe.functions.text import ASCII_SPACE, bytes_as_text, read_as_utf8
+from mailframe.functions.text import bytes_as_text, read_as_utf8
 
 # The possessive loops need no stack, however many lines there are.
 _HEADER_BLOCK = r"\A\n(?:(?>[!-9;-~]*:|[ \t])[^\n]*\n?)*+"
-_FOLDED_VALUE = r"(?:[^\r\n]+|\r(?!\n)|\r?\n(?=[ \t]))*+"
+_INNER_BREAK = r"\r(?!\n)|\r?\n(?=[ \t])"
+_VALUE = rf"(?:[ \t\f\x0B]|{_INNER_BREAK})*+((?:[^\r\n]+|{_INNER_BREAK})*+)"
 
 
 def header_block(raw: Column) -> Column:
@@ -25,8 +26,8 @@ def header_value(block: Column | str, name: str) -> Column:
     """The first header of that name, in any case, or null. Folds and encoded words stay."""
     start = rf"\n(?i:\Q{name}\E):"
     other_lines = rf"\A(?:(?!{start})\n[^\n]*)*+"
-    values = F.regexp_extract_all(block, F.lit(f"{other_lines}{start}({_FOLDED_VALUE})"), 1)
-    return read_as_utf8(F.ltrim(F.get(values, 0), F.lit(ASCII_SPACE)))
+    values = F.regexp_extract_all(block, F.lit(other_lines + start + _VALUE), 1)
+    return read_as_utf8(F.get(values, 0))
 
 
 def message_ids(header: Column) -> Column:
