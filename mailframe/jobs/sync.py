@@ -81,12 +81,16 @@ def store_new_messages(
     """
     recent = with_clean_mailbox(arrived_since(attempts, since))
     stored = store.read(MESSAGES)
-    offered = materialize(recent.select(*KEY).distinct())
+    id_span = F.min("fetch_id").alias("first_id"), F.max("fetch_id").alias("last_id")
+    offered = materialize(recent.groupBy(*KEY).agg(*id_span))
     wanted = materialize(missing_from(offered, clean_keys(stored), KEY))
-    if wanted.isEmpty():
+    first_id, last_id = wanted.agg(F.min("first_id"), F.max("last_id")).first()
+    if first_id is None:
         return stored.limit(0)
 
-    messages = parse_messages(sieve(recent, wanted, KEY)).join(wanted, KEY)
+    # The range lets the scan skip the parts of a log that hold only stored mail.
+    likely = sieve(recent.where(F.col("fetch_id").between(first_id, last_id)), wanted, KEY)
+    messages = parse_messages(likely).join(wanted, KEY)
     with store.transaction():
         added = store.append(MESSAGES, messages)
         update_rejects(store, wanted.withColumn("error", F.lit(NO_CONTENT)), added)

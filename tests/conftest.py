@@ -9,6 +9,9 @@ from tests.support.awkward_mail import AWKWARD_TABLES
 from tests.support.rows import write_tables
 from tests.support.tangled_mail import tangled_tables
 
+# Each number adds a random set of tables full of colliding keys.
+TANGLE_SEEDS = os.environ.get("TANGLE_SEEDS", "").split()
+
 # Thousands of tiny jobs spend their time on compiling and bookkeeping. Results are unaffected.
 QUICK_ON_SMALL_DATA = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
@@ -48,15 +51,17 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
         "large": str(generated / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_TABLES),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+        **{
+            seed: write_tables(tmp_path_factory.mktemp("tangled"), tangled_tables(int(seed)))
+            for seed in TANGLE_SEEDS
+        },
     }
 
 
-@pytest.fixture(params=["medium", "awkward", *os.environ.get("TANGLE_SEEDS", "").split()])
-def data_dir(request, data_dirs, tmp_path) -> str:
-    """Tables to compare results on. Each number in TANGLE_SEEDS adds a random set of them."""
-    if request.param in data_dirs:
-        return data_dirs[request.param]
-    return write_tables(tmp_path / "tangled", tangled_tables(int(request.param)))
+@pytest.fixture(params=["medium", "awkward", *TANGLE_SEEDS])
+def data_dir(request, data_dirs) -> str:
+    """Each set of tables that results are compared on."""
+    return data_dirs[request.param]
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Every plan against its SQL definition, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -21,13 +23,31 @@ def run_sql(statement: str, data_dir: str):
     return list(result.columns), result.fetchall()
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dirs):
+    """A plan's columns and rows. The selected plans run ahead, a few at a time, to save waiting."""
+
+    def run(plan, data_dir):
+        result = PLANS[plan](spark.newSession(), data_dir)
+        return result.columns, result.collect()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    start = cache(partial(pool.submit, run))
+    for test in request.session.items:
+        if "result_of" in test.fixturenames:
+            start(test.callspec.params["plan"], data_dirs[test.callspec.params["data_dir"]])
+    yield lambda plan, data_dir: start(plan, data_dir).result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("plan", defined_plans())
-def test_plan_matches_its_sql(spark, data_dir, data_dirs, plan):
-    columns, expected = run_sql(sql_definition(plan), data_dir)
-    result = PLANS[plan](spark, data_dir)
-    assert expected or data_dir not in data_dirs.values(), "fixed tables must exercise every plan"
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
+def test_plan_matches_its_sql(result_of, data_dir, data_dirs, plan):
+    expected_columns, expected = run_sql(sql_definition(plan), data_dir)
+    columns, rows = result_of(plan, data_dir)
+    if data_dir in (data_dirs["medium"], data_dirs["awkward"]):
+        assert expected, "the fixed tables must exercise every plan"
+    assert columns == expected_columns
+    assert bag(rows) == bag(expected)
 
 
 def test_every_plan_is_documented():
@@ -35,12 +55,14 @@ def test_every_plan_is_documented():
     assert [plan for plan in PLANS if f"`{plan}`" not in documentation] == []
 
 
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
 @pytest.mark.parametrize("plan", PLANS)
-def test_plan_accepts_empty_tables(spark, data_dirs, plan):
-    rows = PLANS[plan](spark, data_dirs["empty"]).collect()
+def test_plan_accepts_empty_tables(result_of, data_dir, plan):
+    _, rows = result_of(plan, data_dir)
     assert len(rows) == ROWS_WITHOUT_INPUT.get(plan, 0)
 
 
+@pytest.mark.parametrize("data_dir", ["medium"], indirect=True)
 @pytest.mark.parametrize(
     ("plan", "columns", "descending"),
     [
@@ -52,7 +74,7 @@ def test_plan_accepts_empty_tables(spark, data_dirs, plan):
         ("category_monthly_counts", ["year", "month"], True),
     ],
 )
-def test_report_is_ordered_with_null_as_smallest(spark, data_dirs, plan, columns, descending):
-    rows = PLANS[plan](spark, data_dirs["medium"]).collect()
+def test_report_is_ordered_with_null_as_smallest(result_of, data_dir, plan, columns, descending):
+    _, rows = result_of(plan, data_dir)
     order = [[(row[column] is not None, row[column]) for column in columns] for row in rows]
     assert order == sorted(order, reverse=descending)

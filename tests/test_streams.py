@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mailframe.jobs.curation import merge_label_edits
 from mailframe.schemas import ADDRESSES, DOWNLOADS, HOSTS, LABEL_EDITS, MANIFEST, MESSAGES, REJECTS
+from mailframe.sources.store import MailStore
 from mailframe.streaming import hosts, listings, senders
 from mailframe.streaming.runner import StreamJob, read_arrivals
 from mailframe.streaming.sync import sync_job
@@ -34,10 +36,11 @@ class Inbox:
         folder.mkdir()
 
     def deliver(self, *rows, years_old=0):
-        path = self.folder / f"{len(os.listdir(self.folder))}.parquet"
-        pq.write_table(arrow_table(self.table, rows), path)
-        written = path.stat().st_mtime - years_old * 365 * 86400
-        os.utime(path, (written, written))
+        draft = self.folder / ".draft"
+        pq.write_table(arrow_table(self.table, rows), draft)
+        written = draft.stat().st_mtime - years_old * 365 * 86400
+        os.utime(draft, (written, written))
+        draft.rename(self.folder / f"{len(os.listdir(self.folder))}.parquet")
 
     def stream(self):
         return read_arrivals(self.spark, self.table, str(self.folder))
@@ -100,6 +103,21 @@ def test_an_alert_is_raised_once(store, inbox, catch_up_with_crashes):
     assert store.read(hosts.HOST_ALERTS).collect() == [("jobs.example", 1, "ann", NOON)]
 
 
+def test_a_running_job_sees_labels_set_between_its_batches(spark, store, inbox):
+    files = inbox(DOWNLOADS)
+    running = hosts.host_labeling_job(files.stream(), store).start(processingTime="1 second")
+    try:
+        files.deliver(download(1, 1, mail(From="a@kept.example, b@junk.example")))
+        running.processAllAvailable()
+        curator = MailStore.open(spark, store.root)
+        merge_label_edits(curator, frame(spark, LABEL_EDITS, [edit(1, "kept.example", "shop")]))
+        files.deliver(download(2, 1, mail(From="a@kept.example, b@junk.example"), "Bulk Mail"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert dict(store.read(HOSTS).collect()) == {"kept.example": "shop", "junk.example": "spam"}
+
+
 def test_late_mail_merges_two_bursts(store, inbox):
     def offers(*minutes, account="ann"):
         times = {minute: NOON + timedelta(minutes=minute) for minute in minutes}
