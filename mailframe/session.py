@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A few hosts and accounts dominate real mail, so splitting them is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 4,096 rows is hundreds of megabytes per task when rows carry attachments.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the call site of every expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
