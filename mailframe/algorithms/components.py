@@ -3,7 +3,7 @@
 At each level every node picks a leader by random priority, nodes with one leader merge, and edges
 inside a merged node vanish. The graph shrinks by a constant factor per level, so even long chains
 take few levels. Nodes pick from everything connected to them within a bounded chunk of edges, not
-just from their neighbours, which removes the long tail of small levels.
+just from their neighbours, so the level at which the graph fits into one chunk is the last.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import join_lookup
@@ -25,21 +25,24 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     A component is named by its smallest node, and its size is its number of nodes.
     """
-    edges = materialize(edges.select("src", "dst"))
-    levels = []
-    while not levels or not edges.isEmpty():
+    edges, levels = materialize(edges.select("src", "dst")), []
+    while edges.count() > chunk_edges:
         levels.append(materialize(_pick_leaders(edges, len(levels), chunk_edges)))
         edges = materialize(_contract(edges, levels[-1]))
 
-    leaders = levels.pop()
+    leaders = _proposals(edges.coalesce(1), len(levels), chunk_edges).drop("priority")
+    summary = {"component": F.min("node"), "size": F.count("*")}
+    if not levels:
+        together = Window.partitionBy("leader")
+        named = leaders.withColumns({name: value.over(together) for name, value in summary.items()})
+        return materialize(named.drop("leader"))
+
     for level in reversed(levels):
         onward = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
         final = F.coalesce("final", "leader").alias("leader")
         leaders = materialize(level.join(onward, "leader", "left").select("node", final))
 
-    components = leaders.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
+    components = leaders.groupBy("leader").agg(*(summary[name].alias(name) for name in summary))
     return join_lookup(leaders, components, ["leader"]).drop("leader")
 
 
@@ -59,18 +62,18 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
-    node_type = edges.schema["src"].dataType.simpleString()
     # Rebalancing brings a node's edges together, yet splits those of a hub over several tasks.
-    neighbourhoods = (
-        both_directions(edges)
-        .hint("rebalance", "src")
-        .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(level)) for end in ("src", "dst")})
-    )
-    proposals = neighbourhoods.mapInArrow(
+    proposals = _proposals(both_directions(edges).hint("rebalance", "src"), level, chunk_edges)
+    return proposals.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
+
+
+def _proposals(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
+    node_type = edges.schema["src"].dataType.simpleString()
+    priorities = {f"{end}_priority": F.xxhash64(end, F.lit(level)) for end in ("src", "dst")}
+    return edges.withColumns(priorities).mapInArrow(
         partial(_propose_leaders, chunk_edges=chunk_edges),
         f"node {node_type}, leader {node_type}, priority long",
     )
-    return proposals.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
