@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast in `sieve` to 2**21 rows of two longs, or 32 MiB.
-SIEVE_WORDS = 2**21
+# Bounds the broadcast of a sieve to 2**23 rows of two longs, or 128 MiB.
+SIEVE_WORDS = 2**23
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -24,20 +24,30 @@ def join_lookup(
 def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Drop most rows whose keys are not in `wanted`, without shuffling `rows`.
 
-    Every wanted row passes, and so do a few others, so an exact join must follow. The test is a
-    one-probe Bloom filter of fixed size: it lets through 1% of the unwanted rows at a million
-    wanted keys and half at a hundred million, but its broadcast never grows past SIEVE_WORDS.
+    Every wanted row passes, and so do a few others, so an exact join must follow.
+    """
+    return split_by_sieve(rows, wanted, keys)[0]
+
+
+def split_by_sieve(
+    rows: DataFrame, wanted: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `wanted`, and those whose keys are certainly not.
+
+    The test is a one-probe Bloom filter, of which only the words in use are broadcast: at most one
+    per wanted key, and never more than SIEVE_WORDS. It lets through 0.2% of the other rows at a
+    million keys and 17% at a hundred million. `wanted` is read again, so pass a stored table.
     """
     word, bit = _bit_address(F.xxhash64(*keys))
     filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(filled), is_set, "left_semi")
+    return tuple(rows.join(F.broadcast(filled), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def missing_from(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
     """An exact anti-join that scans a long history but shuffles only its likely matches.
 
-    The keys of `rows` are read twice, so pass a stored table rather than a long computation.
+    The keys of `rows` are read again, so pass a stored table rather than a long computation.
     """
     return rows.join(sieve(history.select(*keys), rows, keys), keys, "left_anti")
 
