@@ -26,7 +26,7 @@ from mailframe.llm.features import (
     plain_forms,
     strongest,
 )
-from mailframe.llm.training import Sample, SampleLimits, draw_sample, minimize
+from mailframe.llm.training import Sample, SampleLimits, dot, draw_sample, minimize
 from mailframe.llm.words import Ragged, hash_strings, mix, repeated_words, split_words
 
 _GRADES = pa.struct({"expected_grade": pa.float64(), "tail_probability": pa.float64()})
@@ -36,7 +36,7 @@ _GRADES = pa.struct({"expected_grade": pa.float64(), "tail_probability": pa.floa
 class GradingSettings:
     buckets: int = 2**20
     padding: float = 30.0
-    weights: int = 20_000
+    weights: int = 10_000
     penalty: float = 1e-7
     steps: int = 300
     sample: SampleLimits = SampleLimits()
@@ -129,7 +129,7 @@ def train(sample: Sample, settings: GradingSettings) -> GradingModel:
         by_upper = np.bincount(labels, shares * (above + squeeze))[:-1]
         by_gap = np.cumsum((by_lower - by_upper)[::-1])[::-1] * [1, *np.diff(thresholds)]
         by_feature = freedom * matrix.transposed_times(shares * (above - below))
-        loss = shares @ surprise + settings.penalty / 2 * point @ point
+        loss = shares @ surprise + settings.penalty / 2 * dot(point, point)
         return loss, np.concatenate([by_gap, by_feature]) + settings.penalty * point
 
     fitted = minimize(objective, np.zeros(cuts + len(freedom)), settings.steps)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from mailframe.llm.batches import map_texts, struct_array, with_fields
 from mailframe.llm.distributions import sigmoid
 from mailframe.llm.features import Bags, Sparse, feature_matrix, subword_bags
-from mailframe.llm.training import Sample, SampleLimits, draw_sample, minimize
+from mailframe.llm.training import Sample, SampleLimits, dot, draw_sample, minimize
 
 UNDETERMINED = "und"
 
@@ -142,16 +142,19 @@ def _machine(matrix: Sparse, side: np.ndarray, settings: LanguageSettings) -> np
     """Separate side 1 from side -1 with squared hinge loss. Both weigh the same; side 0 sits out."""
     weights = 0.5 * ((side > 0) / (side > 0).sum() + (side < 0) / (side < 0).sum())
     used = side[matrix.rows] != 0
-    matrix = Sparse(matrix.rows[used], matrix.columns[used], matrix.values[used], matrix.shape)
+    features, columns = np.unique(matrix.columns[used], return_inverse=True)
+    matrix = Sparse(matrix.rows[used], columns, matrix.values[used], (len(side), len(features)))
 
     def objective(machine: np.ndarray) -> tuple[float, np.ndarray]:
         shortfall = np.maximum(0, 1 - side * (matrix.times(machine[:-1]) + machine[-1]))
         errors = -2 * weights * side * shortfall
-        loss = weights @ shortfall**2 + settings.penalty / 2 * machine @ machine
+        loss = weights @ shortfall**2 + settings.penalty / 2 * dot(machine, machine)
         gradient = np.append(matrix.transposed_times(errors), errors.sum())
         return loss, gradient + settings.penalty * machine
 
-    return minimize(objective, np.zeros(settings.buckets + 1), settings.steps).astype(np.float32)
+    fitted = np.zeros(settings.buckets + 1, np.float32)
+    fitted[[*features, -1]] = minimize(objective, np.zeros(len(features) + 1), settings.steps)
+    return fitted
 
 
 def _has_letter(texts: pa.StringArray) -> np.ndarray:

@@ -21,17 +21,17 @@ from mailframe.llm.features import (
     strongest,
     subword_bags,
 )
-from mailframe.llm.training import Sample, SampleLimits, draw_sample, minimize
+from mailframe.llm.training import Sample, SampleLimits, dot, draw_sample, minimize
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    gram_sizes: range = range(3, 6)
+    gram_sizes: range = range(3, 7)
     buckets: int = 2**21
     padding: float = 300.0
     dimensions: int = 8
-    vectors: int = 20_000
-    penalty: float = 1e-7
+    vectors: int = 10_000
+    penalty: float = 1e-4
     steps: int = 200
     sample: SampleLimits = SampleLimits()
 
@@ -86,10 +86,10 @@ def train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
         return ToxicityModel(settings, *nothing, bias=np.array([10.0, -10.0]))
 
     # A few words make a text toxic, and the thousands of others would let the model memorise its
-    # sample. So only the subwords that lean most to one class get a vector, and the further one
+    # sample. So only the subwords that lean most to toxic texts get a vector, and the further one
     # leans, the less its vector is penalised.
     harmless, toxic = class_presence(settings.bags, sample.texts, sample.labels)
-    freedom = leaning(toxic, harmless) ** 4
+    freedom = leaning(toxic, harmless, prior_count=2).clip(0) ** 4
     chosen = strongest(freedom, settings.vectors)
     matrix, freedom = feature_matrix(settings.bags, sample.texts, chosen), freedom[chosen, None]
     weights, truth = sample.balanced_weights()[:, None], np.eye(2)[sample.labels]
@@ -104,7 +104,7 @@ def train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
         errors = weights * (np.exp(log_chances) - truth)
         by_subword = np.column_stack([matrix.transposed_times(column) for column in errors.T])
         parts = errors.sum(axis=0), embeddings.T @ by_subword, freedom * by_subword @ output.T
-        loss = -(weights * truth * log_chances).sum() + settings.penalty / 2 * point @ point
+        loss = -(weights * truth * log_chances).sum() + settings.penalty / 2 * dot(point, point)
         return loss, np.concatenate(parts, axis=None) + settings.penalty * point
 
     start = np.zeros(2 + (2 + len(freedom)) * width)

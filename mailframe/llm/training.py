@@ -95,6 +95,11 @@ def _first_turn_beyond(drawn: DataFrame, limits: SampleLimits) -> float:
     return float("inf")
 
 
+def dot(first: np.ndarray, second: np.ndarray) -> float:
+    """Unlike `@` this starts no threads, which on a busy machine cost far more than they save."""
+    return np.einsum("i,i", first, second)
+
+
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int
 ) -> np.ndarray:
@@ -103,7 +108,7 @@ def minimize(
     history = deque(maxlen=6)
     for _ in range(steps):
         move = -_apply_inverse_curvature(gradient, history)
-        while (promised := -gradient @ move) > 1e-7 * value:
+        while (promised := -dot(gradient, move)) > 1e-7 * value:
             new_value, new_gradient = objective(point + move)
             if new_value <= value - 1e-4 * promised:
                 break
@@ -111,21 +116,21 @@ def minimize(
         else:
             break
         change = new_gradient - gradient
-        if move @ change > 0:
-            history.append((move, change, move @ change))
+        if (curvature := dot(move, change)) > 0:
+            history.append((move, change, curvature))
         point, value, gradient = point + move, new_value, new_gradient
     return point
 
 
 def _apply_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / (np.linalg.norm(gradient) or 1)
+        return gradient / (dot(gradient, gradient) ** 0.5 or 1)
     direction, shares = gradient.copy(), []
     for move, change, curvature in reversed(history):
-        shares.append(move @ direction / curvature)
+        shares.append(dot(move, direction) / curvature)
         direction -= shares[-1] * change
     _, change, curvature = history[-1]
-    direction *= curvature / (change @ change)
+    direction *= curvature / dot(change, change)
     for move, change, curvature in history:
-        direction += (shares.pop() - change @ direction / curvature) * move
+        direction += (shares.pop() - dot(change, direction) / curvature) * move
     return direction
