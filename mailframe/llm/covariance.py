@@ -1,11 +1,13 @@
 """Minimum covariance determinant estimates per group (Rousseeuw and Van Driessen, 1999).
 
 A concentration step keeps the part of a group that is closest to its present estimate and takes
-that part's mean and covariance, which lowers the determinant until it settles. Here one step is
-one aggregation over all rows of all groups: rows are summed into bins by their distance, and a
-group's next estimate is read from its few hundred bins. No group's rows are ever gathered or
-sorted, so a source with a third of the corpus is no burden, and the estimates stay in a table, so
-there may be millions of groups.
+that part's mean and covariance, which lowers the determinant until it settles. A last step takes in
+all rows that are not far from the result, for precision.
+
+Here a step is one aggregation over all rows of all groups: rows are summed into bins by their
+distance, and a group's next estimate is read from its few hundred bins. No group's rows are ever
+gathered or sorted, so a source with a third of the corpus is no burden, and the estimates stay in a
+table, so there may be millions of groups.
 
 Vectors are rows of `group` and `vector`. Estimates have a `size`, a `center`, a `scatter` matrix,
 its inverse `precision` (both flattened by rows) and its `log_determinant`.
@@ -26,6 +28,7 @@ from mailframe.sources.scratch import materialize
 _BINS_PER_OCTAVE = 16
 _OCTAVES = 12
 _SETTLED_CHANGE = 0.01
+_FINAL_SHARE = 0.975
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -61,7 +64,8 @@ def robust_estimates(
         settled, moving = settled.union(stepped.where("settled")), stepped.where("NOT settled")
         if moving.isEmpty():
             break
-    return settled.union(moving)
+    moments = _binned_moments(vectors, settled.union(moving), len(floor))
+    return materialize(_estimates(moments, partial(_reweighted, floor=floor)))
 
 
 def shrunk_estimates(estimates: DataFrame, prior_size: float) -> DataFrame:
@@ -95,7 +99,8 @@ def _binned_moments(vectors: DataFrame, estimates: DataFrame, dimensions: int) -
         .groupBy("group", "log_determinant", F.floor(octave * _BINS_PER_OCTAVE).alias("bin"))
         .agg(F.expr(f"array({', '.join(sums)})").alias("moments"))
         .groupBy("group", "log_determinant")
-        .agg(F.sort_array(F.collect_list(F.struct("bin", "moments")))["moments"].alias("bins"))
+        .agg(F.sort_array(F.collect_list(F.struct("bin", "moments"))).alias("bins"))
+        .select("group", "log_determinant", "bins.bin", "bins.moments")
     )
 
 
@@ -124,20 +129,32 @@ def _start(group: dict, floor: np.ndarray) -> tuple:
 
 
 def _concentrated(group: dict, floor: np.ndarray, support: float) -> tuple:
-    bins = np.array(group["bins"])
-    counts, dimensions = bins[:, 0], len(floor)
+    counts = np.array(group["moments"])[:, 0]
     wanted = np.ceil(support * counts.sum())
     # The bin in which the support ends counts in part, so rows that tie are treated alike.
     taken = np.clip((wanted - (np.cumsum(counts) - counts)) / counts, 0, 1)
+    return _of_bins(group, taken, support, floor)
+
+
+def _reweighted(group: dict, floor: np.ndarray) -> tuple:
+    last_bin = _BINS_PER_OCTAVE * np.log2(chi_squared_cutoff(1 - _FINAL_SHARE, len(floor)))
+    bins = np.array(group["bin"])
+    return _of_bins(group, bins <= max(last_bin, bins[0]), _FINAL_SHARE, floor)
+
+
+def _of_bins(group: dict, taken: np.ndarray, share: float, floor: np.ndarray) -> tuple:
+    """The estimate from the bins that hold the closest `share` of a normal distribution."""
+    bins, dimensions = np.array(group["moments"]), len(floor)
     moments = np.zeros((dimensions + 1, dimensions + 1))
-    moments[np.triu_indices(dimensions + 1)] = taken @ bins / wanted
-    moments += np.triu(moments, 1).T
+    moments[np.triu_indices(dimensions + 1)] = taken @ bins
+    moments = (moments + np.triu(moments, 1).T) / moments[0, 0]
 
     # The closest part of a normal distribution is narrower than the whole, by this factor.
-    edge = chi_squared_cutoff(1 - support, dimensions)
-    narrowing = (1 - chi_squared_tail(edge, dimensions + 2)) / support
+    edge = chi_squared_cutoff(1 - share, dimensions)
+    narrowing = (1 - chi_squared_tail(edge, dimensions + 2)) / share
     center = moments[0, 1:]
-    return counts.sum(), center, (moments[1:, 1:] - np.outer(center, center)) / narrowing + floor
+    scatter = (moments[1:, 1:] - np.outer(center, center)) / narrowing
+    return bins[:, 0].sum(), center, scatter + floor
 
 
 def _blended(group: dict, prior_size: float) -> tuple:

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 import xxhash
 
 from mailframe.llm.batches import struct_array
-from mailframe.llm.words import Ragged, mix, offsets_of, split_words, window_hashes, window_ids
+from mailframe.llm.words import (
+    Ragged,
+    dense_ids,
+    mix,
+    offsets_of,
+    split_words,
+    window_hashes,
+    window_ids,
+)
 
 SKETCH = pa.struct(
     {
@@ -97,9 +105,10 @@ class MinHash:
         """Which of a few texts reach the threshold with which, on full sets of actual words."""
         _, words = split_words(pc.ascii_lower(texts))
         sets = window_ids(words, self.shingle_words).distinct()
-        is_shared = np.bincount(sets.values) > 1
-        used = is_shared[sets.values]
-        rows, columns = sets.owners[used], (np.cumsum(is_shared) - 1)[sets.values[used]]
+        shingles = dense_ids(sets.values)
+        is_shared = np.bincount(shingles) > 1
+        used = is_shared[shingles]
+        rows, columns = sets.owners[used], (np.cumsum(is_shared) - 1)[shingles[used]]
 
         common, shared = np.zeros((len(sets), len(sets)), np.int64), is_shared.sum()
         width = max(_MATRIX_CELLS // len(sets), 1)

@@ -85,10 +85,8 @@ def dense_ids(keys: np.ndarray | pa.Array) -> np.ndarray:
 
 
 def window_ids(words: Ragged, size: int) -> Ragged:
-    """Each text's windows of `size` words, numbered so that exactly the equal ones agree."""
-    base = words.values.max(initial=0) + 2
-    numbered = Ragged(words.values + 1, words.offsets)
-    return _fold_windows(numbered, size, lambda head, word: dense_ids(head * base + word))
+    """Each text's windows of `size` words as numbers, which agree exactly for equal windows."""
+    return _fold_windows(Ragged(words.values + 1, words.offsets), size, _paired)
 
 
 def window_hashes(vocabulary: pa.StringArray, words: Ragged, size: int) -> Ragged:
@@ -100,15 +98,23 @@ def window_hashes(vocabulary: pa.StringArray, words: Ragged, size: int) -> Ragge
 def repeated_words(words: Ragged, size: int) -> np.ndarray:
     """Flag the words that lie in a window of `size` words which their text has more than once."""
     windows = window_ids(words, size)
-    within_text = dense_ids(windows.values * len(words) + windows.owners)
+    within_text = _paired(windows.values, windows.owners)
+    order = np.argsort(within_text)
+    twins = np.flatnonzero(np.diff(within_text[order]) == 0)
     starts = index_ranges(words.offsets[:-1], windows.lengths).values
-    repeats = starts[np.bincount(within_text)[within_text] > 1]
+    repeats = starts[order[np.concatenate([twins, twins + 1])]]
     flags = np.zeros(len(words.values), bool)
     for shift in range(size):
         flags[repeats + shift] = True
     return flags
 
 
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of natural numbers, renumbering the first if it would overflow."""
+    base = int(second.max(initial=0)) + 1
+    return (first if first.max(initial=0) < 2**62 // base else dense_ids(first)) * base + second
+
+
 def _fold_windows(words: Ragged, size: int, combine: Callable) -> Ragged:
     """A text with some words but fewer than `size` has one window, filled up with zeros."""
     counts = np.maximum(words.lengths - size + 1, words.lengths > 0)
