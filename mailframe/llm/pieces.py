@@ -5,9 +5,10 @@ character U+2581 as a space, and so cannot give it back; here it is spelled out
 """
 
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,7 @@ from mailframe.llm.viterbi import PieceSearch
 from mailframe.llm.words import Ragged
 
 _SPACE_MARK = "▁"
+_UTF8_CONTINUATION = slice(0x80, 0xC0)
 _IDS = pa.list_(pa.int32())
 _CHECKED = pa.struct({"ids": _IDS, "n_tokens": pa.int64(), "round_trip": pa.bool_()})
 
@@ -35,7 +37,7 @@ class PieceCodec:
         self._unknown_id, self._prefix = model["unknown_id"], model["prefix"]
         self._spellings = pa.array(model["spellings"], pa.binary())
         self._search = PieceSearch(model["scores"], model["scores_are_ranks"])
-        self._splits_at_spaces = not any(" " in piece.lstrip(" ") for piece in self._ids)
+        self._is_seam = _seams(self._ids)
         self._cache = SegmentCache(partial(map, self._encode_segment))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
@@ -59,10 +61,9 @@ class PieceCodec:
         return struct_array(_CHECKED, ids, sizes, pc.equal(self.decode(ids), texts))
 
     def _segments(self, texts: Ragged) -> tuple[pa.StringArray, Ragged]:
-        """Cut where all paths must meet: before a run of spaces, if no piece reaches into one."""
-        is_space = (texts.values == ord(" ")) & self._splits_at_spaces
+        """Cut at the seams, which leaves mostly single words for the cache to remember."""
         is_cut = np.zeros(len(texts.values) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut[1:-1] = self._is_seam.take(texts.values[:-1] * np.uint16(256) + texts.values[1:])
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = as_binary(Ragged(texts.values, cuts)).view(pa.string()).dictionary_encode()
@@ -74,10 +75,8 @@ class PieceCodec:
         for piece in self._search.pieces(segment):
             if piece in self._ids:
                 ids.append(self._ids[piece])
-            elif self._byte_ids:
+            else:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown_id:
-                ids.append(self._unknown_id)
         return ids.tobytes()
 
 
@@ -121,11 +120,12 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def read_model(serialized: bytes) -> dict:
-    """The plain data of a unigram or byte-pair model that leaves its input unnormalised."""
+    """The plain data of a unigram or byte-pair model that can spell any text unchanged."""
     model, kind = ModelProto.FromString(serialized), ModelProto.SentencePiece
     normalizer, trainer = model.normalizer_spec, model.trainer_spec
     if (
         trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
+        or not trainer.byte_fallback
         or trainer.treat_whitespace_as_suffix
         or normalizer.precompiled_charsmap
         or normalizer.remove_extra_whitespaces
@@ -154,3 +154,12 @@ def read_model(serialized: bytes) -> dict:
         "unknown_id": trainer.unk_id,
         "prefix": " " if normalizer.add_dummy_prefix else "",
     }
+
+
+def _seams(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether all paths meet between them, because no piece has them in a row."""
+    is_seam = np.ones((256, 256), bool)
+    is_seam[:, _UTF8_CONTINUATION] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        is_seam[pair] = False
+    return is_seam
