@@ -63,10 +63,10 @@ def near_duplicate_groups(
     copied = originals.where("copies > 1").select("set_digest", F.col("doc_id").alias("dst"))
     links = sketches.join(copied, "set_digest").select(F.col("doc_id").alias("src"), "dst")
 
-    candidates = materialize(_candidates(originals, sizes))
-    joined = _join_up_crowds(candidates, texts, minhash, sizes)
-    remaining = _remaining_seats(candidates, joined, minhash, sizes)
-    links = links.union(joined).union(_confirmed_links(remaining, candidates, texts, minhash))
+    seats = materialize(_seats(materialize(_candidates(originals, sizes)), sizes))
+    joined = _join_up_crowds(seats.where(F.col("size") > sizes.block_members), texts, minhash)
+    remaining = materialize(_remaining_seats(seats.where("choice = 0"), joined, minhash, sizes))
+    links = links.union(joined).union(_confirmed_links(remaining, texts, minhash))
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return (
@@ -111,42 +111,46 @@ def _candidates(originals: DataFrame, sizes: WorkSizes) -> DataFrame:
     )
 
 
-def _seats(choices: DataFrame) -> DataFrame:
-    """Spread the documents that chose a bucket over as many cells as they fill."""
+def _seats(candidates: DataFrame, sizes: WorkSizes) -> DataFrame:
+    """A `cell` in each document's fullest bucket and, if that is crowded, in the next fullest.
+
+    The documents that choose a bucket are spread at random over as many cells as they fill.
+    """
+    choices = (
+        candidates.select("*", F.posexplode(F.slice("shared", 1, 2)).alias("choice", "chosen"))
+        .select("*", "chosen.*")
+        .where((F.col("choice") == 0) | (F.col("size") > sizes.block_members))
+    )
     cells = choices.groupBy("bucket").agg(F.ceil(F.sum("cell_share")).alias("cells"))
-    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), "cells"))
-    return join_lookup(choices, cells, ["bucket"]).select("doc_id", cell.alias("cell"))
+    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), "cells")).alias("cell")
+    seated = join_lookup(choices, cells, ["bucket"])
+    return seated.select("doc_id", "signature", "shared", "choice", "size", cell)
 
 
-def _join_up_crowds(
-    candidates: DataFrame, texts: DataFrame, minhash: MinHash, sizes: WorkSizes
-) -> DataFrame:
-    """The `crowd` of each document that finds a near duplicate in one of its two random cells."""
-    choices = candidates.select("doc_id", "cell_share", F.inline(F.slice("shared", 1, 2)))
-    crowded = choices.where(F.col("size") > sizes.block_members)
-    if crowded.isEmpty():
-        return candidates.select("doc_id", F.col("doc_id").alias("crowd")).limit(0)
-    components = connected_components(_confirmed_links(_seats(crowded), candidates, texts, minhash))
-    return materialize(components.select("node", "component").toDF("doc_id", "crowd"))
+def _join_up_crowds(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `crowd` of each document that finds a near duplicate in one of its cells."""
+    if seats.isEmpty():
+        return seats.select("doc_id", F.col("doc_id").alias("crowd")).limit(0)
+    components = connected_components(_confirmed_links(seats, texts, minhash))
+    return components.select("node", "component").toDF("doc_id", "crowd")
 
 
 def _remaining_seats(
-    candidates: DataFrame, joined: DataFrame, minhash: MinHash, sizes: WorkSizes
+    homes: DataFrame, joined: DataFrame, minhash: MinHash, sizes: WorkSizes
 ) -> DataFrame:
     """Seat every plausible pair that shares a bucket and is not yet joined in one cell.
 
     Each document has a home among similar ones, and a pair meets in the cell of its two homes. So
     a text travels once per neighbouring home, not once per partner or per band.
     """
-    first_choice = F.col("shared")[0]["bucket"].alias("bucket")
-    homes = _seats(candidates.select("doc_id", "cell_share", first_choice)).toDF("doc_id", "home")
-    placed = materialize(candidates.join(homes, "doc_id").join(joined, "doc_id", "left"))
+    placed = homes.withColumnRenamed("cell", "home").join(joined, "doc_id", "left")
     member = F.struct("doc_id", "home", F.coalesce("crowd", "doc_id").alias("label"), "signature")
     members = placed.select(F.explode("shared.bucket").alias("bucket"), "crowd", member.alias("row"))
     tiles = _tiles(members, sizes.block_members)
     guests = tiles.mapInArrow(partial(_plausible_guests, minhash), "cell long, guests array<long>")
     everyone = F.array_distinct(F.flatten(F.collect_set("guests")))
-    return guests.groupBy("cell").agg(F.explode(everyone).alias("doc_id"))
+    seats = guests.groupBy("cell").agg(F.explode(everyone).alias("doc_id"))
+    return seats.join(homes.select("doc_id", "signature"), "doc_id")
 
 
 def _tiles(members: DataFrame, block_members: int) -> DataFrame:
@@ -220,11 +224,8 @@ def _guests_of_tiles(
     return pa.record_batch({"cell": cells, "guests": lists})
 
 
-def _confirmed_links(
-    seats: DataFrame, candidates: DataFrame, texts: DataFrame, minhash: MinHash
-) -> DataFrame:
+def _confirmed_links(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Bring texts to their cells, leaving most of the corpus unshuffled, and link them there."""
-    seats = materialize(seats.join(candidates.select("doc_id", "signature"), "doc_id"))
     wanted = sieve(texts, seats, ["doc_id"]).withColumn("text", valid_text("text"))
     min_estimate = minhash.min_estimate
 
@@ -236,7 +237,7 @@ def _confirmed_links(
         first = doc_id[_first_reachable(linked)]
         return pa.table({"src": doc_id[first != doc_id], "dst": first[first != doc_id]})
 
-    cells = seats.join(wanted, "doc_id").groupBy("cell")
+    cells = seats.select("doc_id", "cell", "signature").join(wanted, "doc_id").groupBy("cell")
     return cells.applyInArrow(links_of_cell, "src long, dst long")
 
 
