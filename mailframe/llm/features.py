@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from mailframe.llm.batches import text_ranges
 from mailframe.llm.words import Ragged, hash_strings, index_ranges, mix, offsets_of, split_words
 
-_TRAINING_SLICE_BYTES = 2**20
+_TRAINING_SLICE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,11 @@ class Bags:
         """The mean of a value over the features of each text."""
         return self.text_words.times(self.word_features.times(per_feature)) / self.sizes
 
-    def presence(self, is_counted: np.ndarray) -> np.ndarray:
-        """How often each feature occurs in the flagged texts, taking a word once per text."""
+    def count_presence(self, is_counted: np.ndarray, totals: np.ndarray) -> None:
+        """Add to `totals` each feature's uses in the flagged texts, taking a word once per text."""
         per_word = replace(self.text_words, values=1.0).transposed_times(is_counted)
-        return self.word_features.transposed_times(per_word)
+        by_word = self.word_features
+        np.add.at(totals, by_word.columns, per_word.astype(totals.dtype)[by_word.rows])
 
     def only_features(self, chosen: np.ndarray) -> Sparse:
         """The averages of the `chosen` features alone, as a plain matrix of texts by features."""
@@ -80,12 +81,12 @@ Featurizer = Callable[[pa.StringArray], Bags]
 
 def class_presence(featurize: Featurizer, texts: pa.StringArray, labels: np.ndarray) -> np.ndarray:
     """How often each feature occurs in the texts of each class, as classes by features."""
-    total = 0
+    totals = np.zeros((labels.max() + 1, featurize(texts[:1]).word_features.shape[1]), np.float32)
     for part in text_ranges(texts, _TRAINING_SLICE_BYTES):
         bags = featurize(texts[part])
-        each_class = [bags.presence(labels[part] == label) for label in range(labels.max() + 1)]
-        total += np.array(each_class, np.float32)
-    return total
+        for label, of_class in enumerate(totals):
+            bags.count_presence(labels[part] == label, of_class)
+    return totals
 
 
 def leaning(one_side: np.ndarray, other_side: np.ndarray, prior_count: float = 4.0) -> np.ndarray:

@@ -139,10 +139,11 @@ def train(sample: Sample, settings: LanguageSettings) -> LanguageModel:
 
 
 def _machine(matrix: Sparse, side: np.ndarray, settings: LanguageSettings) -> np.ndarray:
-    """Separate side 1 from side -1 with squared hinge loss. Both weigh the same; side 0 sits out."""
+    """Separate side 1 from side -1 by squared hinge loss. Both weigh the same; 0 sits out."""
     weights = 0.5 * ((side > 0) / (side > 0).sum() + (side < 0) / (side < 0).sum())
     used = side[matrix.rows] != 0
-    features, columns = np.unique(matrix.columns[used], return_inverse=True)
+    occurs = np.bincount(matrix.columns, used) > 0
+    features, columns = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[matrix.columns[used]]
     matrix = Sparse(matrix.rows[used], columns, matrix.values[used], (len(side), len(features)))
 
     def objective(machine: np.ndarray) -> tuple[float, np.ndarray]:

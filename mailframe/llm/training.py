@@ -82,6 +82,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, limits: SampleLi
     classes, indices = np.unique(table["label"].to_numpy(), return_inverse=True)
     class_sizes = np.array([sizes[name] for name in classes.tolist()])
     texts = table["text"].cast(pa.string()).combine_chunks()
+    del table
+    pa.default_memory_pool().release_unused()
     return Sample(texts, indices, classes.tolist(), class_sizes)
 
 
