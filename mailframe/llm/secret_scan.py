@@ -40,7 +40,11 @@ BASE_KINDS = {
 }
 RANDOM_KIND = "random"
 
-_CANDIDATE = rf"([A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}})={{0,2}}"
+# A run of any encoding's symbols, and within it the runs of each encoding that has signs or none.
+# So a key is also tested apart from a path or prefix around it.
+_ANY_RUN, *_ENCODED_RUNS = (
+    rf"([A-Za-z0-9{signs}]{{{MIN_RANDOM_LENGTH},}})={{0,2}}" for signs in ("+/_-", "+/", "_-", "")
+)
 # P-values are counted in steps of an eighth of a bit, down to 2**-64.
 _STEPS_PER_BIT, _LAST_STEP = 8, 512
 
@@ -78,16 +82,17 @@ class SecretScanner:
             for row, match in _matches(texts, pattern):
                 if len(match[group]) >= min_length:
                     found[row].append((kind, *match.span()))
-        for row, match, encoding, band, step in _tested_candidates(texts):
+        for row, (start, end), (_, encoding, band, step) in _tested_candidates(texts):
             alone = _step_of(_level(self.false_dismissals, band))
             if step < self.cutoffs.get((encoding, band), alone):
-                found[row].append((RANDOM_KIND, *match.span()))
+                _add_random_span(found[row], start, end)
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
     def _redact(self, texts: pa.StringArray) -> pa.StringArray:
         """Null for texts without secrets, which then need not travel back from Python."""
-        each = zip(texts, self._spans(texts))
-        return pa.array([_blank(t.as_py(), spans) if spans else None for t, spans in each], "str")
+        found = zip(texts, self._spans(texts))
+        redacted = [_blank(text.as_py(), spans) if spans else None for text, spans in found]
+        return pa.array(redacted, pa.string())
 
 
 def calibrate_scanner(docs: DataFrame, false_dismissals: float = 0.04) -> SecretScanner:
@@ -138,20 +143,35 @@ def _matches(texts: pa.StringArray, pattern: str) -> Iterator[tuple[int, re.Matc
             yield row, match
 
 
-def _tested_candidates(texts: pa.StringArray) -> Iterator[tuple[int, re.Match, str, int, int]]:
-    for row, match in _matches(texts, _CANDIDATE):
-        if encoding := infer_encoding(match[1]):
-            band = int(2 * math.log2(len(match[1]) / MIN_RANDOM_LENGTH))
-            p_value = max(battery_p_value(match[1], encoding.alphabet), _p_value_of(_LAST_STEP))
-            yield row, match, encoding.name, band, int(-_STEPS_PER_BIT * math.log2(p_value))
+def _tested_candidates(texts: pa.StringArray) -> Iterator[tuple[int, tuple[int, int], tuple]]:
+    """Each candidate's row, span and outcome, in order of their starts.
+
+    Outcomes name a candidate by a hash, so that no secret is written to shuffle files.
+    """
+    patterns = list(map(re.compile, _ENCODED_RUNS))
+    for row, run in _matches(texts, _ANY_RUN):
+        inside = (match for each in patterns for match in each.finditer(run.string, *run.span()))
+        for span, string in sorted({(match.span(), match[1]) for match in inside}):
+            if encoding := infer_encoding(string):
+                band = int(2 * math.log2(len(string) / MIN_RANDOM_LENGTH))
+                p_value = max(battery_p_value(string, encoding.alphabet), _p_value_of(_LAST_STEP))
+                step = int(-_STEPS_PER_BIT * math.log2(p_value))
+                yield row, span, (xxhash.xxh3_64_intdigest(string) >> 1, encoding.name, band, step)
 
 
 def _describe_candidates(texts: pa.StringArray) -> pa.ListArray:
-    """Candidates are told apart by a hash, so that no secret is written to shuffle files."""
-    described = [set() for _ in range(len(texts))]
-    for row, match, *outcome in _tested_candidates(texts):
-        described[row].add((xxhash.xxh3_64_intdigest(match[1]) >> 1, *outcome))
-    return pa.array(map(list, described), _TESTED)
+    outcomes = [set() for _ in range(len(texts))]
+    for row, _, outcome in _tested_candidates(texts):
+        outcomes[row].add(outcome)
+    return pa.array(map(list, outcomes), _TESTED)
+
+
+def _add_random_span(spans: list[Span], start: int, end: int) -> None:
+    """Append a span, or widen the random one before it if they overlap."""
+    if spans and spans[-1][0] == RANDOM_KIND and spans[-1][2] > start:
+        _, start, earlier_end = spans.pop()
+        end = max(end, earlier_end)
+    spans.append((RANDOM_KIND, start, end))
 
 
 def _level(false_dismissals: float, band: int) -> float:

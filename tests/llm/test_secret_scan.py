@@ -57,7 +57,7 @@ def test_base_spans_equal_a_plain_search(spark):
 
 @pytest.mark.parametrize(
     ("string", "name"),
-    [("2024", "decimal"), ("00FF", "hex"), ("MZX7", "base32"), ("word", "base62"), ("a+Z", "base64")],
+    [("24", "decimal"), ("0F", "hex"), ("MZX7", "base32"), ("word", "base62"), ("a+Z", "base64")],
 )
 def test_the_smallest_fitting_encoding_is_inferred(string, name):
     assert infer_encoding(string).name == name
@@ -79,7 +79,8 @@ def test_p_values_of_random_strings_are_about_calibrated(encoding, length):
 
 
 def test_random_keys_are_reported_and_ordinary_strings_are_not(spark):
-    keys = [key for e in ENCODINGS for n in (24, 40, 64) for key in random_strings(e.alphabet, n, 20)]
+    forms = [(encoding.alphabet, length) for encoding in ENCODINGS for length in (24, 40, 64)]
+    keys = [key for form in forms for key in random_strings(*form, 20)]
     long_words = [re.sub(r"\W", "", prose(seed, 6)) for seed in range(500)]
     found = scanned(spark, [f"né {string}." for string in keys + ORDINARY + long_words])
 
@@ -88,6 +89,12 @@ def test_random_keys_are_reported_and_ordinary_strings_are_not(spark):
     assert not any(found[len(keys) :])
 
 
+def test_a_key_is_found_apart_from_the_path_around_it(spark):
+    [key] = random_strings(ENCODINGS[6].alphabet, 32, 1)
+    path = "/services/incoming-hooks/notifications/channel_settings/destinations/latest/"
+    assert scanned(spark, [path + key]) == [[("random", len(path), len(path + key))]]
+
+
 def test_cutoffs_tighten_only_where_the_corpus_is_full_of_lookalikes(spark):
     keys = random_strings(ENCODINGS[1].alphabet, 24, 200)
     counters = [f"{number:023}f" for number in range(2_000)]
