@@ -8,7 +8,8 @@ WITH texts AS (
     FROM documents
 ), repeated_windows AS (
     SELECT doc_id, start FROM texts, unnest(range(1, len(words) - 1)) AS starts(start)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start], words[start + 1], words[start + 2]) > 1
+    QUALIFY count(*) OVER (
+        PARTITION BY doc_id, words[start], words[start + 1], words[start + 2]) > 1
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + shift) AS n_repeat_words
     FROM repeated_windows, unnest([0, 1, 2]) AS shifts(shift) GROUP BY doc_id

@@ -77,7 +77,7 @@ class MinHash:
         return self._corrected(fewest - 0.5)
 
     def sketch(self, texts: pa.StringArray) -> pa.StructArray:
-        """Per text its set's size and digest and, unless the set is empty, buckets and signature."""
+        """Per text its set's size and digest and, unless it is empty, buckets and signature."""
         sets = window_hashes(*split_words(pc.ascii_lower(texts)), self.shingle_words)
         sets = sets.distinct()
         minima = self._minima(sets)

@@ -102,7 +102,8 @@ def _candidates(originals: DataFrame, sizes: WorkSizes) -> DataFrame:
     members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     fullest_first = F.sort_array(F.collect_set(F.struct("size", "bucket")), asc=False)
-    cell_share = F.greatest(F.col("n_shingles") / sizes.cell_shingles, F.lit(1 / sizes.cell_members))
+    by_size = F.col("n_shingles") / sizes.cell_shingles
+    cell_share = F.greatest(by_size, F.lit(1 / sizes.cell_members))
     return (
         join_lookup(members, shared, ["bucket"])
         .groupBy("doc_id")
@@ -144,8 +145,8 @@ def _remaining_seats(
     a text travels once per neighbouring home, not once per partner or per band.
     """
     placed = homes.withColumnRenamed("cell", "home").join(joined, "doc_id", "left")
-    member = F.struct("doc_id", "home", F.coalesce("crowd", "doc_id").alias("label"), "signature")
-    members = placed.select(F.explode("shared.bucket").alias("bucket"), "crowd", member.alias("row"))
+    row = F.struct("doc_id", "home", F.coalesce("crowd", "doc_id").alias("label"), "signature")
+    members = placed.select(F.explode("shared.bucket").alias("bucket"), "crowd", row.alias("row"))
     tiles = _tiles(members, sizes.block_members)
     guests = tiles.mapInArrow(partial(_plausible_guests, minhash), "cell long, guests array<long>")
     everyone = F.array_distinct(F.flatten(F.collect_set("guests")))

@@ -157,7 +157,7 @@ def read_model(serialized: bytes) -> dict:
 
 
 def _seams(pieces: Iterable[str]) -> np.ndarray:
-    """For each two bytes, whether all paths meet between them, because no piece has them in a row."""
+    """For each two bytes, whether all paths meet between them, as no piece has them in a row."""
     is_seam = np.ones((256, 256), bool)
     is_seam[:, _UTF8_CONTINUATION] = False
     for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:

@@ -19,6 +19,7 @@ from mailframe.llm.pieces import PieceModel, encode_documents
 from mailframe.llm.quality_rules import judge_quality
 from mailframe.llm.secret_scan import BASE_KINDS, calibrate_scanner, find_secrets
 from mailframe.llm.sharding import ShardTable, write_shards
+from mailframe.llm.text_statistics import BASE_COUNTS
 from mailframe.llm.toxicity import ToxicityModel, fit_toxicity
 from mailframe.llm.training import in_fold
 from mailframe.schemas import INT, LONG, TEXT, Table
@@ -72,7 +73,8 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's statistics, and reject those that fail a rule or are outliers."""
-    return judge_quality(read_documents(spark, data_dir)).drop("lang", "source")
+    judged = judge_quality(read_documents(spark, data_dir))
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
 
 
 def packed_pieces(
@@ -102,9 +104,9 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document as junk (0), sound but toxic (1) or good (2), and keep all but junk."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
-    docs = read_documents(spark, data_dir).select("doc_id", _label_held_out(), "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     model = fit_grades(docs, _training_labels(spark, data_dir).withColumn("grade", grade))
-    return grade_documents(docs, model, min_grade=1).drop("text")
+    return grade_documents(docs, model, min_grade=1).drop("text").select("*", _label_held_out())
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,11 @@ from mailframe.llm.words import Ragged, dense_ids, offsets_of, repeated_words, s
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+_FURTHER_COUNTS = ["n_lines", "n_capital_words", "n_letterless_words"]
+_COUNTS = pa.struct(dict.fromkeys(BASE_COUNTS + _FURTHER_COUNTS, pa.int64()))
 _WHITE_SPACE = " \t\n\v\f\r"
-_COUNTS = pa.struct(
-    (name, pa.int64())
-    for name in (
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        "n_lines",
-        "n_capital_words",
-        "n_letterless_words",
-    )
-)
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:

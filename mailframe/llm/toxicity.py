@@ -7,6 +7,7 @@ trained together, and a misspelt insult scores high because it shares n-grams wi
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,15 @@ class ToxicityModel:
         return map_texts(self.score_texts, pa.float64(), text)
 
     def score_texts(self, texts: pa.StringArray) -> pa.Array:
-        # Averaging and the output layer are both linear, so the narrower one is applied first.
+        log_chances = _log_softmax(self.settings.bags(texts).average, self._projected, self.bias)
+        return pa.array(np.exp(log_chances[:, 1]))
+
+    @cached_property
+    def _projected(self) -> np.ndarray:
+        """Averaging and the output layer are both linear, so the output layer can go first."""
         projected = np.zeros((2, self.settings.buckets), np.float32)
         projected[:, self.buckets] = (self.embeddings @ self.output).T
-        log_chances = _log_softmax(self.settings.bags(texts).average, projected, self.bias)
-        return pa.array(np.exp(log_chances[:, 1]))
+        return projected
 
 
 def fit_toxicity(

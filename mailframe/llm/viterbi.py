@@ -39,7 +39,7 @@ class PieceSearch:
         window: OpenPieces = []
         for position, character in enumerate(characters, 1):
             window = [
-                (longer, start) for text, start in window if (longer := text + character) in prefixes
+                (grown, start) for text, start in window if (grown := text + character) in prefixes
             ]
             window.append((character, latest))
             latest = step(window, position)

@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "  two   words  ",
-    "Grüße, naïve ΣΊΣΥΦΟΣ İstanbul é ́x y z\x1cq\x85r",
+    "Grüße, naïve ΣΊΣΥΦΟΣ İstanbul é ́x\xa0y\N{EM SPACE}z\x1cq\x85r",
     "日本語のテキストです。😀😀 𝒳\x00\x01 \x01 end",
     "line\r\nline\r\nline\n\n \nline",
     "it's <|endoftext|> <s> 12345 !!! ...",
@@ -30,8 +30,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for results or along the way, and one that needs quoting.
-CLASHING_NAMES = """score kept KEPT_ slot shard ids n_tokens n_words base_failed distance group vector
-center row place label toxic grade turn size count secrets tree signature bucket component_id
+CLASHING_NAMES = """score kept KEPT_ slot shard ids n_tokens n_words base_failed distance group
+vector center row place label toxic grade turn size count secrets tree signature bucket component_id
 n_shingles lang_pred expected_grade start length part dotted.name""".split()
 
 

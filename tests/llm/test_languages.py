@@ -40,9 +40,8 @@ def test_close_relatives_are_told_apart_on_unseen_texts(model, lang):
 
 
 def test_a_mixture_of_relatives_has_a_family_but_a_low_score(model):
-    pure, mixed = model.predict_texts(
-        strings([written_in("es", 1, 400), f"{written_in('es', 1, 200)} {written_in('pt', 1, 200)}"])
-    ).to_pylist()
+    texts = [written_in("es", 1, 400), f"{written_in('es', 1, 200)} {written_in('pt', 1, 200)}"]
+    pure, mixed = model.predict_texts(strings(texts)).to_pylist()
     assert mixed["lang_family"] == "romance"
     assert mixed["score"] < 0.8 < pure["score"]
 

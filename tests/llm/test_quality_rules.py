@@ -11,7 +11,7 @@ from mailframe.llm import queries
 from mailframe.llm.covariance import robust_estimates
 from mailframe.llm.definitions import BASE_STATISTICS_SQL
 from mailframe.llm.quality_rules import drop_low_quality, judge_quality
-from mailframe.llm.text_statistics import count_texts, with_text_statistics
+from mailframe.llm.text_statistics import BASE_COUNTS, count_texts, with_text_statistics
 from tests.llm.corpus import (
     ODD_TEXTS,
     document,
@@ -25,8 +25,6 @@ from tests.llm.corpus import (
 )
 from tests.support.rows import bag
 
-BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
 
 def plain_counts(text: str | None) -> list[int]:
     words = words_of(text)
@@ -60,7 +58,7 @@ def test_base_rules_at_their_edges(spark):
         return " ".join(f"{mark}{n}" for n in range(count))
 
     twice = f"{distinct(25, 'a')} {distinct(25, 'a')} "
-    texts = [distinct(49, "a"), distinct(50, "a"), twice + distinct(50, "b"), twice + distinct(49, "b")]
+    texts = [distinct(49, "a"), distinct(50, "a"), *(twice + distinct(n, "b") for n in (50, 49))]
     counted = with_text_statistics(documents(spark, texts))
     assert in_id_order(counted, "base_failed") == [True, False, False, True]
 

@@ -49,7 +49,8 @@ def test_training_matrix_gives_the_averages_that_scoring_uses():
     texts, weights = strings([*ODD_TEXTS, prose(1)]), np.random.default_rng(0).normal(size=500)
     chosen = np.arange(499, 0, -3)
     expected = featurize(texts).average(weights * np.isin(np.arange(500), chosen))
-    assert feature_matrix(featurize, texts, chosen).times(weights[chosen]) == pytest.approx(expected)
+    matrix = feature_matrix(featurize, texts, chosen)
+    assert matrix.times(weights[chosen]) == pytest.approx(expected)
 
 
 def test_minimize_follows_a_curved_valley():
