@@ -48,7 +48,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact the secrets in every text and update `n_chars`. Every row stays, and null stays null."""
+    """Redact the secrets in every text and update `n_chars`. Every row stays, as does a null."""
     use_small_batches(spark)
     return redact_secrets(docs, calibrate_scanner(docs))
 
