@@ -22,19 +22,26 @@ ANY_ADDRESS = (
     r"([A-Za-z0-9_][A-Za-z0-9_.+'=%-]{0,200}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,20})"
 )
 
-# Where SPACED_ADDRESS fails at the start of a run of name characters or of white space, it fails
+# The same matches in linear time. A name never has to end before two spaces, since it could as well
+# take the first, and white space never has to be given back.
+_LINEAR_SPACED_ADDRESS = SPACED_ADDRESS.replace(" ]*)", " ]*(?!  ))").replace(r"\s+", r"\s++")
+
+# Where the pattern fails at the start of a run of name characters or of white space, it fails
 # throughout the run. Stepping over the run keeps a long hostile header from stalling its task.
-_HOPELESS_RUN = r"[a-zA-Z0-9][a-zA-Z0-9@., ]*|\s+"
+_HOPELESS_RUN = r"""[a-zA-Z0-9][a-zA-Z0-9@., ]*+|\s++|[^a-zA-Z0-9\s"']++|["']"""
 
 
 def spaced_addresses(header: Column | str) -> Column:
     """Addresses that follow white space, as in 'Ann <a@x.example>'. A lone bare one is missed."""
-    pattern = F.lit(f"(?U){SPACED_ADDRESS}|{_HOPELESS_RUN}")
-    matches = F.arrays_zip(
-        F.regexp_extract_all(header, pattern, 2).alias("email_address"),
-        F.regexp_extract_all(header, pattern, 1).alias("name"),
+    # One scan rewrites each match as 'name<address>' and everything between matches as '<>'.
+    listed = F.regexp_replace(header, f"(?U){_LINEAR_SPACED_ADDRESS}|{_HOPELESS_RUN}", "$1<$2>")
+    return F.transform(
+        F.filter(F.split(listed, ">"), lambda match: F.octet_length(match) > 1),
+        lambda match: F.struct(
+            F.substring_index(match, "<", -1).alias("email_address"),
+            F.substring_index(match, "<", 1).alias("name"),
+        ),
     )
-    return F.filter(matches, lambda match: match["email_address"] != "")
 
 
 def all_addresses(header: Column | str) -> Column:

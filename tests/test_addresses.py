@@ -38,7 +38,7 @@ SPACED_CASES = {
     "ann@x.example": [],
 }
 
-PIECES = ["a@x.example", "B.c+d@Y-1.z", "Ann", "é", *'"\'<>,;:@.- \t ', " <", ", \r\n"]
+PIECES = ["a@x.example", "B.c+d@Y-1.z", "Ann", "é", *'"\'<>,;:@.- \t ', " <", ", \r\n", "   "]
 
 
 def matches(spark, matcher, headers) -> dict:
@@ -90,6 +90,10 @@ def test_huge_headers_are_matched_whole_and_quickly(spark):
         "a@x.example," * 30_000: (0, 30_000),
         "A <a@x.example>, " * 30_000: (30_000, 30_000),
         " " * 300_000: (0, 0),
+        "a" + " " * 300_000 + ";": (0, 0),
+        "a" + "\r\n  " * 100_000 + ";": (0, 0),
+        "a" + " " * 300_000 + "b" * 300_000: (0, 0),
+        "a  " * 100_000 + "b@x.example": (1, 1),
         "A <a@" + "x." * 50_000 + "example>": (1, 1),
     }
     started = time.monotonic()
