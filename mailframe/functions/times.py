@@ -29,7 +29,7 @@ _DATE_HEADER = (
     r"(\d{1,2})\s++([a-z]{3})\s++(\d{4}|\d{2})\s++"
     r"(\d{1,2}):([0-5]\d)(?::([0-5]\d))?\s*+"
     r"(?:([+-])(\d\d)([0-5]\d)|([a-z]++))?\s*+"
-    r"(?:\(.*\))?\s*+"
+    r"(?:\((.*)\))?\s*+"
 )
 _MAX_OFFSET_MINUTES = 18 * 60
 
@@ -76,19 +76,19 @@ def month_text(time: Column | str) -> Column:
 def sent_time(header: Column | str) -> Column:
     """Read a Date header as a UTC time; null if it is missing, malformed or impossible.
 
-    The weekday, seconds, zone and a trailing comment are optional. Two-digit years fall in
+    The weekday, seconds, zone and one trailing comment are optional. Two-digit years fall in
     1950-2049. An unknown zone name, or none, means UTC.
     """
-    # One match rewrites the header as ten fields. The leading zeros keep absent numbers castable.
+    # One match rewrites the header as eleven fields. Leading zeros keep absent numbers castable.
     fields = F.regexp_replace(
-        header, rf"(?is)\A(?:{_DATE_HEADER}\z|.*)", "0$1,$2,0$3,0$4,0$5,0$6,$7,0$8,0$9,$10"
+        header, rf"(?is)\A(?:{_DATE_HEADER}\z|.*)", "0$1,$2,0$3,0$4,0$5,0$6,$7,0$8,0$9,$10,$11"
     )
-    return let(let(F.split(F.lower(fields), ","), _utc_time), _within_calendar)
+    return let(let(F.split(F.lower(fields), ",", 11), _utc_time), _within_calendar)
 
 
 def _utc_time(fields: Column) -> Column:
-    day, month, year, hour, minute, second, sign, zone_hh, zone_mm, zone_name = (
-        fields[position] for position in range(10)
+    day, month, year, hour, minute, second, sign, zone_hh, zone_mm, zone_name, comment = (
+        fields[position] for position in range(11)
     )
     written_year = year.cast("int")
     century = F.when(F.length(year) > 3, 0).when(written_year < 50, 2000).otherwise(1900)
@@ -101,7 +101,17 @@ def _utc_time(fields: Column) -> Column:
     offset = F.coalesce(
         _look_up(zone_name, ZONE_HOURS) * 60, F.when(sign == "-", -minutes).otherwise(minutes)
     )
-    return F.when(minutes <= _MAX_OFFSET_MINUTES, local - F.make_dt_interval(mins=offset))
+    is_sound = (minutes <= _MAX_OFFSET_MINUTES) & _is_balanced(comment)
+    return F.when(is_sound, local - F.make_dt_interval(mins=offset))
+
+
+def _is_balanced(text: Column) -> Column:
+    """Whether parentheses pair up, as they must inside one comment, but not in 'a) junk (b'."""
+
+    def deeper(depth: Column, parenthesis: Column) -> Column:
+        return F.when(depth < 0, depth).when(parenthesis == "(", depth + 1).otherwise(depth - 1)
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit("[()]"), 0), F.lit(0), deeper) == 0
 
 
 def _within_calendar(time: Column) -> Column:

@@ -3,8 +3,8 @@ WITH split AS (
     SELECT sent, regexp_extract(
         lower(regexp_replace(sent, '[\s\v]+', ' ', 'g')),
         '^ ?(?:[a-z]{3} ?, ?)?(\d\d?) ([a-z]{3}) (\d{4}|\d\d) (\d\d?):([0-5]\d)(?::([0-5]\d))?'
-        || ' ?([+-]\d\d[0-5]\d|[a-z]+)? ?(?:\(.*\))? ?$',
-        ['d', 'mon', 'y', 'h', 'mi', 's', 'zone']) AS p
+        || ' ?([+-]\d\d[0-5]\d|[a-z]+)? ?(?:\((.*)\))? ?$',
+        ['d', 'mon', 'y', 'h', 'mi', 's', 'zone', 'note']) AS p
     FROM (SELECT sent FROM stored_messages UNION SELECT sent FROM parsed_headers)
 ), clocks AS (
     SELECT sent,
@@ -23,6 +23,8 @@ WITH split AS (
                 ELSE 0 END AS minutes_east
     FROM split
     WHERE try_cast(p.h AS INT) < 24
+      AND list_reduce([if(mark = '(', 1, -1) FOR mark IN regexp_extract_all(p.note, '[()]')],
+                      lambda depth, step: if(depth < 0, depth, depth + step), 0) = 0
 )
 SELECT sent, clock - to_minutes(minutes_east) AS sent_ts,
        strftime(sent_ts, '%Y') AS year, strftime(sent_ts, '%m') AS month

@@ -20,6 +20,7 @@ READABLE = {
     "1 Apr 2015 10:00:00 CEST": "2015-04-01 10:00:00",
     "1 Apr 2015 10:00:00 pdt": "2015-04-01 17:00:00",
     "1 Apr 2015 10:00:00 (PST)": "2015-04-01 10:00:00",
+    "1 Apr 2015 10:00:00 (a, (b (c)) (d))": "2015-04-01 10:00:00",
     "1 Apr 15 10:00:00 EDT": "2015-04-01 14:00:00",
     "1 Apr 49 10:00": "2049-04-01 10:00:00",
     "1 Apr 50 10:00": "1950-04-01 10:00:00",
@@ -44,6 +45,9 @@ UNREADABLE = [
     "1 Apr 2015 10:00 +1801",
     "1 Apr 2015 10:00 +0060",
     "1 Apr 2015 10:00 +0000 extra",
+    "1 Jan 2016 10:00 +0000 (a) junk (b)",
+    "1 Jan 2016 10:00 +0000 (a)(b)",
+    "1 Jan 2016 10:00 +0000 ((a)",
     "Wed 1 Apr 2015 10:00",
     "Wednesday, 1 Apr 2015 10:00",
     "١ Apr 2015 10:00",
