@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailframe.functions.text import bytes_as_text, read_as_utf8
 
 # The possessive loops need no stack, however many lines there are.
-_HEADER_BLOCK = r"\A\n(?:(?>[!-9;-~]*:|[ \t])[^\n]*\n?)*+"
+_HEADER_BLOCK = r"\A(?:\nFrom [^\n]*+)?+(\n(?:(?>[!-9;-~]*:|[ \t])[^\n]*\n?)*+)"
 _INNER_BREAK = r"\r(?!\n)|\r?\n(?=[ \t])"
 _VALUE = rf"(?:[ \t\f\x0B]|{_INNER_BREAK})*+((?:[^\r\n]+|{_INNER_BREAK})*+)"
 
@@ -14,12 +14,13 @@ _VALUE = rf"(?:[ \t\f\x0B]|{_INNER_BREAK})*+((?:[^\r\n]+|{_INNER_BREAK})*+)"
 def header_block(raw: Column) -> Column:
     """A message's own header lines, each after a line break, with one character per byte.
 
-    They end at the first line that is neither a header nor a continuation.
+    A leading mbox 'From ' line is skipped. The headers end at the first other line that is neither
+    a header nor a continuation.
     """
     # Cutting at a blank line works on bytes, and saves decoding the attachments.
-    top = F.substring_index(raw.cast("string"), "\r\n\r\n", 1)
-    text = F.concat(F.lit("\n"), bytes_as_text(top.cast("binary")))
-    return F.regexp_extract(text, _HEADER_BLOCK, 0)
+    top = F.substring_index(F.substring_index(raw.cast("string"), "\n\r\n", 1), "\n\n", 1)
+    text = F.concat(F.lit("\n"), bytes_as_text(F.substr(raw, F.lit(1), F.octet_length(top) + 1)))
+    return F.regexp_extract(text, _HEADER_BLOCK, 1)
 
 
 def header_value(block: Column | str, name: str) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from mailframe.functions.charsets import is_lossy, to_text
 from mailframe.functions.columns import per_value
 
-_HEADER_BLOCK = re.compile(rb"((?:(?:[!-9;-~]*+:|[ \t])[^\n]*+\n?)*+)(?:\r?\n)?")
+_ENVELOPE = rb"(?:From [^\n]*+\n?)?+"
+_HEADER_BLOCK = re.compile(_ENVELOPE + rb"((?:(?:[!-9;-~]*+:|[ \t])[^\n]*+\n?)*+)(?:\r?\n)?")
 _CONTENT_HEADER = re.compile(
     rb"\ncontent-(type|disposition|transfer-encoding):([^\n]*+(?:\n[ \t][^\n]*+)*+)", re.I
 )

@@ -2,7 +2,7 @@
 WITH blocks AS (
     SELECT * EXCLUDE (raw),
            chr(10) || regexp_extract(decode(raw, 'ignore'),
-                                     '^(?:(?:[!-9;-~]*:|[ \t]).*\n?)*') AS block
+                                     '^(?:From .*\n?)?((?:(?:[!-9;-~]*:|[ \t]).*\n?)*)', 1) AS block
     FROM winning_attempts
 ), found AS (
     SELECT *, [regexp_replace(
