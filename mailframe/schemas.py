@@ -76,10 +76,43 @@ ADDRESSES = Table.of(
 )
 HOSTS = Table.of("stored_hosts", host_name=TEXT, category=TEXT)
 REJECTS = Table.of("rejects", **KEY_TYPES, error=TEXT)
+# An mbox file knows no uids, so its messages go by their position in it.
+MBOX_MESSAGES = Table.of(
+    "mbox_messages",
+    **{name: KEY_TYPES[name] for name in EPOCH},
+    position=LONG,
+    sha256=TEXT,
+    **{field.name: field.dataType for field in MESSAGES.schema if field.name not in KEY},
+)
+
+# Extracts of mail that is kept elsewhere.
+JOB_MAIL = Table.of(
+    "job_mail",
+    mail_id=LONG,
+    account=TEXT,
+    host_name=TEXT,
+    internal_date=TIME,
+    subject=TEXT,
+    body=TEXT,
+)
+MENTIONS = Table.of(
+    "contact_mentions", mention_id=LONG, account=TEXT, email_address=TEXT, name=TEXT
+)
 
 # What curators contribute.
 LABEL_EDITS = Table.of(
     "host_label_edits", edit_id=LONG, host_name=TEXT, category=TEXT, edited_at=TIME
 )
 
-INPUT_TABLES = (ACCOUNTS, LISTINGS, MANIFEST, DOWNLOADS, MESSAGES, ADDRESSES, HOSTS, LABEL_EDITS)
+INPUT_TABLES = (
+    ACCOUNTS,
+    LISTINGS,
+    MANIFEST,
+    DOWNLOADS,
+    MESSAGES,
+    ADDRESSES,
+    HOSTS,
+    LABEL_EDITS,
+    JOB_MAIL,
+    MENTIONS,
+)
