@@ -14,8 +14,12 @@ _UTF8_SEQUENCE = (
     r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
 )
 
-# HTML tags, HTML entities and encoded words. The lookahead lets plain text pass quickly.
-_MARKUP = r"(?=[<&=])(?:<[^<>]*+>|&#?\w++;|=\?[^?\s]++\?[BbQq]\?[^?\s]*+\?=)"
+# A tag is a name and attributes with values, so prose between a '<' and a later '>' is not one.
+_ATTRIBUTE = r"""\s++[\w:-]++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'|[^\s"'<>]++)"""
+_TAG = rf"</?[A-Za-z][\w:-]*+(?:{_ATTRIBUTE})*+[ \t]*+/?>"
+_COMMENT = r"<!--(?:[^-]|-(?!-))*+-->|<!(?i:doctype) [^<>\n]*+>"
+# Tags, comments, entities and encoded words. The lookahead lets plain text pass quickly.
+_MARKUP = rf"(?=[<&=])(?:{_TAG}|{_COMMENT}|&#?\w++;|=\?[^?\s]++\?[BbQq]\?[^?\s]*+\?=)"
 
 
 def lowered(name: str) -> Column:
@@ -45,7 +49,15 @@ def subject_and_body() -> Column:
     return F.concat_ws(" ", "subject", "body")
 
 
+def without_markup(text: Column) -> Column:
+    return F.regexp_replace(text, _MARKUP, " ")
+
+
+def letter_runs(text: Column) -> Column:
+    """The lower-cased runs of two or more letters of any script."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}\p{L}+"), 0)
+
+
 def words(text: Column) -> Column:
-    """The lower-cased runs of letters of any script, leaving out HTML tags and encoded words."""
-    prose = F.lower(F.regexp_replace(text, _MARKUP, " "))
-    return F.regexp_extract_all(prose, F.lit(r"\p{L}\p{L}+"), 0)
+    """The `letter_runs` outside HTML tags, comments and encoded words."""
+    return letter_runs(without_markup(text))

@@ -1,13 +1,15 @@
 """Grouping sender hosts by what their mail says."""
 
+import numpy as np
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from mailframe.learning.terms import host_term_counts, terms, text_features
-from mailframe.schemas import LONG, TEXT, Table
 from mailframe.sources.scratch import materialize
 
 # Every task holds the dense cluster centres, so words share fewer places than in the classifiers.
@@ -17,8 +19,6 @@ DIMENSIONS = 2**13
 # that hardly any other text has, which say nothing about likeness.
 _IDF_RANGE = (0.01, 2.0)
 
-_HOST_VECTORS = Table.of("host_vectors", host_name=TEXT, num_messages=LONG, counts=VectorUDT())
-
 
 def host_clusters(
     messages: DataFrame, addresses: DataFrame, clusters: int = 12, seed: int = 1
@@ -28,11 +28,15 @@ def host_clusters(
     A host is described by how many of its messages have each word in their subject or body.
     """
     term_counts = host_term_counts(messages, addresses, terms(text_features(), places=DIMENSIONS))
-    # The list is of counted terms, so it has at most DIMENSIONS entries for the busiest host.
+    hosts = stored_vectors(term_counts, ["host_name"], F.max("count").alias("num_messages"))
+    return with_cluster(hosts, clusters, seed).drop("counts")
+
+
+def stored_vectors(term_counts: DataFrame, key: list[str], summary: Column) -> DataFrame:
+    """Gather rows of `term` and `count` into one vector of `counts` per key, beside a summary."""
+    # The list is of counted terms, so it has at most DIMENSIONS entries for the busiest key.
     entries = F.sort_array(F.collect_list(F.struct("term", "count")))
-    per_host = term_counts.groupBy("host_name").agg(
-        F.max("count").alias("num_messages"), entries.alias("entries")
-    )
+    gathered = term_counts.groupBy(*key).agg(summary, entries.alias("entries"))
     # This is how Parquet holds a sparse vector; reading it back as one needs no Python function.
     stored_vector = F.struct(
         F.lit(0).cast("byte").alias("type"),
@@ -40,22 +44,52 @@ def host_clusters(
         F.col("entries.term").alias("indices"),
         F.col("entries.count").cast("array<double>").alias("values"),
     )
-    hosts = materialize(
-        per_host.select("host_name", "num_messages", stored_vector.alias("counts")),
-        read_as=_HOST_VECTORS.schema,
-    )
-    return with_cluster(hosts, clusters, seed).drop("counts")
+    schema = StructType([*gathered.drop("entries").schema, StructField("counts", VectorUDT())])
+    return materialize(gathered.withColumn("counts", stored_vector).drop("entries"), read_as=schema)
 
 
-def with_cluster(texts: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add a `cluster_id` by spherical k-means over the TF-IDF form of the `counts` vectors."""
+def with_cluster(
+    texts: DataFrame, clusters: int, seed: int, weight: str = "", trial_factor: int = 1
+) -> DataFrame:
+    """Add a `cluster_id` by spherical k-means over the TF-IDF form of the `counts` vectors.
+
+    `weight` may name a column that says how hard each text pulls at its centre. K-means tends to
+    split a large group and overlook a small one. Against that, `trial_factor` times too many
+    clusters can be fitted, of which the most alike are then merged.
+    """
     if texts.isEmpty():
         return texts.withColumn("cluster_id", F.lit(0))
     weights = IDF(inputCol="counts").fit(texts).idf.toArray().clip(*_IDF_RANGE)
     weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
     weighted = weigher.transform(texts)
     # The block solver fails when there are fewer distinct texts than clusters.
-    kmeans = KMeans(
-        k=clusters, seed=seed, distanceMeasure="cosine", solver="row", predictionCol="cluster_id"
-    )
-    return kmeans.fit(weighted).transform(weighted).drop("features")
+    kmeans = KMeans(k=clusters * trial_factor, seed=seed, distanceMeasure="cosine", solver="row")
+    model = kmeans.setWeightCol(weight).fit(weighted)
+    merged = F.lit(_merged(np.array(model.clusterCenters()), model.summary.clusterSizes, clusters))
+    assigned = model.transform(weighted).withColumn("cluster_id", merged[F.col("prediction")])
+    if trial_factor > 1:
+        assigned = _reassigned(assigned.drop("prediction"))
+    return assigned.drop("features", "prediction")
+
+
+def _reassigned(texts: DataFrame) -> DataFrame:
+    """Move each text to the merged cluster whose words it fits best, however small."""
+    learner = NaiveBayes(labelCol="cluster_id", modelType="complement")
+    predicted = learner.fit(texts).transform(texts).drop("probability", "rawPrediction")
+    return predicted.withColumn("cluster_id", F.col("prediction").cast("int"))
+
+
+def _merged(centres: np.ndarray, sizes: list[int], clusters: int) -> list[int]:
+    """The final cluster of each centre. Each merge is the one that loses the least likeness."""
+    totals, merged = centres * np.array(sizes)[: len(centres), None], np.arange(len(centres))
+    while len(totals) > clusters:
+        products = totals @ totals.T
+        squares = np.diag(products)
+        apart = np.add.outer(np.sqrt(squares), np.sqrt(squares))
+        loss = apart - np.sqrt(np.add.outer(squares, squares) + 2 * products)
+        loss[np.tril_indices(len(loss))] = np.inf
+        kept, gone = np.unravel_index(loss.argmin(), loss.shape)
+        totals[kept] += totals[gone]
+        totals = np.delete(totals, gone, axis=0)
+        merged = np.where(merged == gone, kept, merged - (merged > gone))
+    return merged.tolist()

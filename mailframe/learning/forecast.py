@@ -55,15 +55,22 @@ def volume_forecast(
 
 
 def _trend(totals: dict[int, int], decay: float) -> tuple[float, float]:
-    """Level at month 0 and slope of the weighted least-squares line; flat under a year of data."""
+    """Level at month 0 and slope of the weighted least-squares line, its slope shrunk towards 0.
+
+    The slope is multiplied by t^2 / (t^2 + 1), where t is its ratio to its standard error. So a
+    clear trend goes on, whereas a history that is too short or noisy to show one stays flat.
+    """
     if not totals:
         return 0.0, 0.0
     months = np.arange(min(totals), 0)
     volumes, weights = np.array([totals.get(month, 0) for month in months]), decay**-months
-    if len(months) < 12:
-        return float(np.average(volumes, weights=weights)), 0.0
-    slope, level = np.polyfit(months, volumes, 1, w=np.sqrt(weights))
-    return float(level), float(slope)
+    middle, mean = np.average([months, volumes], axis=1, weights=weights)
+    spread = weights @ (months - middle) ** 2
+    slope = weights @ ((months - middle) * (volumes - mean)) / (spread or 1)
+    signal = slope**2 * spread * max(len(months) - 2, 0)
+    noise = weights @ (volumes - mean - slope * (months - middle)) ** 2
+    slope *= signal / (signal + noise or 1)
+    return float(mean - slope * middle), float(slope)
 
 
 def _shares(past: DataFrame, totals: dict[int, int], decay: float) -> DataFrame:

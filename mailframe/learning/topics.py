@@ -1,18 +1,22 @@
-"""Themes in the mail of one category of hosts."""
+"""Themes in mail, and their share from month to month."""
 
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailframe.algorithms.joins import join_lookup
 from mailframe.functions.categories import RECRUITER
-from mailframe.functions.text import subject_and_body, words
+from mailframe.functions.text import letter_runs, without_markup
 from mailframe.functions.times import month_start
-from mailframe.learning.clusters import DIMENSIONS, with_cluster
+from mailframe.learning.clusters import DIMENSIONS, stored_vectors, with_cluster
 from mailframe.operators.addresses import senders
 from mailframe.operators.volumes import in_category
 from mailframe.schemas import KEY
 from mailframe.sources.scratch import materialize
 
+# Links, and the labels that start a line, such as 'Re:' or a calendar entry's 'SUMMARY:'.
+_FORMALITIES = r"(?m)https?://[^\s<>]*+|^(?:(?i:re|fwd?): *+)++|^[A-Z-]++:(?=\S)"
+
 
 def monthly_topics(
     messages: DataFrame,
@@ -22,43 +26,65 @@ def monthly_topics(
     topics: int = 6,
     seed: int = 1,
 ) -> DataFrame:
-    """Cluster the category's mail into themes, and follow them by month of arrival.
+    """The `themes_by_month` of the stored mail that hosts of the category sent."""
+    sent_by_category = senders(in_category(addresses, hosts, category))
+    return themes_by_month(messages.join(sent_by_category, KEY, "left_semi"), KEY, topics, seed)
+
+
+def themes_by_month(mail: DataFrame, key: list[str], topics: int, seed: int = 1) -> DataFrame:
+    """Cluster messages, told apart by `key`, into themes, and follow these by month of arrival.
 
     One row per month and theme that occurs in it: the theme's `top_words`, its `num_messages` and
-    their `share` of the month. Undated mail forms a null month; mail without words has no theme.
+    their `share` of the month. Undated mail forms a null month, and wordless mail a null theme.
     """
-    sent_by_category = senders(in_category(addresses, hosts, category)).select(*KEY).distinct()
-    without_links = F.regexp_replace(subject_and_body(), r"https?://[^\s<>]*+", " ")
-    texts = messages.join(sent_by_category, KEY, "left_semi").select(
-        month_start("internal_date").alias("month_start"),
-        F.array_distinct(words(without_links)).alias("all_words"),
-    )
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=DIMENSIONS)
-    vectors = materialize(hasher.transform(remover.transform(texts)).drop("all_words"))
-    themed = with_cluster(vectors.where(F.size("words") > 0), topics, seed).withColumnRenamed(
-        "cluster_id", "topic_id"
-    )
+    uses = materialize(_weighted_words(mail, key))
+    term = F.pmod(F.hash("word"), F.lit(DIMENSIONS)).alias("term")
+    terms = uses.groupBy(*key, term).agg(F.sum("weight").alias("count"))
+    vectors = stored_vectors(terms, key, F.sum("count").alias("substance"))
+    themes = with_cluster(vectors, topics, seed, weight="substance", trial_factor=4)
+    themes = materialize(themes.select(*key, F.col("cluster_id").alias("topic_id")))
 
     month_total = F.sum("num_messages").over(Window.partitionBy("month_start"))
     return (
-        themed.groupBy("month_start", "topic_id")
+        mail.groupBy(*key)
+        .agg(F.min(month_start("internal_date")).alias("month_start"))
+        .join(themes, key, "left")
+        .groupBy("month_start", "topic_id")
         .agg(F.count("*").alias("num_messages"))
         .withColumn("share", F.col("num_messages") / month_total)
-        .join(_top_words(themed), "topic_id")
+        .join(_top_words(uses.join(themes, key)), "topic_id", "left")
         .select("month_start", "topic_id", "top_words", "num_messages", "share")
     )
 
 
-def _top_words(themed: DataFrame, count: int = 8) -> DataFrame:
-    """Per theme, the words that are both frequent in it and mostly its own."""
-    uses = themed.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
-    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+def _weighted_words(mail: DataFrame, key: list[str]) -> DataFrame:
+    """Each message's words. A line that n messages share, as footers are, weighs 1/n in each."""
+    text = without_markup(F.concat_ws("\n", "subject", "body"))
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+    lines = materialize(
+        mail.select(*key, F.explode(F.split(F.regexp_replace(text, _FORMALITIES, " "), "\n")))
+        .select(*key, letter_runs(F.col("col")).alias("words"))
+        .select(*key, F.xxhash64("words").alias("line"), F.array_except("words", stop_words))
+        .toDF(*key, "line", "words")
+    )
+    sharers = lines.groupBy("line").agg(F.count_distinct(*key).alias("sharers"))
+    return (
+        join_lookup(lines.where(F.size("words") > 0), sharers, ["line"])
+        .select(*key, F.explode("words").alias("word"), "sharers")
+        .groupBy(*key, "word")
+        .agg((1 / F.min("sharers")).alias("weight"))
+    )
+
+
+def _top_words(uses: DataFrame, count: int = 8) -> DataFrame:
+    """Per theme, the words that both weigh much in it and are mostly its own."""
+    own_share = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
     best_first = Window.partitionBy("topic_id").orderBy(F.desc("score"), "word")
     ranked_words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return (
-        uses.count()
-        .withColumn("score", F.col("count") * own_share * own_share)
+        uses.groupBy("topic_id", "word")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("score", F.round(F.col("weight") * own_share * own_share, 9))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= count)
         .groupBy("topic_id")

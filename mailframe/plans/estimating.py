@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailframe.functions.categories import RECRUITER
 from mailframe.learning import classifiers, clusters, forecast, topics
 from mailframe.operators import estimates
 from mailframe.plans.workspace import read_table, read_tables, stored_mail
-from mailframe.schemas import ADDRESSES, DOWNLOADS, MANIFEST, MESSAGES
+from mailframe.schemas import ADDRESSES, DOWNLOADS, JOB_MAIL, MANIFEST, MESSAGES
 
 
 def approx_host_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +48,16 @@ def sender_host_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.host_clusters(*read_tables(spark, data_dir, MESSAGES, ADDRESSES))
 
 
-def recruiter_mail_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def recruiter_mail_topics(
+    spark: SparkSession, data_dir: str, category: str = RECRUITER
+) -> DataFrame:
     """The themes in recruiter mail, and their share from month to month."""
-    return topics.monthly_topics(*stored_mail(spark, data_dir))
+    return topics.monthly_topics(*stored_mail(spark, data_dir), category)
+
+
+def job_mail_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of work that mail about jobs deals with, and their share from month to month."""
+    return topics.themes_by_month(read_table(spark, data_dir, JOB_MAIL), ["mail_id"], topics=9)
 
 
 def account_volume_forecast(

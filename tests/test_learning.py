@@ -1,17 +1,20 @@
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from mailframe.functions.text import words
 from mailframe.learning.classifiers import junk_scores, suggest_categories
 from mailframe.learning.clusters import host_clusters
 from mailframe.learning.forecast import volume_forecast
 from mailframe.learning.topics import monthly_topics
 from mailframe.plans import estimating
-from mailframe.schemas import ADDRESSES, HOSTS, MANIFEST, MESSAGES
+from mailframe.schemas import ADDRESSES, HOSTS, JOB_MAIL, MANIFEST, MESSAGES
 from tests.support.plain_mail import clean_key
-from tests.support.rows import NOON, address, frame, host, listed, load, message
+from tests.support.rows import NOON, address, bag, frame, host, listed, load, message
 
 CUTOFF = date(2018, 1, 1)
 LATER = datetime(2018, 1, 1)
@@ -34,6 +37,17 @@ def scores_by_uid(spark, messages) -> dict:
     return {row.uid: row.junk_score for row in scored.collect()}
 
 
+def test_words_leave_out_markup_but_no_prose_between_angle_brackets(spark):
+    texts = {
+        "pay < 90k is low.\nOffer follows.\n> quoted": "pay is low offer follows quoted",
+        "if a <b and more\n> reply, mail <ann@x.example>": "if and more reply mail ann example",
+        '<!DOCTYPE html><p class="a > b"\n id=top>Real<br/>text</p><!-- note -->': "real text",
+        "<!-- never closed " * 20_000: "never closed " * 20_000,
+    }
+    found = spark.createDataFrame(zip(texts), "text string").select("text", words(F.col("text")))
+    assert dict(found.collect()) == {text: kept.split() for text, kept in texts.items()}
+
+
 def test_junk_scores_separate_held_out_mail(spark, data_dirs):
     rows = estimating.junk_message_classifier(spark, data_dirs["large"]).collect()
     scores, is_junk = (pd.Series([row[c] for row in rows]) for c in ("junk_score", "is_junk"))
@@ -113,20 +127,49 @@ def test_planted_themes_are_found_with_their_shares(spark):
     mail = mail_from(spark, [*texts, ("jobs", ""), ("shop", "sale")])
     hosts = frame(spark, HOSTS, [host("jobs", "recruiter"), host("shop", "shop")])
     rows = monthly_topics(*mail, hosts, topics=2).drop("topic_id").collect()
-    assert sorted(rows) == [
-        (NOON.date(), "backend, python, role", 30, 0.75),
-        (NOON.date(), "night, nurse, role", 10, 0.25),
+    assert bag(rows) == bag(
+        [
+            (NOON.date(), "backend, python, role", 30, 30 / 41),
+            (NOON.date(), "night, nurse, role", 10, 10 / 41),
+            (NOON.date(), None, 1, 1 / 41),
+        ]
+    )
+
+
+def test_noisy_themes_are_found_beneath_long_common_footers(spark):
+    def vocabulary(stem: str, size: int) -> list[str]:
+        return [stem + chr(97 + n // 26) + chr(97 + n % 26) for n in range(size)]
+
+    chance, sizes = random.Random(1), {"code": 150, "care": 100, "haul": 50}
+    footers = [" ".join(vocabulary(stem, 40)) for stem in ("legal", "optout", "equal")]
+    texts = [
+        chance.sample(vocabulary(theme, 15), 6) + chance.sample(vocabulary("noise", 200), 15)
+        for theme, size in sizes.items()
+        for _ in range(size)
     ]
+    mail = mail_from(spark, [("jobs", f"{' '.join(t)}\n{chance.choice(footers)}") for t in texts])
+    hosts = frame(spark, HOSTS, [host("jobs", "recruiter")])
+    rows = monthly_topics(*mail, hosts, topics=3).collect()
+    stems = [({word[:4] for word in row.top_words.split(", ")}, row.num_messages) for row in rows]
+    assert sorted(stems, key=lambda found: -found[1]) == [({t}, size) for t, size in sizes.items()]
 
 
 def test_each_month_is_shared_out_among_the_themes(spark, data_dir):
     shares = Counter()
     for row in estimating.recruiter_mail_topics(spark, data_dir).collect():
-        assert row.top_words
+        assert bool(row.top_words) == (row.topic_id is not None)
         shares[row.month_start] += row.share
     assert shares and shares == pytest.approx(dict.fromkeys(shares, 1))
 
 
+def test_every_job_mail_counts_once_and_footers_name_no_theme(spark, data_dirs):
+    rows = estimating.job_mail_topics(spark, data_dirs["medium"]).collect()
+    ids = {row["mail_id"] for row in load(data_dirs["medium"], JOB_MAIL)}
+    assert sum(row.num_messages for row in rows) == len(ids)
+    named = {word for row in rows for word in (row.top_words or "").split(", ")}
+    assert "forklift" in named and named.isdisjoint(["unsubscribe", "confidential", "vcalendar"])
+
+
 # 2019 has bursts that nothing foretells: even its own mean per account gives a ratio of 0.72.
 @pytest.mark.parametrize(("year", "error_ratio"), [(2017, 0.7), (2018, 0.7), (2019, 0.95)])
 def test_forecast_beats_repeating_the_last_year(spark, data_dirs, year, error_ratio):
@@ -158,3 +201,17 @@ def test_forecast_continues_a_trend_and_ignores_the_future(spark):
         ("ann", date(2018, 1, 1), 1, 13.0),
         ("ann", date(2018, 2, 1), 0, 14.0),
     ]
+
+
+@pytest.mark.parametrize(
+    ("volumes", "expected"),
+    [([10], 10), (range(10, 120, 10), 120), (range(10, 130, 10), 130), ([30, 10, 50, 11, 31], 27)],
+)
+def test_one_estimator_serves_every_length_of_history(spark, volumes, expected):
+    arrivals = [
+        listed(month * 1_000 + n, internal_date=datetime(2017, month, 1))
+        for month, volume in enumerate(volumes, start=13 - len(volumes))
+        for n in range(volume)
+    ]
+    [row] = volume_forecast(frame(spark, MANIFEST, arrivals), CUTOFF, months=1).collect()
+    assert row.forecast_messages == pytest.approx(expected, abs=1)
