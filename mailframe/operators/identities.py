@@ -4,8 +4,11 @@ Addresses that differ only in case or in a '+tag' are one mailbox. Two mailboxes
 they usually carry the same full name and something backs that name up, since names alone are
 shared and forged:
 
-* they have the same local part, as when someone changes provider, or
+* they have the same local part within one domain, such as at two of its subdomains, or
 * both local parts echo the name, and one account corresponds with both.
+
+The second does not hold for role mailboxes such as support@, nor for a name so common that the
+account could easily know two of its bearers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +16,24 @@ from pyspark.sql import functions as F
 
 from mailframe.algorithms.components import connected_components, edges_by_shared_value
 from mailframe.algorithms.joins import join_lookup
+from mailframe.functions.charsets import decoded_header
 from mailframe.functions.columns import most_frequent
 from mailframe.functions.text import lowered
 from mailframe.sources.scratch import materialize
 
-_SHORTEST_TELLING_WORD = 3
+# Local parts that name a function instead of a person, without their punctuation.
+ROLE_MAILBOXES = """abuse accounts admin alerts billing careers contact customercare customerservice
+customersupport donotreply hello help helpdesk hostmaster hr info jobs mailerdaemon marketing news
+newsletter noreply notifications office orders postmaster press recruiting recruitment sales
+security service support talent team webmaster""".split()
+
+# The last two labels of a host, or three under a registry such as co.uk.
+_PARENT_DOMAIN = r"[@.]([^@.]++\.(?:(?:ac|com?|edu|gov|net|org)\.[a-z]{2}|[^@.]++))\z"
+
+_TELLING_LETTERS = 3
+# More mailboxes than one person keeps under a name must be those of namesakes.
+_MOST_ALIASES = 8
+_MAX_CHANCE_OF_NAMESAKE = 0.05
 
 
 def resolve_identities(addresses: DataFrame) -> DataFrame:
@@ -29,6 +45,7 @@ def resolve_identities(addresses: DataFrame) -> DataFrame:
     usage = materialize(
         addresses.groupBy("account", lowered("email_address"), "name")
         .count()
+        .withColumn("name", F.btrim(decoded_header(F.col("name")), F.lit(" \t'\"")))
         .withColumn("untagged", F.regexp_replace("email_address", r"\A([^+@]+)\+[^@]*", "$1"))
     )
     people = connected_components(
@@ -62,8 +79,8 @@ def resolve_identities(addresses: DataFrame) -> DataFrame:
 
 def _evidence(usage: DataFrame) -> DataFrame:
     """Rows of mailbox, usual full name and a clue that backs the name up."""
-    usual_names = (
-        usage.where(~F.col("name").contains("@") & ~F.col("name").contains("=?"))
+    mailboxes = materialize(
+        usage.where(~F.col("name").contains("@"))
         .withColumn("full_name", _name_words("name"))
         .where(F.size("full_name") > 1)
         .groupBy("untagged", "full_name")
@@ -72,19 +89,30 @@ def _evidence(usage: DataFrame) -> DataFrame:
         .agg(most_frequent("full_name"))
     )
     local_part = F.substring_index("untagged", "@", 1)
+    domain = F.nullif(F.regexp_extract("untagged", _PARENT_DOMAIN, 1), F.lit(""))
+    by_domain = mailboxes.withColumn("clue", F.concat(local_part, F.lit("@"), domain))
+
     echoes_name = F.exists(
-        "full_name",
-        lambda word: (F.length(word) >= _SHORTEST_TELLING_WORD) & local_part.contains(word),
+        "full_name", lambda word: local_part.contains(F.left(word, F.lit(_TELLING_LETTERS)))
     )
-    clues = F.array(
-        F.concat(F.lit("local part "), local_part),
-        F.when(echoes_name, F.concat(F.lit("account "), "account")),
-    )
-    return join_lookup(usage, usual_names, ["untagged"]).select(
-        "untagged", "full_name", F.explode(F.array_compact(clues)).alias("clue")
+    is_role = F.regexp_replace(local_part, r"[\W_\d]", "").isin(ROLE_MAILBOXES)
+    bearers = mailboxes.groupBy("full_name").agg(F.count("*").alias("bearers"))
+    personal = join_lookup(mailboxes.where(echoes_name & ~is_role), bearers, ["full_name"])
+    return by_domain.unionByName(_by_account(personal, usage))
+
+
+def _by_account(personal: DataFrame, usage: DataFrame) -> DataFrame:
+    """An account's chance to know a namesake grows with their number and with its contacts."""
+    contacts = materialize(usage.select("account", "untagged").distinct())
+    everyone = contacts.select("untagged").distinct().count() or 1
+    reach = contacts.groupBy("account").agg((F.count("*") / everyone).alias("reach"))
+    return (
+        join_lookup(contacts.join(personal, "untagged"), reach, ["account"])
+        .where((F.col("bearers") - _MOST_ALIASES) * F.col("reach") <= _MAX_CHANCE_OF_NAMESAKE)
+        .select("untagged", "full_name", F.concat(F.lit("account "), "account").alias("clue"))
     )
 
 
 def _name_words(name: str) -> Column:
-    """A name's words in a fixed order, so that 'Lee, Ann' equals 'Ann Lee'."""
-    return F.array_sort(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]++"), 0))
+    """A name's words without initials, in a fixed order, so that 'Lee, Ann' equals 'Ann B. Lee'."""
+    return F.array_sort(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]{2,}+"), 0))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators import contacts, correspondence, identities, threads
 from mailframe.plans.workspace import read_table, read_tables, stored_mail
-from mailframe.schemas import ACCOUNTS, ADDRESSES, DOWNLOADS, MESSAGES
+from mailframe.schemas import ACCOUNTS, ADDRESSES, DOWNLOADS, MENTIONS, MESSAGES
 
 
 def address_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def contact_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     return identities.resolve_identities(read_table(spark, data_dir, ADDRESSES))
 
 
+def contact_mention_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each address that mail outside the store mentions."""
+    return identities.resolve_identities(read_table(spark, data_dir, MENTIONS))
+
+
 def thread_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's downloaded mail grouped into conversation threads."""
     return threads.message_threads(read_table(spark, data_dir, DOWNLOADS))

@@ -1,12 +1,13 @@
+import random
 import re
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
 from mailframe.operators.identities import resolve_identities
 from mailframe.plans import curating, people
-from mailframe.schemas import ACCOUNTS, ADDRESSES, DOWNLOADS, HOSTS, MESSAGES
+from mailframe.schemas import ACCOUNTS, ADDRESSES, DOWNLOADS, HOSTS, MENTIONS, MESSAGES
 from tests.support import plain_graphs, plain_mail
 from tests.support.plain_mail import stored_key
 from tests.support.rows import address, bag, frame, load
@@ -85,7 +86,7 @@ def test_identities_merge_on_evidence_and_not_on_a_name_alone(spark):
         ("ann.lee@old.example", "Ann Lee", "bob"),
         ("Ann.Lee@Old.example", "Ann Lee", "bob"),
         ("ann.lee+lists@old.example", None, "bob"),
-        ("ann.lee@new.example", "Lee, Ann", "cy"),
+        ("ann.lee@eu.old.example", "=?utf-8?q?Lee,_Ann?=", "cy"),
         ("alee@work.example", "ann lee", "cy"),
         ("lee7@far.example", "Ann Lee", "dee"),
         ("xq1@spam.example", "Ann Lee", "bob"),
@@ -97,7 +98,7 @@ def test_identities_merge_on_evidence_and_not_on_a_name_alone(spark):
         [
             ("ann.lee@old.example", "alee@work.example", "Ann Lee", 4, 2),
             ("ann.lee+lists@old.example", "alee@work.example", "Ann Lee", 4, 1),
-            ("ann.lee@new.example", "alee@work.example", "Ann Lee", 4, 1),
+            ("ann.lee@eu.old.example", "alee@work.example", "Ann Lee", 4, 1),
             ("alee@work.example", "alee@work.example", "Ann Lee", 4, 1),
             ("lee7@far.example", "lee7@far.example", "Ann Lee", 1, 1),
             ("xq1@spam.example", "xq1@spam.example", "Ann Lee", 1, 1),
@@ -107,6 +108,45 @@ def test_identities_merge_on_evidence_and_not_on_a_name_alone(spark):
     )
 
 
+def test_strangers_with_one_name_and_local_part_stay_apart(spark):
+    mentions = [
+        ("support@bank.example", "Customer Support", "ann"),
+        ("support@shoes.example", "Customer Support", "ann"),
+        ("no-reply@x.co.uk", "No Reply", "ann"),
+        ("no-reply@y.co.uk", "No Reply", "ann"),
+        ("john@a.example", "John Smith", "ann"),
+        ("john@b.example", "John Smith", "bob"),
+        ("support@eu.bank.example", "Customer Support", "bob"),
+    ]
+    rows = [address(1, "from", found, name=name, account=owner) for found, name, owner in mentions]
+    merged = resolve_identities(frame(spark, ADDRESSES, rows)).where("email_address != person_id")
+    assert [row[:2] for row in merged.collect()] == [(mentions[-1][0], mentions[0][0])]
+
+
+def test_precision_and_recall_on_planted_people_among_namesakes_and_roles(spark):
+    # Made-up people: every third bears one very common name, and all write to the same few roles.
+    chance, truth, rows = random.Random(1), {}, []
+    for person in range(300):
+        first, last = ("john", "smith") if person % 3 == 0 else (f"fi{person}", f"la{person}")
+        friends = [f"owner{chance.randrange(40)}" for _ in range(3)]
+        own = [f"{first}.{last}@{sub}firm{person}.example" for sub in ("", "eu.")]
+        own += [f"{last}{person}@webmail.example"] * (person % 3 != 0)
+        own += [f"j{last}@home{person}.example"] * (person % 15 == 0)
+        truth |= dict.fromkeys(own, person) | {f"jobs@firm{person}.example": -1 - person}
+        names = dict.fromkeys(own, f"{first} {last}") | {f"jobs@firm{person}.example": "Jobs Team"}
+        for email_address, name in names.items():
+            for owner in chance.sample(friends, 2):
+                rows.append({"account": owner, "email_address": email_address, "name": name})
+    resolved = resolve_identities(frame(spark, MENTIONS, rows)).select("email_address", "person_id")
+
+    found, planted = (
+        {(a, b) for a, b in combinations(sorted(who), 2) if who[a] == who[b]}
+        for who in (dict(resolved.collect()), truth)
+    )
+    assert len(found & planted) / len(found) > 0.99
+    assert len(found & planted) / len(planted) > 0.9
+
+
 def test_identities_partition_all_addresses(spark, data_dir):
     rows = people.contact_identity_resolution(spark, data_dir).collect()
     mentions = Counter(row["email_address"].lower() for row in load(data_dir, ADDRESSES))
