@@ -63,9 +63,9 @@ def sync_accounts(
 ) -> DataFrame:
     """Copy new mail from live accounts and extract its addresses.
 
-    Returns per folder the messages matching, new and copied. A folder that cannot be read has an
-    `error` there and in SERVER_FAULTS, and holds up no other; an account that cannot be listed
-    at all has one such row with a null mailbox.
+    Returns per folder the messages matching, new and copied. A folder in which anything could not
+    be listed, dated or downloaded shows one `error` there and all in SERVER_FAULTS, and holds up no
+    other. An account that cannot be listed at all has one such row with a null mailbox.
     """
     report = copy_new_mail(accounts, store, servers, since, portions)
     faults = store.replace(SERVER_FAULTS, servers.faults())

@@ -17,15 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from mailframe.functions.times import MONTHS, sent_time
+from mailframe.operators.downloads import NO_CONTENT
 from mailframe.operators.listings import open_folders
 from mailframe.schemas import BYTES, EPOCH, FOLDER, KEY, LONG, TEXT
 from mailframe.session import task_count
 from mailframe.sources.imap_session import Command, Login, Session
 from mailframe.sources.scratch import materialize
 
+_GREATEST_UID = 2**32 - 1
+
 
 @dataclass
 class ImapServers:
@@ -39,41 +42,51 @@ class ImapServers:
     _faults: list[DataFrame] = field(default_factory=list, init=False, repr=False)
 
     def folders(self, accounts: DataFrame) -> DataFrame:
+        """Listing the folders begins a run, so the faults of an earlier one are forgotten."""
+        self._faults.clear()
         requests = accounts.select("account", F.lit(None).cast(TEXT).alias("mailbox"))
         replies = self._ask(accounts, requests, Session.list_folders, list_reply=TEXT)
         names = open_folders(self._answered(replies).withColumn("uidvalidity", F.lit(0)))
-        described = self._ask(
-            accounts, names.select(*FOLDER), Session.describe_folder, uidvalidity=LONG, size=LONG
-        )
-        return self._answered(described)
+        requests = names.select(*FOLDER, F.lit(self.messages_per_search).alias("page_size"))
+        described = {"uidvalidity": LONG, "page_starts": ArrayType(LONG)}
+        return self._answered(self._ask(accounts, requests, Session.describe_folder, **described))
 
     def search(self, accounts: DataFrame, folders: DataFrame, since: date) -> DataFrame:
         # SINCE goes by the server's local day, so ask for one day more than is needed.
         day = since - timedelta(days=1)
-        step = self.messages_per_search
-        pages = (
-            folders.where(F.col("size") > 0)
-            .select(*EPOCH, F.explode(F.sequence(F.lit(1), "size", F.lit(step))).alias("first"))
-            .withColumn("last", F.col("first") + step - 1)
-            .withColumn("since", F.lit(f"{day.day:02}-{MONTHS[day.month - 1].title()}-{day.year}"))
+        next_start = F.get("page_starts", F.col("page") + 1)
+        pages = folders.select("*", F.posexplode("page_starts").alias("page", "first")).select(
+            *EPOCH,
+            "page",
+            "first",
+            F.coalesce(next_start - 1, F.lit(_GREATEST_UID)).alias("last"),
+            F.lit(f"{day.day:02}-{MONTHS[day.month - 1].title()}-{day.year}").alias("since"),
         )
-        lane = F.floor(F.col("first") / step)
+        lane = F.col("page")
         found = self._ask(accounts, pages, Session.search_page, lane, uid=LONG, arrival=TEXT)
         arrival = sent_time(F.regexp_replace("arrival", r"-(\p{Alpha}{3})-", " $1 "))
-        return self._answered(found).select(*KEY, arrival.alias("internal_date"))
+        unreadable = F.format_string("uid %s has the unreadable arrival time %s", "uid", "arrival")
+        error = F.coalesce("error", F.when(F.col("internal_date").isNull(), unreadable))
+        dated = found.withColumn("internal_date", arrival).withColumn("error", error)
+        return self._answered(dated).select(*KEY, "internal_date")
 
     def download(self, accounts: DataFrame, wanted: DataFrame) -> DataFrame:
         requests = wanted.select(*KEY, "internal_date", F.lit(0).cast(LONG).alias("fetch_id"))
         per_call = self.messages_per_fetch
         lane = F.xxhash64(F.floor(F.col("uid") / per_call))
-        return self._ask(accounts, requests, Session.fetch, lane, per_call, raw=BYTES)
+        fetched = self._ask(accounts, requests, Session.fetch, lane, per_call, raw=BYTES)
+        self._note_faults(fetched.where(F.col("raw").isNull()).fillna({"error": NO_CONTENT}))
+        return fetched
 
     def faults(self) -> DataFrame:
-        """`account`, `mailbox` and `error` of what could not be listed or searched so far."""
+        """`account`, `mailbox` and `error` of what this run could not list, date or download."""
         return reduce(DataFrame.unionByName, self._faults).distinct()
 
-    def _answered(self, answers: DataFrame) -> DataFrame:
+    def _note_faults(self, answers: DataFrame) -> None:
         self._faults.append(answers.select(*FOLDER, "error").dropna(subset="error"))
+
+    def _answered(self, answers: DataFrame) -> DataFrame:
+        self._note_faults(answers)
         return answers.where(F.col("error").isNull()).drop("error")
 
     def _ask(

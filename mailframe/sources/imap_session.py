@@ -100,24 +100,28 @@ class Session:
         return replies
 
     def describe_folder(self, requests: Sequence[Record]) -> list[Record]:
-        uidvalidity, size = self._examine(requests[0]["mailbox"])
-        return [{**requests[0], "uidvalidity": uidvalidity, "size": size}]
+        """The folder's epoch, and the uids that cut it into pages of `page_size` messages."""
+        (folder,) = requests
+        uidvalidity, size = self._examine(folder["mailbox"])
+        numbers = range(1 + folder["page_size"], size + 1, folder["page_size"])
+        cuts = self._search(",".join(map(str, numbers))) if numbers else []
+        starts = sorted({1, *cuts}) if size else []
+        return [{**folder, "uidvalidity": uidvalidity, "page_starts": starts}]
 
     def search_page(self, requests: Sequence[Record]) -> list[Record]:
+        """Pages are ranges of uids, which unlike message numbers do not shift on a deletion."""
         (page,) = requests
-        last = min(page["last"], self._enter_epoch(page))
-        if page["first"] > last:
-            return []
-        search = self._connection.uid("SEARCH", f"{page['first']}:{last}", "SINCE", page["since"])
-        uids = [int(uid) for line in filter(None, _checked(search)) for uid in line.split()]
+        self._enter_epoch(page)
+        uids = self._search("UID", f"{page['first']}:{page['last']}", "SINCE", page["since"])
         if not uids:
             return []
         dates = self._connection.uid("FETCH", f"{min(uids)}:{max(uids)}", "(UID INTERNALDATE)")
-        return [
-            {**page, "uid": int(uid[1]), "arrival": arrival[1].decode()}
-            for line in filter(None, _checked(dates))
-            if (uid := _UID.search(line)) and (arrival := _INTERNAL_DATE.search(line))
-        ]
+        arrivals = {}
+        for line in filter(None, _checked(dates)):
+            if (uid := _UID.search(line)) and not arrivals.get(int(uid[1])):
+                arrival = _INTERNAL_DATE.search(line)
+                arrivals[int(uid[1])] = arrival and arrival[1].decode(errors="replace")
+        return [{**page, "uid": uid, "arrival": arrival} for uid, arrival in arrivals.items()]
 
     def fetch(self, requests: Sequence[Record]) -> list[Record]:
         self._enter_epoch(requests[0])
@@ -150,12 +154,14 @@ class Session:
             self.close()
             raise
 
-    def _enter_epoch(self, request: Record) -> int:
-        """Open the request's folder and return its size. Uids of another epoch mean other mail."""
-        uidvalidity, size = self._examine(request["mailbox"])
-        if uidvalidity != request["uidvalidity"]:
+    def _search(self, *criteria: str) -> list[int]:
+        lines = _checked(self._connection.uid("SEARCH", *criteria))
+        return [int(uid) for line in filter(None, lines) for uid in line.split()]
+
+    def _enter_epoch(self, request: Record) -> None:
+        """Open the request's folder. Uids of another epoch would mean other mail."""
+        if self._examine(request["mailbox"])[0] != request["uidvalidity"]:
             raise imaplib.IMAP4.error("the folder was renumbered during the sync")
-        return size
 
     def _examine(self, mailbox: str) -> tuple[int, int]:
         if not self._open_folder or self._open_folder[0] != mailbox:

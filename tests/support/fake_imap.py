@@ -19,6 +19,7 @@ class FakeServer:
     notes: Path
     refused_uids: set[int] = field(default_factory=set)
     drops_once_at_uid: int | None = None
+    deletes_after_first_page: int | None = None
 
     def __call__(self, account: dict) -> "FakeConnection":
         self.note("login", account["account"])
@@ -57,11 +58,9 @@ class FakeConnection:
     def uid(self, command, numbers, *arguments):
         if arguments == ("(UID BODY.PEEK[])",):
             return self._bodies([int(uid) for uid in numbers.split(",")])
-        first, last = map(int, numbers.split(":"))
         if command == "SEARCH":
-            page = sorted(self.mail)[first - 1 : last]
-            found = [uid for uid in page if _day(self.mail[uid][0]) >= _day(arguments[1])]
-            return "OK", [" ".join(map(str, found)).encode()]
+            return "OK", [" ".join(map(str, self._search(numbers, *arguments))).encode()]
+        first, last = map(int, numbers.split(":"))
         return "OK", [
             f'1 (INTERNALDATE "{arrival}" UID {uid})'.encode()
             for uid, (arrival, _) in self.mail.items()
@@ -71,6 +70,15 @@ class FakeConnection:
     def logout(self):
         self.server.note("logout", self.account)
 
+    def _search(self, numbers, uids=None, _since=None, day=None):
+        if numbers != "UID":
+            return [sorted(self.mail)[int(number) - 1] for number in numbers.split(",")]
+        first, last = map(int, uids.split(":"))
+        page = [uid for uid in self.mail if first <= uid <= last]
+        found = [uid for uid in page if _day(self.mail[uid][0]) >= _day(day)]
+        self.mail.pop(self.server.deletes_after_first_page, None)
+        return found
+
     def _bodies(self, uids):
         if self.server.drops_once_at_uid in uids and not self.server.noted("drop"):
             self.server.note("drop", uids)

@@ -37,7 +37,7 @@ def test_sync_copies_new_mail_and_survives_every_fault(store, tmp_path):
 
     assert bag(run_sync(store, server, "ann", "locked")) == bag(
         [
-            ("ann", "Inbox", 5, 5, 3, None),
+            ("ann", "Inbox", 5, 5, 3, "error: NO b'message is damaged'"),
             ("ann", 'say \\"hi\\', 1, 1, 1, None),
             ("ann", "Empty", 0, 0, 0, None),
             ("locked", None, 0, 0, 0, "error: LOGIN failed"),
@@ -73,6 +73,24 @@ def test_a_large_folder_is_shared_among_a_bounded_number_of_connections(store, t
     assert len(server.noted("login")) == len(server.noted("logout")) <= 6
 
 
+def test_a_deletion_between_two_pages_hides_no_other_mail(store, tmp_path):
+    inbox = dict.fromkeys([1, 2, 3, 4, 5, 2**32 - 1], (JUNE, HELLO))
+    server = FakeServer({"ann": {"Inbox": (1, inbox)}}, tmp_path, deletes_after_first_page=1)
+    run_sync(store, server, "ann", max_connections=1, messages_per_search=3)
+    assert sorted(row.uid for row in store.read(MESSAGES).collect()) == list(inbox)[1:]
+
+
+def test_an_unreadable_arrival_is_a_fault_of_that_run_only(spark, store, tmp_path):
+    inbox = {1: (JUNE, HELLO), 2: ("01-Jun-2016 noonish", HELLO)}
+    servers = ImapServers(FakeServer({"ann": {"Inbox": (1, inbox)}}, tmp_path))
+    accounts = frame(spark, ACCOUNTS, [account("ann")])
+    [outcome] = sync_accounts(accounts, store, servers).collect()
+    assert outcome.num_copied == 1 and "uid 2" in outcome.error
+
+    inbox[2] = inbox[1]
+    assert sync_accounts(accounts, store, servers).collect() == [("ann", "Inbox", 2, 1, 1, None)]
+
+
 def test_a_stopped_first_load_resumes_after_its_last_portion(spark, store, tmp_path):
     server = FakeServer({"ann": {"Inbox": (1, dict.fromkeys(range(10), (JUNE, HELLO)))}}, tmp_path)
 

@@ -18,8 +18,9 @@ TRANSCRIPT = {
     ),
     b'EXAMINE "Bulk Mail"': EXAMINED,
     b'EXAMINE "a \\"b\\""': EXAMINED,
-    b"UID SEARCH 1:3 SINCE 31-Mar-2015": b"* SEARCH 4 9\r\n",
-    b"UID SEARCH 1:3 SINCE 31-Mar-2030": b"* SEARCH\r\n",
+    b"UID SEARCH UID 1:100 SINCE 31-Mar-2015": b"* SEARCH 4 9\r\n",
+    b"UID SEARCH UID 1:100 SINCE 31-Mar-2030": b"* SEARCH\r\n",
+    b"UID SEARCH 2,3": b"* SEARCH 9 4\r\n",
     b"UID FETCH 4:9 (UID INTERNALDATE)": (
         b'* 2 FETCH (UID 4 INTERNALDATE " 1-Jun-2016 14:00:00 +0200")\r\n'
         b"* 1 FETCH (FLAGS (\\Seen))\r\n"
@@ -67,8 +68,9 @@ def test_folder_names_in_all_their_forms():
 
 
 def test_a_name_that_lost_its_last_quote_in_cleaning_still_opens():
-    folder = {"mailbox": r'"a \"b\""'.strip('"')}
-    assert ask(Session.describe_folder, folder, columns=["uidvalidity", "size"]) == [(7, 3, None)]
+    folder = {"mailbox": r'"a \"b\""'.strip('"'), "page_size": 1}
+    described = ask(Session.describe_folder, folder, columns=["uidvalidity", "page_starts"])
+    assert described == [(7, [1, 4, 9], None)]
 
 
 def test_search_pages():
