@@ -5,10 +5,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.algorithms.joins import sieve
+from mailframe.algorithms.joins import missing_from
 from mailframe.functions.addresses import Matcher, spaced_addresses
-from mailframe.operators.addresses import ADDRESS_HEADERS, extract_addresses, pending_fields
-from mailframe.schemas import ADDRESSES, KEY, MESSAGES
+from mailframe.operators.addresses import (
+    ADDRESS_HEADERS,
+    FIELD_KEY,
+    address_fields,
+    extract_addresses,
+    fields_with_keys,
+    pending_keys,
+)
+from mailframe.schemas import ADDRESSES, MESSAGES
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 
@@ -17,9 +24,11 @@ log = logging.getLogger(__name__)
 
 def extract_pending(store: MailStore, matcher: Matcher = spaced_addresses) -> DataFrame:
     """Append the addresses of every field that has none yet, in one commit; return them."""
-    fields = materialize(pending_fields(store.read(MESSAGES), store.read(ADDRESSES)))
-    added = store.append(ADDRESSES, extract_addresses(fields, matcher))
-    _log_totals(fields, added)
+    messages = store.read(MESSAGES)
+    pending = materialize(pending_keys(messages, store.read(ADDRESSES)))
+    added = store.append(ADDRESSES, extract_addresses(fields_with_keys(messages, pending), matcher))
+    if log.isEnabledFor(logging.INFO):
+        _log_totals(pending, added)
     return added
 
 
@@ -27,7 +36,7 @@ def extract_from(
     store: MailStore, messages: DataFrame, matcher: Matcher = spaced_addresses
 ) -> DataFrame:
     """Like `extract_pending` for a few stored messages, without shuffling the rest of the store."""
-    fields = pending_fields(messages, sieve(store.read(ADDRESSES), messages, KEY))
+    fields = missing_from(address_fields(messages), store.read(ADDRESSES), FIELD_KEY)
     return store.append(ADDRESSES, extract_addresses(fields, matcher))
 
 

@@ -6,12 +6,15 @@ These tables are records only. They never keep a later run from trying a key aga
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.operators.downloads import download_outcomes
+from mailframe.algorithms.joins import missing_from
+from mailframe.operators.downloads import NO_CONTENT
+from mailframe.operators.listings import with_clean_mailbox
 from mailframe.schemas import KEY, KEY_TYPES, LONG, REJECTS, TEXT, TIME, Table
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 
 QUARANTINE = Table.of("quarantine", **KEY_TYPES, num_attempts=LONG, last_attempt=TIME, error=TEXT)
+FAILED_ATTEMPTS = Table.of("failed_attempts", **KEY_TYPES, fetch_id=LONG, fetched_at=TIME)
 
 
 def update_rejects(store: MailStore, tried: DataFrame, stored: DataFrame) -> None:
@@ -24,14 +27,19 @@ def update_rejects(store: MailStore, tried: DataFrame, stored: DataFrame) -> Non
 def quarantine_failures(attempts: DataFrame, store: MailStore) -> DataFrame:
     """Set aside, once, every key of a download log that has only failed attempts.
 
-    A key is released when a later log holds a success for it. Returns the whole table.
+    Later logs, which may overlap with earlier ones, add to its attempts, and a success in one of
+    them releases it. Returns the whole table.
     """
-    outcomes, has_failed = download_outcomes(attempts), F.col("error").isNotNull()
+    failed = F.col("raw").isNull().alias("failed")
+    outcomes = materialize(with_clean_mailbox(attempts).select(*FAILED_ATTEMPTS.columns, failed))
     with store.transaction():
-        store.declare(QUARANTINE)
-        known = store.read(QUARANTINE)
-        if store.paths(QUARANTINE):
-            outcomes = materialize(outcomes)
-            store.replace(QUARANTINE, known.join(outcomes.where(~has_failed), KEY, "left_anti"))
-        store.append(QUARANTINE, outcomes.where(has_failed).join(known, KEY, "left_anti"))
-    return store.read(QUARANTINE)
+        store.declare(FAILED_ATTEMPTS)
+        failures = store.read(FAILED_ATTEMPTS).union(outcomes.where("failed").drop("failed"))
+        unresolved = missing_from(failures, outcomes.where("NOT failed"), KEY).distinct()
+        per_key = store.replace(FAILED_ATTEMPTS, unresolved).groupBy(*KEY)
+        summary = per_key.agg(
+            F.count_distinct("fetch_id").alias("num_attempts"),
+            F.max("fetched_at").alias("last_attempt"),
+            F.lit(NO_CONTENT).alias("error"),
+        )
+        return store.replace(QUARANTINE, summary)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.algorithms.joins import sieve
 from mailframe.functions.addresses import (
     Matcher,
     all_addresses,
@@ -12,6 +13,7 @@ from mailframe.functions.addresses import (
 )
 from mailframe.functions.text import ascii_lower
 from mailframe.schemas import KEY
+from mailframe.sources.scratch import materialize
 
 # Each `source_field` and the message column it is read from.
 ADDRESS_HEADERS = {"to": "to_header", "from": "from_header", "cc": "cc_header"}
@@ -24,17 +26,32 @@ def address_fields(messages: DataFrame) -> DataFrame:
     return messages.unpivot(KEY, headers, "source_field", "field").where(F.col("field") != "")
 
 
-def pending_fields(messages: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The fields without an address row. One that holds no address stays pending for good."""
-    # Joining per message rather than per field shuffles each key once instead of up to three times.
-    settled = addresses.groupBy(*KEY).agg(
-        *(F.bool_or(F.col("source_field") == field).alias(field) for field in ADDRESS_HEADERS)
+def pending_keys(messages: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The fields without an address row, by key alone. One with no address stays pending for good.
+
+    Only each message's key and a few flags are shuffled, never a header.
+    """
+    filled = [(F.col(column) != "").alias(field) for field, column in ADDRESS_HEADERS.items()]
+    settled = [F.when(F.col("source_field") == field, False) for field in ADDRESS_HEADERS]
+    return (
+        messages.select(*KEY, *filled)
+        .union(addresses.select(*KEY, *settled))
+        .groupBy(*KEY)
+        .agg(*(F.bool_and(field).alias(field) for field in ADDRESS_HEADERS))
+        .unpivot(KEY, list(ADDRESS_HEADERS), "source_field", "is_pending")
+        .where("is_pending")
+        .select(*FIELD_KEY)
     )
-    open_headers = {
-        column: F.when(F.col(field), None).otherwise(F.col(column))
-        for field, column in ADDRESS_HEADERS.items()
-    }
-    return address_fields(messages.join(settled, KEY, "left").withColumns(open_headers))
+
+
+def fields_with_keys(messages: DataFrame, keys: DataFrame) -> DataFrame:
+    """The fields named by a stored table of keys. Most others are dropped as they are read."""
+    return sieve(address_fields(messages), keys, FIELD_KEY).join(keys, FIELD_KEY, "left_semi")
+
+
+def pending_fields(messages: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The fields of `pending_keys`, with their text."""
+    return fields_with_keys(messages, materialize(pending_keys(messages, addresses)))
 
 
 def extract_addresses(fields: DataFrame, matcher: Matcher) -> DataFrame:

@@ -8,11 +8,13 @@ carries the few values asked for instead of the raw mail with its attachments.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailframe.algorithms.joins import split_by_sieve
 from mailframe.functions.headers import header_block, header_value
 from mailframe.functions.mime import body_source, message_body, mime_parts
 from mailframe.functions.times import month_start
 from mailframe.operators.listings import with_clean_mailbox
 from mailframe.schemas import KEY, MESSAGES
+from mailframe.sources.scratch import materialize
 
 # The stored columns and the headers they come from.
 STORED_HEADERS = {
@@ -68,14 +70,27 @@ def first_attempts(values: DataFrame) -> DataFrame:
     return values.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank", "attempt")
 
 
+def first_raw_downloads(attempts: DataFrame) -> DataFrame:
+    """Key, `internal_date` and `raw` of each winning attempt.
+
+    Most keys have a single attempt, whose bytes need no ranking and so are not shuffled.
+    """
+    attempts = with_clean_mailbox(attempts)
+    contested = materialize(attempts.groupBy(*KEY).count().where("count > 1"))
+    rivals, alone = split_by_sieve(attempt_values(attempts, "internal_date", "raw"), contested, KEY)
+    return first_attempts(rivals).unionByName(alone.drop("attempt"))
+
+
+def message_contents() -> list[Column]:
+    """The six stored headers and the body, from the columns `header_block` and `raw`."""
+    headers = {column: header(name) for column, name in STORED_HEADERS.items()}
+    headers["to_header"] = F.coalesce(headers["to_header"], F.lit(""))
+    return [value.alias(name) for name, value in (headers | {"body": message_body("raw")}).items()]
+
+
 def parse_messages(attempts: DataFrame) -> DataFrame:
     """Downloaded mail as rows of the message table. Unused columns are never computed."""
-    headers = [stored_header(column) for column in STORED_HEADERS]
-    return (
-        first_downloads(attempts, "internal_date", *headers, message_body("raw").alias("body"))
-        .fillna({"to_header": ""})
-        .select(*MESSAGES.columns)
-    )
+    return first_downloads(attempts, "internal_date", *message_contents()).select(*MESSAGES.columns)
 
 
 def part_inventory(attempts: DataFrame) -> DataFrame:
@@ -101,19 +116,6 @@ def decoding_losses(attempts: DataFrame) -> DataFrame:
     )
 
 
-def download_outcomes(attempts: DataFrame) -> DataFrame:
-    """Per key: its attempts, the time of the last, and an `error` unless any of them succeeded."""
-    return (
-        with_clean_mailbox(attempts)
-        .groupBy(*KEY)
-        .agg(
-            F.count_distinct("fetch_id").alias("num_attempts"),
-            F.max("fetched_at").alias("last_attempt"),
-            F.when(F.count("raw") == 0, NO_CONTENT).alias("error"),
-        )
-    )
-
-
 def archive_volume(attempts: DataFrame, archive: DataFrame) -> DataFrame:
     """Per account and arrival month, the attempts logged and what the archive keeps of them."""
     month = month_start("internal_date").alias("month_start")

@@ -17,6 +17,7 @@ from mailframe.functions.charsets import decoded_header
 from mailframe.functions.times import month_text, sent_time, year_text
 from mailframe.operators.addresses import senders, to_recipients
 from mailframe.schemas import KEY
+from mailframe.sources.scratch import materialize
 
 _SENDER_COLUMNS = ["category", "host_name", *KEY, "name", "email_address", "subject", "sent"]
 
@@ -108,7 +109,7 @@ def category_messages(
 
 def _mail_of(messages: DataFrame, addresses: DataFrame, hosts: DataFrame) -> DataFrame:
     """The address rows of a few hosts with their messages, shuffling few other messages' bodies."""
-    chosen = addresses.join(hosts, "host_name")
+    chosen = materialize(addresses.join(hosts, "host_name"))
     return chosen.join(sieve(messages, chosen, KEY), KEY)
 
 

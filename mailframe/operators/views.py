@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from mailframe.operators.addresses import pending_fields, to_recipients, with_host
+from mailframe.operators.addresses import (
+    FIELD_KEY,
+    address_fields,
+    pending_keys,
+    to_recipients,
+    with_host,
+)
 from mailframe.operators.reports import with_sent_time
 
 
 def derived_views(messages: DataFrame, addresses: DataFrame) -> dict[str, DataFrame]:
     """The views by name. They hold no data and cost nothing until a query uses them."""
+    pending = pending_keys(messages, addresses)
     return {
         "dated_messages": with_sent_time(messages),
         "addresses_with_host": with_host(addresses),
         "to_addresses_with_host": to_recipients(with_host(addresses)),
-        "pending_address_fields": pending_fields(messages, addresses),
+        "pending_address_fields": address_fields(messages).join(pending, FIELD_KEY, "left_semi"),
     }

@@ -18,8 +18,6 @@ from mailframe.schemas import (
     MESSAGES,
     REJECTS,
 )
-from mailframe.sources.imap import ImapServers
-from mailframe.sources.imap_session import Login, TlsLogin
 from mailframe.sources.scratch import materialize
 from mailframe.sources.servers import RecordedServers
 from mailframe.sources.store import MailStore
@@ -69,14 +67,8 @@ def imap_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts, messages = read_tables(spark, data_dir, ACCOUNTS, MESSAGES)
     wanted = materialize(listings.not_stored(imap_manifest(spark, data_dir), messages))
     attempts = _recorded_servers(spark, data_dir).download(accounts, wanted)
-    return downloads.first_downloads(attempts, *downloads.size_and_checksum())
-
-
-def imap_live_sync(spark: SparkSession, data_dir: str, login: Login | None = None) -> DataFrame:
-    """Sync the configured accounts over IMAP, and report how each mailbox fared."""
-    store = writable_copy(spark, data_dir, MESSAGES)
-    servers = ImapServers(login or TlsLogin())
-    return copy.sync_accounts(read_table(spark, data_dir, ACCOUNTS), store, servers)
+    checksums = downloads.first_downloads(attempts, *downloads.size_and_checksum())
+    return checksums.join(wanted, KEY, "left_semi")
 
 
 def message_append(spark: SparkSession, data_dir: str) -> DataFrame:

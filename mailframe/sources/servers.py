@@ -20,7 +20,11 @@ class MailServers(Protocol):
         """Key and `internal_date` of at least the folders' mail that arrived from `since` on."""
 
     def download(self, accounts: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Download attempts for the wanted keys only, with an `error` where the cause is known."""
+        """Download attempts for the wanted keys, with an `error` where the cause is known.
+
+        A recorded log may add a few others. Callers drop them after parsing, since an exact join
+        before it would shuffle the raw mail.
+        """
 
 
 @dataclass(frozen=True)
@@ -39,4 +43,4 @@ class RecordedServers:
 
     def download(self, accounts: DataFrame, wanted: DataFrame) -> DataFrame:
         likely = sieve(with_clean_mailbox(self.downloads), wanted, KEY)
-        return likely.join(wanted, KEY, "left_semi").withColumn("error", F.lit(None).cast("string"))
+        return likely.withColumn("error", F.lit(None).cast("string"))

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import join_lookup
+from mailframe.operators.addresses import ADDRESS_HEADERS, pending_keys
 from mailframe.operators.reports import sender_details
 from mailframe.operators.volumes import category_rollup, monthly_counts, monthly_trend
 from mailframe.plans.catalog import PLANS
+from mailframe.plans.workspace import stored_mail
 from mailframe.schemas import ADDRESSES, MESSAGES
+from mailframe.sources.store import MailStore
 
 # With these, Spark plans a small input the way it would a huge one.
 AS_IF_HUGE = {
@@ -78,6 +81,41 @@ def test_bodies_are_parsed_once_and_before_the_shuffle(plan_of):
     ]
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", described)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_fetching_and_copying_shuffle_no_raw_mail(spark, data_dirs, monkeypatch):
+    written, append = set(), MailStore.append
+
+    def watched_append(store, table, rows):
+        written.update(shuffled_columns(rows))
+        return append(store, table, rows)
+
+    monkeypatch.setattr(MailStore, "append", watched_append)
+    PLANS["imap_copy_messages"](spark, data_dirs["small"])
+    fetched = shuffled_columns(PLANS["imap_fetch"](spark, data_dirs["small"]))
+    assert "body" in written and "sha256" in fetched
+    assert "raw" not in written | fetched
+
+
+def test_pending_fields_are_found_without_shuffling_a_header(spark, data_dirs):
+    messages, addresses, _ = stored_mail(spark, data_dirs["small"])
+    shuffled = shuffled_columns(pending_keys(messages, addresses))
+    assert "uid" in shuffled and shuffled.isdisjoint(["field", *ADDRESS_HEADERS.values()])
+
+
+@pytest.mark.parametrize(
+    "name", ["category_messages", "category_at_arrival", "recruiter_reply_delays"]
+)
+def test_joined_inputs_are_computed_once(plan_of, name):
+    assert plan_of(name).count("SortMergeJoin") == 1
+
+
 def test_the_start_date_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(internal_date,2015-04-01" in plan_of("new_messages")
 
