@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions.addresses import all_addresses_lowered
+from mailframe.functions.headers import header_block
 from mailframe.jobs.curation import maintain_hosts
 from mailframe.jobs.extraction import extract_from
 from mailframe.jobs.sync import store_new_messages
-from mailframe.operators.downloads import first_downloads
+from mailframe.operators.downloads import first_raw_downloads, message_contents
 from mailframe.operators.listings import DEFAULT_SINCE
-from mailframe.schemas import ARCHIVE
+from mailframe.schemas import ARCHIVE, EPOCH, MBOX_MESSAGES
 from mailframe.sources.eml import read_eml_tree
+from mailframe.sources.mbox import read_mbox_tree, with_position
+from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 from mailframe.sources.tables import write_parquet
 
 
 def compact_downloads(attempts: DataFrame, archive_path: str) -> DataFrame:
     """Write an archive that holds each downloaded message once, and return it."""
-    return write_parquet(first_downloads(attempts, "internal_date", "raw"), ARCHIVE, archive_path)
+    return write_parquet(first_raw_downloads(attempts), ARCHIVE, archive_path)
 
 
 def pack_eml_tree(spark: SparkSession, tree_root: str, archive_path: str) -> DataFrame:
@@ -28,8 +31,26 @@ def pack_eml_tree(spark: SparkSession, tree_root: str, archive_path: str) -> Dat
 
 
 def as_attempts(archive: DataFrame) -> DataFrame:
-    """Present an archive as a download log, so that any sync can read it."""
-    return archive.withColumn("fetch_id", F.xxhash64("account", "mailbox", "uidvalidity", "uid"))
+    """Present an archive as a download log, so that any sync can read it.
+
+    All messages of one file share an id, so a sync in portions reads each file for one of them.
+    """
+    return archive.withColumn("fetch_id", F.hash("_metadata.file_path").cast("long"))
+
+
+def import_mbox_tree(tree_root: str, store: MailStore) -> DataFrame:
+    """Append to MBOX_MESSAGES the messages of the files that it lacks, and return them.
+
+    Messages are parsed where they are read, so their raw bytes are never shuffled.
+    """
+    mail = read_mbox_tree(store.spark, tree_root)
+    contents = F.sha2("raw", 256).alias("sha256"), *message_contents()
+    parsed = mail.withColumn("header_block", header_block(F.col("raw"))).select("*", *contents)
+    numbered = with_position(materialize(parsed.drop("raw", "header_block")))
+    with store.transaction():
+        store.declare(MBOX_MESSAGES)
+        new = numbered.join(store.read(MBOX_MESSAGES), [*EPOCH, "position"], "left_anti")
+        return store.append(MBOX_MESSAGES, new)
 
 
 def first_load(attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE) -> None:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mailframe.jobs import archives
 from mailframe.operators import audits, downloads, reports
 from mailframe.plans.workspace import read_table, writable_copy
-from mailframe.schemas import ADDRESSES, DOWNLOADS, HOSTS, KEY, MESSAGES
+from mailframe.schemas import ADDRESSES, DOWNLOADS, EPOCH, HOSTS, KEY, MESSAGES
 from mailframe.sources.eml import write_eml_tree
-from mailframe.sources.scratch import scratch_path
+from mailframe.sources.mbox import write_mbox_tree
+from mailframe.sources.scratch import export_path, scratch_path
 from mailframe.sources.store import MailStore
 
 _STORED_TABLES = (MESSAGES, ADDRESSES, HOSTS)
@@ -18,12 +19,22 @@ _STORED_TABLES = (MESSAGES, ADDRESSES, HOSTS)
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the mail as .eml files, pack that tree into a table, and checksum what came back."""
     attempts = read_table(spark, data_dir, DOWNLOADS)
-    tree = scratch_path(spark, "eml")
-    write_eml_tree(downloads.first_downloads(attempts, "internal_date", "raw"), tree)
+    tree = export_path(spark, "eml")
+    write_eml_tree(downloads.first_raw_downloads(attempts), tree)
     packed = archives.pack_eml_tree(spark, tree, scratch_path(spark, "archive"))
     return packed.select(*KEY, "internal_date", *downloads.size_and_checksum())
 
 
+def mbox_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the mail as one mbox file per folder, import those files, and list what was stored."""
+    tree = export_path(spark, "mbox")
+    attempts = read_table(spark, data_dir, DOWNLOADS)
+    write_mbox_tree(downloads.first_raw_downloads(attempts), tree)
+    imported = archives.import_mbox_tree(tree, writable_copy(spark, data_dir))
+    shown = "position", "internal_date", "sha256", "from_header", "subject", "body"
+    return imported.select(*EPOCH, *shown)
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the download log with each message once; report its size per account and month."""
     attempts = read_table(spark, data_dir, DOWNLOADS)

@@ -1,48 +1,30 @@
-"""Trees of .eml files: ROOT/account=A/mailbox=M/uidvalidity=V/UID.eml.
+"""Trees with a file UID.eml per message, whose modification time is the message's arrival."""
 
-Names are percent-encoded; one too long for a folder goes on in subfolders that start with '+'. A
-file's modification time is the message's arrival.
-"""
-
-import os
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions.times import epoch_seconds, from_epoch_seconds
-from mailframe.schemas import KEY
-from mailframe.sources.file_trees import read_files
-from mailframe.sources.folders import Folder
+from mailframe.schemas import ARCHIVE, KEY
+from mailframe.session import task_count
+from mailframe.sources.file_trees import FileTree, made_epoch_folder, new_tree_root, whole_file
 
-_LONGEST_PIECE = 240
-_CONTINUATION = "/+"
-_NAME = r"([^/]*(?:/\+[^/]*)*)"
-_MESSAGE_PATH = rf"/account={_NAME}/mailbox={_NAME}/uidvalidity=(-?\d+)/(-?\d+)\.eml\z"
+_BYTES_PER_BATCH = 2**23
 
 
 def read_eml_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Key, `internal_date` and `raw` bytes of each non-empty message file under `root`.
-
-    Keys are cut from the paths instead of being discovered as partitions, which would turn a
-    folder named 2016 into a number. `root` may also be a subtree, such as one account's.
-    """
-    files = read_files(spark, root, ".eml").where(F.col("path").rlike(_MESSAGE_PATH))
-    account, mailbox, uidvalidity, uid = (
-        F.regexp_extract("path", _MESSAGE_PATH, group) for group in range(1, 5)
-    )
-    return files.select(
-        _unescape(account).alias("account"),
-        _unescape(mailbox).alias("mailbox"),
-        uidvalidity.cast("long").alias("uidvalidity"),
-        uid.cast("long").alias("uid"),
-        from_epoch_seconds(F.col("modified_seconds")).alias("internal_date"),
-        F.col("content").alias("raw"),
+    """Key, `internal_date` and `raw` bytes of each non-empty message file under `root`."""
+    tree = FileTree.at(spark, root)
+    return (
+        tree.listing(spark)
+        .withColumn("uid", F.regexp_extract("name", r"\A(-?\d+)\.eml\z", 1).try_cast("long"))
+        .dropna(subset="uid")
+        .withColumn("internal_date", from_epoch_seconds(F.col("modified_seconds")))
+        .repartition(task_count(spark))
+        .mapInArrow(partial(_read_files, tree), ARCHIVE.schema)
     )
 
 
@@ -52,43 +34,28 @@ def write_eml_tree(archive: DataFrame, root: str) -> int:
     Object stores cannot set modification times, so `root` must be a path on a file system that
     every executor has mounted.
     """
-    path = Folder(archive.sparkSession.sparkContext, root).mounted_path()
-    if path is None:
-        raise ValueError(f"An .eml tree must be written to a mounted file system, not to {root}.")
-    os.makedirs(path)
+    path = new_tree_root(archive.sparkSession, root)
     messages = archive.select(*KEY, epoch_seconds(F.col("internal_date")).alias("arrival"), "raw")
-    written = messages.mapInArrow(partial(_write_files, root=path), "files long")
+    written = messages.mapInArrow(partial(_write_files, path), "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _escape(name: str) -> str:
-    return _CONTINUATION.join(map("".join, batched(quote(name, safe=""), _LONGEST_PIECE)))
-
-
-def _unescape(pieces: Column) -> Column:
-    name = F.replace(pieces, F.lit(_CONTINUATION))
-    # A '+' in a path is a plus sign, although `url_decode` would read it as a space.
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    if not os.path.isdir(root):
-        raise FileNotFoundError(f"{root} is not mounted on this executor.")
-
-    @lru_cache(maxsize=1024)
-    def made_folder(account: str, mailbox: str, uidvalidity: int) -> str:
-        account, mailbox = _escape(account), _escape(mailbox)
-        folder = f"{root}/account={account}/mailbox={mailbox}/uidvalidity={uidvalidity}"
-        os.makedirs(folder, exist_ok=True)
-        return folder
-
+def _read_files(tree: FileTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, contents, size = batch.select([*KEY, "internal_date"]), [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), 1):
+            with tree.files.open_input_file(path) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BYTES_PER_BATCH or done == len(batch):
+                yield keys[done - len(contents) : done].append_column("raw", pa.array(contents))
+                contents, size = [], 0
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder_of = lru_cache(maxsize=1024)(partial(made_epoch_folder, root))
     for batch in batches:
         for *epoch, uid, arrival, raw in zip(*batch.to_pydict().values()):
-            folder = made_folder(*epoch)
-            # A task that dies or runs twice must not leave a partial file under the final name.
-            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-            with open(draft, "xb") as file:
+            with whole_file(folder_of(*epoch), f"{uid}.eml", modified=arrival) as file:
                 file.write(raw)
-            os.utime(draft, (arrival, arrival))
-            os.replace(draft, f"{folder}/{uid}.eml")
         yield pa.record_batch({"files": [batch.num_rows]})

@@ -1,85 +1,137 @@
-"""Reading trees of many small files."""
+"""Trees of mail files: ROOT/account=A/mailbox=M/uidvalidity=V/FILE.
+
+Names are percent-encoded; one too long for a folder goes on in subfolders that start with '+'.
+Spark's own file sources gather every path in one process, which a file per message overwhelms. So
+tasks list and read a tree themselves, through Arrow, in the same way on every file system.
+"""
 
 import os
+import uuid
 from collections.abc import Iterator
-from functools import partial
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import batched
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.session import task_count
 from mailframe.sources.folders import Folder
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILE_SCHEMA = "path string, modified_seconds long, content binary"
-
-_PATHS_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 2**23
-
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+_ENTRY = "path string, is_folder boolean, size long, modified_seconds long"
+_ENTRIES_PER_BATCH = 10_000
+
+_LONGEST_PIECE = 240
+_CONTINUATION = "/+"
+_NAME = r"([^/]*(?:/\+[^/]*)*)"
+_EPOCH_PATH = rf"/account={_NAME}/mailbox={_NAME}/uidvalidity=(-?\d+)/([^/]+)\z"
+
+
+@dataclass(frozen=True)
+class FileTree:
+    """An existing tree. `files` opens its paths, also inside tasks."""
+
+    files: FileSystem
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "FileTree":
+        folder = Folder(spark.sparkContext, root)
+        if not folder.exists():
+            raise FileNotFoundError(f"There is no folder {root}.")
+        scheme, authority, path = folder.location()
+        scheme = _ARROW_SCHEMES.get(scheme, scheme)
+        return cls(*FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}"))
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """Each non-empty file's folder epoch, `name`, `path`, `size` and `modified_seconds`.
+
+        Keys are cut from the paths instead of being discovered as partitions, which would turn a
+        folder named 2016 into a number. The root may also be a subtree, such as one account's.
+        """
+        entries = spark.range(1, numPartitions=1).select(
+            F.lit(self.root).alias("path"), F.lit(True).alias("is_folder")
+        )
+        # Accounts, mailboxes and epochs are each spread over the tasks before they are entered.
+        for _ in range(3):
+            entries = entries.mapInArrow(self._enter, _ENTRY).repartition(task_count(spark))
+        entries = entries.mapInArrow(lambda batches: self._enter(batches, recursive=True), _ENTRY)
+
+        account, mailbox, epoch, name = (
+            F.regexp_extract("path", _EPOCH_PATH, group) for group in range(1, 5)
+        )
+        is_mail = ~F.col("is_folder") & (F.col("size") > 0) & F.col("path").rlike(_EPOCH_PATH)
+        return entries.where(is_mail).select(
+            _unescape(account).alias("account"),
+            _unescape(mailbox).alias("mailbox"),
+            epoch.cast("long").alias("uidvalidity"),
+            name.alias("name"),
+            *entries.drop("is_folder").columns,
+        )
+
+    def _enter(
+        self, batches: Iterator[pa.RecordBatch], recursive: bool = False
+    ) -> Iterator[pa.RecordBatch]:
+        """Replace each folder by its entries."""
+
+        def contents(entry: dict) -> Iterator[dict]:
+            if not entry["is_folder"]:
+                yield entry
+                return
+            for info in self.files.get_file_info(FileSelector(entry["path"], recursive=recursive)):
+                yield {
+                    "path": info.path,
+                    "is_folder": info.type == FileType.Directory,
+                    "size": info.size or 0,
+                    "modified_seconds": (info.mtime_ns or 0) // 10**9,
+                }
+
+        found = (each for batch in batches for row in batch.to_pylist() for each in contents(row))
+        for entries in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def new_tree_root(spark: SparkSession, root: str) -> str:
+    """Create the folder for an export, which every executor must have mounted."""
+    path = Folder(spark.sparkContext, root).mounted_path()
+    if path is None:
+        raise ValueError(f"Mail files must be written to a mounted file system, not to {root}.")
+    os.makedirs(path)
+    return path
+
+
+def made_epoch_folder(root: str, account: str, mailbox: str, uidvalidity: int) -> str:
+    if not os.path.isdir(root):
+        raise FileNotFoundError(f"{root} is not mounted on this executor.")
+    account, mailbox = _escape(account), _escape(mailbox)
+    folder = f"{root}/account={account}/mailbox={mailbox}/uidvalidity={uidvalidity}"
+    os.makedirs(folder, exist_ok=True)
+    return folder
 
-def read_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    """`path`, `modified_seconds` and `content` of the non-empty files with a suffix, at any depth.
 
-    Spark's `binaryFile` source gathers every path in one process and reads only a few dozen files
-    per task. A tree that the executors have mounted is therefore listed and read by tasks.
-    """
-    if mounted := Folder(spark.sparkContext, root).mounted_path():
-        return _read_mounted(spark, mounted, suffix)
-    return read_through_hadoop(spark, root, suffix)
+@contextmanager
+def whole_file(folder: str, name: str, modified: int | None = None) -> Iterator[BinaryIO]:
+    """A task that dies or runs twice must not leave a partial file under the final name."""
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with open(draft, "xb") as file:
+        yield file
+    if modified is not None:
+        os.utime(draft, (modified, modified))
+    os.replace(draft, f"{folder}/{name}")
 
 
-def read_through_hadoop(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    """`read_files` for any file system. Give it one subtree at a time if the tree is huge."""
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return (
-        reader.load(root, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        .where(F.col("length") > 0)
-        .select("path", F.unix_seconds("modificationTime").alias("modified_seconds"), "content")
-        .hint("rebalance")
-    )
+def _escape(name: str) -> str:
+    return _CONTINUATION.join(map("".join, batched(quote(name, safe=""), _LONGEST_PIECE)))
 
 
-def _read_mounted(spark: SparkSession, root: str, suffix: str) -> DataFrame:
-    if not os.path.isdir(root):
-        raise FileNotFoundError(f"There is no folder {root}.")
-    paths = spark.range(1, numPartitions=1).select(F.lit(f"{root}/").alias("path"))
-    # The top two levels are spread out before the rest is walked, and the files before they are
-    # read, so that one large branch does not end up in one task.
-    for recursive in (False, False, True):
-        listed = paths.mapInArrow(partial(_list_folders, recursive=recursive), "path string")
-        paths = listed.repartition(task_count(spark))
-    return paths.where(F.col("path").endswith(suffix)).mapInArrow(_read_contents, _FILE_SCHEMA)
-
-
-def _list_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, marked by a trailing slash, by its entries."""
-
-    def entries(path: str) -> Iterator[str]:
-        if not path.endswith("/"):
-            yield path
-            return
-        with os.scandir(path) as listing:
-            for entry in listing:
-                child = f"{entry.path}/" if entry.is_dir(follow_symlinks=False) else entry.path
-                yield from entries(child) if recursive else [child]
-
-    paths = (path for batch in batches for path in batch["path"].to_pylist())
-    for found in batched((entry for path in paths for entry in entries(path)), _PATHS_PER_BATCH):
-        yield pa.record_batch({"path": found})
-
-
-def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, size = [], 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with open(path, "rb", buffering=0) as file:
-            modified, content = os.fstat(file.fileno()).st_mtime_ns // 10**9, file.readall()
-        if content:
-            files.append({"path": path, "modified_seconds": modified, "content": content})
-            size += len(path) + len(content)
-        if size >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(files)
-            files, size = [], 0
-    if files:
-        yield pa.RecordBatch.from_pylist(files)
+def _unescape(pieces: Column) -> Column:
+    name = F.replace(pieces, F.lit(_CONTINUATION))
+    # A '+' in a path is a plus sign, although `url_decode` would read it as a space.
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -15,8 +15,17 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
+    def exists(self, name: str = ".") -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def location(self) -> tuple[str, str, str]:
+        """The scheme, authority and path at which the folder really is, behind any mount table."""
+        uri = self._files.resolvePath(self._path).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
     def qualified_path(self) -> str:
         """The absolute path, with its file system's scheme in front."""

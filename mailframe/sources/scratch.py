@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from mailframe.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+EXPORT_SETTING = "spark.mailframe.export.dir"
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -43,6 +44,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid.uuid4().hex}"
 
 
+def export_path(spark: SparkSession, purpose: str) -> str:
+    """Like `scratch_path`, but on a mounted file system, as exported mail files need.
+
+    It lies under EXPORT_SETTING, or else under a mounted checkpoint or warehouse folder.
+    """
+    context, warehouse = spark.sparkContext, spark.conf.get("spark.sql.warehouse.dir")
+    chosen = spark.conf.get(EXPORT_SETTING, None)
+    for root in [chosen] if chosen else [checkpoint_root(spark), warehouse]:
+        if Folder(context, root).mounted_path():
+            return f"{_application_folder(context, root)}/{purpose}-{uuid.uuid4().hex}"
+    raise RuntimeError(f"Set {EXPORT_SETTING} to a file: folder that all executors have mounted.")
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the block's intermediate tables at its end, so that a long-running job leaves none."""

@@ -28,12 +28,16 @@ QUICK_ON_SMALL_DATA = {
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    Paths under viewfs://cluster/disk lead to local ones, but only for Hadoop.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
+        .config("spark.hadoop.fs.viewfs.mounttable.cluster.link./disk", "file:///")
         .config(map=QUICK_ON_SMALL_DATA)
         .getOrCreate()
     )

@@ -2,40 +2,50 @@ from datetime import datetime
 
 import pytest
 
+from mailframe.plans.archiving import archive_scan
 from mailframe.schemas import ARCHIVE
 from mailframe.sources.eml import read_eml_tree, write_eml_tree
-from mailframe.sources.file_trees import read_through_hadoop
+from mailframe.sources.scratch import EXPORT_SETTING
 from tests.support.rows import assert_rows, bag, frame, listed
 
 ODD_NAMES = ["2016", "a/b", "100% done", "%2F", "a+b c", "Re: x=y", "..", "", "_hidden", "é*[?]{}"]
 
 
-@pytest.fixture(params=["mounted", "through Hadoop"])
-def either_reader(request, monkeypatch):
-    if request.param == "through Hadoop":
-        monkeypatch.setattr("mailframe.sources.eml.read_files", read_through_hadoop)
+@pytest.fixture(params=["", "viewfs://cluster/disk"], ids=["mounted", "through Hadoop"])
+def prefix(request):
+    return request.param
 
 
-def test_round_trip_keeps_names_numbers_times_and_bytes(spark, tmp_path, either_reader):
+def test_round_trip_keeps_names_numbers_times_and_bytes(spark, tmp_path, prefix):
     rows = [listed(2**63 - 1, name, account=name, raw=bytes(range(256))) for name in ODD_NAMES]
     rows.append(listed(1, uidvalidity=2**40, internal_date=datetime(2016, 3, 13, 2, 30), raw=b"x"))
     rows.append(listed(1, "очень длинное имя " * 8, raw=b"x"))
     root = str(tmp_path / "tree")
     assert write_eml_tree(frame(spark, ARCHIVE, rows), root) == len(rows)
-    assert_rows(read_eml_tree(spark, root), rows)
+    assert_rows(read_eml_tree(spark, prefix + root), rows)
 
 
-def test_only_non_empty_message_files_are_read(spark, tmp_path, either_reader):
+def test_only_non_empty_message_files_are_read(spark, tmp_path, prefix):
     folder = tmp_path / "account=a+b" / "mailbox=50% off" / "uidvalidity=1"
     folder.mkdir(parents=True)
     for name in ("1.eml", "notes.txt", "notes.eml", ".draft-1"):
         (folder / name).write_bytes(b"x")
     (folder / "2.eml").touch()
     (tmp_path / "3.eml").write_bytes(b"x")
-    found = read_eml_tree(spark, str(tmp_path))
+    found = read_eml_tree(spark, f"{prefix}{tmp_path}")
     assert bag(found, ["account", "mailbox", "uid"]) == bag([("a+b", "50% off", 1)])
 
 
 def test_an_export_never_writes_into_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_eml_tree(frame(spark, ARCHIVE, []), str(tmp_path))
+
+
+def test_exports_do_not_need_a_mounted_checkpoint_folder(spark, data_dirs, tmp_path, monkeypatch):
+    expected, session = bag(archive_scan(spark, data_dirs["awkward"])), spark.newSession()
+    session.conf.set(EXPORT_SETTING, str(tmp_path / "exports"))
+    remote = f"viewfs://cluster/disk{tmp_path}/scratch"
+    monkeypatch.setattr("mailframe.sources.scratch.checkpoint_root", lambda _: remote)
+
+    assert bag(archive_scan(session, data_dirs["awkward"])) == expected
+    assert any(tmp_path.glob("exports/**/*.eml")) and any(tmp_path.glob("scratch/**/*.parquet"))
