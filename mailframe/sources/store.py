@@ -10,7 +10,7 @@ time: a commit that starts from an outdated version is refused.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -21,6 +21,10 @@ from mailframe.sources.folders import Folder
 from mailframe.sources.tables import read_parquet, write_parquet
 
 CORE_TABLES = (MESSAGES, ADDRESSES, HOSTS, REJECTS)
+MAX_FOLDERS = 16
+
+# The entry of a version file that holds each stream job's latest batch instead of a table.
+_BATCHES = "_batches"
 
 
 class StoreError(RuntimeError):
@@ -35,6 +39,7 @@ class MailStore:
         self.root = str(root).rstrip("/")
         self._versions = Folder(spark.sparkContext, f"{self.root}/_versions")
         self._in_transaction = False
+        self.version = int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
         self.refresh()
 
     @classmethod
@@ -65,11 +70,19 @@ class MailStore:
                 store._folders[table.name] = [folder.qualified_path() for folder in linked]
         return store
 
+    @classmethod
+    def open_or_create(
+        cls, spark: SparkSession, root: str, starting_from: Mapping[Table, list[str]]
+    ) -> "MailStore":
+        """`create`, unless a run that was stopped has already done so."""
+        store = cls(spark, root)
+        return store if store.version else cls.create(spark, root, starting_from)
+
     def refresh(self) -> None:
         """Move to the latest committed version."""
-        latest = self._versions.last_name("*.json")
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        self._folders = self._load(self.version) if latest else {}
+        while self._versions.exists(_version_file(self.version + 1)):
+            self.version += 1
+        self._folders = self._load(self.version) if self.version else {}
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -95,7 +108,7 @@ class MailStore:
         """The core tables, and those that jobs have written beside them."""
         found = {table.name: table for table in CORE_TABLES}
         for name, folders in self._folders.items():
-            if folders and name not in found:
+            if folders and name not in (*found, _BATCHES):
                 found[name] = Table(name, self.spark.read.parquet(self._resolve(folders[0])).schema)
         return list(found.values())
 
@@ -138,8 +151,41 @@ class MailStore:
 
         Mail is laid out in key order, so that a filter on account or folder skips most of them.
         """
-        rows, is_mail = self.read(table), set(KEY) <= set(table.columns)
-        self.replace(table, rows.orderBy(*KEY) if is_mail else rows.hint("rebalance"))
+        self.replace(table, _laid_out(self.read(table)))
+
+    def merge_recent(
+        self,
+        table: Table,
+        max_folders: int = MAX_FOLDERS,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """If the table has too many folders, merge its newest ones, passing them through `combine`.
+
+        An older folder joins in only once the newer ones have reached half its size, so each row
+        is rewritten just a few times however many appends follow.
+        """
+        paths = self.paths(table)
+        if len(paths) <= max_folders:
+            return
+        sizes = [Folder(self.spark.sparkContext, path).size() for path in paths]
+        keep = max_folders - 1
+        while keep and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
+            keep -= 1
+        merged = (combine or _laid_out)(read_parquet(self.spark, table, *paths[keep:]))
+        self._write(table, merged, kept=self._folders[table.name][:keep])
+
+    def crowded_tables(self, max_folders: int) -> list[Table]:
+        """The tables that have more than so many folders."""
+        names = {name for name, folders in self._folders.items() if len(folders) > max_folders}
+        return [table for table in self.tables() if table.name in names] if names else []
+
+    def last_batch(self, job: str) -> int | None:
+        """The latest batch of a stream job that a commit holds."""
+        return self._folders.get(_BATCHES, {}).get(job)
+
+    def note_batch(self, job: str, batch: int | None) -> None:
+        with self.transaction():
+            self._folders[_BATCHES] = self._folders.get(_BATCHES, {}) | {job: batch}
 
     def register_views(self) -> None:
         """Make all tables available to `spark.sql` under their names."""
@@ -157,7 +203,7 @@ class MailStore:
         """Own folders are recorded relative to the root, so that a store can be moved."""
         return folder if ":" in folder else f"{self.root}/{folder}"
 
-    def _load(self, version: int) -> dict[str, list[str]]:
+    def _load(self, version: int) -> dict:
         return json.loads(self._versions.read_text(_version_file(version)))
 
     def _commit(self) -> None:
@@ -168,5 +214,9 @@ class MailStore:
         self.version += 1
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(*KEY) if set(KEY) <= set(rows.columns) else rows.hint("rebalance")
+
+
 def _version_file(version: int) -> str:
     return f"{version:010}.json"

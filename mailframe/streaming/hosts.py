@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.functions.addresses import all_addresses_lowered
-from mailframe.functions.mailboxes import JUNK_MAILBOX
+from mailframe.algorithms.joins import missing_from
+from mailframe.functions.addresses import all_addresses_lowered, is_sender
+from mailframe.functions.categories import SPAM, is_undecided
+from mailframe.functions.mailboxes import JUNK_MAILBOX, filed_in
 from mailframe.functions.text import lowered
 from mailframe.operators.addresses import (
     ADDRESS_HEADERS,
@@ -13,10 +15,11 @@ from mailframe.operators.addresses import (
     extract_addresses,
 )
 from mailframe.operators.downloads import stored_header
-from mailframe.operators.hosts import maintained_hosts
+from mailframe.operators.hosts import label_undecided
 from mailframe.operators.labels import latest_labels, upsert_labels
 from mailframe.operators.volumes import category_totals, emails_per_host
 from mailframe.schemas import ADDRESSES, HOSTS, LONG, TEXT, TIME, Table
+from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 from mailframe.streaming.first_sight import on_new_messages
 from mailframe.streaming.runner import StreamJob
@@ -32,8 +35,18 @@ def host_labeling_job(
     """Register the hosts of arriving mail, and label the undecided senders of junk as spam."""
 
     def update_hosts(messages: DataFrame) -> None:
-        addresses = extract_addresses(address_fields(messages), all_addresses_lowered)
-        store.replace(HOSTS, maintained_hosts(messages, addresses, store.read(HOSTS), junk_mailbox))
+        is_junk = is_sender() & filed_in(junk_mailbox)
+        seen = (
+            extract_addresses(address_fields(messages), all_addresses_lowered)
+            .groupBy("host_name")
+            .agg(F.when(F.bool_or(is_junk), SPAM).alias("category"))
+        )
+        seen, hosts = materialize(seen), store.read(HOSTS)
+        junk_senders = seen.where(F.col("category") == SPAM).select("host_name")
+        # New hosts are appended; the table is rewritten only if a registered host changes.
+        if not hosts.where(is_undecided()).join(junk_senders, "host_name").isEmpty():
+            store.replace(HOSTS, label_undecided(hosts, junk_senders))
+        store.append(HOSTS, missing_from(seen, hosts, ["host_name"]))
 
     headers = [stored_header(column) for column in ADDRESS_HEADERS.values()]
     return on_new_messages("host_labeling", attempts, store, headers, update_hosts)
@@ -43,7 +56,7 @@ def new_host_alerts_job(attempts: DataFrame, store: MailStore) -> StreamJob:
     """Append to HOST_ALERTS the first message of each sender host that is not registered."""
 
     def raise_alerts(messages: DataFrame) -> None:
-        first_mail = (
+        first_mail = materialize(
             by_sender_host(messages)
             .groupBy("host_name")
             .agg(F.min(F.struct("fetch_id", "account", "fetched_at")).alias("first"))
@@ -51,7 +64,7 @@ def new_host_alerts_job(attempts: DataFrame, store: MailStore) -> StreamJob:
         )
         registered = store.read(HOSTS).select(lowered("host_name"))
         known = registered.union(store.read(HOST_ALERTS).select("host_name"))
-        store.append(HOST_ALERTS, first_mail.join(known, "host_name", "left_anti"))
+        store.append(HOST_ALERTS, missing_from(first_mail, known, ["host_name"]))
 
     columns = ["fetch_id", "fetched_at", stored_header("from_header")]
     return on_new_messages("host_alerts", attempts, store, columns, raise_alerts, [HOST_ALERTS])

@@ -93,6 +93,17 @@ def test_appended_rows_can_be_read_until_a_compaction(store):
         store.read_appended(HOSTS, version)
 
 
+def test_merging_recent_folders_leaves_a_large_old_one_alone(spark, store):
+    many = spark.range(20_000).selectExpr("md5(string(id)) AS host_name", "'old' AS category")
+    store.append(HOSTS, many)
+    [large] = store.paths(HOSTS)
+    for name in "abc":
+        add_host(store, name)
+    store.merge_recent(HOSTS, max_folders=3)
+    assert store.paths(HOSTS)[:-1] == [large]
+    assert len(committed_hosts(store)) == 20_003
+
+
 def test_sql_and_plans_run_on_a_store(spark, store):
     add_host(store, "x.example")
     store.append(MESSAGES, frame(spark, MESSAGES, [message(1, "2016")]))

@@ -42,8 +42,8 @@ class Inbox:
         os.utime(draft, (written, written))
         draft.rename(self.folder / f"{len(os.listdir(self.folder))}.parquet")
 
-    def stream(self):
-        return read_arrivals(self.spark, self.table, str(self.folder))
+    def stream(self, **options):
+        return read_arrivals(self.spark, self.table, str(self.folder), **options)
 
 
 @pytest.fixture
@@ -91,7 +91,7 @@ def test_monthly_counts_count_a_message_once(spark, store, inbox, catch_up_with_
     files = inbox(DOWNLOADS)
     files.deliver(download(2, 1, OFFER[:30]), download(1, 1, OFFER))
     catch_up_with_crashes(senders.monthly_counts_job(files.stream(), store))
-    assert store.read(senders.MONTHLY_COUNTS).collect() == [("jobs.example", "2016", "06", 1)]
+    assert senders.MONTHLY_COUNTS.read(store).collect() == [("jobs.example", "2016", "06", 1)]
 
 
 def test_an_alert_is_raised_once(store, inbox, catch_up_with_crashes):
@@ -118,20 +118,38 @@ def test_a_running_job_sees_labels_set_between_its_batches(spark, store, inbox):
     assert dict(store.read(HOSTS).collect()) == {"kept.example": "shop", "junk.example": "spam"}
 
 
-def test_late_mail_merges_two_bursts(store, inbox):
-    def offers(*minutes, account="ann"):
-        times = {minute: NOON + timedelta(minutes=minute) for minute in minutes}
-        return [download(m, m, OFFER, internal_date=t, account=account) for m, t in times.items()]
+def offers(*minutes, account="ann"):
+    times = {minute: NOON + timedelta(minutes=minute) for minute in minutes}
+    return [download(m, m, OFFER, internal_date=t, account=account) for m, t in times.items()]
+
 
+def test_late_mail_merges_two_bursts(store, inbox):
     files = inbox(DOWNLOADS)
     files.deliver(*offers(0, 1, 2, 62, 63, 64, 95))
     senders.sender_bursts_job(files.stream(), store).catch_up()
-    assert bag(store.read(senders.SENDER_BURSTS), ["num_messages"]) == bag([(3,), (3,)])
+    assert bag(senders.SENDER_BURSTS.read(store), ["num_messages"]) == bag([(3,), (3,)])
 
     files.deliver(*offers(32, account="bob"))
     senders.sender_bursts_job(files.stream(), store).catch_up()
     merged = ("jobs.example", NOON, NOON + timedelta(minutes=64), 7, 2)
-    assert store.read(senders.SENDER_BURSTS).collect() == [merged]
+    assert senders.SENDER_BURSTS.read(store).collect() == [merged]
+
+
+def test_many_batches_keep_few_folders_and_rewrite_no_untouched_burst(store, inbox):
+    files = inbox(DOWNLOADS)
+    batches = [(0, 1, 2), (500,), (560,), (530,), (590, 900), (470,), (870,), (840,)]
+    for age, minutes in enumerate(reversed(batches)):
+        files.deliver(*offers(*minutes), years_old=age)
+    job = senders.sender_bursts_job(files.stream(maxFilesPerTrigger="1"), store)
+    replace(job, max_folders=3).catch_up()
+
+    bursts = senders.SENDER_BURSTS
+    assert bag(bursts.read(store), ["first_arrival", "num_messages"]) == bag(
+        (NOON + timedelta(minutes=first), size) for first, size in [(0, 3), (470, 5), (840, 3)]
+    )
+    assert bag(store.read(bursts.table), ["first_arrival"])[(NOON,)] == 1
+    assert store.last_batch(job.name) == 7
+    assert max(len(store.paths(table)) for table in store.tables()) <= 3
 
 
 def test_a_late_older_edit_overrides_nothing(spark, store, inbox, catch_up_with_crashes):
