@@ -1,19 +1,21 @@
 """Sync, label and analyse large mail collections."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.functions.addresses import all_addresses_lowered, spaced_addresses
+from mailframe.functions.categories import RECRUITER
 from mailframe.functions.mailboxes import JUNK_MAILBOX
-from mailframe.jobs import archives, copy, curation, extraction, sync
+from mailframe.jobs import archives, copy, curation, export, extraction, retention, sync
 from mailframe.operators.listings import DEFAULT_SINCE
 from mailframe.operators.views import derived_views
 from mailframe.plans.catalog import PLANS
-from mailframe.plans.workspace import input_paths
+from mailframe.plans.workspace import input_paths, stored_mail
 from mailframe.schemas import ACCOUNTS, ADDRESSES, ARCHIVE, DOWNLOADS, HOSTS, LABEL_EDITS, MESSAGES
 from mailframe.session import build_session
 from mailframe.sources.imap import ImapServers
@@ -47,6 +49,11 @@ def sync_files(spark: SparkSession, arguments: Arguments) -> None:
     sync.sync(attempts, store, arguments.since, arguments.portions, arguments.matcher)
 
 
+def import_mbox(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the messages of a tree of mbox files in the table mbox_messages."""
+    archives.import_mbox_tree(arguments.tree, MailStore.open(spark, arguments.store))
+
+
 def sync_imap(spark: SparkSession, arguments: Arguments) -> None:
     """Store the new mail of live IMAP accounts, with its addresses."""
     store = MailStore.open(spark, arguments.store)
@@ -61,7 +68,8 @@ def sync_imap(spark: SparkSession, arguments: Arguments) -> None:
 def follow(spark: SparkSession, arguments: Arguments) -> None:
     """Stream a growing folder of downloads into a store, resuming where the last run stopped."""
     store = MailStore.open(spark, arguments.store)
-    attempts = read_arrivals(spark, DOWNLOADS, arguments.downloads)
+    limit = str(arguments.max_batch_mb * 2**20)
+    attempts = read_arrivals(spark, DOWNLOADS, arguments.downloads, maxBytesPerTrigger=limit)
     job = sync_job(attempts, store, arguments.since, arguments.matcher)
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()
@@ -84,9 +92,24 @@ def curate(spark: SparkSession, arguments: Arguments) -> None:
 def compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the many small folders that frequent syncs leave in a store's tables."""
     store = MailStore.open(spark, arguments.store)
-    for table in store.tables():
-        if len(store.paths(table)) > arguments.max_folders:
-            store.compact(table)
+    for table in store.crowded_tables(arguments.max_folders):
+        store.compact(table)
+
+
+def purge(spark: SparkSession, arguments: Arguments) -> None:
+    """Delete the mail from before a date, with its addresses and the hosts it leaves unused."""
+    store = MailStore.open(spark, arguments.store)
+    if arguments.into:
+        tables = {table: store.paths(table) for table in retention.PURGED_TABLES}
+        store = MailStore.open_or_create(spark, arguments.into, tables)
+    _deliver(retention.purge_before(store, arguments.keep_from), arguments)
+
+
+def export_reports(spark: SparkSession, arguments: Arguments) -> None:
+    """Deliver the standard reports as CSV files, superseding the folder's earlier delivery."""
+    mail = stored_mail(spark, arguments.store)
+    export.export_reports(*mail, arguments.folder, arguments.category, arguments.as_of)
+    print(export.latest_delivery(spark, arguments.folder))
 
 
 def sql(spark: SparkSession, arguments: Arguments) -> None:
@@ -100,7 +123,10 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
 
 def run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named plan on a store or a folder of tables, leaving it unchanged."""
-    _deliver(PLANS[arguments.plan](spark, arguments.store), arguments)
+    plan = PLANS[arguments.plan]
+    accepted = inspect.signature(plan).parameters.keys() & {"category", "as_of"}
+    options = {name: getattr(arguments, name) for name in accepted}
+    _deliver(plan(spark, arguments.store, **options), arguments)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -139,6 +165,11 @@ def _parser() -> argparse.ArgumentParser:
     portions.add_argument("--portions", type=int, default=1, help="commits to spread the load over")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result; else a preview is shown")
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--category", default=RECRUITER, help="for the reports on one category")
+    report.add_argument(
+        "--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="else today"
+    )
 
     parser = argparse.ArgumentParser(prog="mailframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -163,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--archive", help="Parquet archive with one row per message")
     source.add_argument("--eml", help="root of a tree of .eml files")
 
+    add("import-mbox", import_mbox).add_argument("tree", help="root of a tree of .mbox files")
+
     options = add("sync-imap", sync_imap, since, portions, matcher, output)
     options.add_argument("--accounts", required=True, help="Parquet table of accounts")
     options.add_argument(
@@ -173,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add("follow", follow, since, matcher)
     options.add_argument("--downloads", required=True, help="folder in which Parquet files arrive")
     options.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
+    options.add_argument("--max-batch-mb", type=int, default=100_000, help="input per commit")
 
     add("extract", extract, matcher)
 
@@ -183,9 +217,15 @@ def _parser() -> argparse.ArgumentParser:
     options = add("compact", compact)
     options.add_argument("--max-folders", type=int, default=100, help="leave smaller tables alone")
 
+    options = add("purge", purge, output)
+    options.add_argument("--keep-from", type=date.fromisoformat, required=True)
+    options.add_argument("--into", help="write a new store, whose files hold no deleted mail")
+
+    add("export", export_reports, report).add_argument("folder", help="folder of the deliveries")
+
     add("sql", sql, output).add_argument("query")
 
-    options = add("run", run, output)
+    options = add("run", run, report, output)
     options.add_argument("plan", choices=PLANS, metavar="plan", help="one of the plans below")
     options.epilog = "\n".join(
         f"{name}\n    {plan.__doc__.splitlines()[0]}" for name, plan in PLANS.items()

@@ -1,10 +1,15 @@
 """Reports on the stored mail."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mailframe.functions.categories import RECRUITER
+from mailframe.jobs import export
 from mailframe.operators import delivery, reports, search, volumes
 from mailframe.plans.workspace import read_table, read_tables, stored_mail
 from mailframe.schemas import ADDRESSES, MESSAGES
+from mailframe.sources.scratch import scratch_path
 
 
 def messages_with_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,24 +32,30 @@ def uncategorized_sender_messages(spark: SparkSession, data_dir: str) -> DataFra
     return reports.uncategorized_sender_messages(*stored_mail(spark, data_dir))
 
 
-def category_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_messages(spark: SparkSession, data_dir: str, category: str = RECRUITER) -> DataFrame:
     """All mail that involves a recruiter host as sender or recipient, newest month first."""
-    return reports.category_messages(*stored_mail(spark, data_dir))
+    return reports.category_messages(*stored_mail(spark, data_dir), category)
 
 
-def category_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_monthly_counts(
+    spark: SparkSession, data_dir: str, category: str = RECRUITER
+) -> DataFrame:
     """The messages that each recruiter host sent in each month."""
-    return volumes.monthly_counts(*stored_mail(spark, data_dir))
+    return volumes.monthly_counts(*stored_mail(spark, data_dir), category)
 
 
-def recruiter_address_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recruiter_address_monthly_counts(
+    spark: SparkSession, data_dir: str, category: str = RECRUITER
+) -> DataFrame:
     """The messages that each single recruiter, told apart by address, sent in each month."""
-    return volumes.monthly_counts(*stored_mail(spark, data_dir), by="email_address")
+    return volumes.monthly_counts(*stored_mail(spark, data_dir), category, by="email_address")
 
 
-def recruiter_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recruiter_monthly_trend(
+    spark: SparkSession, data_dir: str, category: str = RECRUITER
+) -> DataFrame:
     """Each recruiter host's mail as a gapless monthly series, with change and running total."""
-    return volumes.monthly_trend(*stored_mail(spark, data_dir))
+    return volumes.monthly_trend(*stored_mail(spark, data_dir), category)
 
 
 def category_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +76,14 @@ def delivery_delay_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail that mentions job-offer terms, scored by relevance."""
     return search.keyword_search(read_table(spark, data_dir, MESSAGES))
+
+
+def report_export(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = "newsletter",
+    as_of: date = date(2018, 6, 30),
+) -> DataFrame:
+    """Deliver the standard reports as CSV files, and describe each column as it reads back."""
+    mail, folder = stored_mail(spark, data_dir), scratch_path(spark, "reports")
+    return export.column_figures(export.export_reports(*mail, folder, category, as_of))

@@ -1,10 +1,13 @@
 """Audits and clean-ups of a store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.jobs import migrations
+from mailframe.jobs import migrations, retention
 from mailframe.operators import audits, duplicates
 from mailframe.operators.addresses import with_address_count
+from mailframe.operators.listings import DEFAULT_SINCE
 from mailframe.plans.workspace import read_table, stored_mail, writable_copy
 from mailframe.schemas import ADDRESSES, HOSTS, MESSAGES
 
@@ -39,3 +42,11 @@ def mailbox_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     store = writable_copy(spark, data_dir, MESSAGES, ADDRESSES)
     kept = migrations.unquote_mailboxes(store)
     return with_address_count(kept, store.read(ADDRESSES))
+
+
+def store_retention_purge(
+    spark: SparkSession, data_dir: str, keep_from: date = DEFAULT_SINCE
+) -> DataFrame:
+    """Delete mail from before `keep_from` with its addresses and unused hosts; count the rows."""
+    store = writable_copy(spark, data_dir, *retention.PURGED_TABLES)
+    return retention.purge_before(store, keep_from)

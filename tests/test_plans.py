@@ -12,7 +12,12 @@ from mailframe.plans.definitions import defined_plans, sql_definition
 from mailframe.schemas import INPUT_TABLES
 from tests.support.rows import bag
 
-ROWS_WITHOUT_INPUT = {"extraction_stats": 3, "table_scan": 22}
+ROWS_WITHOUT_INPUT = {
+    "extraction_stats": 3,
+    "table_scan": 22,
+    "store_retention_purge": 1,
+    "report_export": 52,
+}
 
 
 def run_sql(statement: str, data_dir: str):
