@@ -4,8 +4,8 @@
 2. Those that share a band bucket are *candidates*.
 3. Texts meet in *cells* of bounded size. A cell links the pairs that pass both the signature
    estimate and the exact test, and gives out one link per document, never pairs.
-4. Members of crowded buckets first meet in two random cells each. That joins up a giant group of
-   near copies at a cost linear in its size.
+4. Members of crowded buckets first meet in two random cells each, together with the bucket's most
+   typical member. That joins up a giant group of near copies at a cost linear in its size.
 5. Then every bucket is searched in full, block against block, on signatures alone. Members that
    step 4 has already joined are not compared, and the pairs that remain plausible meet in a cell.
 
@@ -115,16 +115,29 @@ def _candidates(originals: DataFrame, sizes: WorkSizes) -> DataFrame:
 def _seats(candidates: DataFrame, sizes: WorkSizes) -> DataFrame:
     """A `cell` in each document's fullest bucket and, if that is crowded, in the next fullest.
 
-    The documents that choose a bucket are spread at random over as many cells as they fill.
+    The documents that choose a bucket are spread at random over as many cells as they fill. Copies
+    may be close to their original but not to each other, so the member that has most bucket mates
+    in all gets a further seat in every cell of a crowded bucket.
     """
-    choices = (
-        candidates.select("*", F.posexplode(F.slice("shared", 1, 2)).alias("choice", "chosen"))
+    is_crowded, is_chosen = F.col("size") > sizes.block_members, F.col("choice") < 2
+    members = (
+        candidates.withColumn("mates", F.expr("aggregate(shared.size, 0L, (a, b) -> a + b)"))
+        .select("*", F.posexplode("shared").alias("choice", "chosen"))
         .select("*", "chosen.*")
-        .where((F.col("choice") == 0) | (F.col("size") > sizes.block_members))
+        .where((F.col("choice") == 0) | is_crowded)
     )
-    cells = choices.groupBy("bucket").agg(F.ceil(F.sum("cell_share")).alias("cells"))
-    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), "cells")).alias("cell")
-    seated = join_lookup(choices, cells, ["bucket"])
+    layouts = members.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(is_chosen, F.col("cell_share")))).alias("cells"),
+        F.max(F.when(is_crowded, F.struct("mates", "doc_id", "signature", "size"))).alias("hub"),
+    )
+    chosen = join_lookup(members.where(is_chosen), layouts, ["bucket"]).withColumn(
+        "place", F.pmod(F.xxhash64("doc_id", "bucket"), "cells")
+    )
+    hubs = layouts.dropna(subset="hub").selectExpr(
+        "bucket", "hub.*", "explode(sequence(0L, cells - 1)) AS place"
+    )
+    cell = F.xxhash64("bucket", "place").alias("cell")
+    seated = chosen.unionByName(hubs, allowMissingColumns=True)
     return seated.select("doc_id", "signature", "shared", "choice", "size", cell)
 
 

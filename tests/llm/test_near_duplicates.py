@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mailframe.llm import queries
+from mailframe.llm import near_duplicates, queries
 from mailframe.llm.definitions import NEAR_DUPLICATE_COMPONENTS_SQL
 from mailframe.llm.minhash import MinHash
 from mailframe.llm.near_duplicates import WorkSizes, drop_near_duplicates, near_duplicate_groups
@@ -65,6 +65,21 @@ def test_groups_equal_those_of_all_pairs_however_the_work_is_cut(spark, size, si
     assert sorted(groups.collect()) == plain_groups(texts, size)
 
 
+def test_a_crowd_that_is_close_only_to_its_original_costs_few_seats(spark, monkeypatch):
+    seats, confirm = [], near_duplicates._confirmed_links
+
+    def counting(seated, *others):
+        seats.append(seated.count())
+        return confirm(seated, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    original = numbered_words(0, 200)
+    texts = [with_words_changed(original, 4, seed) for seed in range(2_000)] + [original]
+    groups = near_duplicate_groups(documents(spark, texts), sizes=WorkSizes(64, 32))
+    assert {row.component_id for row in groups.collect()} == {0}
+    assert sum(seats) < 2.5 * len(texts)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("shared", [0, 50, 80, 100])
 def test_estimates_are_corrected_for_chance_collisions(bits, shared):
