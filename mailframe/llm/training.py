@@ -21,6 +21,11 @@ class SampleLimits:
     text_bytes: int = 24 * 2**20
     classes: int = 500
 
+    @property
+    def bytes_per_text(self) -> int:
+        """A longer text is not drawn, as it would crowd out the others. It is still scored."""
+        return self.text_bytes // 16
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -74,7 +79,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, limits: SampleLi
         .groupBy("text", "label")
         .agg(F.min("turn").alias("turn"))
         .withColumn("size", F.octet_length("text"))
-        .where(F.col("size") <= limits.text_bytes)
+        .where(F.col("size") <= limits.bytes_per_text)
     )
 
     table = drawn.where(F.col("turn") < _first_turn_beyond(drawn, limits)).toArrow()

@@ -1,9 +1,9 @@
 """Cutting a stream of characters into vocabulary pieces by a streaming Viterbi search.
 
 The search holds only the boundaries from which a piece could still be under way, so there are never
-more of them than the longest piece has characters. Each points back along its best path. As soon as
-all these paths run through one boundary, nothing that follows can change the pieces before it, and
-they are given out and forgotten.
+more of them than the longest piece has characters. Each points back along its best path. Once per
+that many characters the paths are traced back to where they all meet. Nothing that follows can
+change the pieces before that boundary, so they are given out and forgotten.
 
 For a unigram vocabulary the best path has the greatest sum of scores. The scores of a byte-pair
 vocabulary are merge ranks, whose sums mean nothing. But a row of pieces is the byte-pair encoding
