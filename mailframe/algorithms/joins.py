@@ -40,7 +40,7 @@ def split_by_sieve(
     """
     word, bit = _bit_address(F.xxhash64(*keys))
     filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    is_set = (word == filled["_word"]) & (bit.bitwiseAND(filled["_bits"]) != 0)
     return tuple(rows.join(F.broadcast(filled), is_set, how) for how in ("left_semi", "left_anti"))
 
 
