@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.components import connected_components
-from mailframe.algorithms.joins import join_lookup, sieve
+from mailframe.algorithms.joins import join_lookup, sieve, split_by_sieve
 from mailframe.llm.batches import bounded_ranges, map_texts, spare_name, valid_text
 from mailframe.llm.minhash import SKETCH, MinHash
 from mailframe.llm.words import Ragged, index_ranges, mix, offsets_of
@@ -83,17 +83,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: that of the smallest id and then text.
 
-    Rows without an id cannot be linked, and all stay.
+    Rows without an id cannot be linked, and all stay. Most rows that have no duplicate are
+    recognised as they are read, and are not shuffled.
     """
-    dropped = near_duplicate_groups(docs, minhash, sizes).where("NOT kept").select("doc_id")
-    place, has_id = spare_name(docs, "place"), F.col("doc_id").isNotNull()
+    dropped = near_duplicate_groups(docs, minhash, sizes).where("NOT kept").select("doc_id", "kept")
+    identified, place = docs.where("doc_id IS NOT NULL"), spare_name(docs, "place")
+    repeated = identified.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True))
+    as_in_docs = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    suspects = materialize(dropped.union(repeated).withColumn("doc_id", as_in_docs))
+    suspected, clear = split_by_sieve(identified, suspects, ["doc_id"])
+    going = suspects.where("NOT kept").select(F.col("doc_id").alias(place))
     return (
-        docs.where(has_id)
-        .join(dropped.toDF(place), F.col("doc_id") == F.col(place), "left_anti")
+        suspected.join(going, F.col("doc_id") == F.col(place), "left_anti")
         .withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
         .where(F.col(place) == 1)
         .drop(place)
-        .union(docs.where(~has_id))
+        .union(clear)
+        .union(docs.where("doc_id IS NULL"))
     )
 
 

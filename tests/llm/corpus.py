@@ -32,7 +32,7 @@ ODD_TEXTS = [
 # Names that the operators use for results or along the way, and one that needs quoting.
 CLASHING_NAMES = """score kept KEPT_ slot shard ids n_tokens n_words base_failed distance group
 vector center row place label toxic grade turn size count secrets tree signature bucket component_id
-n_shingles lang_pred expected_grade start length part dotted.name""".split()
+n_shingles lang_pred expected_grade start length part _word _bits dotted.name""".split()
 
 
 def prose(seed: int, words: int = 120, syllables: list[str] = SYLLABLES) -> str:
