@@ -22,12 +22,12 @@ from mailframe.llm.sharding import ShardTable, write_shards
 from mailframe.llm.text_statistics import BASE_COUNTS
 from mailframe.llm.toxicity import ToxicityModel, fit_toxicity
 from mailframe.llm.training import in_fold
-from mailframe.schemas import INT, LONG, TEXT, Table
+from mailframe.schemas import LONG, TEXT, Table
 from mailframe.sources.scratch import scratch_path
 from mailframe.sources.tables import read_parquet
 
 DOCUMENTS = Table.of("documents", doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
-LABELS = Table.of("labels", doc_id=LONG, quality=INT, toxic=INT)
+LABELS = Table.of("labels", doc_id=LONG, quality=LONG, toxic=LONG)
 SHARDS = 64
 
 # Spark's default batches suit short rows. With whole documents they take hundreds of megabytes.
