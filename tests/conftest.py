@@ -22,6 +22,7 @@ QUICK_ON_SMALL_DATA = {
     "spark.ui.retainedJobs": "10",
     "spark.ui.retainedStages": "10",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.buffer.pageSize": "1m",
 }
 

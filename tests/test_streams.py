@@ -137,7 +137,7 @@ def test_late_mail_merges_two_bursts(store, inbox):
 
 def test_many_batches_keep_few_folders_and_rewrite_no_untouched_burst(store, inbox):
     files = inbox(DOWNLOADS)
-    batches = [(0, 1, 2), (500,), (560,), (530,), (590, 900), (470,), (870,), (840,)]
+    batches = [(0, 1, 2), (33, 500), (560,), (530,), (590, 900), (470,), (870,), (840,)]
     for age, minutes in enumerate(reversed(batches)):
         files.deliver(*offers(*minutes), years_old=age)
     job = senders.sender_bursts_job(files.stream(maxFilesPerTrigger="1"), store)
