@@ -52,6 +52,15 @@ def missing_from(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFr
     return rows.join(sieve(history.select(*keys), rows, keys), keys, "left_anti")
 
 
+def covering_filter(rows: DataFrame, column: str, max_values: int = 2_000) -> Column:
+    """A test that all `rows` pass and that a scan can use to skip most of a table in that order.
+
+    It names the values of a non-null column if they are few, and else lets everything through.
+    """
+    values = [value for (value,) in rows.select(column).distinct().take(max_values + 1)]
+    return F.col(column).isin(values) if len(values) <= max_values else F.lit(True)
+
+
 def _bit_address(hashed: Column) -> tuple[Column, Column]:
     word = F.shiftright(hashed, 6).bitwiseAND(SIEVE_WORDS - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))

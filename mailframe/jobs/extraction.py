@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import missing_from
@@ -33,10 +33,16 @@ def extract_pending(store: MailStore, matcher: Matcher = spaced_addresses) -> Da
 
 
 def extract_from(
-    store: MailStore, messages: DataFrame, matcher: Matcher = spaced_addresses
+    store: MailStore,
+    messages: DataFrame,
+    matcher: Matcher = spaced_addresses,
+    scope: Column | str = "true",
 ) -> DataFrame:
-    """Like `extract_pending` for a few stored messages, without shuffling the rest of the store."""
-    fields = missing_from(address_fields(messages), store.read(ADDRESSES), FIELD_KEY)
+    """Like `extract_pending` for a few stored messages, without shuffling the rest of the store.
+
+    `scope` is a test that all the messages pass; stored addresses that fail it are not looked at.
+    """
+    fields = missing_from(address_fields(messages), store.read(ADDRESSES).where(scope), FIELD_KEY)
     return store.append(ADDRESSES, extract_addresses(fields, matcher))
 
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import missing_from, sieve
@@ -72,15 +72,16 @@ def sync_in_steps(
 
 
 def store_new_messages(
-    attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE
+    attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE, scope: Column | str = "true"
 ) -> DataFrame:
     """Append the messages that the store lacks and return them; record failures as rejects.
 
     Keys are compared first, so that mail which is already stored is hardly ever parsed and raw
-    bytes are never shuffled.
+    bytes are never shuffled. `scope` is a test that all attempts pass; stored mail that fails it
+    is not looked at.
     """
     recent = with_clean_mailbox(arrived_since(attempts, since))
-    stored = store.read(MESSAGES)
+    stored = store.read(MESSAGES).where(scope)
     id_span = F.min("fetch_id").alias("first_id"), F.max("fetch_id").alias("last_id")
     offered = materialize(recent.groupBy(*KEY).agg(*id_span))
     wanted = materialize(missing_from(offered, clean_keys(stored), KEY))

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from mailframe.algorithms.joins import covering_filter
 from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_from, extract_pending
 from mailframe.jobs.sync import store_new_messages
@@ -19,10 +20,16 @@ def sync_job(
     matcher: Matcher = spaced_addresses,
 ) -> StreamJob:
     """End up with the tables of a batch sync. Messages and their addresses commit together."""
+
+    def store_batch(batch: DataFrame) -> None:
+        # Merged folders are in key order, so the parts that hold other accounts are skipped.
+        scope = covering_filter(batch, "account")
+        extract_from(store, store_new_messages(batch, store, since, scope), matcher, scope)
+
     return StreamJob(
         "sync",
         store,
         arrived_since(attempts, since),
-        lambda batch: extract_from(store, store_new_messages(batch, store, since), matcher),
+        store_batch,
         before_first_batch=lambda: extract_pending(store, matcher),
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.algorithms.joins import join_lookup
+from mailframe.algorithms.joins import covering_filter, join_lookup
 from mailframe.operators.addresses import ADDRESS_HEADERS, pending_keys
 from mailframe.operators.reports import sender_details
 from mailframe.operators.volumes import category_rollup, monthly_counts, monthly_trend
@@ -116,6 +116,13 @@ def test_joined_inputs_are_computed_once(plan_of, name):
     assert plan_of(name).count("SortMergeJoin") == 1
 
 
+def test_the_accounts_of_a_small_batch_reach_the_scan(spark, data_dirs):
+    messages = stored_mail(spark, data_dirs["small"])[0]
+    few, many = (covering_filter(messages, "account", limit) for limit in (100, 2))
+    assert "In(account" in physical_plan(messages.where(few))
+    assert messages.where(few).count() == messages.where(many).count() == messages.count()
+
+
 def test_the_start_date_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(internal_date,2015-04-01" in plan_of("new_messages")
 
