@@ -55,9 +55,9 @@ def robust_estimates(
     invertible when most of a group has one value, such as no symbols at all. `vectors` is read
     once per step, so pass a stored table.
     """
-    floor = np.diag(np.square(resolution))
+    floor, grid = np.diag(np.square(resolution)), np.divide(resolution, 2)
     concentrate = partial(_concentrated, floor=floor, support=support)
-    moving = materialize(_estimates(_quartiles(vectors, len(floor)), partial(_start, floor=floor)))
+    moving = materialize(_estimates(_histograms(vectors, grid), partial(_start, grid, floor)))
     settled = moving.limit(0)
     for _ in range(max_steps):
         stepped = materialize(_estimates(_binned_moments(vectors, moving, len(floor)), concentrate))
@@ -83,10 +83,16 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(f"abs({' + '.join(terms)})")
 
 
-def _quartiles(vectors: DataFrame, dimensions: int) -> DataFrame:
-    each = (f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75))" for i in range(dimensions))
-    quartiles = F.expr(f"array({', '.join(each)})")
-    return vectors.groupBy("group").agg(F.count("*").alias("size"), quartiles.alias("quartiles"))
+def _histograms(vectors: DataFrame, grid: np.ndarray) -> DataFrame:
+    """Per group, how many values of each coordinate lie nearest to each point of its grid."""
+    point = F.rint(F.col("value") / F.lit(grid.tolist())[F.col("axis")]).alias("point")
+    return (
+        vectors.select("group", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("group", "axis", point)
+        .count()
+        .groupBy("group")
+        .agg(F.collect_list(F.array("axis", "point", "count")).alias("histogram"))
+    )
 
 
 def _binned_moments(vectors: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
@@ -121,11 +127,16 @@ def _estimates(groups: DataFrame, estimate: Callable[[dict], tuple]) -> DataFram
     return groups.mapInArrow(per_batch, from_arrow_schema(_ESTIMATE))
 
 
-def _start(group: dict, floor: np.ndarray) -> tuple:
-    low, median, high = np.transpose(group["quartiles"])
+def _start(grid: np.ndarray, floor: np.ndarray, group: dict) -> tuple:
+    axes, points, counts = np.transpose(group["histogram"])
+    quartiles = [
+        np.quantile(points[rows], [0.25, 0.5, 0.75], weights=counts[rows], method="inverted_cdf")
+        for rows in (axes == axis for axis in range(len(grid)))
+    ]
+    low, median, high = np.transpose(quartiles) * grid
     # The nearer quartile gives the spread, because outliers may fill the further one.
     spread = 2 * np.minimum(median - low, high - median) / _NORMAL_IQR
-    return group["size"], median, np.diag(spread**2) + floor
+    return counts.sum() / len(grid), median, np.diag(spread**2) + floor
 
 
 def _concentrated(group: dict, floor: np.ndarray, support: float) -> tuple:
