@@ -1,7 +1,8 @@
 """A folder of Parquet tables that changes one whole commit at a time.
 
     ROOT/TABLE/WRITE_ID/            Parquet files of one write, never changed afterwards
-    ROOT/_versions/0000000007.json  the folders that make up each table after commit 7
+    ROOT/_versions/0000000007.json  the folders that make up each table after commit 7,
+                                    and the latest batch of each stream job
 
 Rows become visible only when a version file names their folder, so a job that stops at any point
 leaves the previous state whole. Nothing is overwritten or deleted. A store takes one writer at a
