@@ -13,7 +13,7 @@ No bucket is capped. Texts that fill a bucket without being near duplicates are
 each other, but by bit counts only, and spread over all tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,10 +63,12 @@ def near_duplicate_groups(
     copied = originals.where("copies > 1").select("set_digest", F.col("doc_id").alias("dst"))
     links = sketches.join(copied, "set_digest").select(F.col("doc_id").alias("src"), "dst")
 
-    seats = materialize(_seats(materialize(_candidates(originals, sizes)), sizes))
-    joined = _join_up_crowds(seats.where(F.col("size") > sizes.block_members), texts, minhash)
+    candidates = materialize(_candidates(originals, sizes))
+    confirm = partial(_confirmed_links, candidates=candidates, texts=texts, minhash=minhash)
+    seats = materialize(_seats(candidates, sizes))
+    joined = _join_up_crowds(seats.where(F.col("size") > sizes.block_members), confirm)
     remaining = materialize(_remaining_seats(seats.where("choice = 0"), joined, minhash, sizes))
-    links = links.union(joined).union(_confirmed_links(remaining, texts, minhash))
+    links = links.union(joined).union(confirm(remaining))
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return (
@@ -123,7 +125,8 @@ def _seats(candidates: DataFrame, sizes: WorkSizes) -> DataFrame:
 
     The documents that choose a bucket are spread at random over as many cells as they fill. Copies
     may be close to their original but not to each other, so the member that has most bucket mates
-    in all gets a further seat in every cell of a crowded bucket.
+    in all gets a further seat in every cell of a crowded bucket. Each `home` is filled from first
+    choices alone, since fewer homes mean fewer seats later.
     """
     is_crowded, is_chosen = F.col("size") > sizes.block_members, F.col("choice") < 2
     members = (
@@ -134,24 +137,26 @@ def _seats(candidates: DataFrame, sizes: WorkSizes) -> DataFrame:
     )
     layouts = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(is_chosen, F.col("cell_share")))).alias("cells"),
-        F.max(F.when(is_crowded, F.struct("mates", "doc_id", "signature", "size"))).alias("hub"),
+        F.ceil(F.sum(F.when(F.col("choice") == 0, F.col("cell_share")))).alias("homes"),
+        F.max(F.when(is_crowded, F.struct("mates", "doc_id", "size"))).alias("hub"),
     )
-    chosen = join_lookup(members.where(is_chosen), layouts, ["bucket"]).withColumn(
-        "place", F.pmod(F.xxhash64("doc_id", "bucket"), "cells")
+    lot = F.xxhash64("doc_id", "bucket")
+    chosen = join_lookup(members.where(is_chosen), layouts, ["bucket"]).withColumns(
+        {"place": F.pmod(lot, "cells"), "home": F.xxhash64("bucket", F.pmod(lot, "homes"))}
     )
     hubs = layouts.dropna(subset="hub").selectExpr(
         "bucket", "hub.*", "explode(sequence(0L, cells - 1)) AS place"
     )
     cell = F.xxhash64("bucket", "place").alias("cell")
     seated = chosen.unionByName(hubs, allowMissingColumns=True)
-    return seated.select("doc_id", "signature", "shared", "choice", "size", cell)
+    return seated.select("doc_id", "signature", "shared", "choice", "size", "home", cell)
 
 
-def _join_up_crowds(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _join_up_crowds(seats: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The `crowd` of each document that finds a near duplicate in one of its cells."""
     if seats.isEmpty():
         return seats.select("doc_id", F.col("doc_id").alias("crowd")).limit(0)
-    components = connected_components(_confirmed_links(seats, texts, minhash))
+    components = connected_components(confirm(seats))
     return components.select("node", "component").toDF("doc_id", "crowd")
 
 
@@ -163,14 +168,13 @@ def _remaining_seats(
     Each document has a home among similar ones, and a pair meets in the cell of its two homes. So
     a text travels once per neighbouring home, not once per partner or per band.
     """
-    placed = homes.withColumnRenamed("cell", "home").join(joined, "doc_id", "left")
+    placed = homes.join(joined, "doc_id", "left")
     row = F.struct("doc_id", "home", F.coalesce("crowd", "doc_id").alias("label"), "signature")
     members = placed.select(F.explode("shared.bucket").alias("bucket"), "crowd", row.alias("row"))
     tiles = _tiles(members, sizes.block_members)
     guests = tiles.mapInArrow(partial(_plausible_guests, minhash), "cell long, guests array<long>")
     everyone = F.array_distinct(F.flatten(F.collect_set("guests")))
-    seats = guests.groupBy("cell").agg(F.explode(everyone).alias("doc_id"))
-    return seats.join(homes.select("doc_id", "signature"), "doc_id")
+    return guests.groupBy("cell").agg(F.explode(everyone).alias("doc_id"))
 
 
 def _tiles(members: DataFrame, block_members: int) -> DataFrame:
@@ -244,9 +248,12 @@ def _guests_of_tiles(
     return pa.record_batch({"cell": cells, "guests": lists})
 
 
-def _confirmed_links(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirmed_links(
+    seats: DataFrame, candidates: DataFrame, texts: DataFrame, minhash: MinHash
+) -> DataFrame:
     """Bring texts to their cells, leaving most of the corpus unshuffled, and link them there."""
     wanted = sieve(texts, seats, ["doc_id"]).withColumn("text", valid_text("text"))
+    signed = wanted.join(candidates.select("doc_id", "signature"), "doc_id")
     min_estimate = minhash.min_estimate
 
     def links_of_cell(cell: pa.Table) -> pa.Table:
@@ -257,7 +264,7 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> Da
         first = doc_id[_first_reachable(linked)]
         return pa.table({"src": doc_id[first != doc_id], "dst": first[first != doc_id]})
 
-    cells = seats.select("doc_id", "cell", "signature").join(wanted, "doc_id").groupBy("cell")
+    cells = seats.select("doc_id", "cell").join(signed, "doc_id").groupBy("cell")
     return cells.applyInArrow(links_of_cell, "src long, dst long")
 
 

@@ -68,9 +68,9 @@ def test_groups_equal_those_of_all_pairs_however_the_work_is_cut(spark, size, si
 def test_a_crowd_that_is_close_only_to_its_original_costs_few_seats(spark, monkeypatch):
     seats, confirm = [], near_duplicates._confirmed_links
 
-    def counting(seated, *others):
+    def counting(seated, **others):
         seats.append(seated.count())
-        return confirm(seated, *others)
+        return confirm(seated, **others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
     original = numbered_words(0, 200)
