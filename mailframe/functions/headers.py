@@ -11,15 +11,19 @@ _INNER_BREAK = r"\r(?!\n)|\r?\n(?=[ \t])"
 _VALUE = rf"(?:[ \t\f\x0B]|{_INNER_BREAK})*+((?:[^\r\n]+|{_INNER_BREAK})*+)"
 
 
+def up_to_blank_line(raw: Column) -> Column:
+    """The part of a message that can hold its headers. The cut works on bytes, without decoding."""
+    top = F.substring_index(F.substring_index(raw.cast("string"), "\n\r\n", 1), "\n\n", 1)
+    return F.substr(raw, F.lit(1), F.octet_length(top) + 1)
+
+
 def header_block(raw: Column) -> Column:
     """A message's own header lines, each after a line break, with one character per byte.
 
     A leading mbox 'From ' line is skipped. The headers end at the first other line that is neither
     a header nor a continuation.
     """
-    # Cutting at a blank line works on bytes, and saves decoding the attachments.
-    top = F.substring_index(F.substring_index(raw.cast("string"), "\n\r\n", 1), "\n\n", 1)
-    text = F.concat(F.lit("\n"), bytes_as_text(F.substr(raw, F.lit(1), F.octet_length(top) + 1)))
+    text = F.concat(F.lit("\n"), bytes_as_text(up_to_blank_line(raw)))
     return F.regexp_extract(text, _HEADER_BLOCK, 1)
 
 

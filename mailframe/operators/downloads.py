@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import split_by_sieve
-from mailframe.functions.headers import header_block, header_value
+from mailframe.functions.headers import header_block, header_value, up_to_blank_line
 from mailframe.functions.mime import body_source, message_body, mime_parts
 from mailframe.functions.times import month_start
 from mailframe.operators.listings import with_clean_mailbox
@@ -45,6 +45,11 @@ def size_and_checksum() -> list[Column]:
     return [size.alias("num_bytes"), F.sha2("raw", 256).alias("sha256")]
 
 
+def without_bodies(attempts: DataFrame) -> DataFrame:
+    """The log as jobs that read only headers need it. A failed attempt keeps its null `raw`."""
+    return attempts.withColumn("raw", up_to_blank_line(F.col("raw")))
+
+
 def first_downloads(attempts: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per downloaded message: its clean key and `columns` of its winning attempt."""
     return first_attempts(attempt_values(attempts, *columns))
