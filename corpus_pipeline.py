@@ -3,8 +3,12 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the `documents` and
 `labels` tables. All but the last return rows of `docs` with the same columns, whatever their names.
 An empty table stays empty, and the docstrings say what happens to other odd rows.
+
+As a script, it keeps each stage's table in an output folder and resumes a run that was stopped.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.llm.near_duplicates import drop_near_duplicates
@@ -17,7 +21,9 @@ from mailframe.llm.queries import (
     word_tokenisation,
 )
 from mailframe.llm.secret_scan import calibrate_scanner, redact_secrets
+from mailframe.llm.stages import run_stages
 from mailframe.llm.toxicity import drop_toxic
+from mailframe.session import build_session
 from mailframe.sources.scratch import materialize
 
 
@@ -77,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a shared folder; name it again to resume a run")
+    options = parser.parse_args()
+    for result in run_stages(build_session(), STAGES, options.data_dir, options.output_dir):
+        print(f"{result.name}: {result.rows:,} rows in {result.path}")
+
+
+if __name__ == "__main__":
+    main()
