@@ -92,7 +92,8 @@ def test_an_unreadable_arrival_is_a_fault_of_that_run_only(spark, store, tmp_pat
 
 
 def test_a_stopped_first_load_resumes_after_its_last_portion(spark, store, tmp_path):
-    server = FakeServer({"ann": {"Inbox": (1, dict.fromkeys(range(10), (JUNE, HELLO)))}}, tmp_path)
+    inbox = dict.fromkeys(range(1, 11), (JUNE, HELLO))
+    server = FakeServer({"ann": {"Inbox": (1, inbox)}}, tmp_path)
 
     class StoppedAtSecondPortion(ImapServers):
         def download(self, accounts, wanted):
@@ -106,7 +107,7 @@ def test_a_stopped_first_load_resumes_after_its_last_portion(spark, store, tmp_p
     assert store.read(MESSAGES).count() == 5
 
     run_sync(store, server, "ann")
-    assert sorted(map(int, server.noted("fetch"))) == list(range(10))
+    assert sorted(map(int, server.noted("fetch"))) == list(inbox)
     assert store.read(ADDRESSES).count() == 10
 
 
