@@ -32,6 +32,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give tiny but slow rows, which Spark would lump together by their size."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0

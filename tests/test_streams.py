@@ -12,7 +12,7 @@ from mailframe.jobs.curation import merge_label_edits
 from mailframe.schemas import ADDRESSES, DOWNLOADS, HOSTS, LABEL_EDITS, MANIFEST, MESSAGES, REJECTS
 from mailframe.sources.store import MailStore
 from mailframe.streaming import hosts, listings, senders
-from mailframe.streaming.runner import StreamJob, read_arrivals
+from mailframe.streaming.runner import StreamJob, default_state_partitions, read_arrivals
 from mailframe.streaming.sync import sync_job
 from tests.support.rows import (
     NOON,
@@ -194,3 +194,10 @@ def test_upserts_shed_outdated_revisions(spark, store):
         volume.upsert(store, frame(spark, volume.table, [row]))
     assert bag(volume.read(store), ["account", "num_messages"]) == bag([("ann", 3), ("bob", 1)])
     assert store.read(volume.table).count() == 3
+
+
+@pytest.mark.parametrize(
+    "master, cores, partitions", [("local[4]", 4, 4), ("yarn", 2, 200), ("yarn", 4_000, 4_000)]
+)
+def test_a_cluster_that_starts_small_leaves_room_for_state_to_grow(master, cores, partitions):
+    assert default_state_partitions(master, cores) == partitions
