@@ -55,3 +55,31 @@ WITH RECURSIVE words AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+# The result of `benchmark_matches`, by scoring every pair of item and document on its own.
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM texts, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS found(term)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+        sum(tf) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT * (1000000000 * postings.tf
+            // (1000 * postings.tf + 20 * (50 + 50 * length * n_documents // n_terms)))) AS score
+    FROM terms JOIN postings USING (term), corpus WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

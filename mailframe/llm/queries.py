@@ -1,8 +1,8 @@
 """Each operator with its production settings, over the tables in one folder.
 
-The folder holds `documents.parquet` and `labels.parquet` (`doc_id`, and `quality` and `toxic` as 0
-or 1). Vocabulary files are read from `tokenizer_dir`, or else from the folder that the environment
-variable TOKENIZER_DIR names.
+The folder holds `documents.parquet`, `labels.parquet` (`doc_id`, and `quality` and `toxic` as 0 or
+1), `benchmark.parquet` and `conversations.parquet`. Vocabulary files are read from `tokenizer_dir`,
+or else from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 import os
@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailframe.llm.best_fit import pack_whole_documents
 from mailframe.llm.grading import fit_grades, grade_documents
 from mailframe.llm.languages import fit_languages, identify_languages
+from mailframe.llm.lexical_search import search
 from mailframe.llm.minhash import MinHash
 from mailframe.llm.near_duplicates import near_duplicate_groups
 from mailframe.llm.packing import Tokenisation, pack_documents
@@ -28,6 +30,8 @@ from mailframe.sources.tables import read_parquet
 
 DOCUMENTS = Table.of("documents", doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
 LABELS = Table.of("labels", doc_id=LONG, quality=LONG, toxic=LONG)
+BENCHMARK = Table.of("benchmark", item_id=LONG, text=TEXT)
+CONVERSATIONS = Table.of("conversations", conv_id=LONG, turn=LONG, role=TEXT, text=TEXT)
 SHARDS = 64
 
 # Spark's default batches suit short rows. With whole documents they take hundreds of megabytes.
@@ -57,6 +61,10 @@ def word_tokenisation(tokenizer_dir: str | None = None) -> Tokenisation:
     return Tokenisation(_vocabulary("word_bpe_49k.json", tokenizer_dir), end_id=1, by_word=True)
 
 
+def byte_tokenisation(tokenizer_dir: str | None = None) -> Tokenisation:
+    return Tokenisation(_vocabulary("byte_bpe_50k.json", tokenizer_dir), end_id=0)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, having learned from four fifths of the labels."""
     score = toxicity_model(spark, data_dir).score().alias("score")
@@ -133,6 +141,22 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=2))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item, and list each item's fifty best."""
+    items = read_parquet(spark, BENCHMARK, f"{data_dir}/benchmark.parquet")
+    return search(read_documents(spark, data_dir), items)
+
+
+def whole_document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents, cutting only the overlong, and list each piece with a checksum."""
+    pieces = pack_whole_documents(read_documents(spark, data_dir), byte_tokenisation(tokenizer_dir))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
 def _label_held_out() -> Column:
     return in_fold(5, 0).alias("held_out")
 

@@ -88,6 +88,6 @@ def vocabulary_file(name: str) -> str:
 
 def run_sql(statement: str, data_dir: str) -> list[tuple]:
     connection = duckdb.connect()
-    for table in ("documents", "labels"):
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection.sql(statement).fetchall()
