@@ -2,7 +2,7 @@
 
     ROOT/TABLE/WRITE_ID/            Parquet files of one write, never changed afterwards
     ROOT/_versions/0000000007.json  the folders that make up each table after commit 7,
-                                    and the latest batch of each stream job
+                                    and how far the jobs that follow them have come
 
 Rows become visible only when a version file names their folder, so a job that stops at any point
 leaves the previous state whole. Nothing is overwritten or deleted. A store takes one writer at a
@@ -13,25 +13,33 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.schemas import ADDRESSES, HOSTS, KEY, MESSAGES, REJECTS, Table
 from mailframe.sources.folders import Folder
-from mailframe.sources.tables import read_parquet, write_parquet
+from mailframe.sources.tables import BY_MONTH, Period, read_parquet, write_parquet
 
 CORE_TABLES = (MESSAGES, ADDRESSES, HOSTS, REJECTS)
 MAX_FOLDERS = 16
 
-# The entry of a version file that holds each stream job's latest batch instead of a table.
-_BATCHES = "_batches"
+# The entries of a version file that are no tables.
+_BATCHES, _BOOKMARKS = "_batches", "_bookmarks"
 
 
 class StoreError(RuntimeError):
     """The store, or one of its tables, is not in the state that a job needs."""
 
 
+class Bookmark(NamedTuple):
+    """What a job noted when it had read all of a table, and the folders appended since."""
+
+    note: Any
+    unread: list[str]
+
+
 class MailStore:
     """A handle on the latest version of a store. Get one from `create` or `open`."""
 
@@ -73,9 +81,9 @@ class MailStore:
 
     @classmethod
     def open_or_create(
-        cls, spark: SparkSession, root: str, starting_from: Mapping[Table, list[str]]
+        cls, spark: SparkSession, root: str, starting_from: Mapping[Table, list[str]] | None = None
     ) -> "MailStore":
-        """`create`, unless a run that was stopped has already done so."""
+        """`create`, unless an earlier run has already done so."""
         store = cls(spark, root)
         return store if store.version else cls.create(spark, root, starting_from)
 
@@ -109,15 +117,20 @@ class MailStore:
         """The core tables, and those that jobs have written beside them."""
         found = {table.name: table for table in CORE_TABLES}
         for name, folders in self._folders.items():
-            if folders and name not in (*found, _BATCHES):
+            if folders and name not in (*found, _BATCHES, _BOOKMARKS):
                 found[name] = Table(name, self.spark.read.parquet(self._resolve(folders[0])).schema)
         return list(found.values())
 
     def declare(self, *tables: Table) -> None:
         """Add those of the tables that the store lacks, without rows."""
+        self.clear(*(table for table in tables if not self.has(table)))
+
+    def clear(self, *tables: Table) -> None:
+        """Let the tables have no rows, whether or not the store had them."""
         with self.transaction():
             for table in tables:
-                self._folders.setdefault(table.name, [])
+                self._folders[table.name] = []
+                self._put_bookmarks(table, {})
 
     def paths(self, table: Table) -> list[str]:
         """Where the table's rows are now. Its other folders belong to earlier versions."""
@@ -125,10 +138,10 @@ class MailStore:
             raise StoreError(f"The store at {self.root} has no table {table.name}.")
         return [self._resolve(folder) for folder in self._folders[table.name]]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned DataFrame."""
+    def read(self, table: Table, period: Period = Period()) -> DataFrame:
+        """The table, or its mail of a period, as it is now. Later commits do not change it."""
         try:
-            return read_parquet(self.spark, table, *self.paths(table))
+            return read_parquet(self.spark, table, *self.paths(table), period=period)
         except AnalysisException as error:
             raise StoreError(f"Cannot read table {table.name} at {self.root}: {error}") from error
 
@@ -151,8 +164,9 @@ class MailStore:
         """Merge the folders left by many appends into evenly sized files.
 
         Mail is laid out in key order, so that a filter on account or folder skips most of them.
+        Messages also get a folder per month of arrival.
         """
-        self.replace(table, _laid_out(self.read(table)))
+        self._merge(table, keep=0)
 
     def merge_recent(
         self,
@@ -160,20 +174,11 @@ class MailStore:
         max_folders: int = MAX_FOLDERS,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """If the table has too many folders, merge its newest ones, passing them through `combine`.
-
-        An older folder joins in only once the newer ones have reached half its size, so each row
-        is rewritten just a few times however many appends follow.
-        """
+        """If the table has too many folders, merge the newest, passing them through `combine`."""
         paths = self.paths(table)
-        if len(paths) <= max_folders:
-            return
-        sizes = [Folder(self.spark.sparkContext, path).size() for path in paths]
-        keep = max_folders - 1
-        while keep and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
-            keep -= 1
-        merged = (combine or _laid_out)(read_parquet(self.spark, table, *paths[keep:]))
-        self._write(table, merged, kept=self._folders[table.name][:keep])
+        if len(paths) > max_folders:
+            sizes = [Folder(self.spark.sparkContext, path).size() for path in paths]
+            self._merge(table, kept_in_merge(sizes, max_folders), combine)
 
     def crowded_tables(self, max_folders: int) -> list[Table]:
         """The tables that have more than so many folders."""
@@ -188,18 +193,52 @@ class MailStore:
         with self.transaction():
             self._folders[_BATCHES] = self._folders.get(_BATCHES, {}) | {job: batch}
 
-    def register_views(self) -> None:
-        """Make all tables available to `spark.sql` under their names."""
+    def bookmark(self, table: Table, job: str) -> Bookmark | None:
+        """None if the job left no bookmark, or rows that it had read were rewritten since."""
+        if mark := self._bookmarks(table).get(job):
+            return Bookmark(mark["note"], self.paths(table)[mark["folders"] :])
+        return None
+
+    def set_bookmark(self, table: Table, job: str, note: Any = None) -> None:
+        """Record that the job has read the whole table, with a note that JSON can hold."""
+        mark = {"folders": len(self.paths(table)), "note": note}
+        self._put_bookmarks(table, self._bookmarks(table) | {job: mark})
+
+    def register_views(self, period: Period = Period()) -> None:
+        """Make all tables available to `spark.sql`, with only the messages of the period."""
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.name)
+            rows = self.read(table, period) if table == MESSAGES else self.read(table)
+            rows.createOrReplaceTempView(table.name)
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+    def _merge(self, table: Table, keep: int, combine: Callable | None = None) -> None:
+        """A job that had read every row before a plain merge has still read every row after it."""
+        folders, marks = self._folders[table.name], self._bookmarks(table)
+        rows = read_parquet(self.spark, table, *self.paths(table)[keep:])
+        with self.transaction():
+            if table == MESSAGES:
+                self._write(table, rows, folders[:keep], BY_MONTH)
+            else:
+                self._write(table, (combine or _laid_out)(rows), folders[:keep])
+            for job, mark in marks.items():
+                if mark["folders"] == len(folders) and not combine:
+                    self.set_bookmark(table, job, mark["note"])
+
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], layout: str = "") -> DataFrame:
+        folder = f"{table.name}/{uuid.uuid4().hex}{layout}"
         write_parquet(rows, table, self._resolve(folder))
         with self.transaction():
             self._folders[table.name] = [*kept, folder]
+            if marks := self._bookmarks(table).items():
+                self._put_bookmarks(table, {j: m for j, m in marks if m["folders"] <= len(kept)})
         return read_parquet(self.spark, table, self._resolve(folder))
 
+    def _bookmarks(self, table: Table) -> dict[str, dict]:
+        return self._folders.get(_BOOKMARKS, {}).get(table.name, {})
+
+    def _put_bookmarks(self, table: Table, marks: dict[str, dict]) -> None:
+        with self.transaction():
+            self._folders[_BOOKMARKS] = self._folders.get(_BOOKMARKS, {}) | {table.name: marks}
+
     def _resolve(self, folder: str) -> str:
         """Own folders are recorded relative to the root, so that a store can be moved."""
         return folder if ":" in folder else f"{self.root}/{folder}"
@@ -215,6 +254,18 @@ class MailStore:
         self.version += 1
 
 
+def kept_in_merge(sizes: list[int], max_parts: int) -> int:
+    """How many of the oldest parts to leave alone when the others are merged into one.
+
+    An older part joins in only once the newer ones have reached half its size, so each row is
+    rewritten just a few times however many appends follow.
+    """
+    keep = max_parts - 1
+    while keep and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
+        keep -= 1
+    return keep
+
+
 def _laid_out(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*KEY) if set(KEY) <= set(rows.columns) else rows.hint("rebalance")
 

@@ -1,19 +1,73 @@
 """Parquet in and out, always under a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import reduce
 
-from mailframe.schemas import Table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mailframe.functions.times import time_literal
+from mailframe.schemas import INT, KEY, Table
 
-def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Read files or folders as the table. No paths give no rows."""
-    if not paths:
+# A folder whose name ends like this has a subfolder per month of arrival, such as `month=201606`.
+BY_MONTH = "-by-month"
+
+
+@dataclass(frozen=True)
+class Period:
+    """The arrivals from the day `start` on and before the day `end`.
+
+    Either may be open. Undated mail belongs only to the period in which both are.
+    """
+
+    start: date | None = None
+    end: date | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        arrival = F.col("internal_date")
+        rows = rows.where(arrival >= time_literal(self.start)) if self.start else rows
+        return rows.where(arrival < time_literal(self.end)) if self.end else rows
+
+    def touches(self, month: Column) -> Column:
+        if not (self.start or self.end):
+            return F.lit(True)
+        days = self.start or date.min, self.end - timedelta(days=1) if self.end else date.max
+        return month.between(*(100 * day.year + day.month for day in days))
+
+
+def read_parquet(
+    spark: SparkSession, table: Table, *paths: str, period: Period = Period()
+) -> DataFrame:
+    """Read files or folders as the table. No paths give no rows.
+
+    Of a folder that is laid out by month, only the months of the `period` are opened.
+    """
+    monthly = [path for path in paths if path.endswith(BY_MONTH)]
+    scans = [_read_months(spark, table, monthly, period)] if monthly else []
+    if plain := [path for path in paths if path not in monthly]:
+        scans.append(spark.read.schema(table.schema).parquet(*plain))
+    if not scans:
         # The limit lets the optimizer see that the table is empty and plan accordingly.
         return spark.createDataFrame([], table.schema).limit(0)
-    return spark.read.schema(table.schema).parquet(*paths)
+    return period.of(reduce(DataFrame.unionByName, scans))
 
 
 def write_parquet(rows: DataFrame, table: Table, path: str) -> DataFrame:
-    """Write the table's columns to a path that must not exist yet, and return what was written."""
-    rows.select(*table.columns).to(table.schema).write.mode("errorifexists").parquet(path)
+    """Write the table's columns to a path that must not exist yet, and return what was written.
+
+    A folder by month is sorted by month and key, so a busy month is shared among many tasks.
+    """
+    rows, folders = rows.select(*table.columns).to(table.schema), []
+    if path.endswith(BY_MONTH):
+        month, folders = 100 * F.year("internal_date") + F.month("internal_date"), ["month"]
+        rows = rows.withColumn("month", month).orderBy("month", *KEY)
+    rows.write.mode("errorifexists").partitionBy(folders).parquet(path)
     return read_parquet(rows.sparkSession, table, path)
+
+
+def _read_months(spark: SparkSession, table: Table, paths: list[str], period: Period) -> DataFrame:
+    schema = table.schema[:].add("month", INT)
+    # Without this option, Spark refuses to find partitions under more than one folder.
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*paths).where(period.touches(F.col("month"))).drop("month")
