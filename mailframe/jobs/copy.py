@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from mailframe.algorithms.portions import portions_in_order
 from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_pending
-from mailframe.jobs.rejects import update_rejects
-from mailframe.operators.downloads import NO_CONTENT, parse_messages
-from mailframe.operators.listings import DEFAULT_SINCE, flag_new, folder_sync_stats, listed_messages
-from mailframe.schemas import FOLDER, KEY, LONG, MESSAGES, TEXT, Table
-from mailframe.sources.imap import ImapServers
+from mailframe.jobs.intake import store_first_attempts
+from mailframe.operators.downloads import NO_CONTENT, parse_attempts
+from mailframe.operators.listings import DEFAULT_SINCE, folder_sync_stats, listed_messages
+from mailframe.schemas import FOLDER, KEY, LONG, MESSAGES, REJECTS, TEXT, Table
+from mailframe.sources.imap import CURSORS, ImapServers
+from mailframe.sources.key_index import KeyIndex
 from mailframe.sources.scratch import materialize
 from mailframe.sources.servers import MailServers
 from mailframe.sources.store import MailStore
@@ -43,10 +44,10 @@ def copy_new_mail(
     A failed download becomes a reject and is asked for again by the next run. A long first load
     can be committed in several `portions`, so that a stop costs only one.
     """
-    stored, start = store.read(MESSAGES), store.version
-    folders = servers.folders(accounts)
-    listed = listed_messages(servers.search(accounts, folders, since), since)
-    flagged = materialize(flag_new(listed, stored))
+    start, folders = store.version, servers.folders(accounts)
+    listed = materialize(listed_messages(servers.search(accounts, folders, since), since))
+    with KeyIndex(store).lookup(listed) as flagged:
+        flagged = materialize(flagged)
     stats = store.replace(FOLDER_STATS, folder_sync_stats(folders, flagged))
     for wanted in portions_in_order(flagged.where("is_new"), "uid", portions):
         _store_downloads(store, wanted, servers.download(accounts, wanted))
@@ -60,26 +61,35 @@ def sync_accounts(
     since: date = DEFAULT_SINCE,
     portions: int = 1,
     matcher: Matcher = spaced_addresses,
+    rescan: bool = False,
 ) -> DataFrame:
     """Copy new mail from live accounts and extract its addresses.
 
     Returns per folder the messages matching, new and copied. A folder in which anything could not
     be listed, dated or downloaded shows one `error` there and all in SERVER_FAULTS, and holds up no
     other. An account that cannot be listed at all has one such row with a null mailbox.
+
+    A folder is searched only from the uid at which its last complete search ended, and for its
+    rejects, and only that mail counts as matching. All of it is searched if it was renumbered, if
+    `since` is earlier than it was then, or if `rescan` is set.
     """
+    store.declare(CURSORS)
+    saved = store.read(CURSORS)
+    servers.resume(saved.where((F.col("since") <= since) & F.lit(not rescan)), store.read(REJECTS))
     report = copy_new_mail(accounts, store, servers, since, portions)
-    faults = store.replace(SERVER_FAULTS, servers.faults())
+    with store.transaction():
+        faults, moved = store.replace(SERVER_FAULTS, servers.faults()), servers.cursors()
+        store.replace(CURSORS, saved.join(moved, FOLDER, "left_anti").unionByName(moved))
     extract_pending(store, matcher)
     return _folder_outcomes(report, faults)
 
 
 def _store_downloads(store: MailStore, wanted: DataFrame, attempts: DataFrame) -> None:
     """The arrival time comes from the listing, which is what the date filter went by."""
-    messages = parse_messages(attempts).drop("internal_date").join(wanted, KEY)
     causes = attempts.where(F.col("error").isNotNull()).select(*KEY, "error").dropDuplicates(KEY)
     tried = wanted.join(causes, KEY, "left").fillna({"error": NO_CONTENT})
-    with store.transaction():
-        update_rejects(store, tried, store.append(MESSAGES, messages))
+    listed = tried.withColumnRenamed("internal_date", "listed_date")
+    store_first_attempts(store, listed, materialize(parse_attempts(attempts)))
 
 
 def _folder_outcomes(report: CopyReport, faults: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Filling the address table from the stored headers."""
+"""Filling the address table from the stored headers.
+
+A field is pending if it has no address row. Finding all such fields takes a pass over both tables,
+so each run leaves bookmarks in its commit, and the next one reads only the messages appended since.
+The full pass is made again if anything else has changed the tables, or the pattern is another.
+"""
 
 import logging
+import re
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.algorithms.joins import missing_from
 from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.operators.addresses import (
     ADDRESS_HEADERS,
@@ -13,37 +19,65 @@ from mailframe.operators.addresses import (
     address_fields,
     extract_addresses,
     fields_with_keys,
-    pending_keys,
+    unsettled_keys,
 )
-from mailframe.schemas import ADDRESSES, MESSAGES
+from mailframe.schemas import ADDRESSES, KEY_TYPES, MESSAGES, TEXT, Table
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
+from mailframe.sources.tables import read_parquet
+
+# Fields that have address rows but no message. Should it be stored later, they are not pending.
+ORPHAN_FIELDS = Table.of("orphan_fields", **KEY_TYPES, source_field=TEXT)
+
+_READER = "extraction"
 
 log = logging.getLogger(__name__)
 
 
-def extract_pending(store: MailStore, matcher: Matcher = spaced_addresses) -> DataFrame:
-    """Append the addresses of every field that has none yet, in one commit; return them."""
-    messages = store.read(MESSAGES)
-    pending = materialize(pending_keys(messages, store.read(ADDRESSES)))
-    added = store.append(ADDRESSES, extract_addresses(fields_with_keys(messages, pending), matcher))
+def extract_pending(
+    store: MailStore, matcher: Matcher = spaced_addresses, rescan: bool = False
+) -> DataFrame:
+    """Append the addresses of every field that has none yet, in one commit; return them.
+
+    Set `rescan` for a full pass whatever the bookmarks say, as after a change to linked files.
+    """
+    pattern = _fingerprint(matcher)
+    unread = None if rescan else _unread_messages(store, pattern)
+    if unread == []:
+        log.info("No message was stored since the last extraction")
+        return read_parquet(store.spark, ADDRESSES)
+
+    with store.transaction():
+        if unread:
+            messages = read_parquet(store.spark, MESSAGES, *unread)
+            orphans = store.read(ORPHAN_FIELDS)
+            fields = pending = address_fields(messages).join(orphans, FIELD_KEY, "left_anti")
+        else:
+            messages = store.read(MESSAGES)
+            unsettled = materialize(unsettled_keys(messages, store.read(ADDRESSES)))
+            store.replace(ORPHAN_FIELDS, unsettled.where("NOT is_pending"))
+            pending = unsettled.where("is_pending")
+            fields = fields_with_keys(messages, pending)
+        added = store.append(ADDRESSES, extract_addresses(fields, matcher))
+        for table in (MESSAGES, ADDRESSES):
+            store.set_bookmark(table, _READER, pattern)
     if log.isEnabledFor(logging.INFO):
         _log_totals(pending, added)
     return added
 
 
-def extract_from(
-    store: MailStore,
-    messages: DataFrame,
-    matcher: Matcher = spaced_addresses,
-    scope: Column | str = "true",
-) -> DataFrame:
-    """Like `extract_pending` for a few stored messages, without shuffling the rest of the store.
+def _unread_messages(store: MailStore, pattern: str) -> list[str] | None:
+    """The only folders in which this pattern can find a pending address, if that is known."""
+    messages, addresses = (store.bookmark(table, _READER) for table in (MESSAGES, ADDRESSES))
+    if messages and addresses and messages.note == pattern and not addresses.unread:
+        return messages.unread
+    return None
 
-    `scope` is a test that all the messages pass; stored addresses that fail it are not looked at.
-    """
-    fields = missing_from(address_fields(messages), store.read(ADDRESSES).where(scope), FIELD_KEY)
-    return store.append(ADDRESSES, extract_addresses(fields, matcher))
+
+def _fingerprint(matcher: Matcher) -> str:
+    """A hash of the matcher's expression, less the running numbers of its lambda variables."""
+    expression = re.sub(r"\b([xyz])_\d+\b", r"\1", str(matcher(F.col("field"))))
+    return sha256(expression.encode()).hexdigest()
 
 
 def _log_totals(fields: DataFrame, added: DataFrame) -> None:

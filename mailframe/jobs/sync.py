@@ -2,7 +2,8 @@
 
 Nothing but the store itself records progress: a message is new if its key is missing, and a field
 is pending if it has no address row. So late mail is picked up whatever its age, and a stopped run
-is finished by running it again.
+is finished by running it again. After the first, a run reads the keys of its log, their buckets of
+the key index and its new mail, but neither the earlier messages nor their addresses.
 """
 
 import logging
@@ -10,24 +11,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from mailframe.algorithms.joins import missing_from, sieve
 from mailframe.algorithms.portions import portions_in_order
 from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_pending
-from mailframe.jobs.rejects import update_rejects
-from mailframe.operators.downloads import NO_CONTENT, parse_messages
-from mailframe.operators.listings import (
-    DEFAULT_SINCE,
-    arrived_since,
-    clean_keys,
-    with_clean_mailbox,
-)
-from mailframe.schemas import KEY, MESSAGES
-from mailframe.sources.scratch import materialize
+from mailframe.jobs.intake import new_attempts, store_first_attempts
+from mailframe.operators.downloads import parse_attempts
+from mailframe.operators.listings import DEFAULT_SINCE, arrived_since
+from mailframe.schemas import MESSAGES
+from mailframe.sources.key_index import KeyIndex
+from mailframe.sources.scratch import materialize, short_lived_scratch
 from mailframe.sources.store import MailStore
+from mailframe.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -72,27 +68,14 @@ def sync_in_steps(
 
 
 def store_new_messages(
-    attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE, scope: Column | str = "true"
+    attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE
 ) -> DataFrame:
     """Append the messages that the store lacks and return them; record failures as rejects.
 
-    Keys are compared first, so that mail which is already stored is hardly ever parsed and raw
-    bytes are never shuffled. `scope` is a test that all attempts pass; stored mail that fails it
-    is not looked at.
+    Keys are compared first, so that mail which is already stored is hardly ever parsed.
     """
-    recent = with_clean_mailbox(arrived_since(attempts, since))
-    stored = store.read(MESSAGES).where(scope)
-    id_span = F.min("fetch_id").alias("first_id"), F.max("fetch_id").alias("last_id")
-    offered = materialize(recent.groupBy(*KEY).agg(*id_span))
-    wanted = materialize(missing_from(offered, clean_keys(stored), KEY))
-    first_id, last_id = wanted.agg(F.min("first_id"), F.max("last_id")).first()
-    if first_id is None:
-        return stored.limit(0)
-
-    # The range lets the scan skip the parts of a log that hold only stored mail.
-    likely = sieve(recent.where(F.col("fetch_id").between(first_id, last_id)), wanted, KEY)
-    messages = parse_messages(likely).join(wanted, KEY)
-    with store.transaction():
-        added = store.append(MESSAGES, messages)
-        update_rejects(store, wanted.withColumn("error", F.lit(NO_CONTENT)), added)
-    return added
+    with short_lived_scratch(store.spark):
+        if new := new_attempts(arrived_since(attempts, since), KeyIndex(store)):
+            wanted, likely = new
+            return store_first_attempts(store, wanted, materialize(parse_attempts(likely)))
+    return read_parquet(store.spark, MESSAGES)

@@ -27,20 +27,25 @@ def address_fields(messages: DataFrame) -> DataFrame:
 
 
 def pending_keys(messages: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The fields without an address row, by key alone. One with no address stays pending for good.
+    """The keys of the fields without an address row. One with no address stays pending for good."""
+    return unsettled_keys(messages, addresses).where("is_pending").select(*FIELD_KEY)
+
+
+def unsettled_keys(messages: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The fields without an address row (`is_pending`), and those with rows but no message.
 
     Only each message's key and a few flags are shuffled, never a header.
     """
     filled = [(F.col(column) != "").alias(field) for field, column in ADDRESS_HEADERS.items()]
     settled = [F.when(F.col("source_field") == field, False) for field in ADDRESS_HEADERS]
     return (
-        messages.select(*KEY, *filled)
-        .union(addresses.select(*KEY, *settled))
+        messages.select(*KEY, F.lit(False).alias("is_orphan"), *filled)
+        .union(addresses.select(*KEY, F.lit(True), *settled))
         .groupBy(*KEY)
-        .agg(*(F.bool_and(field).alias(field) for field in ADDRESS_HEADERS))
-        .unpivot(KEY, list(ADDRESS_HEADERS), "source_field", "is_pending")
-        .where("is_pending")
-        .select(*FIELD_KEY)
+        .agg(*(F.bool_and(flag).alias(flag) for flag in ("is_orphan", *ADDRESS_HEADERS)))
+        .unpivot([*KEY, "is_orphan"], list(ADDRESS_HEADERS), "source_field", "is_pending")
+        .where("is_pending != is_orphan")
+        .select(*FIELD_KEY, "is_pending")
     )
 
 

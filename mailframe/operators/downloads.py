@@ -39,10 +39,10 @@ def stored_header(column: str) -> Column:
     return header(STORED_HEADERS[column]).alias(column)
 
 
-def size_and_checksum() -> list[Column]:
-    """`num_bytes` and `sha256` of the raw mail."""
-    size = F.octet_length("raw").cast("long")
-    return [size.alias("num_bytes"), F.sha2("raw", 256).alias("sha256")]
+def size_and_checksum(data: str = "raw") -> list[Column]:
+    """`num_bytes` and `sha256` of the raw mail, or of another column of bytes."""
+    size = F.octet_length(data).cast("long")
+    return [size.alias("num_bytes"), F.sha2(data, 256).alias("sha256")]
 
 
 def without_bodies(attempts: DataFrame) -> DataFrame:
@@ -93,9 +93,14 @@ def message_contents() -> list[Column]:
     return [value.alias(name) for name, value in (headers | {"body": message_body("raw")}).items()]
 
 
+def parse_attempts(attempts: DataFrame) -> DataFrame:
+    """Every successful `attempt` with the columns of the message table. Nothing is shuffled."""
+    return attempt_values(attempts, "internal_date", *message_contents())
+
+
 def parse_messages(attempts: DataFrame) -> DataFrame:
     """Downloaded mail as rows of the message table. Unused columns are never computed."""
-    return first_downloads(attempts, "internal_date", *message_contents()).select(*MESSAGES.columns)
+    return first_attempts(parse_attempts(attempts)).select(*MESSAGES.columns)
 
 
 def part_inventory(attempts: DataFrame) -> DataFrame:

@@ -22,66 +22,108 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from mailframe.functions.times import MONTHS, sent_time
 from mailframe.operators.downloads import NO_CONTENT
 from mailframe.operators.listings import open_folders
-from mailframe.schemas import BYTES, EPOCH, FOLDER, KEY, LONG, TEXT
+from mailframe.schemas import BYTES, DAY, EPOCH, FOLDER, KEY, LONG, REJECTS, TEXT, Table
 from mailframe.session import task_count
-from mailframe.sources.imap_session import Command, Login, Session
+from mailframe.sources.imap_session import Command, Login, Record, Session
 from mailframe.sources.scratch import materialize
+from mailframe.sources.tables import read_parquet
+
+# Per folder: every message below `next_uid` that arrived from `since` on is stored or rejected.
+CURSORS = Table.of(
+    "folder_cursors", account=TEXT, mailbox=TEXT, uidvalidity=LONG, next_uid=LONG, since=DAY
+)
+
+# Groups the requests for one folder into those that a single command answers.
+Calls = Callable[[Session, Iterator[Record]], Iterator[Sequence[Record]]]
 
 _GREATEST_UID = 2**32 - 1
 
 
 @dataclass
 class ImapServers:
-    """The `MailServers` reached through `login`, which is called on the executors."""
+    """The `MailServers` reached through `login`, which is called on the executors.
+
+    A fetch asks for at most `messages_per_fetch` messages, whose sizes as the server states them
+    add up to at most `bytes_per_fetch`. A larger message, or one of unknown size, comes alone.
+    """
 
     login: Login
     max_connections: int = 4
     messages_per_search: int = 20_000
-    messages_per_fetch: int = 25
+    messages_per_fetch: int = 500
+    bytes_per_fetch: int = 2**23
     retry_waits: Sequence[float] = (1.0, 5.0, 30.0)
     _faults: list[DataFrame] = field(default_factory=list, init=False, repr=False)
+    _resumed: tuple[DataFrame, ...] = field(default=(), init=False, repr=False)
+
+    def resume(self, cursors: DataFrame, retries: DataFrame) -> None:
+        """Let the next run skip the uids below the CURSORS, apart from the keys in `retries`."""
+        self._resumed = cursors, retries
 
     def folders(self, accounts: DataFrame) -> DataFrame:
         """Listing the folders begins a run, so the faults of an earlier one are forgotten."""
         self._faults.clear()
+        afresh = (read_parquet(accounts.sparkSession, table) for table in (CURSORS, REJECTS))
+        (cursors, self._retries), self._resumed = self._resumed or afresh, ()
+
         requests = accounts.select("account", F.lit(None).cast(TEXT).alias("mailbox"))
         replies = self._ask(accounts, requests, Session.list_folders, list_reply=TEXT)
         names = open_folders(self._answered(replies).withColumn("uidvalidity", F.lit(0)))
+        known = cursors.selectExpr(*FOLDER, "uidvalidity AS known_epoch", "next_uid AS known_up_to")
         requests = names.select(*FOLDER, F.lit(self.messages_per_search).alias("page_size"))
-        described = {"uidvalidity": LONG, "page_starts": ArrayType(LONG)}
+        requests = requests.join(known, FOLDER, "left")
+        described = {"uidvalidity": LONG, "next_uid": LONG, "page_starts": ArrayType(LONG)}
         return self._answered(self._ask(accounts, requests, Session.describe_folder, **described))
 
     def search(self, accounts: DataFrame, folders: DataFrame, since: date) -> DataFrame:
         # SINCE goes by the server's local day, so ask for one day more than is needed.
         day = since - timedelta(days=1)
-        next_start = F.get("page_starts", F.col("page") + 1)
-        pages = folders.select("*", F.posexplode("page_starts").alias("page", "first")).select(
-            *EPOCH,
-            "page",
-            "first",
-            F.coalesce(next_start - 1, F.lit(_GREATEST_UID)).alias("last"),
-            F.lit(f"{day.day:02}-{MONTHS[day.month - 1].title()}-{day.year}").alias("since"),
-        )
+        day_text = f"{day.day:02}-{MONTHS[day.month - 1].title()}-{day.year}"
+        pages = self._pages(folders).withColumn("since", F.lit(day_text))
         lane = F.col("page")
         found = self._ask(accounts, pages, Session.search_page, lane, uid=LONG, arrival=TEXT)
         arrival = sent_time(F.regexp_replace("arrival", r"-(\p{Alpha}{3})-", " $1 "))
         unreadable = F.format_string("uid %s has the unreadable arrival time %s", "uid", "arrival")
         error = F.coalesce("error", F.when(F.col("internal_date").isNull(), unreadable))
         dated = found.withColumn("internal_date", arrival).withColumn("error", error)
+
+        complete = folders.join(dated.dropna(subset="error"), FOLDER, "left_anti")
+        self._reached = complete.dropna(subset="next_uid").withColumn("since", F.lit(since))
         return self._answered(dated).select(*KEY, "internal_date")
 
     def download(self, accounts: DataFrame, wanted: DataFrame) -> DataFrame:
         requests = wanted.select(*KEY, "internal_date", F.lit(0).cast(LONG).alias("fetch_id"))
-        per_call = self.messages_per_fetch
-        lane = F.xxhash64(F.floor(F.col("uid") / per_call))
-        fetched = self._ask(accounts, requests, Session.fetch, lane, per_call, raw=BYTES)
+        lane = F.xxhash64(F.floor(F.col("uid") / self.messages_per_fetch))
+        calls = partial(_calls_by_size, self.messages_per_fetch, self.bytes_per_fetch)
+        fetched = self._ask(accounts, requests, Session.fetch, lane, calls, raw=BYTES)
         self._note_faults(fetched.where(F.col("raw").isNull()).fillna({"error": NO_CONTENT}))
         return fetched
 
+    def cursors(self) -> DataFrame:
+        """The CURSORS of the folders that this run searched without a fault.
+
+        Save them only when all the mail that it found is stored or rejected.
+        """
+        return self._reached.select(*CURSORS.columns)
+
     def faults(self) -> DataFrame:
         """`account`, `mailbox` and `error` of what this run could not list, date or download."""
         return reduce(DataFrame.unionByName, self._faults).distinct()
 
+    def _pages(self, folders: DataFrame) -> DataFrame:
+        """Ranges of uids from `first` to `last`: the unsearched ones, and those of the retries."""
+        next_start = F.get("page_starts", F.col("page") + 1)
+        ahead = folders.select("*", F.posexplode("page_starts").alias("page", "first")).select(
+            *EPOCH, "page", "first", F.coalesce(next_start - 1, F.lit(_GREATEST_UID)).alias("last")
+        )
+        skipped = folders.where("uidvalidity = known_epoch").select(*EPOCH, "known_up_to")
+        return ahead.union(
+            self._retries.join(skipped, EPOCH)
+            .where("uid < known_up_to")
+            .groupBy(*EPOCH, F.floor(F.col("uid") / self.messages_per_search))
+            .agg(F.min("uid"), F.max("uid"))
+        )
+
     def _note_faults(self, answers: DataFrame) -> None:
         self._faults.append(answers.select(*FOLDER, "error").dropna(subset="error"))
 
@@ -95,7 +137,7 @@ class ImapServers:
         requests: DataFrame,
         command: Command,
         lane: Column | None = None,
-        per_call: int = 1,
+        calls: Calls = lambda _session, requests: batched(requests, 1),
         **answer_types: DataType,
     ) -> DataFrame:
         """The answers are written down at once, so that no later step asks a server again."""
@@ -105,7 +147,7 @@ class ImapServers:
             _answer_requests,
             new_session=partial(Session, self.login, tuple(self.retry_waits)),
             command=command,
-            per_call=per_call,
+            calls=calls,
             schema=to_arrow_schema(schema),
         )
         lanes = [] if lane is None else [F.pmod(lane, F.lit(self.max_connections))]
@@ -121,12 +163,27 @@ def _answer_requests(
     batches: Iterator[pa.RecordBatch],
     new_session: Callable[[], Session],
     command: Command,
-    per_call: int,
+    calls: Calls,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     requests = (request for batch in batches for request in batch.to_pylist())
     for _, of_account in groupby(requests, lambda request: request["account"]):
         with closing(new_session()) as session:
             for _, of_epoch in groupby(of_account, lambda request: [*map(request.get, EPOCH)]):
-                for call in batched(of_epoch, per_call):
+                for call in calls(session, of_epoch):
                     yield pa.RecordBatch.from_pylist(session.answer(command, call), schema)
+
+
+def _calls_by_size(
+    max_messages: int, max_bytes: int, session: Session, requests: Iterator[Record]
+) -> Iterator[list[Record]]:
+    for window in batched(requests, max_messages):
+        sizes, call, total = session.sizes(window), [], 0
+        for request in window:
+            size = sizes.get(request["uid"], max_bytes)
+            if call and total + size > max_bytes:
+                yield call
+                call, total = [], 0
+            call.append(request)
+            total += size
+        yield call

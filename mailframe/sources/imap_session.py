@@ -22,6 +22,7 @@ _NETWORK_FAULTS = (imaplib.IMAP4.abort, OSError)
 _REFUSALS = (imaplib.IMAP4.error, LookupError, UnicodeError)
 
 _UID = re.compile(rb"\bUID (\d+)")
+_SIZE = re.compile(rb"\bRFC822\.SIZE (\d+)")
 _INTERNAL_DATE = re.compile(rb'\bINTERNALDATE "([^"]*)"')
 
 
@@ -79,7 +80,16 @@ class Session:
             if len(requests) == 1:
                 return _failed(requests, fault)
         # One bad message must not hold back the others that were asked for with it.
-        return [row for request in requests for row in self.answer(command, [request])]
+        half = len(requests) // 2
+        return self.answer(command, requests[:half]) + self.answer(command, requests[half:])
+
+    def sizes(self, requests: Sequence[Record]) -> dict[int, int]:
+        """The bytes of each requested uid for which the server states them."""
+        if not self._login_fault:
+            with suppress(*_NETWORK_FAULTS, *_REFUSALS):
+                stated = self._run_with_retries(Session.measure, requests)
+                return {row["uid"]: row["size"] for row in stated}
+        return {}
 
     def close(self) -> None:
         connection, self._connection, self._open_folder = self._connection, None, None
@@ -100,13 +110,20 @@ class Session:
         return replies
 
     def describe_folder(self, requests: Sequence[Record]) -> list[Record]:
-        """The folder's epoch, and the uids that cut it into pages of `page_size` messages."""
+        """The folder's epoch and next uid, and the uids that cut it into pages of `page_size`.
+
+        If its epoch is the `known_epoch`, the pages leave out the uids below `known_up_to`.
+        """
         (folder,) = requests
-        uidvalidity, size = self._examine(folder["mailbox"])
-        numbers = range(1 + folder["page_size"], size + 1, folder["page_size"])
-        cuts = self._search(",".join(map(str, numbers))) if numbers else []
-        starts = sorted({1, *cuts}) if size else []
-        return [{**folder, "uidvalidity": uidvalidity, "page_starts": starts}]
+        uidvalidity, size, next_uid = self._examine(folder["mailbox"])
+        first = folder["known_up_to"] if folder.get("known_epoch") == uidvalidity else 1
+        at_most = size if next_uid is None else min(size, next_uid - first)
+        starts = {first} if at_most > 0 else set()
+        if at_most > folder["page_size"]:
+            numbers = range(1 + folder["page_size"], size + 1, folder["page_size"])
+            starts.update(cut for cut in self._search(",".join(map(str, numbers))) if cut > first)
+        described = {"uidvalidity": uidvalidity, "next_uid": next_uid}
+        return [{**folder, **described, "page_starts": sorted(starts)}]
 
     def search_page(self, requests: Sequence[Record]) -> list[Record]:
         """Pages are ranges of uids, which unlike message numbers do not shift on a deletion."""
@@ -123,10 +140,13 @@ class Session:
                 arrivals[int(uid[1])] = arrival and arrival[1].decode(errors="replace")
         return [{**page, "uid": uid, "arrival": arrival} for uid, arrival in arrivals.items()]
 
+    def measure(self, requests: Sequence[Record]) -> list[Record]:
+        lines = filter(None, self._fetch_items(requests, "(UID RFC822.SIZE)"))
+        found = ((_UID.search(line), _SIZE.search(line)) for line in lines)
+        return [{"uid": int(uid[1]), "size": int(size[1])} for uid, size in found if uid and size]
+
     def fetch(self, requests: Sequence[Record]) -> list[Record]:
-        self._enter_epoch(requests[0])
-        uids = ",".join(str(request["uid"]) for request in requests)
-        replies = _checked(self._connection.uid("FETCH", uids, "(UID BODY.PEEK[])"))
+        replies = self._fetch_items(requests, "(UID BODY.PEEK[])")
         bodies = {}
         for reply, after in pairwise([*replies, b""]):
             # Servers may name the uid before the message or after it.
@@ -154,6 +174,11 @@ class Session:
             self.close()
             raise
 
+    def _fetch_items(self, requests: Sequence[Record], items: str) -> list:
+        self._enter_epoch(requests[0])
+        uids = ",".join(str(request["uid"]) for request in requests)
+        return _checked(self._connection.uid("FETCH", uids, items))
+
     def _search(self, *criteria: str) -> list[int]:
         lines = _checked(self._connection.uid("SEARCH", *criteria))
         return [int(uid) for line in filter(None, lines) for uid in line.split()]
@@ -163,7 +188,8 @@ class Session:
         if self._examine(request["mailbox"])[0] != request["uidvalidity"]:
             raise imaplib.IMAP4.error("the folder was renumbered during the sync")
 
-    def _examine(self, mailbox: str) -> tuple[int, int]:
+    def _examine(self, mailbox: str) -> tuple[int, int, int | None]:
+        """The folder's epoch, its number of messages and, if the server tells, its next uid."""
         if not self._open_folder or self._open_folder[0] != mailbox:
             self._open_folder = None
             # Cleaning a name that ends in an escaped quote took that quote off too.
@@ -172,7 +198,8 @@ class Session:
             epoch = self._connection.response("UIDVALIDITY")[1][-1]
             if epoch is None:
                 raise imaplib.IMAP4.error("the server keeps no lasting uids for the folder")
-            self._open_folder = (mailbox, int(epoch), int(sizes[-1] or 0))
+            next_uid = self._connection.response("UIDNEXT")[1][-1]
+            self._open_folder = mailbox, int(epoch), int(sizes[-1] or 0), int(next_uid or 0) or None
         return self._open_folder[1:]
 
 

@@ -5,14 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.algorithms.joins import missing_from
-from mailframe.operators.listings import (
-    DEFAULT_SINCE,
-    arrived_since,
-    clean_keys,
-    with_clean_mailbox,
-)
-from mailframe.schemas import DAY, FOLDER, KEY, KEY_TYPES, LONG, MESSAGES, TEXT, TIME, Table
+from mailframe.operators.listings import DEFAULT_SINCE, arrived_since, with_clean_mailbox
+from mailframe.schemas import DAY, FOLDER, KEY, KEY_TYPES, LONG, TEXT, TIME, Table
+from mailframe.sources.key_index import KeyIndex
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 from mailframe.streaming.runner import StreamJob
@@ -57,7 +52,7 @@ def daily_volume_job(manifest: DataFrame, store: MailStore) -> StreamJob:
         counts,
         lambda changed: DAILY_VOLUME.upsert(store, changed),
         output_mode="update",
-        before_first_batch=lambda: store.declare(DAILY_VOLUME.table),
+        before_first_batch=lambda: store.clear(DAILY_VOLUME.table),
     )
 
 
@@ -71,7 +66,8 @@ def fetch_backlog_job(
     """Keep in FETCH_BACKLOG whether each listed, unstored message came on time, late or never.
 
     The two streams meet in one aggregate with two times per key. Unlike an outer join of streams,
-    that needs no watermark, and it holds no repeated rows and no raw mail.
+    that needs no watermark, and it holds no repeated rows and no raw mail. The keys that a batch
+    changes are looked up in the key index, which follows the syncs that run between batches.
     """
     listings = arrived_since(manifest, since).select(*KEY, "internal_date")
     downloads = attempts.where(F.col("raw").isNotNull()).select(*KEY, "fetched_at")
@@ -92,7 +88,7 @@ def fetch_backlog_job(
     def update_backlog(changed: DataFrame) -> None:
         # A stateful stream's own session has no adaptive execution, so continue in the store's.
         listed = materialize(changed.dropna(subset="internal_date"), session=store.spark)
-        unstored = missing_from(listed, clean_keys(store.read(MESSAGES)), KEY)
+        unstored = KeyIndex(store).missing(listed)
         FETCH_BACKLOG.upsert(store, unstored.withColumn("fetch_state", state))
 
     return StreamJob(
@@ -101,5 +97,5 @@ def fetch_backlog_job(
         earliest,
         update_backlog,
         output_mode="update",
-        before_first_batch=lambda: store.declare(FETCH_BACKLOG.table),
+        before_first_batch=lambda: store.clear(FETCH_BACKLOG.table),
     )

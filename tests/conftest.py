@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from mailframe.sources.store import MailStore
 from tests.support.awkward_mail import AWKWARD_TABLES
+from tests.support.plans import AS_IF_HUGE, Write
 from tests.support.rows import write_tables
 from tests.support.tangled_mail import tangled_tables
 
@@ -18,9 +19,11 @@ QUICK_ON_SMALL_DATA = {
     "-XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.retainedJobs": "10",
-    "spark.ui.retainedStages": "10",
+    "spark.ui.retainedStages": "200",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.buffer.pageSize": "1m",
@@ -72,3 +75,29 @@ def data_dir(request, data_dirs) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> MailStore:
     return MailStore.create(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    for name, value in AS_IF_HUGE.items():
+        spark.conf.set(name, value)
+    yield
+    for name in AS_IF_HUGE:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[Write]:
+    """Grows by an entry for each table that is written, intermediate ones included."""
+    noted = []
+
+    def noting(save):
+        def save_and_note(writer, *arguments, **options):
+            noted.append(Write.of(writer._df))
+            return save(writer, *arguments, **options)
+
+        return save_and_note
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return noted

@@ -20,6 +20,8 @@ class FakeServer:
     refused_uids: set[int] = field(default_factory=set)
     drops_once_at_uid: int | None = None
     deletes_after_first_page: int | None = None
+    tells_next_uid: bool = True
+    unmeasured_uids: set[int] = field(default_factory=set)
 
     def __call__(self, account: dict) -> "FakeConnection":
         self.note("login", account["account"])
@@ -53,12 +55,21 @@ class FakeConnection:
         return "OK", [b"%d" % len(self.mail)]
 
     def response(self, code):
-        return code, [b"%d" % self.epoch]
+        if code == "UIDVALIDITY":
+            return code, [b"%d" % self.epoch]
+        next_uid = max(self.mail, default=0) + 1
+        return code, [b"%d" % next_uid if self.server.tells_next_uid else None]
 
     def uid(self, command, numbers, *arguments):
         if arguments == ("(UID BODY.PEEK[])",):
             return self._bodies([int(uid) for uid in numbers.split(",")])
+        if arguments == ("(UID RFC822.SIZE)",):
+            return "OK", [
+                b"1 (RFC822.SIZE %d UID %d)" % (len(self.mail[uid][1] or b""), uid)
+                for uid in set(map(int, numbers.split(","))) - self.server.unmeasured_uids
+            ]
         if command == "SEARCH":
+            self.server.note("search", arguments[0] if arguments else numbers)
             return "OK", [" ".join(map(str, self._search(numbers, *arguments))).encode()]
         first, last = map(int, numbers.split(":"))
         return "OK", [
@@ -86,6 +97,7 @@ class FakeConnection:
         if self.server.refused_uids.intersection(uids):
             return "NO", [b"message is damaged"]
         replies = []
+        self.server.note("call", uids)
         for uid in uids:
             self.server.note("fetch", uid)
             if (raw := self.mail[uid][1]) is None:

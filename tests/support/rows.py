@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mailframe.schemas import INPUT_TABLES, Table
+from mailframe.schemas import INPUT_TABLES, MESSAGES, Table
 
 NOON = datetime(2016, 6, 1, 12)
 
@@ -70,6 +70,18 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
+def many_messages(spark: SparkSession, count: int, accounts: int) -> DataFrame:
+    """Messages with one sender each, dealt in turn to the accounts '0', '1' and so on."""
+    rows = spark.range(count).selectExpr(
+        f"string(id % {accounts}) AS account",
+        "'Inbox' AS mailbox",
+        "1L AS uidvalidity",
+        f"id div {accounts} AS uid",
+        "'Al <al@x.example>' AS from_header",
+    )
+    return rows.to(MESSAGES.schema)
+
+
 def write_tables(folder: Path, contents: Mapping[Table, list[dict]]) -> str:
     """Write a folder of all input tables; those not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -1,6 +1,7 @@
 import imaplib
+import json
 import ssl
-from datetime import datetime
+from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
@@ -111,6 +112,55 @@ def test_a_stopped_first_load_resumes_after_its_last_portion(spark, store, tmp_p
     assert store.read(ADDRESSES).count() == 10
 
 
+def searches_of(store, server, **options) -> list[str]:
+    """The ranges of uids that one more sync searches."""
+    earlier, accounts = len(server.noted("search")), frame(store.spark, ACCOUNTS, [account("ann")])
+    sync_accounts(accounts, store, ImapServers(server, retry_waits=[0]), **options)
+    return sorted(server.noted("search")[earlier:])
+
+
+def test_later_runs_search_only_new_uids_rejects_and_renumbered_folders(store, tmp_path):
+    inbox = dict.fromkeys(range(1, 10), (JUNE, HELLO))
+    folders = {"Inbox": (1, inbox)}
+    server = FakeServer({"ann": folders}, tmp_path, refused_uids={3})
+    assert searches_of(store, server) == ["1:4294967295"]
+
+    inbox[12], server.refused_uids = inbox[1], set()
+    assert searches_of(store, server) == ["10:4294967295", "3:3"]
+    assert searches_of(store, server) == []
+
+    folders["Inbox"] = (2, {1: inbox[1]})
+    assert searches_of(store, server) == ["1:4294967295"]
+    expected = [(2, 1), *((1, uid) for uid in inbox)]
+    assert bag(store.read(MESSAGES), ["uidvalidity", "uid"]) == bag(expected)
+
+
+def test_a_cursor_hides_nothing_from_an_earlier_start_date_or_a_rescan(store, tmp_path):
+    server = FakeServer({"ann": {"Inbox": (1, {1: (JUNE, HELLO)})}}, tmp_path)
+    searches_of(store, server, since=date(2017, 1, 1))
+    assert store.read(MESSAGES).isEmpty()
+    assert searches_of(store, server) == searches_of(store, server, rescan=True) == ["1:4294967295"]
+    assert store.read(MESSAGES).count() == 1
+
+
+def test_a_server_that_tells_no_next_uid_is_searched_from_the_last_cursor(tmp_path):
+    server = FakeServer({"ann": {"Inbox": (1, {1: (JUNE, HELLO)})}}, tmp_path, tells_next_uid=False)
+    folder = key(None, page_size=5, known_epoch=1, known_up_to=2)
+    (answer,) = Session(server, []).answer(Session.describe_folder, [folder])
+    assert (answer["next_uid"], answer["page_starts"]) == (None, [2])
+
+
+def test_fetches_are_bounded_in_bytes_and_take_many_small_messages_at_once(store, tmp_path):
+    sizes = [10] * 60 + [400, 400, 400, 5_000, 10, 10, 10]
+    inbox = {uid: (JUNE, b"x" * size) for uid, size in enumerate(sizes, 1)}
+    server = FakeServer({"ann": {"Inbox": (1, inbox)}}, tmp_path, unmeasured_uids={66})
+    run_sync(store, server, "ann", bytes_per_fetch=1_000)
+
+    calls = list(map(json.loads, server.noted("call")))
+    assert calls == [list(range(1, 62)), [62, 63], [64], [65], [66], [67]]
+    assert store.read(MESSAGES).count() == len(sizes)
+
+
 def test_a_renumbered_folder_is_not_fetched_under_old_uids(tmp_path):
     server = FakeServer({"ann": {"Inbox": (2, {1: (JUNE, HELLO)})}}, tmp_path)
     (answer,) = Session(server, []).answer(Session.fetch, [key(1, uidvalidity=1)])

@@ -6,7 +6,7 @@ import io
 from mailframe.sources.imap_session import Session
 from tests.support.rows import key
 
-EXAMINED = b"* 3 EXISTS\r\n* OK [UIDVALIDITY 7] valid\r\n"
+EXAMINED = b"* 3 EXISTS\r\n* OK [UIDVALIDITY 7] valid\r\n* OK [UIDNEXT 10] next\r\n"
 
 # Each command that the client may send, and the untagged lines that answer it.
 TRANSCRIPT = {
@@ -29,6 +29,11 @@ TRANSCRIPT = {
     b"UID FETCH 4,5,9 (UID BODY.PEEK[])": (
         b"* 2 FETCH (UID 4 BODY[] {9}\r\nUID 5\r\n\xff))\r\n* 3 FETCH (BODY[] {0}\r\n UID 9)\r\n"
     ),
+    b"UID FETCH 4,5,9 (UID RFC822.SIZE)": (
+        b"* 2 FETCH (UID 4 RFC822.SIZE 9)\r\n"
+        b"* 1 FETCH (FLAGS (\\Seen))\r\n"
+        b"* 3 FETCH (RFC822.SIZE 0 UID 9)\r\n"
+    ),
     b"LOGOUT": b"* BYE\r\n",
 }
 
@@ -89,3 +94,18 @@ def test_fetch_matches_bodies_to_uids():
         (5, None, None),
         (9, b"", None),
     ]
+
+
+def test_pages_start_at_the_cursor_of_the_same_epoch_only():
+    def starts(**cursor):
+        folder = {"mailbox": "Bulk Mail", "page_size": 1, **cursor}
+        return ask(Session.describe_folder, folder, columns=["next_uid", "page_starts"])
+
+    assert starts(known_epoch=7, known_up_to=5) == [(10, [5, 9], None)]
+    assert starts(known_epoch=7, known_up_to=10) == [(10, [], None)]
+    assert starts(known_epoch=6, known_up_to=10) == [(10, [1, 4, 9], None)]
+
+
+def test_sizes_are_matched_to_uids():
+    session = Session(lambda _account: ScriptedConnection(), retry_waits=[])
+    assert session.sizes([key(n, "Bulk Mail", uidvalidity=7) for n in (4, 5, 9)]) == {4: 9, 9: 0}

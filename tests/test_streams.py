@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mailframe.jobs.curation import merge_label_edits
+from mailframe.jobs.sync import sync
 from mailframe.schemas import ADDRESSES, DOWNLOADS, HOSTS, LABEL_EDITS, MANIFEST, MESSAGES, REJECTS
 from mailframe.sources.store import MailStore
 from mailframe.streaming import hosts, listings, senders
 from mailframe.streaming.runner import StreamJob, default_state_partitions, read_arrivals
 from mailframe.streaming.sync import sync_job
+from tests.support.plans import rows_read
 from tests.support.rows import (
     NOON,
     address,
@@ -25,6 +27,8 @@ from tests.support.rows import (
     host,
     listed,
     mail,
+    many_messages,
+    message,
 )
 
 OFFER = mail(From="Rae <rae@jobs.example>", Date="1 Jun 2016 12:00 +0000")
@@ -86,6 +90,57 @@ def test_sync_takes_old_files_and_stores_each_message_once(store, inbox, catch_u
     assert store.read(REJECTS).isEmpty()
 
 
+def test_sync_starts_from_the_stored_keys_also_after_crashes(store, inbox, catch_up_with_crashes):
+    uids = [-1, 0, 1023, 1024, 2**62]
+    store.append(MESSAGES, frame(store.spark, MESSAGES, [message(uid, '"Inbox"') for uid in uids]))
+    files = inbox(DOWNLOADS)
+    files.deliver(download(1, 0, OFFER), download(2, 1, OFFER), download(3, 1023, None))
+    catch_up_with_crashes(sync_job(files.stream(), store))
+
+    files.deliver(*(download(4, uid, OFFER) for uid in [*uids, 1, -1025, 2**62 + 1]))
+    sync_job(files.stream(), store).catch_up()
+    assert sorted(row.uid for row in store.read(ADDRESSES).collect()) == [-1025, 1, 2**62 + 1]
+    assert store.read(MESSAGES).count() == 8 and store.read(REJECTS).isEmpty()
+
+
+def test_sync_stores_nothing_twice_that_another_job_added_meanwhile(spark, store, inbox):
+    files = inbox(DOWNLOADS)
+    files.deliver(download(1, 1, OFFER))
+    sync_job(files.stream(), store).catch_up()
+    sync(frame(spark, DOWNLOADS, [download(2, 2, OFFER)]), MailStore.open(spark, store.root))
+
+    files.deliver(*(download(3, uid, OFFER) for uid in (1, 2, 3)))
+    sync_job(files.stream(), store).catch_up()
+    for table in (MESSAGES, ADDRESSES):
+        assert sorted(row.uid for row in store.read(table).collect()) == [1, 2, 3]
+
+
+def test_a_sync_batch_of_many_accounts_reads_no_more_from_a_larger_store(spark, tmp_path):
+    def read_by_second_batch(stored: int) -> int:
+        store = MailStore.create(spark, str(tmp_path / f"store-{stored}"))
+        store.append(MESSAGES, many_messages(spark, stored, accounts=2_100))
+        files = Inbox(spark, DOWNLOADS, tmp_path / f"log-{stored}")
+        files.deliver(download(1, 1, OFFER))
+        sync_job(files.stream(), store).catch_up()
+
+        files.deliver(*(download(2, 999, OFFER, account=str(n)) for n in range(2_100)))
+        read = rows_read(spark, sync_job(files.stream(), store).catch_up)
+        assert store.read(MESSAGES).count() == store.read(ADDRESSES).count() == stored + 2_101
+        return read
+
+    assert 0 < read_by_second_batch(42_000) <= 1.05 * read_by_second_batch(4_200)
+
+
+def test_a_job_without_saved_progress_derives_its_table_afresh(spark, store, inbox):
+    counts, row = senders.MONTHLY_COUNTS, ("jobs.example", "2016", "06", 1)
+    store.append(HOSTS, frame(spark, HOSTS, [host("jobs.example", "recruiter")]))
+    counts.add(store, spark.createDataFrame([row], counts.table.schema))
+    files = inbox(DOWNLOADS)
+    files.deliver(download(1, 1, OFFER))
+    senders.monthly_counts_job(files.stream(), store).catch_up()
+    assert counts.read(store).collect() == [row]
+
+
 def test_monthly_counts_count_a_message_once(spark, store, inbox, catch_up_with_crashes):
     store.append(HOSTS, frame(spark, HOSTS, [host("jobs.example", "recruiter")]))
     files = inbox(DOWNLOADS)
