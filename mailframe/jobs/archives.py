@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from mailframe.functions.addresses import all_addresses_lowered
 from mailframe.functions.headers import header_block
 from mailframe.jobs.curation import maintain_hosts
-from mailframe.jobs.extraction import extract_from
+from mailframe.jobs.extraction import extract_pending
 from mailframe.jobs.sync import store_new_messages
 from mailframe.operators.downloads import first_raw_downloads, message_contents
 from mailframe.operators.listings import DEFAULT_SINCE
-from mailframe.schemas import ARCHIVE, EPOCH, MBOX_MESSAGES
+from mailframe.schemas import ARCHIVE, MBOX_MESSAGES
 from mailframe.sources.eml import read_eml_tree
-from mailframe.sources.mbox import read_mbox_tree, with_position
+from mailframe.sources.mbox import not_imported, read_mbox_tree
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 from mailframe.sources.tables import write_parquet
@@ -25,9 +25,15 @@ def compact_downloads(attempts: DataFrame, archive_path: str) -> DataFrame:
     return write_parquet(first_raw_downloads(attempts), ARCHIVE, archive_path)
 
 
-def pack_eml_tree(spark: SparkSession, tree_root: str, archive_path: str) -> DataFrame:
-    """Turn a tree of .eml files into an archive, which is far cheaper to scan, and return it."""
-    return write_parquet(read_eml_tree(spark, tree_root).hint("rebalance"), ARCHIVE, archive_path)
+def pack_eml_tree(
+    spark: SparkSession, tree_root: str, archive_path: str, strict: bool = True
+) -> DataFrame:
+    """Turn a tree of .eml files into an archive, which is far cheaper to scan, and return it.
+
+    Unless `strict` is turned off, a tree with files that cannot be placed is refused.
+    """
+    mail = read_eml_tree(spark, tree_root, strict)
+    return write_parquet(mail.hint("rebalance"), ARCHIVE, archive_path)
 
 
 def as_attempts(archive: DataFrame) -> DataFrame:
@@ -38,19 +44,21 @@ def as_attempts(archive: DataFrame) -> DataFrame:
     return archive.withColumn("fetch_id", F.hash("_metadata.file_path").cast("long"))
 
 
-def import_mbox_tree(tree_root: str, store: MailStore) -> DataFrame:
+def import_mbox_tree(
+    tree_root: str, store: MailStore, account: str | None = None, strict: bool = True
+) -> DataFrame:
     """Append to MBOX_MESSAGES the messages of the files that it lacks, and return them.
 
-    Messages are parsed where they are read, so their raw bytes are never shuffled.
+    Plain files such as Inbox.mbox need an `account`. Unless `strict` is turned off, a tree with
+    files that cannot be placed is refused. Raw bytes are parsed where they are read.
     """
-    mail = read_mbox_tree(store.spark, tree_root)
+    mail = read_mbox_tree(store.spark, tree_root, account=account, strict=strict)
     contents = F.sha2("raw", 256).alias("sha256"), *message_contents()
     parsed = mail.withColumn("header_block", header_block(F.col("raw"))).select("*", *contents)
-    numbered = with_position(materialize(parsed.drop("raw", "header_block")))
+    found = materialize(parsed.drop("raw", "header_block"))
     with store.transaction():
         store.declare(MBOX_MESSAGES)
-        new = numbered.join(store.read(MBOX_MESSAGES), [*EPOCH, "position"], "left_anti")
-        return store.append(MBOX_MESSAGES, new)
+        return store.append(MBOX_MESSAGES, not_imported(found, store.read(MBOX_MESSAGES)))
 
 
 def first_load(attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINCE) -> None:
@@ -60,5 +68,6 @@ def first_load(attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINC
     stores addresses in lower case from the start.
     """
     with store.transaction():
-        extract_from(store, store_new_messages(attempts, store, since), all_addresses_lowered)
+        store_new_messages(attempts, store, since)
+        extract_pending(store, all_addresses_lowered)
     maintain_hosts(store)

@@ -9,6 +9,7 @@ from mailframe.functions.times import time_literal
 from mailframe.operators.hosts import distinct_hosts
 from mailframe.schemas import ADDRESSES, HOSTS, KEY, MESSAGES, TEXT, Table
 from mailframe.sources.store import MailStore
+from mailframe.sources.tables import Period
 
 PURGED_TABLES = (MESSAGES, ADDRESSES, HOSTS)
 
@@ -19,14 +20,15 @@ def purge_before(store: MailStore, keep_from: date) -> DataFrame:
     Undated mail stays, as do addresses without a message and hosts with any category. The three
     tables change in one commit. Returns `num_kept` and `num_deleted` per table and account.
 
-    A store never removes the files of its earlier versions. To be rid of the mail for good, purge a
-    new store that links to this one's tables: it ends up with files of its own, of kept rows only.
+    No other table is touched, not even `mbox_messages`. A store never removes the files of its
+    earlier versions, so use `purge_into` to be rid of the mail for good.
     """
     messages, addresses, hosts = map(store.read, PURGED_TABLES)
     is_old = F.col("internal_date") < time_literal(keep_from)
+    expired = store.read(MESSAGES, Period(end=keep_from))
     with store.transaction():
         store.replace(MESSAGES, messages.where(~is_old | F.col("internal_date").isNull()))
-        left = store.replace(ADDRESSES, addresses.join(messages.where(is_old), KEY, "left_anti"))
+        left = store.replace(ADDRESSES, addresses.join(expired, KEY, "left_anti"))
         unused = distinct_hosts(addresses).subtract(distinct_hosts(left)).toDF("unused")
         is_spent = (F.col("host_name") == F.col("unused")) & F.col("category").isNull()
         store.replace(HOSTS, hosts.join(unused, is_spent, "left_anti"))
@@ -39,6 +41,20 @@ def purge_before(store: MailStore, keep_from: date) -> DataFrame:
     )
 
 
+def purge_into(store: MailStore, root: str, keep_from: date) -> DataFrame:
+    """Purge a new store at `root`, which gets files of its own for every table of this one.
+
+    The progress of stream jobs is not copied. Started in the new store, they begin afresh.
+    """
+    tables = store.tables()
+    copy = MailStore.open_or_create(store.spark, root, {each: store.paths(each) for each in tables})
+    with copy.transaction():
+        for table in copy.tables():
+            if table not in PURGED_TABLES:
+                copy.replace(table, copy.read(table))
+        return purge_before(copy, keep_from)
+
+
 def _rows_before_and_after(
     store: MailStore, table: Table, before: DataFrame, keys: list[str]
 ) -> DataFrame:

@@ -10,19 +10,29 @@ from pyspark.sql import functions as F
 from mailframe.functions.times import epoch_seconds, from_epoch_seconds
 from mailframe.schemas import ARCHIVE, KEY
 from mailframe.session import task_count
-from mailframe.sources.file_trees import FileTree, made_epoch_folder, new_tree_root, whole_file
+from mailframe.sources.file_trees import (
+    FileTree,
+    list_files,
+    made_epoch_folder,
+    mail_files,
+    new_tree_root,
+    whole_file,
+)
 
 _BYTES_PER_BATCH = 2**23
 
 
-def read_eml_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Key, `internal_date` and `raw` bytes of each non-empty message file under `root`."""
+def read_eml_tree(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Key, `internal_date` and `raw` bytes of each non-empty message file under `root`.
+
+    Files whose paths give no key are logged, or with `strict` refused.
+    """
     tree = FileTree.at(spark, root)
+    uid = F.regexp_extract("name", r"\A(-?\d+)\.eml\z", 1).try_cast("long")
+    has_key = F.col("uidvalidity").isNotNull() & F.col("uid").isNotNull()
     return (
-        tree.listing(spark)
-        .withColumn("uid", F.regexp_extract("name", r"\A(-?\d+)\.eml\z", 1).try_cast("long"))
-        .dropna(subset="uid")
-        .withColumn("internal_date", from_epoch_seconds(F.col("modified_seconds")))
+        mail_files(list_files(spark, tree).withColumn("uid", uid), has_key, ".eml", strict)
+        .withColumn("internal_date", from_epoch_seconds(F.col("modified")))
         .repartition(task_count(spark))
         .mapInArrow(partial(_read_files, tree), ARCHIVE.schema)
     )

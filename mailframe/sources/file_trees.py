@@ -2,36 +2,49 @@
 
 Names are percent-encoded; one too long for a folder goes on in subfolders that start with '+'.
 Spark's own file sources gather every path in one process, which a file per message overwhelms. So
-tasks list and read a tree themselves, through Arrow, in the same way on every file system.
+tasks list and read a tree themselves. On a mounted file system a folder's names are streamed, and
+looked up by all tasks, so it may hold any number of files. Elsewhere Arrow lists a folder at once.
 """
 
+import logging
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailframe.session import task_count
 from mailframe.sources.folders import Folder
+from mailframe.sources.scratch import materialize
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_ENTRY = "path string, is_folder boolean, size long, modified_seconds long"
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified": pa.int64()}
+)
 _ENTRIES_PER_BATCH = 10_000
 
 _LONGEST_PIECE = 240
 _CONTINUATION = "/+"
 _NAME = r"([^/]*(?:/\+[^/]*)*)"
-_EPOCH_PATH = rf"/account={_NAME}/mailbox={_NAME}/uidvalidity=(-?\d+)/([^/]+)\z"
+_EPOCH_PATH = rf"/account={_NAME}/mailbox={_NAME}/uidvalidity=(-?\d+)/[^/]+\z"
+
+log = logging.getLogger(__name__)
+
+
+class UnplacedFiles(ValueError):
+    """A tree holds files that may be mail, but whose paths give them no key."""
 
 
 @dataclass(frozen=True)
@@ -50,52 +63,72 @@ class FileTree:
         scheme = _ARROW_SCHEMES.get(scheme, scheme)
         return cls(*FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}"))
 
-    def listing(self, spark: SparkSession) -> DataFrame:
-        """Each non-empty file's folder epoch, `name`, `path`, `size` and `modified_seconds`.
-
-        Keys are cut from the paths instead of being discovered as partitions, which would turn a
-        folder named 2016 into a number. The root may also be a subtree, such as one account's.
-        """
-        entries = spark.range(1, numPartitions=1).select(
-            F.lit(self.root).alias("path"), F.lit(True).alias("is_folder")
-        )
-        # Accounts, mailboxes and epochs are each spread over the tasks before they are entered.
-        for _ in range(3):
-            entries = entries.mapInArrow(self._enter, _ENTRY).repartition(task_count(spark))
-        entries = entries.mapInArrow(lambda batches: self._enter(batches, recursive=True), _ENTRY)
-
-        account, mailbox, epoch, name = (
-            F.regexp_extract("path", _EPOCH_PATH, group) for group in range(1, 5)
-        )
-        is_mail = ~F.col("is_folder") & (F.col("size") > 0) & F.col("path").rlike(_EPOCH_PATH)
-        return entries.where(is_mail).select(
-            _unescape(account).alias("account"),
-            _unescape(mailbox).alias("mailbox"),
-            epoch.cast("long").alias("uidvalidity"),
-            name.alias("name"),
-            *entries.drop("is_folder").columns,
-        )
-
-    def _enter(
-        self, batches: Iterator[pa.RecordBatch], recursive: bool = False
-    ) -> Iterator[pa.RecordBatch]:
-        """Replace each folder by its entries."""
-
-        def contents(entry: dict) -> Iterator[dict]:
-            if not entry["is_folder"]:
-                yield entry
-                return
-            for info in self.files.get_file_info(FileSelector(entry["path"], recursive=recursive)):
-                yield {
-                    "path": info.path,
-                    "is_folder": info.type == FileType.Directory,
-                    "size": info.size or 0,
-                    "modified_seconds": (info.mtime_ns or 0) // 10**9,
-                }
-
-        found = (each for batch in batches for row in batch.to_pylist() for each in contents(row))
-        for entries in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(entries)
+    def entries(self, folder: str) -> Iterator[dict]:
+        """What lies directly in a folder. Sizes and times are left out where they cost a call."""
+        if isinstance(self.files, LocalFileSystem):
+            with os.scandir(folder) as found:
+                yield from ({"path": entry.path, "is_folder": entry.is_dir()} for entry in found)
+        else:
+            yield from map(_entry, self.files.get_file_info(FileSelector(folder)))
+
+    def contents(self, entry: dict, recursive: bool) -> Iterator[dict]:
+        """A file itself, or what lies in a folder."""
+        for inner in self.entries(entry["path"]) if entry["is_folder"] else [entry]:
+            if recursive and inner["is_folder"]:
+                yield from self.contents(inner, recursive)
+            else:
+                yield inner
+
+    def measured(self, file: dict) -> list[dict]:
+        """The file with its size and time."""
+        is_known = file["size"] is not None
+        return [file if is_known else _entry(self.files.get_file_info(file["path"]))]
+
+
+def list_files(spark: SparkSession, tree: FileTree) -> DataFrame:
+    """Each non-empty file's `path`, `name`, `size`, `modified` second and folder epoch, if any.
+
+    Keys are cut from the paths instead of being discovered as partitions, which would turn a
+    folder named 2016 into a number. The root may also be a subtree, such as one account's.
+    """
+    schema = from_arrow_schema(_ENTRY)
+    entries = spark.range(1, numPartitions=1).select(
+        F.lit(tree.root).alias("path"), F.lit(True).alias("is_folder")
+    )
+    # Accounts, mailboxes, epochs and files are each spread over the tasks as they are found.
+    for recursive in (False, False, False, True):
+        enter = partial(_replace_entries, partial(tree.contents, recursive=recursive))
+        entries = entries.mapInArrow(enter, schema).repartition(task_count(spark), "path")
+    files = materialize(entries.mapInArrow(partial(_replace_entries, tree.measured), schema))
+
+    is_placed = F.col("path").rlike(_EPOCH_PATH)
+    account, mailbox, epoch = (
+        F.when(is_placed, F.regexp_extract("path", _EPOCH_PATH, group)) for group in (1, 2, 3)
+    )
+    return files.where("size > 0").select(
+        _unescape(account).alias("account"),
+        _unescape(mailbox).alias("mailbox"),
+        epoch.try_cast("long").alias("uidvalidity"),
+        F.substring_index("path", "/", -1).alias("name"),
+        *files.drop("is_folder").columns,
+    )
+
+
+def mail_files(files: DataFrame, is_placed: Column, suffix: str, strict: bool) -> DataFrame:
+    """The placed files of a listing. Others are logged, or with `strict` raise UnplacedFiles.
+
+    Files whose names start with '.' or '_' and lack the suffix are bookkeeping, and pass unnoticed.
+    """
+    name = F.col("name")
+    is_mail = F.coalesce(is_placed, F.lit(False)) & ~name.startswith(".")
+    others = files.where(~is_mail & (name.endswith(suffix) | ~name.rlike(r"\A[._]")))
+    count, example = others.agg(F.count("*"), F.min("path")).first()
+    if count:
+        problem = f"Files that cannot be placed in a mailbox: {count}, such as {example}"
+        if strict:
+            raise UnplacedFiles(problem)
+        log.warning(problem)
+    return files.where(is_mail)
 
 
 def new_tree_root(spark: SparkSession, root: str) -> str:
@@ -127,6 +160,19 @@ def whole_file(folder: str, name: str, modified: int | None = None) -> Iterator[
     os.replace(draft, f"{folder}/{name}")
 
 
+def _entry(info: FileInfo) -> dict:
+    values = info.path, info.type == FileType.Directory, info.size, (info.mtime_ns or 0) // 10**9
+    return dict(zip(_ENTRY.names, values))
+
+
+def _replace_entries(
+    replacements: Callable[[dict], Iterable[dict]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    found = (each for batch in batches for row in batch.to_pylist() for each in replacements(row))
+    for entries in batched(found, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+
 def _escape(name: str) -> str:
     return _CONTINUATION.join(map("".join, batched(quote(name, safe=""), _LONGEST_PIECE)))
 

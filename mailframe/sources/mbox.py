@@ -16,14 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailframe.algorithms.joins import join_lookup
 from mailframe.functions.times import sent_time
 from mailframe.schemas import EPOCH, KEY
 from mailframe.session import task_count
-from mailframe.sources.file_trees import FileTree, made_epoch_folder, new_tree_root, whole_file
+from mailframe.sources.file_trees import (
+    FileTree,
+    list_files,
+    made_epoch_folder,
+    mail_files,
+    new_tree_root,
+    whole_file,
+)
+from mailframe.sources.scratch import materialize
 
 RANGE_BYTES = 2**24
 
+# Some programs export a folder NAME.mbox that holds the file.
+_SUFFIX = r"\.mbox(?:/mbox)?\z"
 _ENVELOPE_START = b"\nFrom "
+_STARTS_AS_MBOX = re.compile(rb"(?:\r?\n)*+(?:From |\Z)")
 _NEEDS_QUOTE = re.compile(rb"^(?=>*+From )", re.MULTILINE)
 _ADDED_QUOTE = re.compile(rb"^>(?=>*+From )", re.MULTILINE)
 # Groups: month, day, time, an optional zone, year.
@@ -36,18 +48,32 @@ _MESSAGE = (
 )
 
 
-def read_mbox_tree(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def read_mbox_tree(
+    spark: SparkSession,
+    root: str,
+    range_bytes: int = RANGE_BYTES,
+    account: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """The folder epoch, `internal_date` and `raw` bytes of every message in the .mbox files.
 
-    The arrival is null if the envelope holds no readable time. The other columns say where the
-    message was found, for `with_position`.
+    A file whose path gives no key, such as Work/Inbox.mbox, is the folder Work/Inbox of `account`,
+    with epoch 0. Files that cannot be placed either way are logged, or with `strict` refused. The
+    arrival is null if the envelope holds no readable time. The other columns say where the message
+    was found, for `with_position`.
     """
     tree = FileTree.at(spark, root)
+    files = list_files(spark, tree)
+    if account is not None:
+        below_root = F.substr("path", F.lit(len(tree.root.rstrip("/")) + 2))
+        mailbox = F.coalesce("mailbox", F.regexp_replace(below_root, _SUFFIX, ""))
+        files = files.withColumn("mailbox", mailbox).fillna({"account": account, "uidvalidity": 0})
+    is_placed = F.col("uidvalidity").isNotNull() & F.col("path").rlike(_SUFFIX)
+
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))
     arrival = sent_time(F.regexp_replace("envelope", _ENVELOPE_TIME, "$2 $1 $5 $3$4"))
     return (
-        tree.listing(spark)
-        .where(F.col("name").endswith(".mbox"))
+        mail_files(files, is_placed, ".mbox", strict)
         .select(*EPOCH, "name", F.explode(starts).alias("start"), "path")
         .repartition(task_count(spark))
         .mapInArrow(partial(_read_ranges, tree, range_bytes), _MESSAGE)
@@ -68,6 +94,29 @@ def with_position(messages: DataFrame) -> DataFrame:
     return numbered.drop("name", "start", "number", "before")
 
 
+def not_imported(messages: DataFrame, imported: DataFrame) -> DataFrame:
+    """The messages that their folder lacks, in their order and with positions after its last.
+
+    A message is known by its `sha256` and by how many equal ones come before it. So a later export
+    from which mail was deleted, or in which it has moved, still adds exactly what is new.
+    """
+    place = [*_RANGE, "number"]
+    copy = F.row_number().over(Window.partitionBy(*EPOCH, "sha256").orderBy(*place))
+    copies = imported.groupBy(*EPOCH, "sha256").count()
+    new = (
+        messages.select(*place, "sha256", copy.alias("copy"))
+        .join(copies, [*EPOCH, "sha256"], "left")
+        .where("copy > coalesce(count, 0)")
+        .select(*place, F.struct("name", "start", "number").alias("found"))
+        .withColumn("number", F.row_number().over(Window.partitionBy(*_RANGE).orderBy("number")))
+    )
+    ends = imported.groupBy(*EPOCH).agg(F.max("position").alias("last"))
+    positions = join_lookup(with_position(materialize(new)), ends, EPOCH, "left").select(
+        *EPOCH, "found.*", F.expr("position + coalesce(last, 0) AS position")
+    )
+    return messages.join(positions, place)
+
+
 def write_mbox_tree(archive: DataFrame, root: str) -> int:
     """Export one file per folder epoch into a new, mounted folder, and return how many there are.
 
@@ -89,7 +138,10 @@ def _read_ranges(
     tree: FileTree, range_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for place in (row for batch in batches for row in batch.to_pylist()):
-        with io.BufferedReader(tree.files.open_input_file(place.pop("path")), 2**20) as file:
+        path = place.pop("path")
+        with io.BufferedReader(tree.files.open_input_file(path), 2**20) as file:
+            if not place["start"] and not _STARTS_AS_MBOX.match(file.peek()):
+                raise ValueError(f"{path} is no mbox file: it does not start with an envelope.")
             entries = _entries_starting_in(file, place["start"], range_bytes)
         if entries:
             rows = [place | {"number": n} | _unwrapped(entry) for n, entry in enumerate(entries, 1)]

@@ -48,11 +48,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def export_path(spark: SparkSession, purpose: str) -> str:
     """Like `scratch_path`, but on a mounted file system, as exported mail files need.
 
-    It lies under EXPORT_SETTING, or else under a mounted checkpoint or warehouse folder.
+    It lies under EXPORT_SETTING, or else under a mounted checkpoint folder. Only a local session
+    may fall back on its warehouse folder, which by default no other machine can reach.
     """
-    context, warehouse = spark.sparkContext, spark.conf.get("spark.sql.warehouse.dir")
-    chosen = spark.conf.get(EXPORT_SETTING, None)
-    for root in [chosen] if chosen else [checkpoint_root(spark), warehouse]:
+    context, chosen = spark.sparkContext, spark.conf.get(EXPORT_SETTING, None)
+    fallbacks = [spark.conf.get("spark.sql.warehouse.dir")] if is_local(context.master) else []
+    for root in [chosen] if chosen else [checkpoint_root(spark), *fallbacks]:
         if Folder(context, root).mounted_path():
             return f"{_application_folder(context, root)}/{purpose}-{uuid.uuid4().hex}"
     raise RuntimeError(f"Set {EXPORT_SETTING} to a file: folder that all executors have mounted.")

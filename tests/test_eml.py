@@ -1,11 +1,14 @@
+import tracemalloc
 from datetime import datetime
 
 import pytest
 
+from mailframe.jobs.archives import pack_eml_tree
 from mailframe.plans.archiving import archive_scan
 from mailframe.schemas import ARCHIVE
 from mailframe.sources.eml import read_eml_tree, write_eml_tree
-from mailframe.sources.scratch import EXPORT_SETTING
+from mailframe.sources.file_trees import FileTree, UnplacedFiles, list_files
+from mailframe.sources.scratch import EXPORT_SETTING, export_path
 from tests.support.rows import assert_rows, bag, frame, listed
 
 ODD_NAMES = ["2016", "a/b", "100% done", "%2F", "a+b c", "Re: x=y", "..", "", "_hidden", "é*[?]{}"]
@@ -25,7 +28,7 @@ def test_round_trip_keeps_names_numbers_times_and_bytes(spark, tmp_path, prefix)
     assert_rows(read_eml_tree(spark, prefix + root), rows)
 
 
-def test_only_non_empty_message_files_are_read(spark, tmp_path, prefix):
+def test_only_message_files_are_read_and_the_others_reported(spark, tmp_path, prefix, caplog):
     folder = tmp_path / "account=a+b" / "mailbox=50% off" / "uidvalidity=1"
     folder.mkdir(parents=True)
     for name in ("1.eml", "notes.txt", "notes.eml", ".draft-1"):
@@ -34,6 +37,31 @@ def test_only_non_empty_message_files_are_read(spark, tmp_path, prefix):
     (tmp_path / "3.eml").write_bytes(b"x")
     found = read_eml_tree(spark, f"{prefix}{tmp_path}")
     assert bag(found, ["account", "mailbox", "uid"]) == bag([("a+b", "50% off", 1)])
+    assert f"cannot be placed in a mailbox: 3, such as {tmp_path}/3.eml" in caplog.text
+
+
+def test_packing_refuses_a_tree_whose_files_have_no_keys(spark, tmp_path):
+    (tmp_path / "Re: offer.eml").write_bytes(b"x")
+    with pytest.raises(UnplacedFiles, match="Re: offer.eml"):
+        pack_eml_tree(spark, str(tmp_path), str(tmp_path / "archive"))
+
+
+def test_a_huge_folder_is_listed_in_little_memory_and_shared_among_tasks(spark, tmp_path):
+    folder = tmp_path / "account=ann" / "mailbox=Inbox" / "uidvalidity=1"
+    folder.mkdir(parents=True)
+    for uid in range(25_000):
+        (folder / f"{uid}.eml").write_bytes(b"x")
+    tree = FileTree.at(spark, str(tmp_path))
+
+    tracemalloc.start()
+    assert sum(1 for _ in tree.entries(str(folder))) == 25_000
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 250_000
+
+    per_task = list_files(spark, tree).groupBy("_metadata.file_path").count().collect()
+    assert sum(row["count"] for row in per_task) == 25_000
+    assert max(row["count"] for row in per_task) < 5_000
 
 
 def test_an_export_never_writes_into_an_existing_folder(spark, tmp_path):
@@ -49,3 +77,11 @@ def test_exports_do_not_need_a_mounted_checkpoint_folder(spark, data_dirs, tmp_p
 
     assert bag(archive_scan(session, data_dirs["awkward"])) == expected
     assert any(tmp_path.glob("exports/**/*.eml")) and any(tmp_path.glob("scratch/**/*.parquet"))
+
+
+def test_a_cluster_never_exports_to_a_folder_of_its_own_machine(spark, tmp_path, monkeypatch):
+    remote = f"viewfs://cluster/disk{tmp_path}/scratch"
+    monkeypatch.setattr("mailframe.sources.scratch.checkpoint_root", lambda _: remote)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match=EXPORT_SETTING):
+        export_path(spark, "eml")

@@ -4,8 +4,10 @@ from datetime import datetime
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import PythonException
 
 from mailframe.cli import main
+from mailframe.jobs.archives import import_mbox_tree
 from mailframe.plans.archiving import mbox_import
 from mailframe.schemas import ARCHIVE, DOWNLOADS, MBOX_MESSAGES
 from mailframe.sources.mbox import read_mbox_tree, with_position, write_mbox_tree
@@ -53,6 +55,39 @@ def test_files_of_other_programs_are_imported_once(store, tmp_path):
     )
 
 
+def write_mbox(path, subjects: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"From -\nSubject: {subject}\n\n" for subject in subjects))
+
+
+def test_plain_files_are_refused_until_they_are_given_an_account(store, tmp_path, capsys):
+    tree = tmp_path / "tree"
+    write_mbox(tree / "Inbox.mbox", "a")
+    write_mbox(tree / "Work" / "50% é.mbox" / "mbox", "b")
+    with pytest.raises(SystemExit):
+        main(["import-mbox", store.root, str(tree)])
+    assert "Inbox.mbox" in capsys.readouterr().err
+
+    main(["import-mbox", store.root, str(tree), "--account", "ann"])
+    store.refresh()
+    assert bag(store.read(MBOX_MESSAGES), ["account", "mailbox", "uidvalidity", "subject"]) == bag(
+        [("ann", "Inbox", 0, "a"), ("ann", "Work/50% é", 0, "b")]
+    )
+
+
+def test_a_changed_export_adds_exactly_its_new_messages(store, tmp_path):
+    for subjects in ("abc", "bcdbe"):
+        write_mbox(tmp_path / "tree" / "Inbox.mbox", subjects)
+        import_mbox_tree(str(tmp_path / "tree"), store, "ann")
+    assert bag(store.read(MBOX_MESSAGES), ["position", "subject"]) == bag(enumerate("abcdbe", 1))
+
+
+def test_a_file_in_another_format_is_refused(store, tmp_path):
+    (tmp_path / "Inbox.mbox").write_bytes(b"Subject: no envelope\n\nFrom here on\n")
+    with pytest.raises(PythonException, match="is no mbox file"):
+        import_mbox_tree(str(tmp_path), store, "ann", strict=False)
+
+
 def test_round_trip_matches_the_standard_parser(spark, data_dir):
     expected, positions = [], Counter()
     downloaded = plain_mail.first_downloads(load(data_dir, DOWNLOADS))

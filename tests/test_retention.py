@@ -5,9 +5,9 @@ import pytest
 
 from mailframe.cli import main
 from mailframe.jobs.retention import PURGED_TABLES, purge_before
-from mailframe.schemas import ADDRESSES, HOSTS, MESSAGES
+from mailframe.schemas import ADDRESSES, HOSTS, MBOX_MESSAGES, MESSAGES, REJECTS
 from mailframe.sources.store import MailStore
-from tests.support.rows import address, bag, frame, host, message
+from tests.support.rows import address, bag, frame, host, key, message
 
 KEEP_FROM = date(2016, 1, 1)
 KEPT = {
@@ -55,3 +55,20 @@ def test_a_purged_copy_has_only_files_of_its_own_without_the_old_mail(spark, fil
     contents = [pq.read_table(path).to_pylist() for path in copy.glob("**/*.parquet")]
     assert "shared" in str(contents) and "expired" not in str(contents)
     assert filled.read(MESSAGES).count() == 3
+
+
+def test_a_purged_copy_keeps_every_other_table(spark, filled, tmp_path):
+    filled.append(REJECTS, frame(spark, REJECTS, [key(7, error="refused")]))
+    filled.append(MBOX_MESSAGES, frame(spark, MBOX_MESSAGES, [message(None, position=1)]))
+    copy = str(tmp_path / "purged")
+    main(["purge", filled.root, "--keep-from", str(KEEP_FROM), "--into", copy])
+
+    store = MailStore.open(spark, copy)
+    for table in (REJECTS, MBOX_MESSAGES):
+        assert store.read(table).collect() == filled.read(table).collect()
+        assert all(path.startswith(copy) for path in store.paths(table))
+
+
+def test_a_purge_in_place_warns_that_old_files_remain(filled, caplog):
+    main(["purge", filled.root, "--keep-from", str(KEEP_FROM)])
+    assert "still hold the deleted mail" in caplog.text
