@@ -27,6 +27,9 @@ _TEXT = pa.string()
 _PART = pa.struct(
     {"content_type": _TEXT, "disposition": _TEXT, "file_name": _TEXT, "num_bytes": pa.int64()}
 )
+_ATTACHMENT = pa.struct(
+    {"part_number": pa.int32(), "file_name": _TEXT, "content_type": _TEXT, "content": pa.binary()}
+)
 _BODY_SOURCE = pa.struct(
     {
         "part_number": pa.int32(),
@@ -60,6 +63,11 @@ def mime_parts(raw: Column | str) -> Column:
     return per_value(_describe_parts, pa.list_(_PART), raw)
 
 
+def attachments(raw: Column | str) -> Column:
+    """Number, file name, type and decoded bytes of each part that is attached or has a name."""
+    return per_value(_attachments, pa.list_(_ATTACHMENT), raw)
+
+
 def _is_body(leaf: _Leaf) -> bool:
     is_attached = "attachment" in leaf.headers.get("disposition", "")
     return leaf.is_whole_message or (leaf.content_type == "text/plain" and not is_attached)
@@ -79,13 +87,22 @@ def _describe_body(raw: bytes) -> tuple | None:
 
 
 def _describe_parts(raw: bytes) -> list[tuple]:
-    parts = []
-    for leaf in _leaves(raw):
-        disposition = leaf.headers.get("disposition")
-        kind = None if disposition is None else _main_value(disposition)
-        file_name = _parameter(disposition or "", "filename")
-        parts.append((leaf.content_type, kind, file_name, len(_payload(leaf))))
-    return parts
+    return [(leaf.content_type, *_disposition(leaf), len(_payload(leaf))) for leaf in _leaves(raw)]
+
+
+def _attachments(raw: bytes) -> list[tuple]:
+    found = []
+    for number, leaf in enumerate(_leaves(raw), start=1):
+        kind, file_name = _disposition(leaf)
+        if kind == "attachment" or file_name is not None:
+            found.append((number, file_name, leaf.content_type, _payload(leaf)))
+    return found
+
+
+def _disposition(leaf: _Leaf) -> tuple[str | None, str | None]:
+    """How the part is to be shown, and its file name."""
+    header = leaf.headers.get("disposition")
+    return (None, None) if header is None else (_main_value(header), _parameter(header, "filename"))
 
 
 def _leaves(raw: bytes) -> Iterator[_Leaf]:

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailframe.jobs import archives
+from mailframe.jobs import archives, attachments
 from mailframe.operators import audits, downloads, reports
 from mailframe.plans.workspace import read_table, writable_copy
 from mailframe.schemas import ADDRESSES, DOWNLOADS, EPOCH, HOSTS, KEY, MESSAGES
@@ -42,6 +42,12 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.archive_volume(attempts, archive)
 
 
+def attachment_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each distinct attachment once, linked to its messages, and list what is used where."""
+    attempts, root = read_table(spark, data_dir, DOWNLOADS), scratch_path(spark, "attachments")
+    return attachments.content_summary(attachments.archive_attachments(attempts, root))
+
+
 def archive_to_host_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw mail into a new store, and list the sender hosts that still need a label."""
     store = writable_copy(spark, data_dir, HOSTS)
@@ -51,10 +57,10 @@ def archive_to_host_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a store, open it for SQL, and report how filled each of its columns is."""
-    written = writable_copy(spark, data_dir)
+    written = writable_copy(spark, data_dir, *_STORED_TABLES)
     with written.transaction():
         for table in _STORED_TABLES:
-            written.append(table, read_table(spark, data_dir, table))
+            written.compact(table)
 
     MailStore.open(spark, written.root).register_views()
     fills = (audits.column_fill(table.name, spark.table(table.name)) for table in _STORED_TABLES)
