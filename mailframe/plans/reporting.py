@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.functions.categories import RECRUITER
-from mailframe.jobs import export
-from mailframe.operators import delivery, reports, search, volumes
-from mailframe.plans.workspace import read_table, read_tables, stored_mail
+from mailframe.jobs import export, search_index
+from mailframe.operators import delivery, forgeries, reports, search, volumes
+from mailframe.plans.workspace import read_table, read_tables, stored_mail, writable_copy
 from mailframe.schemas import ADDRESSES, MESSAGES
 from mailframe.sources.scratch import scratch_path
+from mailframe.sources.tables import Period
 
 
 def messages_with_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,18 @@ def mail_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.keyword_search(read_table(spark, data_dir, MESSAGES))
 
 
+def mail_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the mail from before 2018, extend the index by the rest, and describe each term."""
+    store, root = writable_copy(spark, data_dir, MESSAGES), scratch_path(spark, "index")
+    search_index.update_index(store, root, Period(end=date(2018, 1, 1)))
+    return search_index.term_statistics(search_index.update_index(store, root))
+
+
+def forged_sender_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail whose sender's name poses as an address at another host, and whether it is junk."""
+    return forgeries.forged_names(*stored_mail(spark, data_dir))
+
+
 def report_export(
     spark: SparkSession,
     data_dir: str,

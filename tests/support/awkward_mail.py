@@ -139,7 +139,7 @@ _ADDRESSES = [
     address(3, "from", "rob@jobs.example"),
     address(3, "cc", "no-at-sign", host_name=""),
     address(4, "from", "a@b@Jobs.example"),
-    address(4, "from", "new@open.example"),
+    address(4, "from", "new@open.example", name="Help@Shop.example"),
     address(4, "from", "new@open.example"),
     address(5, "cc", "rae@jobs.example"),
     address(6, "from", "x@a.b.shop.example"),
