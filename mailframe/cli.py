@@ -11,23 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from mailframe.functions.addresses import all_addresses_lowered, spaced_addresses
 from mailframe.functions.categories import RECRUITER
 from mailframe.functions.mailboxes import JUNK_MAILBOX
-from mailframe.jobs import archives, copy, curation, export, extraction, retention, sync
+from mailframe.jobs import (
+    archives,
+    attachments,
+    copy,
+    curation,
+    export,
+    extraction,
+    retention,
+    search_index,
+    sync,
+)
 from mailframe.operators.listings import DEFAULT_SINCE
 from mailframe.operators.views import derived_views
 from mailframe.plans.catalog import PLANS
 from mailframe.plans.workspace import input_paths, stored_mail
 from mailframe.schemas import ACCOUNTS, ADDRESSES, ARCHIVE, DOWNLOADS, HOSTS, LABEL_EDITS, MESSAGES
 from mailframe.session import build_session
+from mailframe.sources.file_trees import UnplacedFiles
 from mailframe.sources.imap import ImapServers
 from mailframe.sources.imap_session import DEFAULT_PASSWORD_FOLDER, PasswordFiles, TlsLogin
 from mailframe.sources.scratch import scratch_path
 from mailframe.sources.store import MailStore, StoreError
-from mailframe.sources.tables import read_parquet
+from mailframe.sources.tables import Period, read_parquet
 from mailframe.streaming.runner import read_arrivals
 from mailframe.streaming.sync import sync_job
 
 Arguments = argparse.Namespace
 
+log = logging.getLogger(__name__)
+
 
 def init(spark: SparkSession, arguments: Arguments) -> None:
     """Create a store, empty or on top of existing message, address and host tables."""
@@ -38,30 +51,28 @@ def init(spark: SparkSession, arguments: Arguments) -> None:
 
 def sync_files(spark: SparkSession, arguments: Arguments) -> None:
     """Store the new mail of a download log, an archive or an .eml tree, with its addresses."""
-    store = MailStore.open(spark, arguments.store)
-    if arguments.downloads:
-        attempts = read_parquet(spark, DOWNLOADS, arguments.downloads)
-    elif arguments.archive:
-        attempts = archives.as_attempts(read_parquet(spark, ARCHIVE, arguments.archive))
-    else:
-        packed = archives.pack_eml_tree(spark, arguments.eml, scratch_path(spark, "archive"))
-        attempts = archives.as_attempts(packed)
+    store, attempts = MailStore.open(spark, arguments.store), _raw_mail(spark, arguments)
     sync.sync(attempts, store, arguments.since, arguments.portions, arguments.matcher)
 
 
 def import_mbox(spark: SparkSession, arguments: Arguments) -> None:
     """Store the messages of a tree of mbox files in the table mbox_messages."""
-    archives.import_mbox_tree(arguments.tree, MailStore.open(spark, arguments.store))
+    store = MailStore.open(spark, arguments.store)
+    added = archives.import_mbox_tree(arguments.tree, store, arguments.account, arguments.strict)
+    log.info("Added %d messages", added.count())
 
 
 def sync_imap(spark: SparkSession, arguments: Arguments) -> None:
     """Store the new mail of live IMAP accounts, with its addresses."""
     store = MailStore.open(spark, arguments.store)
-    servers = ImapServers(TlsLogin(PasswordFiles(arguments.passwords)), arguments.max_connections)
-    accounts = read_parquet(spark, ACCOUNTS, arguments.accounts)
-    outcomes = copy.sync_accounts(
-        accounts, store, servers, arguments.since, arguments.portions, arguments.matcher
+    servers = ImapServers(
+        TlsLogin(PasswordFiles(arguments.passwords)),
+        arguments.max_connections,
+        bytes_per_fetch=arguments.max_fetch_mb * 2**20,
     )
+    accounts = read_parquet(spark, ACCOUNTS, arguments.accounts)
+    options = arguments.since, arguments.portions, arguments.matcher, arguments.rescan
+    outcomes = copy.sync_accounts(accounts, store, servers, *options)
     _deliver(outcomes, arguments)
 
 
@@ -79,7 +90,23 @@ def follow(spark: SparkSession, arguments: Arguments) -> None:
 
 def extract(spark: SparkSession, arguments: Arguments) -> None:
     """Extract the addresses of all stored headers that have none yet."""
-    extraction.extract_pending(MailStore.open(spark, arguments.store), arguments.matcher)
+    store = MailStore.open(spark, arguments.store)
+    extraction.extract_pending(store, arguments.matcher, arguments.rescan)
+
+
+def save_attachments(spark: SparkSession, arguments: Arguments) -> None:
+    """Add the attachments of new raw mail to a store, which is created if need be."""
+    attachments.archive_attachments(_raw_mail(spark, arguments), arguments.store)
+
+
+def index(spark: SparkSession, arguments: Arguments) -> None:
+    """Build or extend a full-text index of the stored mail."""
+    search_index.update_index(MailStore.open(spark, arguments.store), arguments.index)
+
+
+def search(spark: SparkSession, arguments: Arguments) -> None:
+    """List the messages that have a word or phrase. The store is one that `index` has built."""
+    _deliver(search_index.find(MailStore.open(spark, arguments.store), arguments.phrase), arguments)
 
 
 def curate(spark: SparkSession, arguments: Arguments) -> None:
@@ -90,7 +117,7 @@ def curate(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge the many small folders that frequent syncs leave in a store's tables."""
+    """Merge the small folders that frequent syncs leave, and lay messages out by month."""
     store = MailStore.open(spark, arguments.store)
     for table in store.crowded_tables(arguments.max_folders):
         store.compact(table)
@@ -100,9 +127,10 @@ def purge(spark: SparkSession, arguments: Arguments) -> None:
     """Delete the mail from before a date, with its addresses and the hosts it leaves unused."""
     store = MailStore.open(spark, arguments.store)
     if arguments.into:
-        tables = {table: store.paths(table) for table in retention.PURGED_TABLES}
-        store = MailStore.open_or_create(spark, arguments.into, tables)
-    _deliver(retention.purge_before(store, arguments.keep_from), arguments)
+        _deliver(retention.purge_into(store, arguments.into, arguments.keep_from), arguments)
+    else:
+        _deliver(retention.purge_before(store, arguments.keep_from), arguments)
+        log.warning("The files of earlier versions still hold the deleted mail; see --into.")
 
 
 def export_reports(spark: SparkSession, arguments: Arguments) -> None:
@@ -115,8 +143,9 @@ def export_reports(spark: SparkSession, arguments: Arguments) -> None:
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a Spark SQL query on the tables of a store and the views derived from them."""
     store = MailStore.open(spark, arguments.store)
-    store.register_views()
-    for name, view in derived_views(store.read(MESSAGES), store.read(ADDRESSES)).items():
+    period = Period(arguments.arrived_from, arguments.arrived_before)
+    store.register_views(period)
+    for name, view in derived_views(store.read(MESSAGES, period), store.read(ADDRESSES)).items():
         view.createOrReplaceTempView(name)
     _deliver(spark.sql(arguments.query), arguments)
 
@@ -138,6 +167,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
     except StoreError as error:
         parser.exit(1, f"{error}\n")
+    except UnplacedFiles as error:
+        parser.exit(1, f"{error}. Give plain mbox files an --account, or use --skip-unplaced.\n")
+
+
+def _raw_mail(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.downloads:
+        return read_parquet(spark, DOWNLOADS, arguments.downloads)
+    if arguments.archive:
+        return archives.as_attempts(read_parquet(spark, ARCHIVE, arguments.archive))
+    path = scratch_path(spark, "archive")
+    packed = archives.pack_eml_tree(spark, arguments.eml, path, arguments.strict)
+    return archives.as_attempts(packed)
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
@@ -170,6 +211,20 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument(
         "--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="else today"
     )
+    rescan = argparse.ArgumentParser(add_help=False)
+    rescan.add_argument("--rescan", action="store_true", help="ignore how far earlier runs came")
+    tree = argparse.ArgumentParser(add_help=False)
+    tree.add_argument(
+        "--skip-unplaced",
+        dest="strict",
+        action="store_false",
+        help="go on although the paths of some files in the tree give them no key",
+    )
+    raw_mail = argparse.ArgumentParser(add_help=False, parents=[tree])
+    source = raw_mail.add_mutually_exclusive_group(required=True)
+    source.add_argument("--downloads", help="Parquet log of download attempts")
+    source.add_argument("--archive", help="Parquet archive with one row per message")
+    source.add_argument("--eml", help="root of a tree of .eml files")
 
     parser = argparse.ArgumentParser(prog="mailframe", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -188,27 +243,29 @@ def _parser() -> argparse.ArgumentParser:
 
     add("init", init).add_argument("--tables", help="folder of NAME.parquet tables to start from")
 
-    options = add("sync", sync_files, since, portions, matcher)
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--downloads", help="Parquet log of download attempts")
-    source.add_argument("--archive", help="Parquet archive with one row per message")
-    source.add_argument("--eml", help="root of a tree of .eml files")
+    add("sync", sync_files, raw_mail, since, portions, matcher)
 
-    add("import-mbox", import_mbox).add_argument("tree", help="root of a tree of .mbox files")
+    options = add("import-mbox", import_mbox, tree)
+    options.add_argument("tree", help="root of a tree of .mbox files")
+    options.add_argument("--account", help="owner of plain files, such as Inbox.mbox")
 
-    options = add("sync-imap", sync_imap, since, portions, matcher, output)
+    options = add("sync-imap", sync_imap, since, portions, matcher, rescan, output)
     options.add_argument("--accounts", required=True, help="Parquet table of accounts")
     options.add_argument(
         "--passwords", default=DEFAULT_PASSWORD_FOLDER, help="folder of password files on executors"
     )
     options.add_argument("--max-connections", type=int, default=4, help="per account")
+    options.add_argument("--max-fetch-mb", type=int, default=8, help="mail asked for at once")
 
     options = add("follow", follow, since, matcher)
     options.add_argument("--downloads", required=True, help="folder in which Parquet files arrive")
     options.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
     options.add_argument("--max-batch-mb", type=int, default=100_000, help="input per commit")
 
-    add("extract", extract, matcher)
+    add("extract", extract, matcher, rescan)
+    add("attachments", save_attachments, raw_mail)
+    add("index", index).add_argument("index", help="root folder of the index")
+    add("search", search, output).add_argument("phrase")
 
     options = add("curate", curate)
     options.add_argument("--edits", nargs="*", default=[], help="Parquet tables of label edits")
@@ -223,7 +280,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("export", export_reports, report).add_argument("folder", help="folder of the deliveries")
 
-    add("sql", sql, output).add_argument("query")
+    options = add("sql", sql, output)
+    options.add_argument("query")
+    options.add_argument("--arrived-from", type=date.fromisoformat, help="hide earlier messages")
+    options.add_argument("--arrived-before", type=date.fromisoformat, help="hide the others")
 
     options = add("run", run, report, output)
     options.add_argument("plan", choices=PLANS, metavar="plan", help="one of the plans below")

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.algorithms.joins import covering_filter, join_lookup
@@ -13,27 +12,9 @@ from mailframe.operators.volumes import category_rollup, monthly_counts, monthly
 from mailframe.plans.catalog import PLANS
 from mailframe.plans.workspace import stored_mail
 from mailframe.schemas import ADDRESSES, MESSAGES
-from mailframe.sources.store import MailStore
+from tests.support.plans import physical_plan, shuffled_columns
 
-# With these, Spark plans a small input the way it would a huge one.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    # A partition is split along its map tasks, so the stage before must keep more than one.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.maxMetadataStringLength": "2000",
-}
-
-
-@pytest.fixture(autouse=True)
-def as_if_huge(spark):
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_HUGE:
-        spark.conf.unset(name)
+pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 
 @pytest.fixture
@@ -41,10 +22,6 @@ def plan_of(spark, data_dirs):
     return lambda name: physical_plan(PLANS[name](spark, data_dirs["small"]))
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_hot_key_is_split_when_joined_back_to_its_aggregate(spark):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
@@ -81,26 +58,16 @@ def test_bodies_are_parsed_once_and_before_the_shuffle(plan_of):
     ]
 
 
-def shuffled_columns(rows: DataFrame) -> set[str]:
-    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(
-        rows._jdf.queryExecution(), "formatted"
-    )
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", described)
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
-
-
-def test_fetching_and_copying_shuffle_no_raw_mail(spark, data_dirs, monkeypatch):
-    written, append = set(), MailStore.append
+def test_fetching_shuffles_no_raw_mail(spark, data_dirs):
+    fetched = shuffled_columns(PLANS["imap_fetch"](spark, data_dirs["small"]))
+    assert "sha256" in fetched and "raw" not in fetched
 
-    def watched_append(store, table, rows):
-        written.update(shuffled_columns(rows))
-        return append(store, table, rows)
 
-    monkeypatch.setattr(MailStore, "append", watched_append)
-    PLANS["imap_copy_messages"](spark, data_dirs["small"])
-    fetched = shuffled_columns(PLANS["imap_fetch"](spark, data_dirs["small"]))
-    assert "body" in written and "sha256" in fetched
-    assert "raw" not in written | fetched
+@pytest.mark.parametrize("name", ["message_append", "imap_copy_messages", "attachment_archive"])
+def test_storing_mail_shuffles_only_keys(spark, data_dirs, writes, name):
+    PLANS[name](spark, data_dirs["small"])
+    shuffled = set().union(*(write.shuffled for write in writes))
+    assert "at_row" in shuffled and shuffled.isdisjoint(["raw", "body", "subject", "content"])
 
 
 def test_pending_fields_are_found_without_shuffling_a_header(spark, data_dirs):
