@@ -111,7 +111,9 @@ def _is_balanced(text: Column) -> Column:
     def deeper(depth: Column, parenthesis: Column) -> Column:
         return F.when(depth < 0, depth).when(parenthesis == "(", depth + 1).otherwise(depth - 1)
 
-    return F.aggregate(F.regexp_extract_all(text, F.lit("[()]"), 0), F.lit(0), deeper) == 0
+    is_plain = ~text.contains("(") & ~text.contains(")")
+    parentheses = F.regexp_extract_all(text, F.lit("[()]"), 0)
+    return is_plain | (F.aggregate(parentheses, F.lit(0), deeper) == 0)
 
 
 def _within_calendar(time: Column) -> Column:

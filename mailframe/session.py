@@ -19,6 +19,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the call site of every expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Nor is it worth describing each plan in full, at every adaptive step, for a UI that is off.
+    "spark.sql.ui.explainMode": "simple",
+    # Syncs and streams run the same steps again and again. One class loader and a larger cache let
+    # them reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
