@@ -1,8 +1,8 @@
 """Minimum covariance determinant estimates per group (Rousseeuw and Van Driessen, 1999).
 
 A concentration step keeps the part of a group that is closest to its present estimate and takes
-that part's mean and covariance, which lowers the determinant until it settles. A last step takes in
-all rows that are not far from the result, for precision.
+that part's mean and covariance, which lowers the determinant until it settles. Of two starts, the
+one that ends lower counts. A last step takes in all rows that are not far from it, for precision.
 
 Here a step is one aggregation over all rows of all groups: rows are summed into bins by their
 distance, and a group's next estimate is read from its few hundred bins. No group's rows are ever
@@ -29,6 +29,7 @@ _BINS_PER_OCTAVE = 16
 _OCTAVES = 12
 _SETTLED_CHANGE = 0.01
 _FINAL_SHARE = 0.975
+_RIDGE = 1e-3
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -36,6 +37,7 @@ _NUMBERS = pa.list_(pa.float64())
 _ESTIMATE = pa.schema(
     {
         "group": pa.string(),
+        "start": pa.string(),
         "size": pa.float64(),
         "center": _NUMBERS,
         "scatter": _NUMBERS,
@@ -47,29 +49,35 @@ _ESTIMATE = pa.schema(
 
 
 def robust_estimates(
-    vectors: DataFrame, resolution: Sequence[float], support: float = 0.5, max_steps: int = 25
+    vectors: DataFrame, least_spreads: Sequence[float], support: float = 0.5
 ) -> DataFrame:
     """Estimate each group from the `support` share of its vectors that lie closest together.
 
-    The square of each coordinate's `resolution` is added to its variance. That keeps the scatter
-    invertible when most of a group has one value, such as no symbols at all. `vectors` is read
-    once per step, so pass a stored table.
+    To keep the scatter invertible, each variance grows by a thousandth, and a coordinate with next
+    to no spread is given that in `least_spreads`. This also bounds the determinant from below, so
+    every group settles. `vectors` is read once per step, so pass a stored table.
     """
-    floor, grid = np.diag(np.square(resolution)), np.divide(resolution, 2)
+    floor, grid = np.square(least_spreads), np.divide(least_spreads, 2)
     concentrate = partial(_concentrated, floor=floor, support=support)
-    moving = materialize(_estimates(_histograms(vectors, grid), partial(_start, grid, floor)))
-    settled = moving.limit(0)
-    for _ in range(max_steps):
+    starts = _histograms(vectors, grid).withColumn("start", F.explode(F.lit(list(_STARTS))))
+    moving = materialize(_estimates(starts, partial(_start, grid, floor)))
+    moving, settled = moving.withColumn("log_determinant", F.lit(np.inf)), moving.limit(0)
+    while not moving.isEmpty():
         stepped = materialize(_estimates(_binned_moments(vectors, moving, len(floor)), concentrate))
         settled, moving = settled.union(stepped.where("settled")), stepped.where("NOT settled")
-        if moving.isEmpty():
-            break
-    moments = _binned_moments(vectors, settled.union(moving), len(floor))
+
+    lowest = F.min_by(F.struct("*"), F.struct("log_determinant", "start")).alias("lowest")
+    best = materialize(settled.groupBy("group").agg(lowest).select("lowest.*"))
+    moments = _binned_moments(vectors, best, len(floor))
     return materialize(_estimates(moments, partial(_reweighted, floor=floor)))
 
 
 def shrunk_estimates(estimates: DataFrame, prior_size: float) -> DataFrame:
-    """Blend each estimate with its `prior_center` and `prior_scatter`, worth `prior_size` rows."""
+    """Blend each estimate with its `prior_center` and `prior_scatter`, worth `prior_size` rows.
+
+    The closest of a few rows look more alike than they are, so the scatter is widened where the
+    prior itself rests on only a few `prior_rows`.
+    """
     return _estimates(estimates, partial(_blended, prior_size=prior_size))
 
 
@@ -100,13 +108,14 @@ def _binned_moments(vectors: DataFrame, estimates: DataFrame, dimensions: int) -
     factors = ["1D", *(f"vector[{i}]" for i in range(dimensions))]
     sums = (f"sum({factors[i]} * {factors[j]})" for i, j in zip(*np.triu_indices(len(factors))))
     octave = F.least(F.log2(squared_distance(dimensions) + 2.0**-_OCTAVES), F.lit(_OCTAVES))
+    of_estimate = "group", "start", "log_determinant"
     return (
-        vectors.join(estimates.select("group", "center", "precision", "log_determinant"), "group")
-        .groupBy("group", "log_determinant", F.floor(octave * _BINS_PER_OCTAVE).alias("bin"))
+        vectors.join(estimates.select(*of_estimate, "center", "precision"), "group")
+        .groupBy(*of_estimate, F.floor(octave * _BINS_PER_OCTAVE).alias("bin"))
         .agg(F.expr(f"array({', '.join(sums)})").alias("moments"))
-        .groupBy("group", "log_determinant")
+        .groupBy(*of_estimate)
         .agg(F.sort_array(F.collect_list(F.struct("bin", "moments"))).alias("bins"))
-        .select("group", "log_determinant", "bins.bin", "bins.moments")
+        .select(*of_estimate, "bins.bin", "bins.moments")
     )
 
 
@@ -116,8 +125,8 @@ def _estimates(groups: DataFrame, estimate: Callable[[dict], tuple]) -> DataFram
         log_determinant = np.linalg.slogdet(scatter).logabsdet
         gain = group.get("log_determinant", np.inf) - log_determinant
         values = scatter.ravel(), np.linalg.inv(scatter).ravel(), log_determinant
-        settled = bool(abs(gain) < _SETTLED_CHANGE)
-        return dict(zip(_ESTIMATE.names, (group["group"], size, center, *values, settled)))
+        names, settled = (group["group"], group["start"]), not gain >= _SETTLED_CHANGE
+        return dict(zip(_ESTIMATE.names, (*names, size, center, *values, settled)))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,16 +136,34 @@ def _estimates(groups: DataFrame, estimate: Callable[[dict], tuple]) -> DataFram
     return groups.mapInArrow(per_batch, from_arrow_schema(_ESTIMATE))
 
 
+def _around_median(percentiles: np.ndarray) -> tuple[float, float]:
+    """The nearer quartile gives the width, because outliers may fill the further one."""
+    low, median, high = percentiles[[25, 50, 75]]
+    return median, 2 * min(median - low, high - median)
+
+
+def _shortest_half(percentiles: np.ndarray) -> tuple[float, float]:
+    widths = percentiles[50:] - percentiles[:51]
+    return percentiles[widths.argmin()] + widths.min() / 2, widths.min()
+
+
+# Each gives the middle and the width of a typical half of one coordinate's values.
+_STARTS = {"median": _around_median, "shortest half": _shortest_half}
+
+
 def _start(grid: np.ndarray, floor: np.ndarray, group: dict) -> tuple:
     axes, points, counts = np.transpose(group["histogram"])
-    quartiles = [
-        np.quantile(points[rows], [0.25, 0.5, 0.75], weights=counts[rows], method="inverted_cdf")
+    percentiles = (
+        np.percentile(points[rows], range(101), weights=counts[rows], method="inverted_cdf")
         for rows in (axes == axis for axis in range(len(grid)))
-    ]
-    low, median, high = np.transpose(quartiles) * grid
-    # The nearer quartile gives the spread, because outliers may fill the further one.
-    spread = 2 * np.minimum(median - low, high - median) / _NORMAL_IQR
-    return counts.sum() / len(grid), median, np.diag(spread**2) + floor
+    )
+    center, width = np.transpose(list(map(_STARTS[group["start"]], percentiles))) * grid
+    return counts.sum() / len(grid), center, _invertible(np.diag((width / _NORMAL_IQR) ** 2), floor)
+
+
+def _invertible(scatter: np.ndarray, floor: np.ndarray) -> np.ndarray:
+    variances = scatter.diagonal()
+    return scatter + np.diag(np.maximum(_RIDGE * variances, floor - variances))
 
 
 def _concentrated(group: dict, floor: np.ndarray, support: float) -> tuple:
@@ -165,13 +192,15 @@ def _of_bins(group: dict, taken: np.ndarray, share: float, floor: np.ndarray) ->
     narrowing = (1 - chi_squared_tail(edge, dimensions + 2)) / share
     center = moments[0, 1:]
     scatter = (moments[1:, 1:] - np.outer(center, center)) / narrowing
-    return bins[:, 0].sum(), center, scatter + floor
+    return bins[:, 0].sum(), center, _invertible(scatter, floor)
 
 
 def _blended(group: dict, prior_size: float) -> tuple:
-    own = group["size"] / (group["size"] + prior_size)
+    """A center needs fewer rows than a scatter, and any pull on it would estrange a whole group."""
+    size = group["size"]
+    own_shares = {"center": size / max(size, prior_size), "scatter": size / (size + prior_size)}
     center, scatter = (
         own * np.array(group[name]) + (1 - own) * np.array(group[f"prior_{name}"])
-        for name in ("center", "scatter")
+        for name, own in own_shares.items()
     )
-    return group["size"], center, scatter.reshape(len(center), -1)
+    return size, center, scatter.reshape(len(center), -1) * (1 + prior_size / group["prior_rows"])

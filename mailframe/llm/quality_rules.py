@@ -21,15 +21,17 @@ def _share(part: str, whole: str) -> str:
     return f"asin(sqrt({part} / greatest({whole}, 1)))"
 
 
-# The transformed statistics, each with the least difference that says anything about quality.
-RESOLUTIONS = {
-    "ln(n_words + 1)": 2.0,
-    "ln((word_chars + 1) / (n_words + 1))": 0.1,
+# The transformed statistics, each with the least spread that it is taken to have. In prose the
+# first five spread more than that, and in step with each other. The last three are 0 in most texts.
+LEAST_SPREADS = {
+    "1 / sqrt(n_words + 1)": 0.015,
+    "ln((word_chars + 1) / (n_words + 1))": 0.015,
+    _share("n_short_words", "n_words"): 0.015,
+    _share("n_capital_words", "n_words"): 0.015,
+    _share("n_marked_words", "n_words"): 0.015,
     _share("n_symbols", "word_chars"): 0.04,
     _share("n_dup_lines", "n_lines"): 0.18,
     _share("n_repeat_words", "n_words"): 0.18,
-    _share("n_capital_words", "n_words"): 0.12,
-    _share("n_letterless_words", "n_words"): 0.12,
 }
 
 
@@ -48,7 +50,7 @@ class OutlierSettings:
 
     @property
     def max_distance(self) -> float:
-        return sqrt(chi_squared_cutoff(self.tail, len(RESOLUTIONS)))
+        return sqrt(chi_squared_cutoff(self.tail, len(LEAST_SPREADS)))
 
 
 def judge_quality(docs: DataFrame, settings: OutlierSettings = OutlierSettings()) -> DataFrame:
@@ -79,11 +81,12 @@ def fit_profiles(statistics: DataFrame, settings: OutlierSettings) -> DataFrame:
     groups = F.array(_group_name("lang", "source"), _group_name("lang"))
     vectors = statistics.where("NOT base_failed").select(_vector(), groups.alias("groups"))
     vectors = vectors.select("vector", F.explode("groups").alias("group"))
-    estimates = robust_estimates(vectors, list(RESOLUTIONS.values()), settings.support)
+    estimates = robust_estimates(vectors, list(LEAST_SPREADS.values()), settings.support)
 
     key = F.from_json("group", "array<string>")
     languages = estimates.where(F.size(key) == 1).select(
         F.col("group").alias("language"),
+        F.col("size").alias("prior_rows"),
         F.col("center").alias("prior_center"),
         F.col("scatter").alias("prior_scatter"),
     )
@@ -97,10 +100,14 @@ def with_verdict(
 ) -> DataFrame:
     """Add `distance` and `kept`. A group without a profile is judged by the base rules alone.
 
+    The shares of a short text vary more by chance, so for one with fewer words than is usual the
+    covariance is widened in proportion.
+
     Spark broadcasts the profiles if their stored size allows, and otherwise splits hot groups.
     """
     described = statistics.select("*", _vector(), _group_name("lang", "source").alias("group"))
-    distance = F.sqrt(squared_distance(len(RESOLUTIONS))).alias("distance")
+    widening = F.expr("greatest(vector[0] / center[0], 1)")
+    distance = (F.sqrt(squared_distance(len(LEAST_SPREADS))) / widening).alias("distance")
     is_usual = F.coalesce(F.col("distance") <= settings.max_distance, F.lit(True))
     return (
         described.join(profiles, "group", "left")
@@ -115,7 +122,7 @@ def _stored_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _vector() -> Column:
-    return F.expr(f"array({', '.join(RESOLUTIONS)})").alias("vector")
+    return F.expr(f"array({', '.join(LEAST_SPREADS)})").alias("vector")
 
 
 def _group_name(*keys: Column | str) -> Column:

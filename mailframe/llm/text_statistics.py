@@ -14,7 +14,7 @@ MAX_REPEAT_PERCENT = 50
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-_FURTHER_COUNTS = ["n_lines", "n_capital_words", "n_letterless_words"]
+_FURTHER_COUNTS = ["n_lines", "n_short_words", "n_capital_words", "n_marked_words"]
 _COUNTS = pa.struct(dict.fromkeys(BASE_COUNTS + _FURTHER_COUNTS, pa.int64()))
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -26,7 +26,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     - `n_symbols` are the characters `#*$%&|<>`.
     - `n_lines` are the lines with a word, and `n_dup_lines` those equal to an earlier one.
     - `n_repeat_words` lie in a window of three words that the text has more than once.
-    - `n_capital_words` are written in capitals, and `n_letterless_words` have no letter.
+    - `n_short_words` have up to three code points, `n_capital_words` have a capital, and
+      `n_marked_words` have anything but letters, such as a comma or a digit.
     - `base_failed` marks texts of under 50 words, or in which over half the words are repeats.
     """
     counted = with_fields(docs, map_texts(count_texts, _COUNTS, "text"), _COUNTS)
@@ -50,8 +51,9 @@ def count_texts(texts: pa.StringArray) -> pa.StructArray:
         lines.lengths - lines.distinct().lengths,
         words.totals(repeated_words(words, 3)),
         lines.lengths,
-        over_words(pc.utf8_is_upper(vocabulary)),
-        over_words(pc.invert(pc.match_substring_regex(vocabulary, r"\pL"))),
+        over_words(pc.less_equal(pc.utf8_length(vocabulary), 3)),
+        over_words(pc.match_substring_regex(vocabulary, r"\p{Lu}")),
+        over_words(pc.match_substring_regex(vocabulary, r"[^\pL\pM]")),
     )
 
 

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -6,12 +7,21 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from mailframe.llm import queries
 from mailframe.llm.covariance import robust_estimates
 from mailframe.llm.definitions import BASE_STATISTICS_SQL
-from mailframe.llm.quality_rules import drop_low_quality, judge_quality
+from mailframe.llm.quality_rules import (
+    LEAST_SPREADS,
+    OutlierSettings,
+    drop_low_quality,
+    fit_profiles,
+    judge_quality,
+    with_verdict,
+)
 from mailframe.llm.text_statistics import BASE_COUNTS, count_texts, with_text_statistics
+from mailframe.sources.scratch import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     document,
@@ -94,6 +104,38 @@ def test_outliers_are_judged_within_their_own_language_and_source(spark):
     assert bag(drop_low_quality(docs), ["text", "lang", "source"]) == bag(kept)
 
 
+def marked_up(seed: int, capitals: float, stops: float) -> str:
+    """400 words, of which given shares start with a capital and end in a full stop."""
+    words, rng = prose(seed, 400).replace(".", "").split(), random.Random(seed)
+    for share, mark in ((capitals, str.title), (stops, "{}.".format)):
+        for place in rng.sample(range(400), round(400 * share)):
+            words[place] = mark(words[place])
+    return " ".join(words)
+
+
+def test_a_text_that_is_usual_in_each_statistic_but_not_in_their_relation_is_rejected(spark):
+    """Sentences of any length are usual here, but only with as many capitals as full stops."""
+    rng = random.Random(0)
+    shares = [rng.uniform(0.04, 0.2) for _ in range(500)]
+    texts = [marked_up(n, share, share + rng.gauss(0, 0.005)) for n, share in enumerate(shares)]
+    texts.append(marked_up(0, capitals=0.16, stops=0.07))
+    statistics = materialize(with_text_statistics(documents(spark, texts)).drop("text"))
+    profiles = fit_profiles(statistics, OutlierSettings())
+
+    judged = with_verdict(statistics, profiles, OutlierSettings())
+    assert in_id_order(judged, "kept") == [True] * 500 + [False]
+
+    [(_, center, precision)] = profiles.collect()
+    precision = np.reshape(precision, (len(center), -1))
+    points = np.array(sorted(statistics.selectExpr("doc_id", *LEAST_SPREADS).collect()))[:, 1:]
+    plain = [((point - center) @ precision @ (point - center)) ** 0.5 for point in points]
+    assert in_id_order(judged, "distance") == pytest.approx(plain)
+
+    uncorrelated = np.diag(1 / np.linalg.inv(precision).diagonal()).ravel().tolist()
+    blind = profiles.withColumn("precision", F.lit(uncorrelated))
+    assert all(in_id_order(with_verdict(statistics, blind, OutlierSettings()), "kept"))
+
+
 def test_verdicts_on_the_generated_tables(spark, data_dirs):
     rows = queries.quality_verdicts(spark, data_dirs["medium"]).collect()
     expected = run_sql(BASE_STATISTICS_SQL, data_dirs["medium"])
