@@ -1,6 +1,7 @@
 """Texts as averaged bags of hashed features."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,6 +29,12 @@ class Sparse:
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
+    def with_column(self, column: np.ndarray) -> "Sparse":
+        height, width = self.shape
+        added = np.arange(height), np.full(height, width), column
+        entries = map(np.append, (self.rows, self.columns, self.values), added)
+        return Sparse(*entries, shape=(height, width + 1))
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -53,11 +60,13 @@ class Bags:
         """The mean of a value over the features of each text."""
         return self.text_words.times(self.word_features.times(per_feature)) / self.sizes
 
+    def spread(self, per_text: np.ndarray, totals: np.ndarray) -> None:
+        """The transpose of `average`: share out each text's value among its features' `totals`."""
+        self._add_words(self.text_words.transposed_times(per_text / self.sizes), totals)
+
     def count_presence(self, is_counted: np.ndarray, totals: np.ndarray) -> None:
         """Add to `totals` each feature's uses in the flagged texts, taking a word once per text."""
-        per_word = replace(self.text_words, values=1.0).transposed_times(is_counted)
-        by_word = self.word_features
-        np.add.at(totals, by_word.columns, per_word.astype(totals.dtype)[by_word.rows])
+        self._add_words(replace(self.text_words, values=1.0).transposed_times(is_counted), totals)
 
     def only_features(self, chosen: np.ndarray) -> Sparse:
         """The averages of the `chosen` features alone, as a plain matrix of texts by features."""
@@ -75,15 +84,22 @@ class Bags:
         rows, columns = np.divmod(cells.dictionary.to_numpy(), 2**32)
         return Sparse(rows, columns, totals / self.sizes[rows], (len(self.sizes), len(chosen)))
 
+    def _add_words(self, per_word: np.ndarray, totals: np.ndarray) -> None:
+        by_word = self.word_features
+        np.add.at(totals, by_word.columns, per_word.astype(totals.dtype)[by_word.rows])
+
 
 Featurizer = Callable[[pa.StringArray], Bags]
 
 
+def sliced_bags(featurize: Featurizer, texts: pa.StringArray) -> Iterator[tuple[slice, Bags]]:
+    return ((part, featurize(texts[part])) for part in text_ranges(texts, _TRAINING_SLICE_BYTES))
+
+
 def class_presence(featurize: Featurizer, texts: pa.StringArray, labels: np.ndarray) -> np.ndarray:
     """How often each feature occurs in the texts of each class, as classes by features."""
     totals = np.zeros((labels.max() + 1, featurize(texts[:1]).word_features.shape[1]), np.float32)
-    for part in text_ranges(texts, _TRAINING_SLICE_BYTES):
-        bags = featurize(texts[part])
+    for part, bags in sliced_bags(featurize, texts):
         for label, of_class in enumerate(totals):
             bags.count_presence(labels[part] == label, of_class)
     return totals
@@ -104,8 +120,8 @@ def strongest(strengths: np.ndarray, count: int) -> np.ndarray:
 def feature_matrix(featurize: Featurizer, texts: pa.StringArray, chosen: np.ndarray) -> Sparse:
     """Texts by `chosen` features, built a slice at a time so that the others are never held."""
     entries = []
-    for part in text_ranges(texts, _TRAINING_SLICE_BYTES):
-        matrix = featurize(texts[part]).only_features(chosen)
+    for part, bags in sliced_bags(featurize, texts):
+        matrix = bags.only_features(chosen)
         entries.append((matrix.rows + part.start, matrix.columns, matrix.values))
     return Sparse(*map(np.concatenate, zip(*entries)), shape=(len(texts), len(chosen)))
 
@@ -125,19 +141,62 @@ def subword_bags(texts: pa.StringArray, sizes: range, buckets: int, padding: flo
     forms = plain_forms(vocabulary).dictionary_encode()
     words = Ragged(forms.indices.to_numpy()[words.values], words.offsets)
 
-    marked = pc.binary_join_element_wise("<", forms.dictionary, ">", "")
-    spelled = "".join(marked.to_numpy(zero_copy_only=False)).encode("utf-32-le")
-    characters = np.frombuffer(spelled, "<u4")
+    marked = _marked(forms.dictionary)
     owner = np.repeat(np.arange(len(marked)), pc.utf8_length(marked).to_numpy())
-
     owners, hashes = [np.arange(len(marked))], [hash_strings(marked)]
+    for size, grams in _gram_hashes("".join(marked.to_numpy(zero_copy_only=False)), sizes):
+        within_word = owner[: len(grams)] == owner[size - 1 :]
+        owners.append(owner[size - 1 :][within_word])
+        hashes.append(grams[within_word])
+    features = np.concatenate([bucket_of(part, buckets) for part in hashes])
+    word_features = Sparse(np.concatenate(owners), features, 1.0, (len(marked), buckets))
+    return Bags.of(words, word_features, padding)
+
+
+def bags_to_score(
+    texts: pa.StringArray, sizes: range, buckets: int, padding: float, window: int = 2**19
+) -> Bags:
+    """Bags with the same averages as `subword_bags`, for a slice that may be one huge text.
+
+    Such a text is added up a `window` of characters at a time, into one count per bucket.
+    """
+    if len(texts) != 1 or texts.nbytes <= window:
+        return subword_bags(texts, sizes, buckets, padding)
+    counts = np.zeros(buckets)
+    words_or_one_giant = re.compile(rf".{{1,{window}}}(?!\S)|\s?(\S+)", re.ASCII | re.DOTALL)
+    for stretch in words_or_one_giant.finditer(texts[0].as_py()):
+        if stretch[1] is None:
+            bags = subword_bags(pa.array([stretch[0]]), sizes, buckets, 0)
+            uses = bags.text_words.transposed_times(np.ones(1))
+            counts += bags.word_features.transposed_times(uses)
+        else:
+            for hashes in _hashes_by_window(stretch[1], sizes, window):
+                np.add.at(counts, bucket_of(hashes, buckets), 1.0)
+
+    features, first = np.flatnonzero(counts), np.zeros(1, int)
+    as_one_word = Sparse(np.zeros_like(features), features, counts[features], (1, buckets))
+    return Bags(Sparse(first, first, 1.0, (1, 1)), as_one_word, counts.sum(keepdims=True) + padding)
+
+
+def _hashes_by_window(word: str, sizes: range, window: int) -> Iterator[np.ndarray]:
+    """The features of one word. Windows overlap, and an n-gram counts in the one that it starts."""
+    marked = _marked(plain_forms(pa.array([word])))
+    yield hash_strings(marked)
+    spelled = marked[0].as_py()
+    for start in range(0, len(spelled), window):
+        for _, grams in _gram_hashes(spelled[start : start + window + sizes.stop], sizes):
+            yield grams[:window]
+
+
+def _marked(forms: pa.StringArray) -> pa.StringArray:
+    return pc.binary_join_element_wise("<", forms, ">", "")
+
+
+def _gram_hashes(spelled: str, sizes: range) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size, the hash of the n-gram at every start."""
+    characters = np.frombuffer(spelled.encode("utf-32-le"), "<u4")
     grams = np.zeros(len(characters) + 1, np.uint64)
     for size in range(1, sizes.stop):
         grams = mix(grams[:-1] + characters[size - 1 :])
         if size in sizes:
-            within_word = owner[: len(grams)] == owner[size - 1 :]
-            owners.append(owner[size - 1 :][within_word])
-            hashes.append(grams[within_word])
-    features = np.concatenate([bucket_of(part, buckets) for part in hashes])
-    word_features = Sparse(np.concatenate(owners), features, 1.0, (len(marked), buckets))
-    return Bags.of(words, word_features, padding)
+            yield size, grams

@@ -24,7 +24,6 @@ from mailframe.llm.features import (
     feature_matrix,
     leaning,
     plain_forms,
-    strongest,
 )
 from mailframe.llm.training import Sample, SampleLimits, dot, draw_sample, minimize
 from mailframe.llm.words import Ragged, hash_strings, mix, repeated_words, split_words
@@ -36,7 +35,6 @@ _GRADES = pa.struct({"expected_grade": pa.float64(), "tail_probability": pa.floa
 class GradingSettings:
     buckets: int = 2**20
     padding: float = 30.0
-    weights: int = 10_000
     penalty: float = 1e-7
     steps: int = 300
     sample: SampleLimits = SampleLimits()
@@ -74,6 +72,40 @@ class GradingModel:
         return struct_array(_GRADES, expected, reaches[:, np.searchsorted(self.grades, min_grade)])
 
 
+@dataclass(frozen=True)
+class OrdinalLoss:
+    """The penalised log loss of a point: a number per threshold, and then one per column.
+
+    A column's weight is its number times its `freedom`, so more freedom means less penalty.
+    """
+
+    matrix: Sparse
+    freedom: np.ndarray
+    sample: Sample
+    penalty: float
+
+    def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        labels, shares = self.sample.labels, self.sample.natural_weights()
+        thresholds, weights = self.unpack(point)
+        merit, edges = self.matrix.times(weights), _with_open_ends(thresholds)
+        lower, upper = edges[labels], edges[labels + 1]
+        width = -np.expm1(lower - upper)
+        surprise = np.logaddexp(0, lower - merit) + np.logaddexp(0, merit - upper) - np.log(width)
+
+        below, above, squeeze = sigmoid(lower - merit), sigmoid(merit - upper), 1 / width - 1
+        by_lower = np.bincount(labels, shares * (below + squeeze))[1:]
+        by_upper = np.bincount(labels, shares * (above + squeeze))[:-1]
+        by_gap = np.cumsum((by_lower - by_upper)[::-1])[::-1] * [1, *np.diff(thresholds)]
+        by_column = self.freedom * self.matrix.transposed_times(shares * (above - below))
+        loss = shares @ surprise + self.penalty / 2 * dot(point, point)
+        return loss, np.concatenate([by_gap, by_column]) + self.penalty * point
+
+    def unpack(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The thresholds stay in order because the gaps between them are held as logarithms."""
+        first, gaps, numbers = np.split(point, [1, len(self.sample.classes) - 1])
+        return np.cumsum([*first, *np.exp(gaps.clip(-20, 20))]), self.freedom * numbers
+
+
 def fit_grades(
     docs: DataFrame, ratings: DataFrame, settings: GradingSettings = GradingSettings()
 ) -> GradingModel:
@@ -105,35 +137,17 @@ def train(sample: Sample, settings: GradingSettings) -> GradingModel:
     if not cuts:
         return GradingModel(settings, grades, np.zeros(0), weights)
 
-    # Features that lean to one side of some threshold get a weight, and a lighter penalty the
-    # further they lean. Otherwise rare words would be enough to memorise the sample.
-    up_to_grade = class_presence(settings.bags, sample.texts, labels).cumsum(axis=0)
+    # Every feature of the sample gets a weight, and a lighter penalty the further it leans to one
+    # side of some threshold. Otherwise rare words would be enough to memorise the sample.
+    presence = class_presence(settings.bags, sample.texts, labels)
+    seen = np.flatnonzero(presence.any(axis=0))
+    up_to_grade = presence[:, seen].cumsum(axis=0)
     freedom = np.max([leaning(up_to_grade[-1] - low, low) ** 2 for low in up_to_grade[:-1]], axis=0)
-    chosen = strongest(freedom, settings.weights)
-    matrix, freedom = feature_matrix(settings.bags, sample.texts, chosen), freedom[chosen]
-    shares = sample.natural_weights()
-
-    def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The thresholds stay in order because the gaps between them are held as logarithms."""
-        return np.cumsum([point[0], *np.exp(point[1:cuts].clip(-20, 20))]), freedom * point[cuts:]
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        thresholds, feature_weights = unpack(point)
-        merit, edges = matrix.times(feature_weights), _with_open_ends(thresholds)
-        lower, upper = edges[labels], edges[labels + 1]
-        width = -np.expm1(lower - upper)
-        surprise = np.logaddexp(0, lower - merit) + np.logaddexp(0, merit - upper) - np.log(width)
-
-        below, above, squeeze = sigmoid(lower - merit), sigmoid(merit - upper), 1 / width - 1
-        by_lower = np.bincount(labels, shares * (below + squeeze))[1:]
-        by_upper = np.bincount(labels, shares * (above + squeeze))[:-1]
-        by_gap = np.cumsum((by_lower - by_upper)[::-1])[::-1] * [1, *np.diff(thresholds)]
-        by_feature = freedom * matrix.transposed_times(shares * (above - below))
-        loss = shares @ surprise + settings.penalty / 2 * dot(point, point)
-        return loss, np.concatenate([by_gap, by_feature]) + settings.penalty * point
 
-    fitted = minimize(objective, np.zeros(cuts + len(freedom)), settings.steps)
-    thresholds, weights[chosen] = unpack(fitted)
+    matrix = feature_matrix(settings.bags, sample.texts, seen)
+    loss = OrdinalLoss(matrix, freedom, sample, settings.penalty)
+    fitted = minimize(loss, np.zeros(cuts + len(seen)), settings.steps)
+    thresholds, weights[seen] = loss.unpack(fitted)
     return GradingModel(settings, grades, thresholds, weights)
 
 

@@ -7,6 +7,7 @@ close relatives apart, and languages of different families never need a machine
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from mailframe.llm.batches import map_texts, struct_array, with_fields
 from mailframe.llm.distributions import sigmoid
-from mailframe.llm.features import Bags, Sparse, feature_matrix, subword_bags
+from mailframe.llm.features import Bags, Sparse, bags_to_score, feature_matrix, subword_bags
 from mailframe.llm.training import Sample, SampleLimits, dot, draw_sample, minimize
 
 UNDETERMINED = "und"
@@ -59,6 +60,9 @@ class LanguageSettings:
     def bags(self, texts: pa.StringArray) -> Bags:
         return subword_bags(texts, self.gram_sizes, self.buckets, self.padding)
 
+    def bags_to_score(self, texts: pa.StringArray) -> Bags:
+        return bags_to_score(texts, self.gram_sizes, self.buckets, self.padding)
+
 
 @dataclass(frozen=True)
 class Contest:
@@ -94,7 +98,7 @@ class LanguageModel:
         language, family = np.full((2, len(texts)), UNDETERMINED, object)
         score = np.zeros(len(texts))
         if self.languages:
-            bags, has_letter = self.settings.bags(texts), _has_letter(texts)
+            bags, has_letter = self.settings.bags_to_score(texts), _has_letter(texts)
             best_family, family_confidence = self.families.decide(bags)
             for name in set(best_family[has_letter]):
                 rows = has_letter & (best_family == name)
@@ -145,18 +149,22 @@ def _machine(matrix: Sparse, side: np.ndarray, settings: LanguageSettings) -> np
     occurs = np.bincount(matrix.columns, used) > 0
     features, columns = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[matrix.columns[used]]
     matrix = Sparse(matrix.rows[used], columns, matrix.values[used], (len(side), len(features)))
-
-    def objective(machine: np.ndarray) -> tuple[float, np.ndarray]:
-        shortfall = np.maximum(0, 1 - side * (matrix.times(machine[:-1]) + machine[-1]))
-        errors = -2 * weights * side * shortfall
-        loss = weights @ shortfall**2 + settings.penalty / 2 * dot(machine, machine)
-        gradient = np.append(matrix.transposed_times(errors), errors.sum())
-        return loss, gradient + settings.penalty * machine
-
+    objective = partial(squared_hinge_loss, matrix, side, weights, settings.penalty)
     fitted = np.zeros(settings.buckets + 1, np.float32)
     fitted[[*features, -1]] = minimize(objective, np.zeros(len(features) + 1), settings.steps)
     return fitted
 
 
+def squared_hinge_loss(
+    matrix: Sparse, side: np.ndarray, weights: np.ndarray, penalty: float, machine: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The penalised loss of a machine, and its gradient."""
+    shortfall = np.maximum(0, 1 - side * (matrix.times(machine[:-1]) + machine[-1]))
+    errors = -2 * weights * side * shortfall
+    loss = weights @ shortfall**2 + penalty / 2 * dot(machine, machine)
+    gradient = np.append(matrix.transposed_times(errors), errors.sum())
+    return loss, gradient + penalty * machine
+
+
 def _has_letter(texts: pa.StringArray) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

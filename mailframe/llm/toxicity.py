@@ -3,6 +3,10 @@
 Every word and each of its character n-grams is hashed to a vector. A text is the mean of these
 vectors, and a linear softmax turns that mean into class probabilities. Vectors and softmax are
 trained together, and a misspelt insult scores high because it shares n-grams with a known one.
+
+Every subword of the sample gets a vector. To train a million of them in little memory, the most
+telling ones are moved one by one, and all the others along their joint gradients, of which each
+round adds one. More rounds come closer to moving every vector freely.
 """
 
 from collections.abc import Callable
@@ -16,9 +20,12 @@ from pyspark.sql import Column, DataFrame
 from mailframe.llm.batches import map_texts
 from mailframe.llm.features import (
     Bags,
+    Sparse,
+    bags_to_score,
     class_presence,
     feature_matrix,
     leaning,
+    sliced_bags,
     strongest,
     subword_bags,
 )
@@ -31,7 +38,9 @@ class ToxicitySettings:
     buckets: int = 2**21
     padding: float = 300.0
     dimensions: int = 8
-    vectors: int = 10_000
+    moved_singly: int = 10_000
+    rounds: int = 1
+    least_freedom: float = 0.1
     penalty: float = 1e-4
     steps: int = 200
     sample: SampleLimits = SampleLimits()
@@ -39,10 +48,13 @@ class ToxicitySettings:
     def bags(self, texts: pa.StringArray) -> Bags:
         return subword_bags(texts, self.gram_sizes, self.buckets, self.padding)
 
+    def bags_to_score(self, texts: pa.StringArray) -> Bags:
+        return bags_to_score(texts, self.gram_sizes, self.buckets, self.padding)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`embeddings` has a row for each of the `buckets`; every other subword is the zero vector."""
+    """`embeddings` has a row for each of the `buckets` met in training; others are zero vectors."""
 
     settings: ToxicitySettings
     buckets: np.ndarray
@@ -55,17 +67,50 @@ class ToxicityModel:
         return map_texts(self.score_texts, pa.float64(), text)
 
     def score_texts(self, texts: pa.StringArray) -> pa.Array:
-        log_chances = _log_softmax(self.settings.bags(texts).average, self._projected, self.bias)
-        return pa.array(np.exp(log_chances[:, 1]))
+        average = self.settings.bags_to_score(texts).average
+        return pa.array(np.exp(_log_softmax(average, self._projected, self.bias)[:, 1]))
 
     @cached_property
     def _projected(self) -> np.ndarray:
         """Averaging and the output layer are both linear, so the output layer can go first."""
         projected = np.zeros((2, self.settings.buckets), np.float32)
-        projected[:, self.buckets] = (self.embeddings @ self.output).T
+        projected[:, self.buckets] = np.einsum("fd,dc->cf", self.embeddings, self.output)
         return projected
 
 
+@dataclass(frozen=True)
+class SoftmaxLoss:
+    """The penalised cross-entropy of a point: the bias, the output layer and a vector per column.
+
+    A column's embedding is its vector times its `freedom`, so more freedom means less penalty.
+    """
+
+    matrix: Sparse
+    freedom: np.ndarray
+    sample: Sample
+    settings: ToxicitySettings
+
+    def __call__(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        (embeddings, output, _), (loss, errors) = self.unpack(point), self.errors(point)
+        by_column = np.column_stack([self.matrix.transposed_times(each) for each in errors.T])
+        by_vector = self.freedom[:, None] * by_column @ output.T
+        gradient = np.concatenate([errors.sum(axis=0), embeddings.T @ by_column, by_vector], None)
+        penalty = self.settings.penalty
+        return loss + penalty / 2 * dot(point, point), gradient + penalty * point
+
+    def unpack(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        width = self.settings.dimensions
+        bias, output, vectors = np.split(point, [2, 2 + 2 * width])
+        return self.freedom[:, None] * vectors.reshape(-1, width), output.reshape(width, 2), bias
+
+    def errors(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The cross-entropy, and its slope along each text's two logits."""
+        embeddings, output, bias = self.unpack(point)
+        log_chances = _log_softmax(self.matrix.times, (embeddings @ output).T, bias)
+        weights, truth = self.sample.balanced_weights()[:, None], np.eye(2)[self.sample.labels]
+        return -(weights * truth * log_chances).sum(), weights * (np.exp(log_chances) - truth)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -91,31 +136,46 @@ def train(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
         return ToxicityModel(settings, *nothing, bias=np.array([10.0, -10.0]))
 
     # A few words make a text toxic, and the thousands of others would let the model memorise its
-    # sample. So only the subwords that lean most to toxic texts get a vector, and the further one
-    # leans, the less its vector is penalised.
+    # sample. So the further a subword leans to toxic texts, the less its vector is penalised.
     harmless, toxic = class_presence(settings.bags, sample.texts, sample.labels)
-    freedom = leaning(toxic, harmless, prior_count=2).clip(0) ** 4
-    chosen = strongest(freedom, settings.vectors)
-    matrix, freedom = feature_matrix(settings.bags, sample.texts, chosen), freedom[chosen, None]
-    weights, truth = sample.balanced_weights()[:, None], np.eye(2)[sample.labels]
-
-    def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bias, output, vectors = np.split(point, [2, 2 + 2 * width])
-        return freedom * vectors.reshape(-1, width), output.reshape(width, 2), bias
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        embeddings, output, bias = unpack(point)
-        log_chances = _log_softmax(matrix.times, (embeddings @ output).T, bias)
-        errors = weights * (np.exp(log_chances) - truth)
-        by_subword = np.column_stack([matrix.transposed_times(column) for column in errors.T])
-        parts = errors.sum(axis=0), embeddings.T @ by_subword, freedom * by_subword @ output.T
-        loss = -(weights * truth * log_chances).sum() + settings.penalty / 2 * dot(point, point)
-        return loss, np.concatenate(parts, axis=None) + settings.penalty * point
-
-    start = np.zeros(2 + (2 + len(freedom)) * width)
-    start[2 : 2 + 2 * width] = np.random.default_rng(0).normal(size=2 * width)
-    fitted = unpack(minimize(objective, start, settings.steps))
-    return ToxicityModel(settings, chosen, *fitted)
+    seen = np.flatnonzero(harmless + toxic)
+    freedom = leaning(toxic[seen], harmless[seen], 2).clip(0) ** 4 + settings.least_freedom
+    single = strongest(freedom, settings.moved_singly)
+    matrix = feature_matrix(settings.bags, sample.texts, seen[single])
+    loss = SoftmaxLoss(matrix, freedom[single], sample, settings)
+
+    point = np.zeros(2 + (2 + len(single)) * width)
+    point[2 : 2 + 2 * width] = np.random.default_rng(0).normal(size=2 * width)
+    point, freedom[single], directions = minimize(loss, point, settings.steps), 0, []
+    for _ in range(min(settings.rounds, len(seen) - len(single))):
+        direction = freedom * _slopes(sample, settings, loss.errors(point)[1][:, 1])[seen]
+        for earlier in directions:
+            direction -= dot(direction, earlier) * earlier
+        directions.append(direction / (dot(direction, direction) ** 0.5 or 1))
+        matrix = matrix.with_column(_averages(sample, settings, seen, freedom * directions[-1]))
+        loss = SoftmaxLoss(matrix, np.append(loss.freedom, 1), sample, settings)
+        point = minimize(loss, np.append(point, np.zeros(width)), settings.steps)
+
+    vectors, output, bias = loss.unpack(point)
+    embeddings = np.zeros((len(seen), width), np.float32)
+    embeddings[single] = vectors[: len(single)]
+    for direction, vector in zip(directions, vectors[len(single) :].astype(np.float32)):
+        embeddings += np.outer((freedom * direction).astype(np.float32), vector)
+    return ToxicityModel(settings, seen.astype(np.int32), embeddings, output, bias)
+
+
+def _slopes(sample: Sample, settings: ToxicitySettings, errors: np.ndarray) -> np.ndarray:
+    totals = np.zeros(settings.buckets)
+    for part, bags in sliced_bags(settings.bags, sample.texts):
+        bags.spread(errors[part], totals)
+    return totals
+
+
+def _averages(
+    sample: Sample, settings: ToxicitySettings, buckets: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    table = np.bincount(buckets, values, settings.buckets)
+    return np.hstack([bags.average(table) for _, bags in sliced_bags(settings.bags, sample.texts)])
 
 
 def _log_softmax(average: Callable, projected: np.ndarray, bias: np.ndarray) -> np.ndarray:
