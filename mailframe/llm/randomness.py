@@ -5,30 +5,53 @@ tokens pass them all, whereas words, identifiers, paths and placeholders fail at
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from statistics import fmean, pstdev
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from mailframe.llm.distributions import chi_squared_tail, normal_two_sided
 
 # The half of the Latin alphabet that makes up over four fifths of European prose.
 _COMMON_LETTERS = "etaoinshrdlcu"
+_VOWELS, _RARE_LETTERS = "aeiou", "jqxz"
+_POINTS = [
+    (letter in _COMMON_LETTERS) + (letter in _VOWELS) - 2 * (letter in _RARE_LETTERS)
+    for letter in ascii_lowercase
+]
+# How much each letter speaks for a word, with mean 0 and variance 1 over the alphabet.
+_WORDLINESS = {c: (n - fmean(_POINTS)) / pstdev(_POINTS) for c, n in zip(ascii_lowercase, _POINTS)}
+
+# Translation tables, which keep the tests' memory near the size of even a huge string.
+_RANKS = bytes(range(128))
+_CLASSES = {
+    ord(symbol): symbol.isupper() + 2 * symbol.islower() + 4 * (symbol.lower() in _COMMON_LETTERS)
+    for symbol in _RANKS.decode()
+}
+
+# Hexadecimal digits in groups, as in a UUID.
+_GROUPED_HEX = re.compile(r"[0-9A-Fa-f]{4,}+(?:-[0-9A-Fa-f]{4,}+)++")
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """`needs_digit` marks alphabets that would otherwise claim every word in one case."""
+    """`needs_digit` marks alphabets that would otherwise claim every word in one case.
+
+    Below `min_length`, random strings cannot be told from card numbers or from long words.
+    """
 
     name: str
     alphabet: str
     needs_digit: bool = False
+    min_length: int = 0
 
 
-# The usual ways to write bytes as text, from the smallest alphabet to the largest.
+# The usual ways to write bytes as text, and the alphabets of tokens that are only letters.
 ENCODINGS = (
-    Encoding("decimal", digits),
+    Encoding("decimal", digits, min_length=20),
     Encoding("hex", digits + "abcdef"),
     Encoding("hex", digits + "ABCDEF"),
     Encoding("base32", ascii_uppercase + "234567", needs_digit=True),
@@ -37,13 +60,21 @@ ENCODINGS = (
     Encoding("base62", ascii_uppercase + ascii_lowercase + digits),
     Encoding("base64", ascii_uppercase + ascii_lowercase + digits + "+/"),
     Encoding("base64", ascii_uppercase + ascii_lowercase + digits + "-_"),
+    Encoding("letters", ascii_lowercase, min_length=24),
+    Encoding("letters", ascii_uppercase, min_length=24),
 )
+_SMALLEST_FIRST = sorted(ENCODINGS, key=lambda encoding: len(encoding.alphabet))
+
+
+def without_separators(string: str) -> str:
+    """The symbols that carry the information: those of a UUID without its hyphens."""
+    return string.replace("-", "") if _GROUPED_HEX.fullmatch(string) else string
 
 
 def infer_encoding(string: str) -> Encoding | None:
     """The smallest alphabet that the string could be written in, if any."""
     symbols = set(string)
-    for encoding in ENCODINGS:
+    for encoding in _SMALLEST_FIRST:
         lacks_digit = encoding.needs_digit and symbols.isdisjoint(digits)
         if not lacks_digit and symbols.issubset(encoding.alphabet):
             return encoding
@@ -52,14 +83,15 @@ def infer_encoding(string: str) -> Encoding | None:
 
 def battery_p_value(string: str, alphabet: str) -> float:
     """All tests combined by the rule of Simes, which allows for their being related."""
-    rank = {symbol: number for number, symbol in enumerate(alphabet)}
-    values = [rank[symbol] for symbol in string]
+    values = string.encode().translate(bytes.maketrans(alphabet.encode(), _RANKS[: len(alphabet)]))
     p_values = [
         uniformity(string, alphabet),
-        uniformity(list(map(_symbol_class, string)), list(map(_symbol_class, alphabet))),
+        uniformity(string.translate(_CLASSES), alphabet.translate(_CLASSES)),
         runs(values, len(alphabet)),
         serial_correlation(values, len(alphabet)),
     ]
+    if alphabet.isalpha():
+        p_values.append(pronounceability(string.lower()))
     return min(p * len(p_values) / place for place, p in enumerate(sorted(p_values), 1))
 
 
@@ -77,21 +109,32 @@ def uniformity(cells: Sequence[Hashable], alphabet_cells: Sequence[Hashable]) ->
 
 def runs(values: Sequence[int], size: int) -> float:
     """The Wald-Wolfowitz test on the runs within the lower and the upper half of the alphabet."""
-    is_low = [value < size // 2 for value in values]
-    length, mixed = len(values), 2 * sum(is_low) * is_low.count(False)
-    if mixed <= length:
-        return min(1.0, 2 * 0.5**length) if not mixed else 1.0
-    count = 1 + sum(first != second for first, second in pairwise(is_low))
-    variance = mixed * (mixed - length) / (length**2 * (length - 1))
-    return normal_two_sided(max(0, abs(count - 1 - mixed / length) - 0.5) / math.sqrt(variance))
+    is_low = bytes(value < size // 2 for value in values)
+    if len(set(is_low)) == 1:
+        return min(1.0, 2 * 0.5 ** len(values))
+    excess, deviation = _excess_runs(is_low)
+    return normal_two_sided(max(0, abs(excess) - 0.5) / deviation)
+
+
+def pronounceability(letters: str) -> float:
+    """A one-sided test on what all words have: many vowels, in short runs, and few rare letters."""
+    by_letters = sum(map(_WORDLINESS.get, letters)) / math.sqrt(len(letters))
+    excess, deviation = _excess_runs([letter in _VOWELS for letter in letters])
+    return math.erfc((0.8 * by_letters + 0.6 * excess / deviation) / math.sqrt(2)) / 2
 
 
 def serial_correlation(values: Sequence[int], size: int) -> float:
     """The test that a symbol's place in the alphabet says nothing about the next symbol's."""
-    centred = [value - (size - 1) / 2 for value in values]
-    products = [first * second for first, second in pairwise(centred)]
-    return normal_two_sided(sum(products) / (math.hypot(*products) or 1))
+    middle = (size - 1) / 2
+    products = [((a - middle) * (b - middle), n) for (a, b), n in Counter(pairwise(values)).items()]
+    spread = math.sqrt(sum(count * product**2 for product, count in products))
+    return normal_two_sided(sum(count * product for product, count in products) / (spread or 1))
 
 
-def _symbol_class(symbol: str) -> tuple[bool, bool, bool]:
-    return symbol.isupper(), symbol.islower(), symbol.lower() in _COMMON_LETTERS
+def _excess_runs(flags: Sequence[bool]) -> tuple[float, float]:
+    """How many more runs there are than in a random order, and the standard deviation of that."""
+    length, mixed = len(flags), 2 * sum(flags) * (len(flags) - sum(flags))
+    if mixed <= length:
+        return 0.0, 1.0
+    changes = sum(first != second for first, second in pairwise(flags))
+    return changes - mixed / length, math.sqrt(mixed * (mixed - length) / (length - 1)) / length

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm.batches import map_texts
-from mailframe.llm.randomness import battery_p_value, infer_encoding
+from mailframe.llm.randomness import battery_p_value, infer_encoding, without_separators
 
-MIN_RANDOM_LENGTH = 20
+# Shorter strings give the tests too little to tell a key from a name or a code.
+MIN_RANDOM_LENGTH = 16
 REDACTED = "[REDACTED]"
 
 # Kinds of secret known by their form: the pattern, the group that must be long, and how long.
@@ -45,6 +46,8 @@ RANDOM_KIND = "random"
 _ANY_RUN, *_ENCODED_RUNS = (
     rf"([A-Za-z0-9{signs}]{{{MIN_RANDOM_LENGTH},}})={{0,2}}" for signs in ("+/_-", "+/", "_-", "")
 )
+# Two bands of lengths make a doubling.
+_BAND_ZERO_LENGTH = 20
 # P-values are counted in steps of an eighth of a bit, down to 2**-64.
 _STEPS_PER_BIT, _LAST_STEP = 8, 512
 
@@ -98,9 +101,9 @@ class SecretScanner:
 def calibrate_scanner(docs: DataFrame, false_dismissals: float = 0.04) -> SecretScanner:
     """Set the cutoffs from all texts. A string counts once, however often it is repeated.
 
-    `false_dismissals` is the false discovery rate for the shortest candidates. It halves with each
-    band of lengths, because longer strings give the tests more to go on. Only a histogram of fixed
-    size is collected. A band that the corpus lacks is later tested at its rate directly.
+    `false_dismissals` is the false discovery rate for candidates of up to 28 characters. It halves
+    with each further band, because longer strings give the tests more to go on. Only a histogram of
+    fixed size is collected. A band that the corpus lacks is later tested at its rate directly.
     """
     tested = docs.select(F.inline(map_texts(_describe_candidates, _TESTED, "text"))).distinct()
     histograms = defaultdict(dict)
@@ -152,8 +155,9 @@ def _tested_candidates(texts: pa.StringArray) -> Iterator[tuple[int, tuple[int,
     for row, run in _matches(texts, _ANY_RUN):
         inside = (match for each in patterns for match in each.finditer(run.string, *run.span()))
         for span, string in sorted({(match.span(), match[1]) for match in inside}):
-            if encoding := infer_encoding(string):
-                band = int(2 * math.log2(len(string) / MIN_RANDOM_LENGTH))
+            encoding = infer_encoding(string := without_separators(string))
+            if encoding and len(string) >= max(encoding.min_length, MIN_RANDOM_LENGTH):
+                band = math.floor(2 * math.log2(len(string) / _BAND_ZERO_LENGTH))
                 p_value = max(battery_p_value(string, encoding.alphabet), _p_value_of(_LAST_STEP))
                 step = int(-_STEPS_PER_BIT * math.log2(p_value))
                 yield row, span, (xxhash.xxh3_64_intdigest(string) >> 1, encoding.name, band, step)
@@ -175,7 +179,7 @@ def _add_random_span(spans: list[Span], start: int, end: int) -> None:
 
 
 def _level(false_dismissals: float, band: int) -> float:
-    return false_dismissals / 2 ** min(band, 6)
+    return false_dismissals / 2 ** min(max(band, 0), 6)
 
 
 def _p_value_of(step: int) -> float:

@@ -1,8 +1,13 @@
 """All keys and passwords here are made up for the tests."""
 
+import math
 import random
 import re
+import uuid
 from hashlib import sha256
+from itertools import groupby, pairwise
+from statistics import NormalDist
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -57,7 +62,14 @@ def test_base_spans_equal_a_plain_search(spark):
 
 @pytest.mark.parametrize(
     ("string", "name"),
-    [("24", "decimal"), ("0F", "hex"), ("MZX7", "base32"), ("word", "base62"), ("a+Z", "base64")],
+    [
+        ("24", "decimal"),
+        ("0F", "hex"),
+        ("word", "letters"),
+        ("MZX7", "base32"),
+        ("Word", "base62"),
+        ("a+Z", "base64"),
+    ],
 )
 def test_the_smallest_fitting_encoding_is_inferred(string, name):
     assert infer_encoding(string).name == name
@@ -89,6 +101,64 @@ def test_random_keys_are_reported_and_ordinary_strings_are_not(spark):
     assert not any(found[len(keys) :])
 
 
+def test_short_one_case_and_grouped_keys_are_found_among_long_words_and_card_numbers(spark):
+    rng = random.Random(0)
+    kinds = [
+        random_strings(ascii_uppercase + "234567", 16, 300),
+        random_strings(ascii_lowercase, 32, 300),
+        random_strings(ascii_uppercase, 32, 300),
+        [str(uuid.UUID(int=rng.getrandbits(128), version=4)) for _ in range(300)],
+    ]
+    harmless = [re.sub(r"\W", "", prose(seed, 3 + seed % 5)) for seed in range(500)]
+    harmless += [word.upper() for word in harmless] + random_strings(digits, 16, 100)
+    harmless += ["-".join(random_strings(digits, 4, 4)), "pneumonoultramicroscopicsilicovolcano"]
+    *found, wrongly = scanned(spark, [" ".join(strings) for strings in (*kinds, harmless)])
+
+    for keys, spans in zip(kinds, found):
+        assert sum(end - start == len(keys[0]) for _, start, end in spans) > 0.93 * len(keys)
+    assert wrongly == []
+
+
+def test_the_battery_equals_its_textbook_formulas():
+    def two_sided(z: float) -> float:
+        return 2 * NormalDist().cdf(-abs(z))
+
+    def chi_squared_tail_of_nine(value: float) -> float:
+        points = [value * (n + 0.5) / 2_000 for n in range(2_000)]
+        density = sum(x**3.5 * math.exp(-x / 2) for x in points) / (2**4.5 * math.gamma(4.5))
+        return 1 - density * value / 2_000
+
+    for key in random_strings(digits, 40, 50) + random_strings("0011223456789", 40, 50):
+        values = list(map(int, key))
+        statistic = sum((values.count(digit) - 4) ** 2 / 4 for digit in range(10))
+        low, runs = sum(v < 5 for v in values), len(list(groupby(v < 5 for v in values)))
+        mean = 1 + 2 * low * (40 - low) / 40
+        products = [(first - 4.5) * (second - 4.5) for first, second in pairwise(values)]
+        p_values = [
+            chi_squared_tail_of_nine(statistic),
+            two_sided(max(abs(runs - mean) - 0.5, 0) / math.sqrt((mean - 1) * (mean - 2) / 39)),
+            two_sided(sum(products) / math.hypot(*products)),
+            1,
+        ]
+        expected = min(4 * p / rank for rank, p in enumerate(sorted(p_values), 1))
+        assert battery_p_value(key, digits) == pytest.approx(expected, abs=1e-5)
+
+
+def test_cutoffs_dismiss_what_benjamini_and_hochberg_dismiss_on_sorted_p_values(spark):
+    strings = random_strings(digits, 24, 300) + random_strings("00000111" + digits, 25, 300)
+    p_values = [battery_p_value(string, digits) for string in strings]
+
+    def dismissed_at(rate: float) -> set[int]:
+        last = max(p for rank, p in enumerate(sorted(p_values), 1) if p <= rate * rank / 600)
+        return {number for number, p in enumerate(p_values) if p <= last}
+
+    kinds = ({span.kind for span in spans} for spans in scanned(spark, strings))
+    dismissed = {number for number, found in enumerate(kinds) if "random" not in found}
+    # P-values are counted in steps of an eighth of a bit.
+    assert dismissed_at(0.04 / 2**0.25) <= dismissed <= dismissed_at(0.04)
+    assert 30 < len(dismissed) < 300
+
+
 def test_a_key_is_found_apart_from_the_path_around_it(spark):
     [key] = random_strings(ENCODINGS[6].alphabet, 32, 1)
     path = "/services/incoming-hooks/notifications/channel_settings/destinations/latest/"
