@@ -3,7 +3,8 @@
 A paragraph is a line with the blank lines after it. A section starts at a Markdown heading, and
 ends after a paragraph whose hash says so, about every eighth. Because content decides the cuts, an
 inserted paragraph changes its own section and moves no other. Paragraphs hash their sentences, so
-that an edit is also found within one long line. Every level covers the whole text without gaps.
+that an edit is also found within one long line. A long sentence is cut further, wherever a rolling
+hash of its last few characters says so. Every level covers the whole text without gaps.
 """
 
 import re
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from mailframe.llm.batches import map_texts, struct_array, with_fields
 
 PARAGRAPHS_PER_SECTION = 8
+LONGEST_LEAF = 128
+
+# A sentence is cut after one in about so many stretches of _HASHED_CHARACTERS.
+_CUT_SPACING, _HASHED_CHARACTERS = 32, 16
+_HASH_BASE = 0x9E3779B1
 
 _PARAGRAPH = re.compile(r"[^\n]*+\n(?:[ \t\r]*+\n)*+|[^\n]++")
 _SENTENCE = re.compile(r"[^.!?。]*+[.!?。]++\s*+|[^.!?。]++")
@@ -46,7 +53,7 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     """A struct of `likeness`, the spans `removed` from the old text and those `added` to the new.
 
     Likeness is the share of both texts' code points outside those spans: 1 for equal texts, also
-    empty ones, and 0 if they share no sentence. Text that only moved is no edit. Spans count code
+    empty ones, and 0 if they share no leaf. Text that only moved is no edit. Spans count code
     points, with an exclusive end. A null tree is that of the empty text.
     """
     return F.arrow_udf(_comparisons, from_arrow_type(_COMPARISON))(old, new)
@@ -80,6 +87,8 @@ def _tree(text: str) -> tuple:
     sentences, sentence_sizes, paragraphs, paragraph_sizes, cuts = [], [], [], [], {0}
     for paragraph in _PARAGRAPH.findall(text):
         parts = _SENTENCE.findall(paragraph)
+        if max(map(len, parts)) > LONGEST_LEAF:
+            parts = [part for sentence in parts for part in _leaves(sentence)]
         leaves = [sha256(b"\0" + part.encode()).digest() for part in parts]
         sentences += leaves
         sentence_sizes += map(len, parts)
@@ -100,6 +109,23 @@ def _tree(text: str) -> tuple:
     )
 
 
+def _leaves(sentence: str) -> Iterator[str]:
+    """Cuts depend only on the characters just before them, so an edit moves only those near it."""
+    start = 0
+    if len(sentence) > LONGEST_LEAF:
+        characters = np.frombuffer(sentence.encode("utf-32-le"), "<u4")
+        hashes, width = characters * np.uint32(_HASH_BASE), 1
+        while width < _HASHED_CHARACTERS:
+            hashes = hashes[:-width] * np.uint32(_HASH_BASE**width % 2**32) + hashes[width:]
+            width *= 2
+        cuts = np.append(width + np.flatnonzero(hashes < 2**32 // _CUT_SPACING), len(sentence))
+        while len(sentence) - start > LONGEST_LEAF:
+            end = min(cuts[cuts.searchsorted(start + width)], start + LONGEST_LEAF)
+            yield sentence[start:end]
+            start = end
+    yield sentence[start:]
+
+
 def _level(digests: list[bytes], sizes: list[int]) -> Level:
     return memoryview(b"".join(digests)).cast("q")[::4].tolist(), list(accumulate(sizes))
 
