@@ -76,10 +76,13 @@ class MinHash:
         fewest = sum(total <= self.miss_chance for total in accumulate(chances))
         return self._corrected(fewest - 0.5)
 
+    def shingles(self, texts: pa.StringArray) -> Ragged:
+        """Each text's set, as sorted 64-bit hashes."""
+        return window_hashes(*split_words(pc.ascii_lower(texts)), self.shingle_words).distinct()
+
     def sketch(self, texts: pa.StringArray) -> pa.StructArray:
         """Per text its set's size and digest and, unless it is empty, buckets and signature."""
-        sets = window_hashes(*split_words(pc.ascii_lower(texts)), self.shingle_words)
-        sets = sets.distinct()
+        sets = self.shingles(texts)
         minima = self._minima(sets)
 
         def per_text(matrix: np.ndarray) -> pa.ListArray:

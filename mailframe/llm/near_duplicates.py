@@ -6,11 +6,13 @@
    estimate and the exact test, and gives out one link per document, never pairs.
 4. Members of crowded buckets first meet in two random cells each, together with the bucket's most
    typical member. That joins up a giant group of near copies at a cost linear in its size.
-5. Then every bucket is searched in full, block against block, on signatures alone. Members that
-   step 4 has already joined are not compared, and the pairs that remain plausible meet in a cell.
+5. Members left over are *strangers* if they hold too many shingles alone to be near duplicates of
+   each other. That settles a bucket of texts under one long footer, also at linear cost.
+6. Then every bucket is searched in full, block against block, on signatures alone. Members that
+   steps 4 and 5 have settled are not compared, and the pairs that remain plausible meet in a cell.
 
-No bucket is capped. Texts that fill a bucket without being near duplicates are all compared with
-each other, but by bit counts only, and spread over all tasks.
+No bucket is capped. Texts that still fill a bucket without being near duplicates are all compared
+with each other, but by bit counts only, and spread over all tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -66,8 +68,10 @@ def near_duplicate_groups(
     candidates = materialize(_candidates(originals, sizes))
     confirm = partial(_confirmed_links, candidates=candidates, texts=texts, minhash=minhash)
     seats = materialize(_seats(candidates, sizes))
-    joined = _join_up_crowds(seats.where(F.col("size") > sizes.block_members), confirm)
-    remaining = materialize(_remaining_seats(seats.where("choice = 0"), joined, minhash, sizes))
+    crowded = seats.where(F.col("size") > sizes.block_members)
+    joined = _join_up_crowds(crowded, confirm)
+    crowds = joined.union(_strangers(crowded.where("choice = 0"), joined, texts, minhash, sizes))
+    remaining = materialize(_remaining_seats(seats.where("choice = 0"), crowds, minhash, sizes))
     links = links.union(joined).union(confirm(remaining))
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -160,6 +164,42 @@ def _join_up_crowds(seats: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     return components.select("node", "component").toDF("doc_id", "crowd")
 
 
+def _strangers(
+    crowded: DataFrame, joined: DataFrame, texts: DataFrame, minhash: MinHash, sizes: WorkSizes
+) -> DataFrame:
+    """Documents of crowded buckets of which no two can be near duplicates, as one more `crowd`.
+
+    Near duplicates have in common at least 2t / (1 + t) of the smaller set, for the threshold t.
+    A stranger holds so many shingles alone that less than this share of its own set is left.
+    """
+    if crowded.join(joined, "doc_id", "left_anti").count() <= sizes.block_members:
+        return joined.limit(0)
+
+    def shingle_lists(batch: pa.StringArray) -> pa.ListArray:
+        sets = minhash.shingles(batch)
+        return pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
+
+    shingles = map_texts(shingle_lists, pa.list_(pa.int64()), "text").alias("shingles")
+    sets = materialize(sieve(texts, crowded, ["doc_id"]).select("doc_id", shingles))
+    held_alone = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .count()
+    )
+    only_size = F.when(F.count("*") == 1, F.max(F.size("shingles"))).alias("size")
+    most_alone = (1 - minhash.threshold) / (1 + minhash.threshold)
+    strangers = materialize(
+        held_alone.join(sets.groupBy("doc_id").agg(only_size), "doc_id")
+        .where(F.col("count") > most_alone * F.col("size") + 0.5)
+        .join(joined, "doc_id", "left_anti")
+    )
+    name = strangers.agg(F.min("doc_id")).first()[0]
+    return strangers.select("doc_id", F.lit(name).cast("long").alias("crowd"))
+
+
 def _remaining_seats(
     homes: DataFrame, joined: DataFrame, minhash: MinHash, sizes: WorkSizes
 ) -> DataFrame:
@@ -224,12 +264,13 @@ def _plausible_guests(
         left, right = batch["left"], batch["right"].fill_null(batch["left"])
         pairs = left.value_lengths().to_numpy() * right.value_lengths().to_numpy()
         for part in bounded_ranges(pairs, _PAIRS_AT_ONCE):
-            yield _guests_of_tiles(left[part], right[part], minhash, min_estimate)
+            yield _guests_of_tiles(left[part], batch["right"][part], minhash, min_estimate)
 
 
 def _guests_of_tiles(
     left: pa.ListArray, right: pa.ListArray, minhash: MinHash, min_estimate: float
 ) -> pa.RecordBatch:
+    meets_itself, right = right.is_null().to_numpy(zero_copy_only=False), right.fill_null(left)
     doc_id, home, label, signatures = pa.concat_arrays([left.flatten(), right.flatten()]).flatten()
     doc_id, home, label = doc_id.to_numpy(), home.to_numpy().view(np.uint64), label.to_numpy()
     signatures = minhash.signature_matrix(signatures)
@@ -238,7 +279,9 @@ def _guests_of_tiles(
     right_starts = heights.sum() + offsets_of(widths)[:-1]
     pairs = index_ranges(np.repeat(right_starts, heights), np.repeat(widths, heights))
     pairs = np.stack([pairs.owners, pairs.values])
-    pairs = pairs[:, np.not_equal(*label[pairs])]
+    # A block that meets itself has each pair in both orders.
+    is_mirrored = np.repeat(meets_itself, heights * widths) & np.greater(*doc_id[pairs])
+    pairs = pairs[:, np.not_equal(*label[pairs]) & ~is_mirrored]
     pairs = pairs[:, minhash.estimate(*signatures[pairs]) >= min_estimate]
 
     cell = np.tile(mix(home[pairs]).sum(axis=0).view(np.int64), 2)

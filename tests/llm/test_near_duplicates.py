@@ -80,6 +80,27 @@ def test_a_crowd_that_is_close_only_to_its_original_costs_few_seats(spark, monke
     assert sum(seats) < 2.5 * len(texts)
 
 
+def test_texts_under_one_footer_are_told_apart_at_linear_cost(spark, monkeypatch):
+    seats, pairs, confirm, tiles = [], [], near_duplicates._confirmed_links, near_duplicates._tiles
+
+    def counting_seats(seated, **others):
+        seats.append(seated.count())
+        return confirm(seated, **others)
+
+    def counting_pairs(*arguments):
+        made = tiles(*arguments)
+        pairs.append(made.selectExpr("sum(size(left) * size(nvl(right, left)))").first()[0] or 0)
+        return made
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting_seats)
+    monkeypatch.setattr(near_duplicates, "_tiles", counting_pairs)
+    footer = numbered_words(0, 101)
+    texts = [f"{numbered_words(0, 20, f'{n}-')} {footer}" for n in range(4_000)]
+    groups = near_duplicate_groups(documents(spark, [*texts, "x " + texts[7]]), MinHash(2))
+    assert groups.where("NOT kept").select("doc_id", "component_id").collect() == [(4_000, 7)]
+    assert sum(seats) < 4 * len(texts) and sum(pairs) < 20 * len(texts)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 @pytest.mark.parametrize("shared", [0, 50, 80, 100])
 def test_estimates_are_corrected_for_chance_collisions(bits, shared):
