@@ -5,6 +5,7 @@ Unless its docstring says more, every operator treats odd input alike:
 
 - A null text counts as empty, and a text is read whole, however long it is.
 - Repeated rows get equal results and stay repeated.
+- Ties go to the smaller id, and otherwise to a hash or the text, never to the order of the rows.
 - An empty table gives an empty result with the usual columns.
 - Other columns pass through untouched, unless one is named like a result column, which replaces it.
 

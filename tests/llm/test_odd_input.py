@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.llm import queries
+from mailframe.llm.batches import SLICE_BYTES
 from mailframe.llm.fingerprints import fingerprint_documents
 from mailframe.llm.grading import fit_grades, grade_documents
 from mailframe.llm.languages import fit_languages, identify_languages
@@ -15,7 +16,7 @@ from mailframe.llm.quality_rules import judge_quality
 from mailframe.llm.secret_scan import calibrate_scanner, find_secrets
 from mailframe.llm.sharding import ShardTable, assign_shards
 from mailframe.llm.toxicity import fit_toxicity
-from tests.llm.corpus import CLASHING_NAMES, odd_documents, vocabulary_file
+from tests.llm.corpus import CLASHING_NAMES, documents, odd_documents, prose, vocabulary_file
 from tests.support.rows import bag
 
 
@@ -61,3 +62,10 @@ def test_a_table_of_nothing_but_nulls(spark, name):
         *(F.lit(None).cast("string").alias(column) for column in ("text", "lang", "source")),
     )
     assert len(OPERATORS[name](nulls).collect()) == 3
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_text_larger_than_a_slice(spark, name):
+    texts = [prose(1), prose(2, SLICE_BYTES // 5), prose(3)]
+    assert len(texts[1]) > SLICE_BYTES
+    assert bag(OPERATORS[name](documents(spark, texts)), ["doc_id"]) == bag([(0,), (1,), (2,)])

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 
 from mailframe.llm.sharding import ShardTable, assign_shards, write_shards
@@ -12,6 +13,17 @@ def test_shards_get_equal_numbers_of_slots():
     assert set(Counter(ShardTable.numbered(64).owners).values()) == {1024, 1025}
 
 
+def test_the_table_equals_a_plain_turn_by_turn_fill():
+    wishes, owners = {}, {}
+    for name in "abcde":
+        first, step = (xxhash.xxh64_intdigest(name, seed) for seed in (0, 1))
+        wishes[name] = [(first + turn * (step % 100 + 1)) % 101 for turn in range(101)]
+        assert sorted(wishes[name]) == list(range(101))
+    for name in ("abcde" * 101)[:101]:
+        owners[next(slot for slot in wishes[name] if slot not in owners)] = name
+    assert dict(enumerate(ShardTable.fill(dict.fromkeys("edcba", 1), 101).owners)) == owners
+
+
 def test_slots_follow_the_weights_and_not_the_order_of_the_names():
     table = ShardTable.fill({"a": 1, "b": 3, "c": 0.5}, 4_507)
     assert table == ShardTable.fill({"c": 0.5, "b": 3, "a": 1}, 4_507)
