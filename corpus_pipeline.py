@@ -30,7 +30,8 @@ from mailframe.sources.scratch import materialize
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and the outliers of each language and source.
 
-    A null language or source is a group of its own. Repeated rows stay or go together.
+    A null language or source is a group of its own. Repeated rows stay or go together, and a very
+    long text is judged whole, by its shares and not by its length.
     """
     use_small_batches(spark)
     return drop_low_quality(docs)
@@ -39,7 +40,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that score 0.5 or more under a model learned from the folder's labels.
 
-    A null text scores like an empty one. Repeated rows stay or go together.
+    A null text scores like an empty one. Repeated rows stay or go together, and a very long text is
+    scored whole, a window at a time.
     """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
@@ -47,14 +49,18 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles have a similarity of 0.8.
 
-    Of repeated rows one stays. Texts without words and rows without an id are in no group.
+    Of repeated rows one stays. Texts without words and rows without an id are in no group. A very
+    long text is compared by all of its shingles.
     """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact the secrets in every text and update `n_chars`. Every row stays, as does a null."""
+    """Redact the secrets in every text and update `n_chars`. Every row stays, as does a null.
+
+    A very long text is scanned to its end, and repeated rows are redacted alike.
+    """
     use_small_batches(spark)
     return redact_secrets(docs, calibrate_scanner(docs))
 
@@ -62,7 +68,8 @@ def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the token ids of all rows into sequences of 2,048, and return the pieces with their ids.
 
-    A null or empty text is only its end id, and a repeated row is packed again.
+    A null or empty text is only its end id, and a repeated row is packed again. A very long text
+    spans as many sequences as it needs.
     """
     use_small_batches(spark)
     return pack_documents(docs, word_tokenisation())
