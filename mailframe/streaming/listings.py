@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from mailframe.operators.listings import DEFAULT_SINCE, arrived_since, with_clean_mailbox
 from mailframe.schemas import DAY, FOLDER, KEY, KEY_TYPES, LONG, TEXT, TIME, Table
-from mailframe.sources.key_index import KeyIndex
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 from mailframe.streaming.runner import StreamJob
+from mailframe.streaming.stored_keys import StoredKeys
 from mailframe.streaming.upserts import UpsertTable
 
 DAILY_VOLUME = UpsertTable(
@@ -66,36 +66,34 @@ def fetch_backlog_job(
     """Keep in FETCH_BACKLOG whether each listed, unstored message came on time, late or never.
 
     The two streams meet in one aggregate with two times per key. Unlike an outer join of streams,
-    that needs no watermark, and it holds no repeated rows and no raw mail. The keys that a batch
-    changes are looked up in the key index, which follows the syncs that run between batches.
+    that needs no watermark, and it holds no repeated rows and no raw mail.
     """
     listings = arrived_since(manifest, since).select(*KEY, "internal_date")
     downloads = attempts.where(F.col("raw").isNotNull()).select(*KEY, "fetched_at")
-    earliest = (
-        with_clean_mailbox(listings.unionByName(downloads, allowMissingColumns=True))
-        .groupBy(*KEY)
-        .agg(
-            F.min("internal_date").alias("internal_date"),
-            F.min("fetched_at").alias("first_fetched_at"),
-        )
+    events = with_clean_mailbox(listings.unionByName(downloads, allowMissingColumns=True))
+    earliest = events.groupBy(*KEY).agg(
+        F.min("internal_date").alias("internal_date"),
+        F.min("fetched_at").alias("first_fetched_at"),
     )
     state = (
         F.when(F.col("first_fetched_at").isNull(), "missing")
         .when(F.col("first_fetched_at") <= F.col("internal_date") + deadline, "on_time")
         .otherwise("late")
     )
+    name = "seeded_backlog"
+    keys = StoredKeys(name, store)
 
-    def update_backlog(changed: DataFrame) -> None:
+    def begin() -> None:
+        keys.begin()
+        store.clear(FETCH_BACKLOG.table)
+
+    def update_backlog(batch: DataFrame) -> None:
         # A stateful stream's own session has no adaptive execution, so continue in the store's.
-        listed = materialize(changed.dropna(subset="internal_date"), session=store.spark)
-        unstored = KeyIndex(store).missing(listed)
-        FETCH_BACKLOG.upsert(store, unstored.withColumn("fetch_state", state))
+        rows = materialize(batch, session=store.spark)
+        with keys.new_keys(rows) as unstored:
+            changed = rows.dropna(subset="internal_date").join(unstored, KEY, "left_semi")
+            FETCH_BACKLOG.upsert(store, changed.withColumn("fetch_state", state))
 
-    return StreamJob(
-        "fetch_backlog",
-        store,
-        earliest,
-        update_backlog,
-        output_mode="update",
-        before_first_batch=lambda: store.clear(FETCH_BACKLOG.table),
-    )
+    flagged = keys.flag(events, will_store=F.lit(False), output_mode="update")
+    both = earliest.unionByName(flagged, allowMissingColumns=True)
+    return StreamJob(name, store, both, update_backlog, "update", begin)

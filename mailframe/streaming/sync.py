@@ -1,36 +1,19 @@
-"""Keeping messages and addresses current from a growing log of downloads.
+"""Keeping messages and addresses current from a growing log of downloads."""
 
-Spark's state store holds a bitmap of the stored uids per block of keys. It is seeded from the
-message table in the first batch, and no later batch reads that table or the address table. Once
-another job has changed the messages, the state no longer knows them all, and from then on each
-batch looks its keys up in the bucketed key index instead.
-"""
-
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
-from pyspark.sql.types import BooleanType, StructType
 
 from mailframe.functions.addresses import Matcher, spaced_addresses
 from mailframe.jobs.extraction import extract_pending
 from mailframe.jobs.intake import store_first_attempts
 from mailframe.operators.downloads import parse_attempts
-from mailframe.operators.listings import DEFAULT_SINCE, arrived_since, with_clean_mailbox
-from mailframe.schemas import BYTES, KEY, KEY_TYPES, MESSAGES, Table
-from mailframe.sources.key_index import BLOCK_BITS, KeyIndex, key_block, uids_by_block
+from mailframe.operators.listings import DEFAULT_SINCE, arrived_since
 from mailframe.sources.scratch import materialize
 from mailframe.sources.store import MailStore
 from mailframe.streaming.runner import StreamJob
-
-_NAME = "seeded_sync"
-_BLOCK_UIDS = 2**BLOCK_BITS
-_FLAGGED = Table.of("flagged_keys", **KEY_TYPES, is_new=BooleanType()).schema
+from mailframe.streaming.stored_keys import StoredKeys
 
 
 def sync_job(
@@ -39,67 +22,24 @@ def sync_job(
     since: date = DEFAULT_SINCE,
     matcher: Matcher = spaced_addresses,
 ) -> StreamJob:
-    """End up with the tables of a batch sync. Messages and their addresses commit together."""
-    recent, seeded_from = arrived_since(attempts, since), store.paths(MESSAGES)
-    keys = flag_unstored(recent, store.read(MESSAGES))
+    """End up with the tables of a batch sync. Messages and their addresses commit together.
+
+    After the first, a batch reads neither the earlier messages nor their addresses.
+    """
+    name, recent = "seeded_sync", arrived_since(attempts, since)
+    keys = StoredKeys(name, store)
 
     def begin() -> None:
-        if store.paths(MESSAGES) == seeded_from:
-            store.set_bookmark(MESSAGES, _NAME)
+        keys.begin()
         extract_pending(store, matcher)
 
     def store_batch(batch: DataFrame) -> None:
         # A stateful stream's own session has no adaptive execution, so continue in the store's.
         rows = materialize(batch, session=store.spark)
-        mark = store.bookmark(MESSAGES, _NAME)
-        if mark and not mark.unread:
-            store_first_attempts(store, rows.where("is_new").select(*KEY), rows)
-            store.set_bookmark(MESSAGES, _NAME)
-        else:
-            offered = rows.where("is_new IS NOT NULL").select(*KEY)
-            store_first_attempts(store, KeyIndex(store).missing(offered), rows)
+        with keys.new_keys(rows) as wanted:
+            store_first_attempts(store, wanted, rows)
         extract_pending(store, matcher)
 
-    both = parse_attempts(recent).unionByName(keys, allowMissingColumns=True)
-    return StreamJob(_NAME, store, both, store_batch, before_first_batch=begin)
-
-
-def flag_unstored(attempts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each clean key once per batch: `is_new` unless `stored` or an earlier batch had its mail."""
-    offers = with_clean_mailbox(attempts).select(
-        key_block(), *KEY, F.col("raw").isNotNull().alias("has_mail")
-    )
-    seed = uids_by_block(with_clean_mailbox(stored)).groupBy("block")
-    return offers.groupBy("block").transformWithStateInPandas(
-        _StoredUids(), _FLAGGED, outputMode="append", timeMode="none", initialState=seed
-    )
-
-
-class _StoredUids(StatefulProcessor):
-    """Holds a block's bitmap and one batch of its offers at a time, however often they repeat."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._bitmap = handle.getValueState("stored", StructType().add("bits", BYTES))
-
-    def handleInitialState(self, key: tuple, seed: pd.DataFrame, timers: TimerValues) -> None:
-        for uids in seed.get("uids", ()):
-            self._save(np.isin(np.arange(_BLOCK_UIDS), np.asarray(uids) % _BLOCK_UIDS))
-
-    def handleInputRows(
-        self, key: tuple, batches: Iterator[pd.DataFrame], timers: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        (bits,) = self._bitmap.get() or (bytes(_BLOCK_UIDS // 8),)
-        stored = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
-        offered, arrived = np.zeros((2, _BLOCK_UIDS), bool)
-        for offers in filter(len, batches):
-            places = offers["uid"].to_numpy() % _BLOCK_UIDS
-            arrived[places[offers["has_mail"].to_numpy()]] = True
-            distinct, rows = np.unique(places, return_index=True)
-            rows, offered[distinct] = rows[~offered[distinct]], True
-            keys = {column: offers[column].to_numpy()[rows] for column in KEY}
-            yield pd.DataFrame(keys | {"is_new": ~stored[places[rows]]})
-        if (arrived & ~stored).any():
-            self._save(stored | arrived)
-
-    def _save(self, flags: np.ndarray) -> None:
-        self._bitmap.update((np.packbits(flags).tobytes(),))
+    flagged = keys.flag(recent, will_store=F.col("raw").isNotNull())
+    both = parse_attempts(recent).unionByName(flagged, allowMissingColumns=True)
+    return StreamJob(name, store, both, store_batch, before_first_batch=begin)

@@ -115,20 +115,39 @@ def test_sync_stores_nothing_twice_that_another_job_added_meanwhile(spark, store
         assert sorted(row.uid for row in store.read(table).collect()) == [1, 2, 3]
 
 
-def test_a_sync_batch_of_many_accounts_reads_no_more_from_a_larger_store(spark, tmp_path):
-    def read_by_second_batch(stored: int) -> int:
-        store = MailStore.create(spark, str(tmp_path / f"store-{stored}"))
-        store.append(MESSAGES, many_messages(spark, stored, accounts=2_100))
-        files = Inbox(spark, DOWNLOADS, tmp_path / f"log-{stored}")
-        files.deliver(download(1, 1, OFFER))
-        sync_job(files.stream(), store).catch_up()
-
-        files.deliver(*(download(2, 999, OFFER, account=str(n)) for n in range(2_100)))
-        read = rows_read(spark, sync_job(files.stream(), store).catch_up)
-        assert store.read(MESSAGES).count() == store.read(ADDRESSES).count() == stored + 2_101
+def test_batches_of_many_accounts_read_no_more_from_a_larger_store(spark, tmp_path):
+    def read_by_second_batches(accounts: int) -> tuple[int, int]:
+        store = MailStore.create(spark, str(tmp_path / f"store-{accounts}"))
+        store.append(MESSAGES, many_messages(spark, 2 * accounts, accounts))
+        log = Inbox(spark, DOWNLOADS, tmp_path / f"log-{accounts}")
+        manifest = Inbox(spark, MANIFEST, tmp_path / f"manifest-{accounts}")
+        backlog = listings.fetch_backlog_job(manifest.stream(), log.stream(), store)
+        jobs = backlog, sync_job(log.stream(), store)
+        log.deliver(download(1, 1, None))
+        for job in jobs:
+            job.catch_up()
+
+        manifest.deliver(*(listed(uid, account=str(n)) for n in range(2_100) for uid in (1, 2)))
+        log.deliver(*(download(2, 2, OFFER, account=str(n)) for n in range(2_100)))
+        read = tuple(rows_read(spark, job.catch_up) for job in jobs)
+        assert bag(listings.FETCH_BACKLOG.read(store), ["uid"]) == {(2,): 2_100}
+        assert store.read(MESSAGES).count() == store.read(ADDRESSES).count() == 2 * accounts + 2_100
         return read
 
-    assert 0 < read_by_second_batch(42_000) <= 1.05 * read_by_second_batch(4_200)
+    small, large = map(read_by_second_batches, (2_100, 10_000))
+    assert all(small) and large == pytest.approx(small, rel=0.05)
+
+
+def test_a_block_of_keys_may_span_many_arrow_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    store = MailStore.create(session, str(tmp_path / "store"))
+    store.append(MESSAGES, many_messages(session, 200, accounts=40))
+    files = Inbox(session, DOWNLOADS, tmp_path / "log")
+    tries = [(1, uid, None) for uid in (3, 4, 5, 6)] + [(2, uid, OFFER) for uid in (3, 5)]
+    files.deliver(*(download(*each, account=str(n)) for each in tries * 2 for n in range(20, 60)))
+    sync_job(files.stream(), store).catch_up()
+    assert store.read(MESSAGES).count() == 200 + 60 and store.read(REJECTS).count() == 60
 
 
 def test_a_job_without_saved_progress_derives_its_table_afresh(spark, store, inbox):
