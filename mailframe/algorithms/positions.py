@@ -30,6 +30,7 @@ def rows_at(
     """The rows whose POSITION is in `chosen`, in as many parts as keep each bitmap within bounds.
 
     A part reads only its own files. Write one before taking the next. An empty table has no parts.
+    `chosen` must be stored, or give the same rows whenever it is computed.
     """
     word = F.shiftright("at_row", 6)
     bit = F.expr("shiftleft(1L, int(at_row & 63))")

@@ -45,7 +45,9 @@ def store_first_attempts(store: MailStore, wanted: DataFrame, parsed: DataFrame)
     `listed_date` that replaces the attempt's arrival.
     """
     parsed = with_row_position(parsed).where("attempt IS NOT NULL")
-    narrow = parsed.select(*KEY, "attempt", "internal_date", *POSITION)
+    # Repeated rows tie, and a task that is run again must choose the same one of them.
+    in_order = F.struct("attempt", *POSITION).alias("attempt")
+    narrow = parsed.select(*KEY, in_order, "internal_date", *POSITION)
     winners = first_attempts(narrow).join(wanted, KEY)
     pick = _dated_as_listed if "listed_date" in wanted.columns else rows_at
     tried = wanted if "error" in wanted.columns else wanted.withColumn("error", F.lit(NO_CONTENT))
