@@ -61,12 +61,13 @@ BENCHMARK_MATCHES_SQL = r"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
     UNION ALL SELECT false, doc_id, text FROM documents
-), terms AS (
-    SELECT is_item, id, term, count(*) AS tf
-    FROM texts, unnest(regexp_extract_all(
+), occurrences AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS found(term)
-    GROUP BY ALL
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), terms AS (
+    SELECT is_item, id, term, count(*) AS tf FROM occurrences GROUP BY ALL
 ), postings AS (
     SELECT id AS doc_id, term, tf,
         sum(tf) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY term) AS df
