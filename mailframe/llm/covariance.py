@@ -1,13 +1,13 @@
 """Minimum covariance determinant estimates per group (Rousseeuw and Van Driessen, 1999).
 
 A concentration step keeps the part of a group that is closest to its present estimate and takes
-that part's mean and covariance, which lowers the determinant until it settles. Of two starts, the
-one that ends lower counts. A last step takes in all rows that are not far from it, for precision.
+that part's mean and covariance, which lowers the determinant until it settles. A last step takes in
+all rows that are not far from the result, for precision.
 
 Here a step is one aggregation over all rows of all groups: rows are summed into bins by their
-distance, and a group's next estimate is read from its few hundred bins. No group's rows are ever
-gathered or sorted, so a source with a third of the corpus is no burden, and the estimates stay in a
-table, so there may be millions of groups.
+distance, and a group's next estimate is read from its few hundred bins. So a source with a third of
+the corpus is no burden, and since the estimates stay in a table, there may be millions of groups.
+As in the paper, few such steps are needed because several starts are first tried on a small subset.
 
 Vectors are rows of `group` and `vector`. Estimates have a `size`, a `center`, a `scatter` matrix,
 its inverse `precision` (both flattened by rows) and its `log_determinant`.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mailframe.algorithms.joins import join_lookup
 from mailframe.llm.distributions import chi_squared_cutoff, chi_squared_tail
 from mailframe.sources.scratch import materialize
 
@@ -30,6 +31,8 @@ _OCTAVES = 12
 _SETTLED_CHANGE = 0.01
 _FINAL_SHARE = 0.975
 _RIDGE = 1e-3
+_START_POINTS = 2_000
+_GROUPS_PER_TASK = 25
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
 
@@ -37,7 +40,6 @@ _NUMBERS = pa.list_(pa.float64())
 _ESTIMATE = pa.schema(
     {
         "group": pa.string(),
-        "start": pa.string(),
         "size": pa.float64(),
         "center": _NUMBERS,
         "scatter": _NUMBERS,
@@ -57,19 +59,20 @@ def robust_estimates(
     to no spread is given that in `least_spreads`. This also bounds the determinant from below, so
     every group settles. `vectors` is read once per step, so pass a stored table.
     """
-    floor, grid = np.square(least_spreads), np.divide(least_spreads, 2)
-    concentrate = partial(_concentrated, floor=floor, support=support)
-    starts = _histograms(vectors, grid).withColumn("start", F.explode(F.lit(list(_STARTS))))
-    moving = materialize(_estimates(starts, partial(_start, grid, floor)))
+    floor, sizes = np.square(least_spreads), vectors.groupBy("group").count()
+    start, step = (partial(each, floor=floor, support=support) for each in (_start, _concentrated))
+
+    def stored(groups: DataFrame, count: int, estimate: Callable[[dict], tuple]) -> DataFrame:
+        return materialize(_estimates(groups.coalesce(count // _GROUPS_PER_TASK + 1), estimate))
+
+    total = sizes.count()
+    moving = stored(_subsets(vectors, sizes), total, start)
     moving, settled = moving.withColumn("log_determinant", F.lit(np.inf)), moving.limit(0)
-    while not moving.isEmpty():
-        stepped = materialize(_estimates(_binned_moments(vectors, moving, len(floor)), concentrate))
+    while unsettled := moving.count():
+        stepped = stored(_binned_moments(vectors, moving, len(floor)), unsettled, step)
         settled, moving = settled.union(stepped.where("settled")), stepped.where("NOT settled")
-
-    lowest = F.min_by(F.struct("*"), F.struct("log_determinant", "start")).alias("lowest")
-    best = materialize(settled.groupBy("group").agg(lowest).select("lowest.*"))
-    moments = _binned_moments(vectors, best, len(floor))
-    return materialize(_estimates(moments, partial(_reweighted, floor=floor)))
+    moments = _binned_moments(vectors, settled, len(floor))
+    return stored(moments, total, partial(_reweighted, floor=floor))
 
 
 def shrunk_estimates(estimates: DataFrame, prior_size: float) -> DataFrame:
@@ -91,15 +94,18 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(f"abs({' + '.join(terms)})")
 
 
-def _histograms(vectors: DataFrame, grid: np.ndarray) -> DataFrame:
-    """Per group, how many values of each coordinate lie nearest to each point of its grid."""
-    point = F.rint(F.col("value") / F.lit(grid.tolist())[F.col("axis")]).alias("point")
+def _subsets(vectors: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per group about _START_POINTS distinct vectors, with the `weights` that they stand for."""
+    distinct = vectors.groupBy("group", "vector").agg(F.count("*").alias("copies"))
+    stands_for = F.col("count") / _START_POINTS
+    lot = F.shiftrightunsigned(F.xxhash64("vector"), 11) / 2**53
+    point = F.struct("vector", F.greatest("copies", stands_for).alias("weights"))
     return (
-        vectors.select("group", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("group", "axis", point)
-        .count()
+        join_lookup(distinct, sizes, ["group"])
+        .where(lot * stands_for < F.col("copies"))
         .groupBy("group")
-        .agg(F.collect_list(F.array("axis", "point", "count")).alias("histogram"))
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .select("group", "points.vector", "points.weights")
     )
 
 
@@ -108,14 +114,13 @@ def _binned_moments(vectors: DataFrame, estimates: DataFrame, dimensions: int) -
     factors = ["1D", *(f"vector[{i}]" for i in range(dimensions))]
     sums = (f"sum({factors[i]} * {factors[j]})" for i, j in zip(*np.triu_indices(len(factors))))
     octave = F.least(F.log2(squared_distance(dimensions) + 2.0**-_OCTAVES), F.lit(_OCTAVES))
-    of_estimate = "group", "start", "log_determinant"
     return (
-        vectors.join(estimates.select(*of_estimate, "center", "precision"), "group")
-        .groupBy(*of_estimate, F.floor(octave * _BINS_PER_OCTAVE).alias("bin"))
+        vectors.join(estimates.select("group", "center", "precision", "log_determinant"), "group")
+        .groupBy("group", "log_determinant", F.floor(octave * _BINS_PER_OCTAVE).alias("bin"))
         .agg(F.expr(f"array({', '.join(sums)})").alias("moments"))
-        .groupBy(*of_estimate)
+        .groupBy("group", "log_determinant")
         .agg(F.sort_array(F.collect_list(F.struct("bin", "moments"))).alias("bins"))
-        .select(*of_estimate, "bins.bin", "bins.moments")
+        .select("group", "log_determinant", "bins.bin", "bins.moments")
     )
 
 
@@ -125,8 +130,8 @@ def _estimates(groups: DataFrame, estimate: Callable[[dict], tuple]) -> DataFram
         log_determinant = np.linalg.slogdet(scatter).logabsdet
         gain = group.get("log_determinant", np.inf) - log_determinant
         values = scatter.ravel(), np.linalg.inv(scatter).ravel(), log_determinant
-        names, settled = (group["group"], group["start"]), not gain >= _SETTLED_CHANGE
-        return dict(zip(_ESTIMATE.names, (*names, size, center, *values, settled)))
+        settled = not gain >= _SETTLED_CHANGE
+        return dict(zip(_ESTIMATE.names, (group["group"], size, center, *values, settled)))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,18 +152,27 @@ def _shortest_half(percentiles: np.ndarray) -> tuple[float, float]:
     return percentiles[widths.argmin()] + widths.min() / 2, widths.min()
 
 
-# Each gives the middle and the width of a typical half of one coordinate's values.
-_STARTS = {"median": _around_median, "shortest half": _shortest_half}
-
-
-def _start(grid: np.ndarray, floor: np.ndarray, group: dict) -> tuple:
-    axes, points, counts = np.transpose(group["histogram"])
-    percentiles = (
-        np.percentile(points[rows], range(101), weights=counts[rows], method="inverted_cdf")
-        for rows in (axes == axis for axis in range(len(grid)))
-    )
-    center, width = np.transpose(list(map(_STARTS[group["start"]], percentiles))) * grid
-    return counts.sum() / len(grid), center, _invertible(np.diag((width / _NORMAL_IQR) ** 2), floor)
+def _start(group: dict, floor: np.ndarray, support: float) -> tuple:
+    """Concentrate a group's subset from two guesses at its typical half, and take the tighter."""
+    points, weights = np.array(group["vector"]), np.array(group["weights"])
+    factors = np.column_stack([np.ones(len(points)), points])
+    first, second = np.triu_indices(factors.shape[1])
+    moments = weights[:, None] * factors[:, first] * factors[:, second]
+    percentiles = np.percentile(points, range(101), 0, weights=weights, method="inverted_cdf").T
+
+    def settled_from(guess: Callable) -> tuple[float, tuple]:
+        center, width = np.transpose(list(map(guess, percentiles)))
+        scatter, before = _invertible(np.diag((width / _NORMAL_IQR) ** 2), floor), np.inf
+        while True:
+            gaps = points - center
+            nearest_first = moments[np.argsort((gaps @ np.linalg.inv(scatter) * gaps).sum(axis=1))]
+            size, center, scatter = _concentrated({"moments": nearest_first}, floor, support)
+            after = np.linalg.slogdet(scatter).logabsdet
+            if not before - after >= _SETTLED_CHANGE / 10:
+                return after, (size, center, scatter)
+            before = after
+
+    return min(map(settled_from, (_around_median, _shortest_half)), key=lambda end: end[0])[1]
 
 
 def _invertible(scatter: np.ndarray, floor: np.ndarray) -> np.ndarray:
