@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.schemas import ADDRESSES, HOSTS, KEY, MESSAGES, REJECTS, Table
 from mailframe.sources.folders import Folder
-from mailframe.sources.tables import BY_MONTH, Period, read_parquet, write_parquet
+from mailframe.sources.tables import BY_MONTH, Period, read_parquet, read_with_month, write_parquet
 
 CORE_TABLES = (MESSAGES, ADDRESSES, HOSTS, REJECTS)
 MAX_FOLDERS = 16
@@ -205,10 +205,15 @@ class MailStore:
         self._put_bookmarks(table, self._bookmarks(table) | {job: mark})
 
     def register_views(self, period: Period = Period()) -> None:
-        """Make all tables available to `spark.sql`, with only the messages of the period."""
+        """Make all tables available to `spark.sql`, with only the messages of the period.
+
+        `messages_by_month` also has their `arrival_month`, by which a filter prunes partitions.
+        """
         for table in self.tables():
             rows = self.read(table, period) if table == MESSAGES else self.read(table)
             rows.createOrReplaceTempView(table.name)
+        by_month = read_with_month(self.spark, MESSAGES, *self.paths(MESSAGES))
+        period.of(by_month).createOrReplaceTempView("messages_by_month")
 
     def _merge(self, table: Table, keep: int, combine: Callable | None = None) -> None:
         """A job that had read every row before a plain merge has still read every row after it."""

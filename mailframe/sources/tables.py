@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 from mailframe.functions.times import time_literal
 from mailframe.schemas import INT, KEY, Table
 
-# A folder whose name ends like this has a subfolder per month of arrival, such as `month=201606`.
+# A folder whose name ends like this is partitioned, into subfolders such as `arrival_month=201606`.
 BY_MONTH = "-by-month"
+MONTH = "arrival_month"
 
 
 @dataclass(frozen=True)
@@ -25,32 +25,38 @@ class Period:
     end: date | None = None
 
     def of(self, rows: DataFrame) -> DataFrame:
-        arrival = F.col("internal_date")
-        rows = rows.where(arrival >= time_literal(self.start)) if self.start else rows
-        return rows.where(arrival < time_literal(self.end)) if self.end else rows
-
-    def touches(self, month: Column) -> Column:
-        if not (self.start or self.end):
-            return F.lit(True)
-        days = self.start or date.min, self.end - timedelta(days=1) if self.end else date.max
-        return month.between(*(100 * day.year + day.month for day in days))
+        """Filter rows that have a MONTH. Where that is a partition, other months are not opened."""
+        arrival, month = F.col("internal_date"), F.col(MONTH)
+        if self.start:
+            start = time_literal(self.start)
+            rows = rows.where((arrival >= start) & (month >= _month_of(start)))
+        if self.end:
+            end, last_day = time_literal(self.end), time_literal(self.end - timedelta(days=1))
+            rows = rows.where((arrival < end) & (month <= _month_of(last_day)))
+        return rows
 
 
 def read_parquet(
     spark: SparkSession, table: Table, *paths: str, period: Period = Period()
 ) -> DataFrame:
-    """Read files or folders as the table. No paths give no rows.
-
-    Of a folder that is laid out by month, only the months of the `period` are opened.
-    """
-    monthly = [path for path in paths if path.endswith(BY_MONTH)]
-    scans = [_read_months(spark, table, monthly, period)] if monthly else []
-    if plain := [path for path in paths if path not in monthly]:
-        scans.append(spark.read.schema(table.schema).parquet(*plain))
-    if not scans:
+    """Read files or folders as the table, or as its mail of a period. No paths give no rows."""
+    if period != Period() or any(path.endswith(BY_MONTH) for path in paths):
+        return period.of(read_with_month(spark, table, *paths)).drop(MONTH)
+    if not paths:
         # The limit lets the optimizer see that the table is empty and plan accordingly.
         return spark.createDataFrame([], table.schema).limit(0)
-    return period.of(reduce(DataFrame.unionByName, scans))
+    return spark.read.schema(table.schema).parquet(*paths)
+
+
+def read_with_month(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """The table with its MONTH, which is the partition of some folders and computed for others."""
+    partitioned = [path for path in paths if path.endswith(BY_MONTH)]
+    rows = _with_month(read_parquet(spark, table, *(p for p in paths if p not in partitioned)))
+    if not partitioned:
+        return rows
+    # Without this option, Spark refuses to find partitions under more than one folder.
+    reader = spark.read.option("ignoreInvalidPartitionPaths", True)
+    return reader.schema(table.schema[:].add(MONTH, INT)).parquet(*partitioned).unionByName(rows)
 
 
 def write_parquet(rows: DataFrame, table: Table, path: str) -> DataFrame:
@@ -60,14 +66,14 @@ def write_parquet(rows: DataFrame, table: Table, path: str) -> DataFrame:
     """
     rows, folders = rows.select(*table.columns).to(table.schema), []
     if path.endswith(BY_MONTH):
-        month, folders = 100 * F.year("internal_date") + F.month("internal_date"), ["month"]
-        rows = rows.withColumn("month", month).orderBy("month", *KEY)
+        rows, folders = _with_month(rows).orderBy(MONTH, *KEY), [MONTH]
     rows.write.mode("errorifexists").partitionBy(folders).parquet(path)
     return read_parquet(rows.sparkSession, table, path)
 
 
-def _read_months(spark: SparkSession, table: Table, paths: list[str], period: Period) -> DataFrame:
-    schema = table.schema[:].add("month", INT)
-    # Without this option, Spark refuses to find partitions under more than one folder.
-    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-    return reader.parquet(*paths).where(period.touches(F.col("month"))).drop("month")
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, _month_of(F.col("internal_date")))
+
+
+def _month_of(time: Column) -> Column:
+    return 100 * F.year(time) + F.month(time)

@@ -167,7 +167,7 @@ def test_rows_are_picked_by_position_without_being_shuffled(spark, as_if_huge, m
     assert not any("body" in shuffled_columns(part) for part in parts)
 
 
-def test_a_period_opens_only_its_months(spark, store, capsys):
+def test_a_period_opens_only_its_months(spark, store, capsys, as_if_huge):
     times = [datetime(2016, 1, 31, 23, 59, 59), datetime(2016, 2, 1), datetime(2016, 2, 29)]
     times += [datetime(2016, 3, 1), None]
     arrival = F.lit("2012-12-12").cast("timestamp_ntz")
@@ -185,6 +185,11 @@ def test_a_period_opens_only_its_months(spark, store, capsys):
     assert sorted(row.uid for row in february.collect()) == [1, 2, 5]
     assert re.search(r"PartitionFilters: \[[^]]*>= 201602[^]]*<= 201602", physical_plan(february))
 
+    store.register_views()
+    march = spark.sql("SELECT uid FROM messages_by_month WHERE arrival_month = 201603")
+    assert re.search(r"PartitionFilters: \[[^]]*= 201603", physical_plan(march))
+    assert march.collect() == [(3,)]
+
     query = "SELECT 1000 + sum(uid) FROM dated_messages"
     main(["sql", store.root, query, "--arrived-from", "2016-02-15"])
     assert "1010" in capsys.readouterr().out
