@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast of a sieve to 2**23 rows of two longs, or 128 MiB.
+# Bounds the broadcast of a sieve to 2**23 rows of two longs: 128 MiB, or about thrice that hashed.
 SIEVE_WORDS = 2**23
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1

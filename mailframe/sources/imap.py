@@ -55,6 +55,8 @@ class ImapServers:
     retry_waits: Sequence[float] = (1.0, 5.0, 30.0)
     _faults: list[DataFrame] = field(default_factory=list, init=False, repr=False)
     _resumed: tuple[DataFrame, ...] = field(default=(), init=False, repr=False)
+    _retries: DataFrame | None = field(default=None, init=False, repr=False)
+    _reached: DataFrame | None = field(default=None, init=False, repr=False)
 
     def resume(self, cursors: DataFrame, retries: DataFrame) -> None:
         """Let the next run skip the uids below the CURSORS, apart from the keys in `retries`."""
