@@ -27,6 +27,7 @@ QUICK_ON_SMALL_DATA = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.LocalFs",
 }
 
 
@@ -46,9 +47,18 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    drop_default_files(session._jsc.hadoopConfiguration())
     return session
 
 
+def drop_default_files(hadoop_settings) -> None:
+    """Every task gets a copy of Hadoop's thousand defaults, which takes a third of a tiny job."""
+    loads_defaults = hadoop_settings.getClass().getDeclaredField("loadDefaults")
+    loads_defaults.setAccessible(True)
+    loads_defaults.setBoolean(hadoop_settings, False)
+    hadoop_settings.reloadConfiguration()
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: three generated ones, one of hand-made odd rows, one of none."""
