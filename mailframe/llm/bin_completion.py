@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 Bin = tuple[int, ...]
 
+_FEW = 3
+
 
 @dataclass(frozen=True)
 class Solution:
@@ -72,19 +74,18 @@ class Stock:
         self.capacity, self.counts = capacity, [0] * (capacity + 1)
         # `present` has bit s for a size s in stock, and `mirrored` has bit capacity - s.
         self.present = self.mirrored = 0
-        self.put(sizes)
+        for size, copies in Counter(sizes).items():
+            self.put(size, copies)
 
-    def put(self, sizes: Iterable[int]) -> None:
-        for size in sizes:
-            if not self.counts[size]:
-                self._flip(size)
-            self.counts[size] += 1
+    def put(self, size: int, copies: int = 1) -> None:
+        if not self.counts[size]:
+            self._flip(size)
+        self.counts[size] += copies
 
-    def take(self, sizes: Iterable[int]) -> None:
-        for size in sizes:
-            self.counts[size] -= 1
-            if not self.counts[size]:
-                self._flip(size)
+    def take(self, size: int, copies: int = 1) -> None:
+        self.counts[size] -= copies
+        if not self.counts[size]:
+            self._flip(size)
 
     def sums_up_to(self, limit: int) -> int:
         """The set of totals that some of the items make."""
@@ -154,41 +155,43 @@ class _Search:
         """Put each undominated bin around the largest item on the path in turn, fullest first."""
         stock = self.stock
         largest = stock.present.bit_length() - 1
-        stock.take([largest])
+        stock.take(largest)
         for filling, waste in self._fillings(stock.capacity - largest):
-            if stock.dominates(filling, waste):
-                continue
-            # The bound takes a pass over all sizes, which is not worth it while bins are full.
-            if waste and waste + stock.least_waste() > self._allowance:
-                self._spend(stock.capacity // 32)
+            self._spend(len(filling))
+            if stock.dominates(filling, waste) or self._is_hopeless(waste):
                 continue
             self._allowance -= waste
             self.path.append((largest, *filling))
             yield self.path[-1]
             self.path.pop()
             self._allowance += waste
-        stock.put([largest])
+        stock.put(largest)
+
+    def _is_hopeless(self, waste: int) -> bool:
+        """The bound takes a pass over all sizes, so it is used only where it can prune."""
+        stock = self.stock
+        if 0 < waste <= self._allowance and stock.present >> stock.capacity // 2 + 1:
+            self._spend(stock.capacity // 128)
+            return waste + stock.least_waste() > self._allowance
+        return waste > self._allowance
 
     def _fillings(self, room: int) -> Iterator[tuple[Bin, int]]:
         """Sets of items with their waste, by rising waste and then by rising number of items.
 
         The items of a set are out of stock until the next one is asked for.
         """
-        sums = None
-        for waste in range(room + 1):
-            total = room - waste
-            smallest = (self.stock.present & -self.stock.present).bit_length() - 1
-            for count in range(1, total // smallest + 1) if total else [0]:
+        # A few items fill most bins exactly, and are found sooner than the totals in reach.
+        for count in range(_FEW + 1):
+            yield from ((filling, 0) for filling in self._exact_fillings(room, count, 1))
+        present = self.stock.present
+        self._spend(present.bit_count() // 4)
+        smallest = (present & -present).bit_length() - 1
+        for total in _descending(self.stock.sums_up_to(room)):
+            waste = room - total
+            for count in range(0 if waste else _FEW + 1, total // smallest + 1):
                 if waste > self._allowance:
                     return
-                if sums is None and (waste or count > 3):
-                    sums = self.stock.sums_up_to(room)
-                    self._spend(self.stock.present.bit_count() // 4)
-                if sums is not None and not sums >> total & 1:
-                    break
-                for filling in self._exact_fillings(total, count, 1):
-                    if waste <= self._allowance:
-                        yield filling, waste
+                yield from ((filling, waste) for filling in self._exact_fillings(total, count, 1))
 
     def _exact_fillings(self, total: int, count: int, least: int) -> Iterator[Bin]:
         """`count` items of at least `least` that make `total`.
@@ -198,17 +201,18 @@ class _Search:
         self._spend(1)
         stock = self.stock
         if not count:
-            yield ()
+            yield from [] if total else [()]
             return
         others_at_most = (count - 1) * (stock.present.bit_length() - 1)
         choices = stock.present & _span(max(least, total - others_at_most), total // count)
         if count == 2:
             choices &= stock.mirrored >> stock.capacity - total
         for size in _descending(choices):
-            stock.take([size])
-            for others in self._exact_fillings(total - size, count - 1, size):
-                yield *others, size
-            stock.put([size])
+            for copies in range(min(stock.counts[size], count), 0, -1):
+                stock.take(size, copies)
+                for larger in self._exact_fillings(total - copies * size, count - copies, size + 1):
+                    yield larger + (size,) * copies
+                stock.put(size, copies)
 
     def _spend(self, steps: int) -> None:
         self._steps_left -= steps

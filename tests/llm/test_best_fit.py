@@ -135,6 +135,13 @@ def test_a_search_that_runs_out_of_steps_still_packs_everything(max_steps):
     assert len(solution.bins) <= len(best_fit(sizes, 1001))
 
 
+def test_a_bin_may_take_a_thousand_tiny_items():
+    sizes = [2] * 10_240 + [1_025] * 3 + [2] * (3 * 511 + 1)
+    solution = complete_bins(sizes, 2_048, 100_000)
+    assert len(solution.bins) == 14 and sum(map(len, solution.bins)) == len(sizes)
+    assert len(complete_bins([2] * 10_241, 2_049, 100_000).bins) == 11
+
+
 def test_a_given_incumbent_is_kept_unless_it_is_beaten():
     known = [(5, 3, 2), (4, 3, 3)]
     assert complete_bins([5, 4, 3, 3, 3, 2], 10, max_steps=0, incumbent=known).bins == known
