@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from mailframe.algorithms.joins import split_by_sieve
+from mailframe.algorithms.joins import sieve, split_by_sieve
 from mailframe.functions.charsets import decoded_header
 from mailframe.schemas import INT, KEY, KEY_TYPES, MESSAGES, TEXT, Table
 from mailframe.sources.key_index import KeyIndex
@@ -99,8 +99,7 @@ def _add(index: MailStore, messages: DataFrame) -> None:
         flagged = materialize(flagged)
     new, known = flagged.where("is_new"), flagged.where("NOT is_new")
     if not new.isEmpty():
-        likely, _ = split_by_sieve(messages, new, KEY)
-        doubtful, certain = split_by_sieve(likely, known, KEY)
+        doubtful, certain = split_by_sieve(sieve(messages, new, KEY), known, KEY)
         index.append(POSTINGS, postings(certain.unionByName(doubtful.join(new, KEY, "left_semi"))))
         index.append(INDEXED, new)
 
