@@ -13,6 +13,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 Bin = tuple[int, ...]
 
@@ -133,6 +134,7 @@ class _Search:
         self.stock, self.total, self.path = Stock(sizes, capacity), sum(sizes), []
         self.fewest_possible = -(-(self.total + self.stock.least_waste()) // capacity)
         self._steps_left = max_steps
+        self._commonest = max(range(capacity + 1), key=self.stock.counts.__getitem__)
         # The waste that further bins may have, if the result is to beat the incumbent.
         self._allowance = 0
 
@@ -197,6 +199,7 @@ class _Search:
         """`count` items of at least `least` that make `total`.
 
         The most even sets come first, which saves the small items for the last and hardest bins.
+        Only a pair with the commonest size goes before them, or many copies would be left alone.
         """
         self._spend(1)
         stock = self.stock
@@ -205,9 +208,11 @@ class _Search:
             return
         others_at_most = (count - 1) * (stock.present.bit_length() - 1)
         choices = stock.present & _span(max(least, total - others_at_most), total // count)
+        first = 0
         if count == 2:
             choices &= stock.mirrored >> stock.capacity - total
-        for size in _descending(choices):
+            first = choices & 1 << max(0, min(self._commonest, total - self._commonest))
+        for size in chain(_descending(first), _descending(choices ^ first)):
             for copies in range(min(stock.counts[size], count), 0, -1):
                 stock.take(size, copies)
                 for larger in self._exact_fillings(total - copies * size, count - copies, size + 1):
