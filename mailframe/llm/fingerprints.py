@@ -8,7 +8,7 @@ hash of its last few characters says so. Every level covers the whole text witho
 """
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from mailframe.llm.batches import map_texts, struct_array, with_fields
+from mailframe.llm.batches import map_texts, struct_array, text_ranges, valid_text, with_fields
 
 PARAGRAPHS_PER_SECTION = 8
 LONGEST_LEAF = 128
@@ -49,6 +49,21 @@ def merkle_tree(text: Column | str = "text") -> Column:
     return map_texts(_trees, _TREE, text)
 
 
+def merkle_trees(**texts: Column | str) -> Column:
+    """A struct with the tree of each named text. One that nearby rows repeat is hashed once."""
+    result = pa.struct(dict.fromkeys(texts, _TREE))
+
+    def build(rows: pa.Array) -> pa.Array:
+        encoded = pa.concat_arrays(rows.flatten()).dictionary_encode()
+        distinct = [_trees(encoded.dictionary[part]) for part in text_ranges(encoded.dictionary)]
+        trees = pa.concat_arrays(distinct).take(encoded.indices)
+        columns = [trees.slice(number * len(rows), len(rows)) for number in range(len(result))]
+        return pa.StructArray.from_arrays(columns, fields=list(result))
+
+    named = (valid_text(text).alias(name) for name, text in texts.items())
+    return F.arrow_udf(build, from_arrow_type(result))(F.struct(*named))
+
+
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """A struct of `likeness`, the spans `removed` from the old text and those `added` to the new.
 
@@ -85,10 +100,12 @@ def _trees(texts: pa.StringArray) -> pa.StructArray:
 def _tree(text: str) -> tuple:
     """Each level hashes under its own first byte, so no text can pass for a list of hashes."""
     sentences, sentence_sizes, paragraphs, paragraph_sizes, cuts = [], [], [], [], {0}
+    leaf_ends, start = None, 0
     for paragraph in _PARAGRAPH.findall(text):
         parts = _SENTENCE.findall(paragraph)
         if max(map(len, parts)) > LONGEST_LEAF:
-            parts = [part for sentence in parts for part in _leaves(sentence)]
+            parts = _leaves(parts, start, leaf_ends := leaf_ends or _possible_ends(text))
+        start += len(paragraph)
         leaves = [sha256(b"\0" + part.encode()).digest() for part in parts]
         sentences += leaves
         sentence_sizes += map(len, parts)
@@ -109,21 +126,27 @@ def _tree(text: str) -> tuple:
     )
 
 
-def _leaves(sentence: str) -> Iterator[str]:
-    """Cuts depend only on the characters just before them, so an edit moves only those near it."""
-    start = 0
-    if len(sentence) > LONGEST_LEAF:
-        characters = np.frombuffer(sentence.encode("utf-32-le"), "<u4")
-        hashes, width = characters * np.uint32(_HASH_BASE), 1
-        while width < _HASHED_CHARACTERS:
-            hashes = hashes[:-width] * np.uint32(_HASH_BASE**width % 2**32) + hashes[width:]
-            width *= 2
-        cuts = np.append(width + np.flatnonzero(hashes < 2**32 // _CUT_SPACING), len(sentence))
-        while len(sentence) - start > LONGEST_LEAF:
-            end = min(cuts[cuts.searchsorted(start + width)], start + LONGEST_LEAF)
-            yield sentence[start:end]
-            start = end
-    yield sentence[start:]
+def _possible_ends(text: str) -> list[int]:
+    """Each depends only on the characters just before it, so an edit moves only those near it."""
+    hashes, width = np.frombuffer(text.encode("utf-32-le"), "<u4") * _HASH_BASE, 1
+    while width < _HASHED_CHARACTERS:
+        hashes = hashes[:-width] * (_HASH_BASE**width % 2**32) + hashes[width:]
+        width *= 2
+    return [*(width + (hashes < 2**32 // _CUT_SPACING).nonzero()[0]).tolist(), len(text)]
+
+
+def _leaves(sentences: list[str], start: int, possible_ends: list[int]) -> list[str]:
+    """Cut up the long ones among consecutive sentences that begin at `start` of their text."""
+    leaves = []
+    for sentence in sentences:
+        done = 0
+        while len(sentence) - done > LONGEST_LEAF:
+            end = possible_ends[bisect_left(possible_ends, start + done + _HASHED_CHARACTERS)]
+            leaves.append(sentence[done : min(end - start, done + LONGEST_LEAF)])
+            done += len(leaves[-1])
+        leaves.append(sentence[done:])
+        start += len(sentence)
+    return leaves
 
 
 def _level(digests: list[bytes], sizes: list[int]) -> Level:

@@ -29,7 +29,7 @@ from mailframe.llm.features import (
     strongest,
     subword_bags,
 )
-from mailframe.llm.training import Sample, SampleLimits, dot, draw_sample, minimize
+from mailframe.llm.training import Sample, SampleLimits, dot, draw_sample, minimize, release_memory
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,9 @@ def fit_toxicity(
     Null labels are ignored. Without examples of both kinds nothing can be learned, and the model
     then gives every text the same score near 0.
     """
-    return train(draw_sample(docs, labels, "toxic", settings.sample), settings)
+    model = train(draw_sample(docs, labels, "toxic", settings.sample), settings)
+    release_memory()
+    return model
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -1,5 +1,6 @@
 """Drawing a bounded sample of labelled texts, and fitting a model to it."""
 
+import ctypes
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -88,10 +89,17 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, limits: SampleLi
     class_sizes = np.array([sizes[name] for name in classes.tolist()])
     texts = table["text"].cast(pa.string()).combine_chunks()
     del table
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return Sample(texts, indices, classes.tolist(), class_sizes)
 
 
+def release_memory() -> None:
+    """Hand freed arrays back to the system. Otherwise a long job keeps its peak of training."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _first_turn_beyond(drawn: DataFrame, limits: SampleLimits) -> float:
     in_turn = drawn.select("turn", "size").orderBy("turn").limit(limits.documents + 1).collect()
     total = 0
