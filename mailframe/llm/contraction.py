@@ -16,9 +16,9 @@ sides, so a node may have any number of children.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailframe.sources.scratch import materialize
@@ -26,6 +26,9 @@ from mailframe.sources.scratch import materialize
 # Ranks a node in a numbered round. Of neighbours in a chain, the lower one is spliced out.
 Priority = Callable[[Column, int], Column]
 
+# Expansion is written down after this many rounds, which bounds a plan and the work lost with it.
+_ROUNDS_PER_PLAN = 6
+
 
 def random_priority(node: Column, round_number: int) -> Column:
     """Splices about a third of every chain per round."""
@@ -56,55 +59,83 @@ def subtree_totals(
 
 
 def contract(forest: DataFrame, weights: Sequence[str], priority: Priority) -> Iterator[Round]:
-    """Rake and compress until no node is left. Raises if the parents form a cycle."""
+    """Rake and compress until no node is left. Raises if the parents form a cycle.
+
+    A round writes one table, and counts what is left while writing it.
+    """
     sums = range(len(weights))
-    live = forest.select(
+    live = inner = forest.select(
         "node",
         "parent",
         "n_children",
         *(F.coalesce(weights[i], F.lit(0)).cast("long").alias(f"value{i}") for i in sums),
         *(F.lit(0).cast("long").alias(f"carry{i}") for i in sums),
     )
+    is_leaf, values = F.col("n_children") == 0, [f"value{i}" for i in sums]
+    above_child = [F.expr(f"value{i} + child_carry{i} AS value{i}") for i in sums]
+    counts = F.count("*").alias("nodes"), F.count_if(is_leaf).alias("leaves")
     for number in count():
-        leaves = live.where("n_children = 0").select("node", *(f"value{i}" for i in sums))
-        size, n_leaves = live.agg(F.count("*"), F.count_if(F.col("n_children") == 0)).first()
-        if size == n_leaves:
-            yield Round(leaves, leaves.withColumn("child", F.col("node")).limit(0))
+        # Compressing changes no leaf's value, so the leaves can be read from the stored table.
+        leaves, left = inner.where(is_leaf).select("node", *values), Observation()
+        marked = _with_splices(_rake(live, sums), priority, number)
+        inner = materialize(marked.observe(left, *counts))
+        spliced = inner.where("is_spliced").select("node", *above_child, "child")
+        yield Round(leaves, spliced)
+        if left.get["nodes"] == left.get["leaves"]:
+            yield Round(inner.select("node", *values), spliced.limit(0))
             return
-        if not n_leaves:
+        if not left.get["leaves"]:
             raise ValueError("The parents form a cycle, or `n_children` does not agree with them.")
-
-        inner = materialize(_with_splices(_rake(live, sums), priority, number))
-        spliced = inner.where("is_spliced")
-        below = ((F.col(f"value{i}") + F.col(f"child_carry{i}")).alias(f"value{i}") for i in sums)
-        yield Round(leaves, spliced.select("node", *below, "child"))
-        live = materialize(_compress(inner, sums))
+        live = _compress(inner, sums)
 
 
 def expand(rounds: Sequence[Round]) -> DataFrame:
     """Undo the rounds from the last to the first. A spliced node's child outlived it."""
-    known = [rounds[-1].raked]
-    for removed in reversed(rounds[:-1]):
-        values = removed.raked.columns[1:]
-        children = reduce(DataFrame.union, known).toDF("child", *(f"below_{v}" for v in values))
-        totals = ((F.col(v) + F.col(f"below_{v}")).alias(v) for v in values)
-        restored = removed.spliced.join(children, "child").select("node", *totals)
-        known += removed.raked, materialize(restored)
-    return reduce(DataFrame.union, known)
+    known = rounds[-1].raked
+    for stretch in batched(reversed(rounds[:-1]), _ROUNDS_PER_PLAN):
+        known = materialize(reduce(_restore, stretch, known))
+    return known
+
+
+def _restore(known: DataFrame, removed: Round) -> DataFrame:
+    """Add the nodes of one round. `known` is read only once, so rounds can be chained in a plan."""
+    values = known.columns[1:]
+    spliced = removed.spliced.toDF("spliced", *(f"spliced_{value}" for value in values), "node")
+    totals = (F.expr(f"{value} + spliced_{value} AS {value}") for value in values)
+    both = F.array(F.struct("node", *values), F.struct(F.col("spliced").alias("node"), *totals))
+    restored = known.join(spliced, "node", "left").select(F.inline(both))
+    return restored.where("node IS NOT NULL").union(removed.raked)
 
 
 def _rake(live: DataFrame, sums: range) -> DataFrame:
-    """The inner nodes with their leaves taken in. `child` matters only where one is left."""
-    is_leaf = F.col("n_children") == 0
-    children = live.groupBy(F.col("parent").alias("node")).agg(
-        F.count_if(~is_leaf).alias("n_children"),
-        F.max(F.when(~is_leaf, F.col("node"))).alias("child"),
-        *(F.max(F.when(~is_leaf, F.col(f"carry{i}"))).alias(f"child_carry{i}") for i in sums),
-        *(F.expr(f"sum(if(n_children = 0, value{i} + carry{i}, 0)) AS raked{i}") for i in sums),
+    """The inner nodes with their leaves taken in. `child` matters only where one is left.
+
+    Each node reports to its parent, and an inner node also to itself, so one exchange suffices.
+    """
+    is_own, is_leaf = F.col("is_own"), F.col("n_children") == 0
+    is_inner_child = ~is_own & ~is_leaf
+    reports = (
+        live.withColumn("is_own", F.explode(F.lit([True, False])))
+        .withColumn("to", F.when(~is_own, F.col("parent")).when(~is_leaf, F.col("node")))
+        .where(F.col("to").isNotNull())
+    )
+
+    def reported(by: Column, column: str) -> Column:
+        return F.max(F.when(by, F.col(column)))
+
+    def grown(value: Column, carry: Column) -> Column:
+        return F.sum(F.when(is_own, value).when(is_leaf, value + carry))
+
+    gathered = reports.groupBy("to").agg(
+        F.bool_or(is_own).alias("is_live"),
+        reported(is_own, "parent").alias("parent"),
+        F.count_if(is_inner_child).alias("n_children"),
+        reported(is_inner_child, "node").alias("child"),
+        *(grown(F.col(f"value{i}"), F.col(f"carry{i}")).alias(f"value{i}") for i in sums),
+        *(reported(is_own, f"carry{i}").alias(f"carry{i}") for i in sums),
+        *(reported(is_inner_child, f"carry{i}").alias(f"child_carry{i}") for i in sums),
     )
-    inner = live.where(~is_leaf).drop("n_children").join(children, "node")
-    grown = {f"value{i}": F.col(f"value{i}") + F.col(f"raked{i}") for i in sums}
-    return inner.withColumns(grown).drop(*(f"raked{i}" for i in sums))
+    return gathered.where("is_live").drop("is_live").withColumnRenamed("to", "node")
 
 
 def _with_splices(inner: DataFrame, priority: Priority, round_number: int) -> DataFrame:
