@@ -52,6 +52,15 @@ def missing_from(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFr
     return rows.join(sieve(history.select(*keys), rows, keys), keys, "left_anti")
 
 
+def without_keys(history: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
+    """A long history less the rows with an unwanted key, shuffling only its likely matches.
+
+    `unwanted` is read again, so pass a stored table.
+    """
+    doubtful, clear = split_by_sieve(history, unwanted, keys)
+    return clear.unionByName(doubtful.join(unwanted, keys, "left_anti"))
+
+
 def covering_filter(rows: DataFrame, column: str, max_values: int = 2_000) -> Column:
     """A test that all `rows` pass and that a scan can use to skip most of a table in that order.
 

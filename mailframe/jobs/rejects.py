@@ -6,7 +6,7 @@ These tables are records only. They never keep a later run from trying a key aga
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.algorithms.joins import missing_from
+from mailframe.algorithms.joins import missing_from, sieve, without_keys
 from mailframe.operators.downloads import NO_CONTENT
 from mailframe.operators.listings import with_clean_mailbox
 from mailframe.schemas import KEY, KEY_TYPES, LONG, REJECTS, TEXT, TIME, Table
@@ -18,10 +18,29 @@ FAILED_ATTEMPTS = Table.of("failed_attempts", **KEY_TYPES, fetch_id=LONG, fetche
 
 
 def update_rejects(store: MailStore, tried: DataFrame, stored: DataFrame) -> None:
-    """Record each `tried` key that was not `stored`, with its `error`, and clear the others."""
-    untouched = store.read(REJECTS).join(tried, KEY, "left_anti")
+    """Record each `tried` key that was not `stored`, with its `error`, and clear the others.
+
+    New failures are appended, and a key that fails as it did before changes nothing. The table is
+    rewritten only when a reject is released or gets another error, and even then hardly shuffled.
+    """
     failed = tried.select(*REJECTS.columns).join(stored, KEY, "left_anti")
-    store.replace(REJECTS, untouched.union(failed))
+    if not store.paths(REJECTS):
+        store.append(REJECTS, failed)
+        return
+
+    recorded = store.read(REJECTS)
+    retried = sieve(recorded, tried, KEY).join(tried, KEY, "left_semi")
+    changes = materialize(_differences(retried, failed))
+    only_adds = changes.agg(F.bool_and("is_added")).first()[0]
+    if only_adds is None:
+        return
+    added = changes.where("is_added").drop("is_added")
+    with store.transaction():
+        if only_adds:
+            store.append(REJECTS, added)
+            store.merge_recent(REJECTS)
+        else:
+            store.replace(REJECTS, without_keys(recorded, changes, KEY).unionByName(added))
 
 
 def quarantine_failures(attempts: DataFrame, store: MailStore) -> DataFrame:
@@ -43,3 +62,13 @@ def quarantine_failures(attempts: DataFrame, store: MailStore) -> DataFrame:
             F.lit(NO_CONTENT).alias("error"),
         )
         return store.replace(QUARANTINE, summary)
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that only one side has, with `is_added` if that is `after`."""
+    sides = before.withColumn("is_after", F.lit(False)).unionByName(
+        after.withColumn("is_after", F.lit(True))
+    )
+    seen = F.bool_and("is_after").alias("is_added"), F.bool_or("is_after").alias("remains")
+    rows = sides.groupBy(*before.columns).agg(*seen)
+    return rows.where("is_added OR NOT remains").drop("remains")
