@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,13 @@ def init(spark: SparkSession, arguments: Arguments) -> None:
 
 def sync_files(spark: SparkSession, arguments: Arguments) -> None:
     """Store the new mail of a download log, an archive or an .eml tree, with its addresses."""
-    store, attempts = MailStore.open(spark, arguments.store), _raw_mail(spark, arguments)
-    sync.sync(attempts, store, arguments.since, arguments.portions, arguments.matcher)
+    store = MailStore.open(spark, arguments.store)
+    options = arguments.since, arguments.portions, arguments.matcher
+    if arguments.eml:
+        report = archives.sync_eml_tree(arguments.eml, store, *options, arguments.strict)
+        log.info("Added %d messages and %d addresses", *astuple(report))
+    else:
+        sync.sync(_raw_mail(spark, arguments), store, *options)
 
 
 def import_mbox(spark: SparkSession, arguments: Arguments) -> None:

@@ -1,21 +1,30 @@
-"""Archives of raw mail: packing them, and loading a new store from one."""
+"""Archives of raw mail: packing them, and loading or syncing a store from one."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.functions.addresses import all_addresses_lowered
+from mailframe.algorithms.portions import portions_in_order
+from mailframe.functions.addresses import Matcher, all_addresses_lowered, spaced_addresses
 from mailframe.functions.headers import header_block
 from mailframe.jobs.curation import maintain_hosts
 from mailframe.jobs.extraction import extract_pending
-from mailframe.jobs.sync import store_new_messages
-from mailframe.operators.downloads import first_raw_downloads, message_contents
-from mailframe.operators.listings import DEFAULT_SINCE
-from mailframe.schemas import ARCHIVE, MBOX_MESSAGES
-from mailframe.sources.eml import read_eml_tree
+from mailframe.jobs.rejects import update_rejects
+from mailframe.jobs.sync import SyncReport, store_new_messages
+from mailframe.operators.downloads import (
+    NO_CONTENT,
+    first_raw_downloads,
+    message_contents,
+    parse_attempts,
+)
+from mailframe.operators.listings import DEFAULT_SINCE, arrived_since, with_clean_mailbox
+from mailframe.schemas import ARCHIVE, KEY, MBOX_MESSAGES, MESSAGES
+from mailframe.sources.eml import list_eml_files, read_eml_files, read_eml_tree
+from mailframe.sources.file_trees import FileTree
+from mailframe.sources.key_index import KeyIndex
 from mailframe.sources.mbox import not_imported, read_mbox_tree
-from mailframe.sources.scratch import materialize
+from mailframe.sources.scratch import materialize, short_lived_scratch
 from mailframe.sources.store import MailStore
 from mailframe.sources.tables import write_parquet
 
@@ -30,10 +39,36 @@ def pack_eml_tree(
 ) -> DataFrame:
     """Turn a tree of .eml files into an archive, which is far cheaper to scan, and return it.
 
-    Unless `strict` is turned off, a tree with files that cannot be placed is refused.
+    Each task writes the files that it reads, so no raw mail is shuffled. Unless `strict` is turned
+    off, a tree with files that cannot be placed is refused.
     """
-    mail = read_eml_tree(spark, tree_root, strict)
-    return write_parquet(mail.hint("rebalance"), ARCHIVE, archive_path)
+    return write_parquet(read_eml_tree(spark, tree_root, strict), ARCHIVE, archive_path)
+
+
+def sync_eml_tree(
+    tree_root: str,
+    store: MailStore,
+    since: date = DEFAULT_SINCE,
+    portions: int = 1,
+    matcher: Matcher = spaced_addresses,
+    strict: bool = True,
+) -> SyncReport:
+    """Store the new mail of a tree of .eml files, then extract all pending addresses.
+
+    A file's path and time say whether it is wanted, so stored and older mail is never opened. The
+    rest is read, parsed and written by one task. Of several files with one key, such as 7.eml and
+    007.eml, the first by path counts. A long first load can be committed in several `portions`.
+    """
+    tree, added = FileTree.at(store.spark, tree_root), 0
+    with short_lived_scratch(store.spark):
+        listed = arrived_since(list_eml_files(store.spark, tree, strict), since)
+        new = KeyIndex(store).missing(with_clean_mailbox(listed))
+        first = F.min(F.struct("path", "internal_date", "size")).alias("file")
+        wanted = materialize(new.groupBy(*KEY).agg(first).select(*KEY, "file.*"))
+        for files in portions_in_order(wanted, "uid", portions):
+            if not files.isEmpty():
+                added += _store_files(store, tree, files).count()
+    return SyncReport(added, extract_pending(store, matcher).count())
 
 
 def as_attempts(archive: DataFrame) -> DataFrame:
@@ -71,3 +106,12 @@ def first_load(attempts: DataFrame, store: MailStore, since: date = DEFAULT_SINC
         store_new_messages(attempts, store, since)
         extract_pending(store, all_addresses_lowered)
     maintain_hosts(store)
+
+
+def _store_files(store: MailStore, tree: FileTree, files: DataFrame) -> DataFrame:
+    """Append files of distinct new keys, and release those keys from the rejects."""
+    attempts = read_eml_files(tree, files).withColumn("fetch_id", F.lit(0).cast("long"))
+    with store.transaction():
+        added = store.append(MESSAGES, parse_attempts(attempts))
+        update_rejects(store, files.withColumn("error", F.lit(NO_CONTENT)), added)
+    return added

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from mailframe.sources.file_trees import (
     whole_file,
 )
 
+BYTES_PER_TASK = 2**28
+
 _BYTES_PER_BATCH = 2**23
 
 
@@ -28,14 +31,29 @@ def read_eml_tree(spark: SparkSession, root: str, strict: bool = False) -> DataF
     Files whose paths give no key are logged, or with `strict` refused.
     """
     tree = FileTree.at(spark, root)
+    return read_eml_files(tree, list_eml_files(spark, tree, strict))
+
+
+def list_eml_files(spark: SparkSession, tree: FileTree, strict: bool = False) -> DataFrame:
+    """Key, `internal_date`, `path` and `size` of the files of `read_eml_tree`. None is opened."""
     uid = F.regexp_extract("name", r"\A(-?\d+)\.eml\z", 1).try_cast("long")
     has_key = F.col("uidvalidity").isNotNull() & F.col("uid").isNotNull()
-    return (
-        mail_files(list_files(spark, tree).withColumn("uid", uid), has_key, ".eml", strict)
-        .withColumn("internal_date", from_epoch_seconds(F.col("modified")))
-        .repartition(task_count(spark))
-        .mapInArrow(partial(_read_files, tree), ARCHIVE.schema)
-    )
+    files = mail_files(list_files(spark, tree).withColumn("uid", uid), has_key, ".eml", strict)
+    arrival = from_epoch_seconds(F.col("modified")).alias("internal_date")
+    return files.select(*KEY, arrival, "path", "size")
+
+
+def read_eml_files(
+    tree: FileTree, files: DataFrame, bytes_per_task: int = BYTES_PER_TASK
+) -> DataFrame:
+    """Key, `internal_date` and `raw` bytes of some listed files.
+
+    The files are dealt out by path, whatever their folder, to as many tasks as their bytes need.
+    `files` is read twice, so pass a stored table.
+    """
+    total = files.agg(F.sum("size")).first()[0] or 0
+    tasks = max(task_count(files.sparkSession), ceil(total / bytes_per_task))
+    return files.repartition(tasks, "path").mapInArrow(partial(_read_files, tree), ARCHIVE.schema)
 
 
 def write_eml_tree(archive: DataFrame, root: str) -> int:
