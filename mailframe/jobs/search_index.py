@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from mailframe.algorithms.joins import sieve, split_by_sieve
+from mailframe.algorithms.joins import sieve, split_by_sieve, without_keys
 from mailframe.functions.charsets import decoded_header
 from mailframe.schemas import INT, KEY, KEY_TYPES, MESSAGES, TEXT, Table
 from mailframe.sources.key_index import KeyIndex
@@ -27,13 +27,17 @@ _READER = "whole_folders"
 def update_index(store: MailStore, root: str, period: Period = Period()) -> MailStore:
     """Add the store's messages of the period that the index at `root` lacks, in one commit.
 
-    Folders of messages that an earlier run took in whole are not opened again. Nothing is ever
-    taken out, so build a new index after a purge.
+    Folders of messages that an earlier run took in whole are not opened again. If the store was
+    rewritten since, as by a purge, the same commit takes out the messages that it no longer has,
+    whatever the period. The files of the index's earlier versions still hold their terms.
     """
     index = MailStore.open_or_create(store.spark, root)
     with short_lived_scratch(store.spark), index.transaction():
         index.declare(POSTINGS, INDEXED)
         mark, folders = index.bookmark(INDEXED, _READER), store.paths(MESSAGES)
+        only_grew = mark and not mark.unread and set(mark.note) <= set(folders)
+        if index.paths(INDEXED) and not only_grew:
+            _drop_deleted(index, store.read(MESSAGES))
         if unread := [folder for folder in folders if not mark or folder not in mark.note]:
             _add(index, read_parquet(store.spark, MESSAGES, *unread, period=period))
         if period == Period():
@@ -104,6 +108,15 @@ def _add(index: MailStore, messages: DataFrame) -> None:
         index.append(INDEXED, new)
 
 
+def _drop_deleted(index: MailStore, messages: DataFrame) -> None:
+    """Only keys are compared, and the postings that stay are not computed or shuffled again."""
+    deleted = materialize(index.read(INDEXED).join(messages, KEY, "left_anti"))
+    if not deleted.isEmpty():
+        kept = without_keys(index.read(POSTINGS), deleted, KEY)
+        index.replace(POSTINGS, kept.sortWithinPartitions("term", *KEY))
+        index.replace(INDEXED, without_keys(index.read(INDEXED), deleted, KEY))
+
+
 def _occurrences(rows: DataFrame, text: Column, *kept: str) -> DataFrame:
     """A row per run of letters, marks and numbers: the lower-cased `term`, and its `position`."""
     runs = F.posexplode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("before", "run")
