@@ -1,12 +1,14 @@
 """A full-text index of the stored mail, which finds words and phrases without reading a body.
 
-The index is a store of its own. Its files are in the order of term and message key, so a search
-skips all but the pages of its terms, and the postings of a very common term span many files.
+The index is a store of its own. An update writes one file per range of message keys, in the order of
+term and key, so a search skips all but the pages of its terms.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from mailframe.algorithms.joins import sieve, split_by_sieve, without_keys
 from mailframe.functions.charsets import decoded_header
@@ -16,10 +18,17 @@ from mailframe.sources.scratch import materialize, short_lived_scratch
 from mailframe.sources.store import MailStore
 from mailframe.sources.tables import Period, read_parquet
 
-POSTINGS = Table.of("postings", term=TEXT, **KEY_TYPES, field=TEXT, positions=ArrayType(INT))
+# Of a message's one or two postings of a term, exactly one `is_first`.
+POSTINGS = Table.of(
+    "postings", term=TEXT, **KEY_TYPES, field=TEXT, positions=ArrayType(INT), is_first=BooleanType()
+)
 # Also those without a term, so that no message is read twice.
 INDEXED = Table.of("indexed_messages", **KEY_TYPES)
 
+# The postings of a text take some twenty times its size while a task sorts them.
+TEXT_BYTES_PER_TASK = 12 * 2**20
+
+_FIELDS = ("subject", "body")
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _READER = "whole_folders"
 
@@ -52,7 +61,7 @@ def find(index: MailStore, phrase: str) -> DataFrame:
 
     Case does not matter, nor does what stands between the terms.
     """
-    terms = [row.term for row in _occurrences(index.spark.range(1), F.lit(phrase)).collect()]
+    terms = index.spark.range(1).select(_terms(F.lit(phrase))).first()[0]
     if not terms:
         raise ValueError(f"There is no word to search for in {phrase!r}.")
     offsets = F.filter(F.lit(list(range(len(terms)))), lambda n: F.lit(terms)[n] == F.col("term"))
@@ -72,28 +81,37 @@ def find(index: MailStore, phrase: str) -> DataFrame:
 def term_statistics(index: MailStore) -> DataFrame:
     """Per term: its messages, accounts and occurrences, and the sum of their positions."""
     position_sum = F.aggregate("positions", F.lit(0).cast("long"), lambda total, n: total + n)
-    per_message = index.read(POSTINGS).groupBy("term", *KEY).agg(
+    # In an index that was written without `is_first`, only the keys tell messages apart.
+    unmarked_message = F.when(F.col("is_first").isNull(), F.struct(*KEY))
+    per_account = index.read(POSTINGS).groupBy("term", "account", unmarked_message).agg(
+        F.coalesce(F.sum(F.col("is_first").cast("long")), F.lit(1)).alias("num_messages"),
         F.sum(F.size("positions")).alias("num_occurrences"),
         F.sum(position_sum).alias("position_sum"),
     )
-    return per_message.groupBy("term").agg(
-        F.count("*").alias("num_messages"),
+    return per_account.groupBy("term").agg(
+        F.sum("num_messages").alias("num_messages"),
         F.count_distinct("account").alias("num_accounts"),
         *(F.sum(total).alias(total) for total in ("num_occurrences", "position_sum")),
     )
 
 
 def postings(messages: DataFrame) -> DataFrame:
-    """The POSTINGS of the decoded subjects and whole bodies, in index order after one shuffle."""
-    texts = messages.select(*KEY, decoded_header(F.col("subject")).alias("subject"), "body")
-    fields = texts.unpivot(KEY, ["subject", "body"], "field", "text")
-    return (
-        _occurrences(fields, F.col("text"), *KEY, "field")
-        .repartitionByRange("term", *KEY)
-        .groupBy("term", *KEY, "field")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        .sortWithinPartitions("term", *KEY)
+    """The POSTINGS of the decoded subjects and whole bodies, in index order after one shuffle.
+
+    That shuffle moves the texts, which are far smaller than their postings. They are measured
+    first, so that each task gets about as much as it can sort in memory.
+    """
+    size = messages.agg(F.sum(F.octet_length(F.concat_ws(" ", *_FIELDS)))).first()[0] or 0
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, size // 2**20), ceil(size / TEXT_BYTES_PER_TASK))
+    occurrences = (
+        messages.select(*KEY, decoded_header(F.col("subject")).alias("subject"), "body")
+        .repartitionByRange(tasks, *KEY)
+        .groupBy(*KEY)
+        .agg(*(F.collect_list(field).alias(field) for field in _FIELDS))
+        .select(*KEY, F.sort_array(F.concat(*map(_occurrences, _FIELDS))).alias("occurrences"))
     )
+    return _cut_into_postings(occurrences).sortWithinPartitions("term", *KEY)
 
 
 def _add(index: MailStore, messages: DataFrame) -> None:
@@ -117,8 +135,41 @@ def _drop_deleted(index: MailStore, messages: DataFrame) -> None:
         index.replace(INDEXED, without_keys(index.read(INDEXED), deleted, KEY))
 
 
-def _occurrences(rows: DataFrame, text: Column, *kept: str) -> DataFrame:
-    """A row per run of letters, marks and numbers: the lower-cased `term`, and its `position`."""
-    runs = F.posexplode(F.regexp_extract_all(text, F.lit(_TERM), 0)).alias("before", "run")
-    numbered = F.lower("run").alias("term"), (F.col("before") + 1).alias("position")
-    return rows.select(*kept, runs).select(*kept, *numbered)
+def _terms(text: Column) -> Column:
+    """The lower-cased runs of letters, marks and numbers."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda run: F.lower(run))
+
+
+def _occurrences(field: str) -> Column:
+    """The `term`, `field` and `position` of every term in a column of lists of texts."""
+
+    def occurrence(term: Column, before: Column) -> Column:
+        position = (before + 1).alias("position")
+        return F.struct(term.alias("term"), F.lit(field).alias("field"), position)
+
+    return F.flatten(F.transform(field, lambda text: F.transform(_terms(text), occurrence)))
+
+
+def _cut_into_postings(messages: DataFrame) -> DataFrame:
+    """A row per stretch of one term and field in each message's sorted `occurrences`."""
+    found = F.col("occurrences")
+
+    def changes(name: str, at: Column) -> Column:
+        return ~found[at][name].eqNullSafe(F.get(found, at - 1)[name])
+
+    def posting(start: Column, n: Column) -> Column:
+        end = F.coalesce(F.get("starts", n + 1), F.size(found))
+        positions = F.transform(F.sequence(start, end - 1), lambda at: found[at]["position"])
+        return F.struct(
+            *(found[start][name].alias(name) for name in ("term", "field")),
+            positions.alias("positions"),
+            changes("term", start).alias("is_first"),
+        )
+
+    places = F.transform(found, lambda _, at: at)
+    starts = F.filter(places, lambda at: changes("term", at) | changes("field", at))
+    return (
+        messages.withColumn("starts", starts)
+        .select(*KEY, F.inline(F.transform("starts", posting)))
+        .select(*POSTINGS.columns)
+    )
