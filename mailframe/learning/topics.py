@@ -1,5 +1,7 @@
 """Themes in mail, and their share from month to month."""
 
+from math import ceil
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from mailframe.operators.volumes import in_category
 from mailframe.schemas import KEY
 from mailframe.sources.scratch import materialize
 
+# A task that groups words by message holds nearly all of them in a hash table.
+WORDS_PER_TASK = 2**19
+
 # Links, and the labels that start a line, such as 'Re:' or a calendar entry's 'SUMMARY:'.
 _FORMALITIES = r"(?m)https?://[^\s<>]*+|^(?:(?i:re|fwd?): *+)++|^[A-Z-]++:(?=\S)"
 
@@ -37,10 +42,10 @@ def themes_by_month(mail: DataFrame, key: list[str], topics: int, seed: int = 1)
     One row per month and theme that occurs in it: the theme's `top_words`, its `num_messages` and
     their `share` of the month. Undated mail forms a null month, and wordless mail a null theme.
     """
-    uses = materialize(_weighted_words(mail, key))
-    term = F.pmod(F.hash("word"), F.lit(DIMENSIONS)).alias("term")
-    terms = uses.groupBy(*key, term).agg(F.sum("weight").alias("count"))
-    vectors = stored_vectors(terms, key, F.sum("count").alias("substance"))
+    lines = materialize(_lines(mail, key))
+    tasks = _tasks_needed(lines)
+    uses = materialize(_weighted_words(lines, key, tasks))
+    vectors = stored_vectors(_terms(uses, key, tasks), key, F.sum("count").alias("substance"))
     themes = with_cluster(vectors, topics, seed, weight="substance", trial_factor=4)
     themes = materialize(themes.select(*key, F.col("cluster_id").alias("topic_id")))
 
@@ -52,30 +57,63 @@ def themes_by_month(mail: DataFrame, key: list[str], topics: int, seed: int = 1)
         .groupBy("month_start", "topic_id")
         .agg(F.count("*").alias("num_messages"))
         .withColumn("share", F.col("num_messages") / month_total)
-        .join(_top_words(uses.join(themes, key)), "topic_id", "left")
+        .join(_top_words(uses.join(_spread(themes, key, tasks), key)), "topic_id", "left")
         .select("month_start", "topic_id", "top_words", "num_messages", "share")
     )
 
 
-def _weighted_words(mail: DataFrame, key: list[str]) -> DataFrame:
-    """Each message's words. A line that n messages share, as footers are, weighs 1/n in each."""
+def _lines(mail: DataFrame, key: list[str]) -> DataFrame:
+    """A hash of each `line` of each message, and its distinct `words` other than stop words."""
     text = without_markup(F.concat_ws("\n", "subject", "body"))
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    lines = materialize(
+    return (
         mail.select(*key, F.explode(F.split(F.regexp_replace(text, _FORMALITIES, " "), "\n")))
         .select(*key, letter_runs(F.col("col")).alias("words"))
         .select(*key, F.xxhash64("words").alias("line"), F.array_except("words", stop_words))
         .toDF(*key, "line", "words")
     )
-    sharers = lines.groupBy("line").agg(F.count_distinct(*key).alias("sharers"))
+
+
+def _tasks_needed(lines: DataFrame) -> int | None:
+    """How many tasks the words need, or None if one per core will do.
+
+    Spark sizes tasks by compressed bytes, which are a small part of what the words take in memory.
+    """
+    words = lines.agg(F.sum(F.greatest(F.size("words"), F.lit(1)))).first()[0] or 0
+    tasks = ceil(words / WORDS_PER_TASK)
+    return tasks if tasks > lines.sparkSession.sparkContext.defaultParallelism else None
+
+
+def _spread(rows: DataFrame, key: list[str], tasks: int | None) -> DataFrame:
+    """Deal whole messages out to the tasks. A grouping or join by message then runs in those."""
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
+def _weighted_words(lines: DataFrame, key: list[str], tasks: int | None) -> DataFrame:
+    """Each message's words. A line that n messages share, as footers are, weighs 1/n in each."""
+    sharers = (
+        _spread(lines.select(*key, "line"), key, tasks)
+        .groupBy("line")
+        .agg(F.count_distinct(*key).alias("sharers"))
+    )
     return (
-        join_lookup(lines.where(F.size("words") > 0), sharers, ["line"])
+        _spread(join_lookup(lines.where(F.size("words") > 0), sharers, ["line"]), key, tasks)
         .select(*key, F.explode("words").alias("word"), "sharers")
         .groupBy(*key, "word")
         .agg((1 / F.min("sharers")).alias("weight"))
     )
 
 
+def _terms(uses: DataFrame, key: list[str], tasks: int | None) -> DataFrame:
+    """Per message and `term`, the summed weight of the words that hash to it, as its `count`."""
+    term = F.pmod(F.hash("word"), F.lit(DIMENSIONS)).alias("term")
+    hashed = _spread(uses.select(*key, term, "weight"), key, tasks)
+    terms = hashed.groupBy(*key, "term").agg(F.sum("weight").alias("count"))
+    # K-means picks its starts by the layout of the vectors. The coalesce hides the partitioning, so
+    # that Spark lays them out by their own size, not by the number of tasks here.
+    return terms.coalesce(tasks) if tasks else terms
+
+
 def _top_words(uses: DataFrame, count: int = 8) -> DataFrame:
     """Per theme, the words that both weigh much in it and are mostly its own."""
     own_share = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))

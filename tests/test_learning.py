@@ -10,9 +10,10 @@ from mailframe.functions.text import words
 from mailframe.learning.classifiers import junk_scores, suggest_categories
 from mailframe.learning.clusters import host_clusters
 from mailframe.learning.forecast import volume_forecast
-from mailframe.learning.topics import monthly_topics
+from mailframe.learning.topics import monthly_topics, themes_by_month
 from mailframe.plans import estimating
 from mailframe.schemas import ADDRESSES, HOSTS, JOB_MAIL, MANIFEST, MESSAGES
+from mailframe.sources.scratch import materialize
 from tests.support.plain_mail import clean_key
 from tests.support.rows import NOON, address, bag, frame, host, listed, load, message
 
@@ -154,6 +155,30 @@ def test_noisy_themes_are_found_beneath_long_common_footers(spark):
     assert sorted(stems, key=lambda found: -found[1]) == [({t}, size) for t, size in sizes.items()]
 
 
+def test_more_words_get_more_tasks_and_keep_their_weights(spark, monkeypatch):
+    tables = []
+
+    def noting(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr("mailframe.learning.topics.materialize", noting)
+    monkeypatch.setattr("mailframe.learning.topics.WORDS_PER_TASK", 300)
+    size = 200 * spark.sparkContext.defaultParallelism
+    subjects = ["python backend"] * 3 + ["night nurse"]
+    mail = [message(uid, subject=subjects[uid % 4], body="regards") for uid in range(size)]
+    rows = themes_by_month(frame(spark, MESSAGES, mail + mail[:5]), ["uid"], topics=2)
+    assert bag(rows, ["top_words", "share"]) == bag(
+        [("backend, python, regards", 0.75), ("night, nurse, regards", 0.25)]
+    )
+
+    [uses] = [table for table in tables if "word" in table.columns]
+    per_task = uses.groupBy("_metadata.file_name").count().collect()
+    assert max(row["count"] for row in per_task) <= 2 * 300
+    totals = dict(uses.groupBy("word").sum("weight").collect())
+    assert len(totals) == 5 and totals == pytest.approx(dict.fromkeys(totals, 1))
+
+
 def test_each_month_is_shared_out_among_the_themes(spark, data_dir):
     shares = Counter()
     for row in estimating.recruiter_mail_topics(spark, data_dir).collect():
